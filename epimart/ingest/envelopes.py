@@ -24,13 +24,12 @@ _STRICT_JSON = {
 def is_json_object(body: Column) -> Column:
     """Whether a text is exactly one well-formed JSON object; never null.
 
-    `from_json` stops after the first value and ignores the rest. The text is therefore made the
-    first field of an outer object, whose last field is reached only if nothing trails behind.
+    `from_json` stops after the first value and ignores the rest. The text is therefore put in a
+    list in an outer object, which must then have one element and reach its last field.
     """
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"end_of_body":true}'))
-    outer = F.from_json(wrapped, "end_of_body boolean, unreadable string", _STRICT_JSON)
-    intact = F.struct(F.lit(True), F.lit(None).cast("string"))
-    return outer.eqNullSafe(intact) & F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
+    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"end":true}'))
+    outer = F.from_json(wrapped, "body array<struct<>>, end boolean, unreadable string", _STRICT_JSON)
+    return outer.eqNullSafe(F.struct(F.array(F.struct()), F.lit(True), F.lit(None).cast("string")))
 
 
 def judge_payloads(payloads: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ leaves a linear system in the week effects alone, which conjugate gradients solv
 over the series. Only vectors with one entry per week ever leave the executors.
 """
 
-import json
 from collections.abc import Callable
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from epimart.analytics.measures import illness
 from epimart.errors import JobError
 from epimart.functions.dates import format_day
+from epimart.functions.vectors import constant
 from epimart.sources.scratch import materialize
 
 # The fit ends when no week's mean residual is larger than this.
@@ -88,9 +88,7 @@ class _Calendar:
     def lookup(self, values: np.ndarray, day: Column) -> Column:
         table = np.zeros(self._slots.max(initial=0) + 1)
         table[self._slots] = values
-        # One JSON literal crosses to the JVM at once, where a list would go value by value.
-        constant = F.from_json(F.lit(json.dumps(table.tolist())), "array<double>")
-        return F.get(constant, ((day - self._first) / self._step).cast("int"))
+        return F.get(constant(table), ((day - self._first) / self._step).cast("int"))
 
     def mean_over_series(self, values: np.ndarray) -> Column:
         total = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + self.lookup(values, day))

@@ -1,21 +1,18 @@
 """Illness seasons as curves: their closest precedents, and their typical shapes."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.analytics.measures import illness
 from epimart.functions.dates import season_of
 from epimart.functions.numbers import is_finite
+from epimart.functions.vectors import elements
+from epimart.operators.clustering import cluster
 from epimart.operators.neighbors import CELL_SIZE, nearest_neighbors
 from epimart.sources.scratch import materialize
 
 CURVE_MONTHS = (10, 11, 12, 1, 2, 3, 4)
 
-_SEED = 20_240
-_MAX_ITERATIONS = 100
-
 
 def season_curves(flu: DataFrame) -> DataFrame:
     """Per state and season, the `curve` of its monthly means, if every month has a value."""
@@ -54,26 +51,11 @@ def cluster_seasons(flu: DataFrame, k: int = 4) -> DataFrame:
 
     A shape is a curve divided by its sum, so that timing counts and severity does not.
     """
-    shapes = materialize(
+    total = F.col("total")
+    shapes = (
         season_curves(flu)
-        .withColumn("total", sum(_months("curve")))
-        .where("total > 0")
-        .select("state", "season", F.transform("curve", lambda x: x / F.col("total")).alias("shape")),
-        "shapes",
-    )
-    points = shapes.withColumn("features", array_to_vector("shape"))
-    if shapes.isEmpty():
-        assigned = shapes.withColumn("cluster_id", F.lit(0))
-    else:
-        kmeans = KMeans(k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=1e-5)
-        assigned = kmeans.setPredictionCol("cluster_id").fit(points).transform(points)
-
-    mean_shape = F.array(*map(F.avg, _months("shape"))).alias("centre")
-    gaps = [own - mean for own, mean in zip(_months("shape"), _months("centre"))]
-    return assigned.join(assigned.groupBy("cluster_id").agg(mean_shape), "cluster_id").select(
-        "state", "season", "cluster_id", F.sqrt(sum(gap * gap for gap in gaps)).alias("distance")
+        .withColumn("total", sum(elements(F.col("curve"), len(CURVE_MONTHS))))
+        .where(total > 0)
+        .select("state", "season", F.transform("curve", lambda mean: mean / total).alias("shape"))
     )
-
-
-def _months(curve: str) -> list[Column]:
-    return [F.col(curve)[index] for index in range(len(CURVE_MONTHS))]
+    return cluster(materialize(shapes, "shapes"), "shape", len(CURVE_MONTHS), k).drop("shape")

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epimart.functions.vectors import distance_to_box, elements
 from epimart.sources.scratch import materialize
 
 CELL_SIZE = 1024
@@ -187,12 +188,8 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 
 def _coordinates(dimensions: int) -> list[Column]:
-    return [F.col("vector")[axis] for axis in range(dimensions)]
+    return elements(F.col("vector"), dimensions)
 
 
 def _distance_to_box(box: Column, dimensions: int) -> Column:
-    gaps = (
-        F.greatest(box["low"][axis] - value, value - box["high"][axis], F.lit(0.0))
-        for axis, value in enumerate(_coordinates(dimensions))
-    )
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    return distance_to_box(F.col("vector"), box["low"], box["high"], dimensions)

@@ -1,10 +1,10 @@
 """The daily refresh: five stages that are retried, recorded and resumed. Any scheduler can call it."""
 
 import logging
-import time
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from time import sleep
 
 from epimart.errors import JobError
 from epimart.feeds import FLU, HOSPITAL
@@ -99,7 +99,7 @@ class DailyRefresh:
     ) -> dict:
         for attempt in range(self.retries + 1):
             if attempt:
-                time.sleep(self.retry_delay.total_seconds())
+                sleep(self.retry_delay.total_seconds())
             # The stamp comes from the log. A retry gets a new one and sees newly landed responses,
             # while an attempt that stopped before its note gets the same and archives nothing twice.
             stamp, error = last_note["at"], None

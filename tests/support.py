@@ -1,5 +1,6 @@
 """Helpers that the tests share: building input tables and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,10 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from epimart.equivalent_sql import with_shared_tables
 from epimart.feeds import FLU, HOSPITAL
-from epimart.schemas import TABLES
+from epimart.schemas import TABLES, ddl
 
 INPUT_COLUMNS = {
     **{name: columns for name, columns in TABLES.items() if not name.startswith("stg_")},
@@ -55,6 +57,32 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(filled, schema)
 
 
+def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """`arrow_table` as a Spark table."""
+    return spark.createDataFrame(arrow_table(name, rows), ddl(INPUT_COLUMNS[name]))
+
+
+def flu_body(*entries: tuple) -> str:
+    """A successful response of the weekly feed, from (region, epiweek, wili) entries."""
+    epidata = [dict(zip(("region", "epiweek", "wili"), entry)) for entry in entries]
+    return json.dumps({"result": 1, "message": "ok", "epidata": epidata})
+
+
+def hospital_body(*records: str) -> str:
+    """A download of the daily feed, from lines of state, date, beds and beds used."""
+    return "\n".join(["state,date,inpatient_beds,inpatient_beds_used", *records])
+
+
+def local(path: str) -> Path:
+    """A `file:` path as the operating system knows it."""
+    return Path(path.removeprefix("file:"))
+
+
+def csv_lines(folder: str) -> list[list[str]]:
+    """The lines of each CSV file in a folder, in the order of the files' names."""
+    return [file.read_text().splitlines() for file in sorted(local(folder).glob("*.csv"))]
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a complete data folder; the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -72,6 +100,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that may use the shared table expressions."""
+    return duckdb_over(data_dir).sql(with_shared_tables(statement)).fetchall()
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """A table's rows, or some of their columns, as sorted tuples."""
     return _sorted(map(tuple, table.select(*columns or table.columns).collect()))
