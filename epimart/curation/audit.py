@@ -34,9 +34,11 @@ def quarantine_bad_keys(raw: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
 
     The rows are unchanged, so that they can be mended and sent again, and carry their `reason`.
     """
-    keyed = clean_keys(raw.withColumn("raw_row", F.struct("*")), feed, ["raw_row"])
+    aliases = [f"raw_{place}" for place in range(len(raw.columns))]
+    keyed = clean_keys(raw.withColumns(dict(zip(aliases, map(F.col, raw.columns)))), feed, aliases)
     dropped = drop_null_keys(keyed.withColumn("reason", _drop_reason(feed)), ["reason"])
-    return replace_parquet(dropped.select("raw_row.*", "reason"), lake / f"quarantine/{feed.code}")
+    unchanged = dropped.select(*aliases, "reason").toDF(*raw.columns, "reason")
+    return replace_parquet(unchanged, lake / f"quarantine/{feed.code}")
 
 
 def _drop_reason(feed: Feed) -> Column:

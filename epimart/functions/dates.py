@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from epimart.functions.numbers import whole_number
+from epimart.functions.text import first_match
 
 SEASON_START_MONTH = 10
 
@@ -28,7 +29,7 @@ def parse_day(text: Column) -> Column:
 
     Other layouts are not guessed at: `03/04/2025` could be either of two days.
     """
-    return F.nullif(F.regexp_extract(text, _ISO_DAY, 1), F.lit("")).try_cast("date")
+    return first_match(text, _ISO_DAY).try_cast("date")
 
 
 def format_day(day: Column) -> Column:

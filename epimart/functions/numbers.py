@@ -8,9 +8,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from epimart.functions.text import first_match
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_PLAIN_NUMBER = r"^[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
+_ANY_NUMBER = r"(?U)^\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -27,11 +30,14 @@ def finite(value: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Finite decimal text, possibly padded, as a double; anything else is null.
 
-    A bare cast would also accept `12d`, `0x1p3`, `NaN` and `inf`. Unpadded numbers, which are
-    nearly all values, skip the more costly extraction.
+    A bare cast would also accept `12d`, `0x1p3`, `NaN` and `inf`. Plain numbers, which are nearly
+    all values, skip the extraction and cannot overflow.
     """
-    unpadded = F.nullif(F.regexp_extract(text, rf"(?U)^\s*+({_DECIMAL})\s*+\z", 1), F.lit(""))
-    return finite(F.when(text.rlike(rf"^{_DECIMAL}\z"), text).otherwise(unpadded).cast("double"))
+    extracted = first_match(text, _ANY_NUMBER).cast("double")
+    # The remainder is the number itself, or NaN if it overflowed. Unlike `finite`, this mentions
+    # the extraction once, which keeps the generated code small enough for the JVM to compile.
+    unusual = F.nanvl(extracted % math.inf, F.lit(None))
+    return F.when(text.rlike(_PLAIN_NUMBER), text.cast("double")).otherwise(unusual)
 
 
 def fits_count(value: Column) -> Column:

@@ -16,7 +16,14 @@ MISSING_CODES = ("", "NA", "N/A", "NAN", "NULL")
 
 def strip(text: Column) -> Column:
     """Remove white space around a value, including the tabs and no-break spaces `trim` keeps."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Nearly all values start and end with visible ASCII, which is far cheaper to see than to trim.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def first_match(text: Column, pattern: str) -> Column:
+    """The first group of a pattern's first match; null, rather than empty, if there is none."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
 
 def is_blank(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,16 @@ def unseen(candidates: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return candidates.join(stored.select(key), key, "left_anti")
 
 
+def highest_id(stored: DataFrame, id_column: str) -> Column:
+    """The highest stored id, or 0 if there is none, as a subquery."""
+    return stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+
+
+def sparse_id() -> Column:
+    """A distinct positive number per row, without a shuffle, but with wide gaps between tasks."""
+    return F.monotonically_increasing_id() + 1
+
+
 def with_new_ids(
     rows: DataFrame,
     stored: DataFrame,
@@ -25,11 +35,10 @@ def with_new_ids(
     `i`, `i + n`, `i + 2n` and so on. Ids are nearly dense and the same when a task is retried.
     """
     lanes = lanes or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    highest = stored.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*key)).cast("bigint") - 1
     return (
         rows.withColumn("_lane", F.pmod(F.xxhash64(*key), F.lit(lanes)))
         .withColumn("_offset", turn * lanes + F.col("_lane") + 1)
-        .withColumn(id_column, highest + F.col("_offset"))
+        .withColumn(id_column, highest_id(stored, id_column) + F.col("_offset"))
         .drop("_lane", "_offset")
     )

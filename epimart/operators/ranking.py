@@ -23,20 +23,22 @@ def newest_rows(table: DataFrame, n: int, day: str, row_id: str) -> DataFrame:
     much when `n` is in the thousands. Counting rows by day and block of ids first shows where the
     cut falls, so that at most one block beyond `n` rows reaches the final sort.
     """
-    block = F.struct(
-        (-F.unix_date(day)).alias("age"), F.shiftright(row_id, _BLOCK_BITS).alias("ids")
-    )
-    sizes = table.groupBy(block.alias("block")).agg(F.count(day).alias("size")).where("size > 0")
-    rows_before = F.sum("size").over(Window.orderBy("block")) - F.col("size")
-    last_block = (
-        sizes.orderBy("block")
+    age, block = -F.unix_date(day), F.shiftright(row_id, _BLOCK_BITS)
+    rows_before = F.sum("size").over(Window.orderBy("age", "block")) - F.col("size")
+    cut = (
+        table.groupBy(age.alias("age"), block.alias("block"))
+        .agg(F.count(day).alias("size"))
+        .where("size > 0")
+        .orderBy("age", "block")
         .limit(n)
         .withColumn("rows_before", rows_before)
         .where(F.col("rows_before") < n)
-        .agg(F.max("block"))
-        .scalar()
+        .agg(F.max(F.struct("age", "block")))
+        .first()[0]
     )
-    up_to_cut = table.where((block <= last_block) & F.isnotnull(day))
+    if cut is None:
+        return table.limit(0)
+    up_to_cut = table.where((age < cut.age) | ((age == cut.age) & (block <= cut.block)))
     return up_to_cut.orderBy(F.desc(day), row_id).limit(n)
 
 

@@ -5,8 +5,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Series are solved this many at a time, which keeps the work arrays in the processor's cache.
-_SERIES_PER_BLOCK = 64
+# Series of similar length are solved together, in blocks small enough for the processor's cache.
+_VALUES_PER_BLOCK = 40_000
 
 # Costs closer than the first figure count as tied. The second, added to the penalty, outweighs it
 # and so settles a tie in favour of fewer segments.
@@ -55,10 +55,11 @@ def segment_ends(series: Column, penalty: float, min_length: int) -> Column:
 
     @F.pandas_udf("array<int>")
     def optimal_ends(batch: pd.Series) -> pd.Series:
-        by_length = batch.sort_values(key=lambda arrays: arrays.map(len))
-        starts = range(0, len(batch), _SERIES_PER_BLOCK)
-        blocks = (list(by_length.iloc[at : at + _SERIES_PER_BLOCK]) for at in starts)
-        paths = [path for block in blocks for path in solve(block)]
-        return pd.Series(paths, index=by_length.index).sort_index()
+        longest_first = batch.sort_values(key=lambda arrays: arrays.map(len), ascending=False)
+        paths = []
+        while (done := len(paths)) < len(batch):
+            count = max(1, _VALUES_PER_BLOCK // len(longest_first.iloc[done]))
+            paths += solve(list(longest_first.iloc[done : done + count]))
+        return pd.Series(paths, index=longest_first.index).sort_index()
 
     return optimal_ends(series)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.feeds import FEEDS, Feed
@@ -38,18 +38,23 @@ def check_keys(table: DataFrame, name: str) -> DataFrame:
     """
     rules = KEY_RULES[name]
     required = [rules.primary_key, *rules.natural_key, *rules.also_required]
+    subject = F.lit(name).alias("table_name")
 
-    def repeats(key: Sequence[str]) -> DataFrame:
-        return table.where(all_present(key)).groupBy(*key).count().agg(rows_in_repeats("count"))
+    def summary(key: Sequence[str]) -> DataFrame:
+        per_key = table.groupBy(*key).agg(
+            F.count_if(all_present(key)).alias("copies"),
+            F.count_if(~all_present(required)).alias("incomplete"),
+        )
+        return per_key.agg(
+            rows_in_repeats("copies").alias("repeated"), total("incomplete").alias("incomplete")
+        )
 
-    counts = {
-        "primary_key": repeats([rules.primary_key]),
-        "unique": repeats(rules.natural_key),
-        "not_null": table.where(~all_present(required)).agg(F.count("*")),
+    repeated, incomplete = F.col("repeated"), F.col("incomplete")
+    checks = {
+        (rules.primary_key,): {"primary_key": repeated},
+        rules.natural_key: {"unique": repeated, "not_null": incomplete},
     }
-    checks = (count.select(F.lit(name), F.lit(check), "*") for check, count in counts.items())
-    named = (check.toDF("table_name", "check_name", "violations") for check in checks)
-    return with_passed(union_all(named))
+    return union_all(as_report(summary(key), subject, "check_name", checks[key]) for key in checks)
 
 
 def check_foreign_keys(
@@ -82,13 +87,18 @@ def check_foreign_keys(
 
 def check_type_bounds(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per raw column, the values too long or too large for the warehouse column they feed."""
-    too_long = F.length(strip(F.col(feed.raw_state))) > MAX_STATE_LENGTH
-    numbers = with_optional_columns(raw, feed.raw_counts).select(
-        feed.raw_state, *(parse_number(F.col(name)).alias(name) for name in feed.raw_counts)
-    )
-    counts = numbers.agg(
-        F.count_if(too_long).alias(feed.raw_state),
-        *(F.count_if(~fits_count(F.col(name))).alias(name) for name in feed.raw_counts),
+
+    def too_long(text: Column) -> Column:
+        return (F.octet_length(text) > MAX_STATE_LENGTH) & (F.length(strip(text)) > MAX_STATE_LENGTH)
+
+    def too_large(text: Column) -> Column:
+        # It takes ten digits or an exponent to overflow, so most values need not be parsed.
+        suspect = (F.octet_length(text) >= 10) | text.contains("e") | text.contains("E")
+        return suspect & ~fits_count(parse_number(text))
+
+    counts = with_optional_columns(raw, feed.raw_counts).agg(
+        F.count(F.when(too_long(F.col(feed.raw_state)), 1)).alias(feed.raw_state),
+        *(F.count(F.when(too_large(F.col(name)), 1)).alias(name) for name in feed.raw_counts),
     )
     violations = {name: F.col(name) for name in counts.columns}
     return as_report(counts, F.lit(feed.raw_table).alias("table_name"), "column_name", violations)

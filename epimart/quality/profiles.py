@@ -30,7 +30,8 @@ def profile_raw_measures(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per snapshot and measure, the numbers, the blanks, and the junk that parsing would hide."""
 
     def profile(name: str) -> Column:
-        number, blanks = F.col(name), F.count_if(f"{name}_is_blank")
+        number = F.col(f"{name}_number")
+        blanks = F.count_if(number.isNull() & is_blank(F.col(name)))
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count(number).alias("numbers"),
@@ -40,10 +41,8 @@ def profile_raw_measures(raw: DataFrame, feed: Feed) -> DataFrame:
             F.max(number).alias("max_value"),
         )
 
-    parsed = with_optional_columns(raw, feed.raw_measures).select(
-        "snapshot_id",
-        *(parse_number(F.col(name)).alias(name) for name in feed.raw_measures),
-        *(is_blank(F.col(name)).alias(f"{name}_is_blank") for name in feed.raw_measures),
+    parsed = with_optional_columns(raw, feed.raw_measures).withColumns(
+        {f"{name}_number": parse_number(F.col(name)) for name in feed.raw_measures}
     )
     return (
         parsed.groupBy("snapshot_id")

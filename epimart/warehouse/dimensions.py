@@ -1,5 +1,6 @@
 """Extending the dimensions. Members are only ever added, so stored ids and values never change."""
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from epimart.warehouse.catalog import Warehouse
 
 Staged = Mapping[Feed, DataFrame]
 
+_MEMBERS_PER_FILE = 1_000_000
+
 
 def staged_locations(staged: Staged) -> DataFrame:
     """The distinct `state_code` values of all feeds."""
@@ -82,8 +85,8 @@ def extend_dimensions(
         else:
             members = new_dates(stored, staged)
         with reused(members):
-            if not members.isEmpty():
-                warehouse.append(name, members)
+            if count := members.count():
+                warehouse.append(name, members.coalesce(math.ceil(count / _MEMBERS_PER_FILE)))
 
     for_each(warehouse.spark, dimensions, extend)
 

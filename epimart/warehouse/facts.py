@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.feeds import Feed
+from epimart.operators.keys import sparse_id
 from epimart.operators.latest import keep_last
 from epimart.schemas import TABLES
 
@@ -49,7 +50,7 @@ def build_facts(staged: DataFrame, feed: Feed, dimensions: Dimensions) -> DataFr
     return (
         with_dimension_ids(staged, feed, dimensions)
         .sortWithinPartitions("date_id", "location_id")
-        .withColumn(feed.fact_id, F.monotonically_increasing_id() + 1)
+        .withColumn(feed.fact_id, sparse_id())
         .select(*TABLES[feed.fact_table])
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.feeds import Feed
-from epimart.operators.keys import with_new_ids
+from epimart.operators.keys import highest_id, sparse_id
 from epimart.session import together
 from epimart.sources.versions import replace_parquet
 from epimart.warehouse.catalog import Warehouse
@@ -56,32 +56,33 @@ def merge_facts(warehouse: Warehouse, reports: DataFrame, feed: Feed) -> DataFra
     """Upsert the current reports into the feed's facts, and return what became of each key.
 
     Stored facts keep their ids and outlive their reports, and other sources' facts are carried
-    over. Facts that do not resolve or are superseded are set aside first. The merged table is a
-    new version, so a stop at any point leaves the stored facts as they were.
+    over. Facts that do not resolve or are superseded are set aside first; exact copies of a
+    fact count as one. The merged table is a new version, so a stop at any point leaves the stored
+    facts as they were.
     """
     warehouse.create_tables()
     facts, dimensions = warehouse.table(feed.fact_table), warehouse.dimensions()
-    sources = dimensions["dim_source"]
-    other_sources = sources.where(F.col("source_code") != feed.source_code).select("source_id")
-    stored = current_facts(facts, feed, dimensions)
+    staged = stage(reports, feed)
+    fact_id = F.coalesce(feed.fact_id, highest_id(facts, feed.fact_id) + sparse_id())
+    outcomes = replace_parquet(
+        compare(staged, current_facts(facts, feed, dimensions), feed).withColumn(
+            feed.fact_id, fact_id
+        ),
+        warehouse.folder / f"merges/{feed.fact_table}",
+    )
+
+    other_sources = dimensions["dim_source"].where(F.col("source_code") != feed.source_code)
     unusable = (
         facts.join(other_sources, "source_id", "left_anti")
+        .join(outcomes, feed.fact_id, "left_anti")
         .select(*facts.columns)
-        .exceptAll(stored.select(*facts.columns))
     )
-
-    staged = stage(reports, feed)
-    compared = compare(staged, stored, feed)
-    is_new = F.col("outcome") == INSERTED
-    numbered = with_new_ids(compared.where(is_new), facts, feed.fact_id, feed.grain)
-    outcomes_path = warehouse.folder / f"merges/{feed.fact_table}"
-    outcomes, _ = together(
+    together(
         warehouse.spark,
-        lambda: replace_parquet(compared.where(~is_new).unionByName(numbered), outcomes_path),
         lambda: set_aside(warehouse, unusable, feed.fact_table),
+        lambda: extend_dimensions(warehouse, {feed: staged}, kept_facts=facts),
     )
 
-    extend_dimensions(warehouse, {feed: staged}, kept_facts=facts)
     own = with_dimension_ids(outcomes, feed, warehouse.dimensions()).select(*facts.columns)
     others = facts.join(other_sources, "source_id", "left_semi")
     warehouse.replace(feed.fact_table, own.unionByName(others))
