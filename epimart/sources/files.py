@@ -9,6 +9,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def sql_path(path: str) -> str:
+    """A path as an SQL string literal, for a LOCATION clause."""
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class Folder:
     """A folder on a Hadoop file system. Methods take paths relative to it."""
 
@@ -74,4 +79,8 @@ class Folder:
         try:
             yield name
         finally:
-            self._fs.delete(self._at(name), True)
+            self.discard(name)
+
+    def discard(self, name: str) -> None:
+        """Remove a subfolder. Callers use this only on one that they made in the same run."""
+        self._fs.delete(self._at(name), True)

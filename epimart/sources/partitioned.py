@@ -1,5 +1,6 @@
 """Upserts into Parquet that rewrite only the partitions a change touches."""
 
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,12 +8,16 @@ from pyspark.sql import functions as F
 
 from epimart.operators.latest import keep_last
 from epimart.schemas import Columns, ddl
+from epimart.sources.files import sql_path
 from epimart.sources.scratch import reused
 from epimart.sources.versions import Versions
 
 PERIOD_SETTING = "spark.epimart.partitionDays"
 
-_PART = "part"
+PART = "part"
+
+# Replaced files outlive this many further changes, so that readers under way can finish.
+GRACE_CHANGES = 20
 
 
 def by_period(spark: SparkSession, day: str) -> str:
@@ -31,6 +36,9 @@ class PartitionedTable:
     A change writes the partitions it touches into a new version, whose note says in which version
     each partition now lies. All of them therefore switch at once, which dynamic partition
     overwrite does not promise. A table keeps the partitioning it was first written with.
+
+    A long-running writer removes the files that it has itself written and since replaced. Files
+    from earlier runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, partitioning: str):
@@ -38,14 +46,14 @@ class PartitionedTable:
         self.columns = columns
         self._versions = Versions(spark, path)
         self.partitioning = self._note().get("partitioning", partitioning)
-
-    def _note(self) -> dict:
-        current = self._versions.current()
-        return current.note if current else {}
+        self._registered: dict[int, str] = {}
+        self._own_folders: dict[int, str] = {}
+        self._replaced_folders: deque[list[str]] = deque()
 
     def partitions(self) -> dict[int, str]:
-        """The name of the version that holds each partition."""
-        return {int(part): name for part, name in self._note().get("partitions", {}).items()}
+        """The folder of each partition's current files."""
+        folders = self._note().get("partitions", {})
+        return {int(part): self._versions.folder / folder for part, folder in folders.items()}
 
     def progress(self) -> dict:
         """What the last writer recorded with its change, such as the input it had consumed."""
@@ -53,27 +61,26 @@ class PartitionedTable:
 
     def read(self, only: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions without listing the others."""
-        paths = [
-            self._versions.folder / f"{name}/{_PART}={part}"
-            for part, name in self.partitions().items()
-            if only is None or part in only
-        ]
+        paths = [path for part, path in self.partitions().items() if only is None or part in only]
         return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[int], progress: dict | None = None
     ) -> set[int]:
         """Put `rows` in place of `partitions` and of those they fall into; return all of these."""
-        kept = {part: name for part, name in self.partitions().items() if part not in partitions}
+        stored = self._note().get("partitions", {})
+        kept = {int(part): folder for part, folder in stored.items() if int(part) not in partitions}
         labelled = rows.select(*self.columns, self._label())
         with self._versions.new() as version:
-            labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(version.path)
-            folders = self._versions.folder.matching(f"{version.name}/{_PART}=*")
-            written = {int(folder.rpartition("=")[2]): version.name for folder in folders}
+            labelled.hint("rebalance", PART).write.partitionBy(PART).parquet(version.path)
+            folders = self._versions.folder.matching(f"{version.name}/{PART}=*")
+            written = {int(folder.rpartition("=")[2]): folder for folder in folders}
             version.note.update(
                 partitioning=self.partitioning, partitions=kept | written, progress=progress or {}
             )
-        return {*partitions, *written}
+        changed = {*partitions, *written}
+        self._retire(changed, written)
+        return changed
 
     def merge(
         self,
@@ -98,7 +105,39 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that rows fall into; the calendar or the bucket count bounds them."""
-        return {row[_PART] for row in rows.select(self._label()).distinct().collect()}
+        return {row[PART] for row in rows.select(self._label()).distinct().collect()}
+
+    def register(self, name: str) -> None:
+        """Create the catalog table `name` if absent, and point it at the partitions that moved.
+
+        This serves tables that are only upserted into, and so never lose a partition.
+        """
+        existed = self.spark.catalog.tableExists(name)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({ddl({**self.columns, PART: 'bigint'})}) USING "
+            f"parquet PARTITIONED BY ({PART}) LOCATION {sql_path(self._versions.folder.path)}"
+        )
+        moved = dict(self.partitions().items() - self._registered.items())
+        places = {f"PARTITION ({PART} = {part})": sql_path(path) for part, path in moved.items()}
+        if places:
+            clauses = " ".join(f"{partition} LOCATION {path}" for partition, path in places.items())
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+        if existed:
+            for partition, path in places.items():
+                self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {path}")
+        self._registered.update(moved)
+
+    def _note(self) -> dict:
+        current = self._versions.current()
+        return current.note if current else {}
+
+    def _retire(self, changed: set[int], written: dict[int, str]) -> None:
+        replaced = changed & self._own_folders.keys()
+        self._replaced_folders.append([self._own_folders.pop(part) for part in replaced])
+        self._own_folders.update(written)
+        if len(self._replaced_folders) > GRACE_CHANGES:
+            for folder in self._replaced_folders.popleft():
+                self._versions.folder.discard(folder)
 
     def _label(self) -> Column:
-        return F.expr(self.partitioning).alias(_PART)
+        return F.expr(self.partitioning).alias(PART)

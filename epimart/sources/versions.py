@@ -27,14 +27,16 @@ class Version:
 
 
 class Versions:
-    """The numbered versions of the dataset at `path`. Old versions are never removed."""
+    """The numbered versions of the dataset at `path`. Old versions stay where they are."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
+        self._taken: list[str] = []
 
     def current(self) -> Version | None:
         """The newest committed version, if there is one."""
-        for name in reversed(self.folder.matching(_VERSION_PATTERN)):
+        self._look_for_newer()
+        for name in reversed(self._taken):
             note = f"{name}/{_COMMIT_NOTE}"
             if self.folder.exists(note):
                 return Version(name, self.folder / name, self.folder.read_note(note))
@@ -42,9 +44,8 @@ class Versions:
 
     def begin(self) -> Version:
         """Name the next version. Its folder does not exist yet."""
-        taken = self.folder.matching(_VERSION_PATTERN)
-        name = f"v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
-        return Version(name, self.folder / name)
+        self._look_for_newer()
+        return Version(self._next_name(), self.folder / self._next_name())
 
     def commit(self, version: Version) -> None:
         """Make a written version the current one."""
@@ -57,6 +58,15 @@ class Versions:
         yield version
         self.commit(version)
 
+    def _next_name(self) -> str:
+        return f"v{int(self._taken[-1][1:]) + 1 if self._taken else 1:08d}"
+
+    def _look_for_newer(self) -> None:
+        # A stream adds a version with every batch, so the folder is listed only once.
+        self._taken = self._taken or self.folder.matching(_VERSION_PATTERN)
+        while self._taken and self.folder.exists(self._next_name()):
+            self._taken.append(self._next_name())
+
 
 def replace_parquet(table: DataFrame, path: str) -> DataFrame:
     """Make `table` the current version of the Parquet dataset at `path`, and read it back."""

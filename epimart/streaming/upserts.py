@@ -7,7 +7,7 @@ from epimart.curation.clean import clean
 from epimart.feeds import FLU, HOSPITAL, Feed
 from epimart.ingest import landing, verdicts
 from epimart.lake import Lake
-from epimart.schemas import BED_MEASURES, FACT_GRAIN
+from epimart.schemas import FACT_GRAIN
 from epimart.session import together
 from epimart.sources.partitioned import by_period
 from epimart.sources.scratch import reused
@@ -72,10 +72,9 @@ class HospitalDownloadUpsert(CuratedUpsert):
 
 
 class WarehouseLoad(StreamJob):
-    """Extends a warehouse's dimensions from hospital reports, then upserts their facts.
+    """Extends a warehouse's dimensions from hospital reports, then upserts its live facts.
 
-    The facts are a table of the stream's own, since a batch load would replace them. Each keeps
-    the `row_id` of its report, by which a late correction is told from a late older report.
+    Members go first, so the facts' view never meets an id that it cannot resolve.
     """
 
     name = "hospital_facts"
@@ -84,21 +83,20 @@ class WarehouseLoad(StreamJob):
     def __init__(self, lake: Lake, warehouse: Warehouse):
         super().__init__(lake)
         self.warehouse = warehouse
-        columns = {**FACT_GRAIN, **BED_MEASURES, "row_id": "bigint"}
-        self.facts = self.stored_table("facts", columns, "date_id div 100")
         warehouse.create_tables()
 
     def prepare(self, reports: DataFrame) -> DataFrame:
-        return reports.where(has_storable_keys(HOSPITAL)).select(
-            *HOSPITAL.grain, *BED_MEASURES, "row_id"
-        )
+        storable = reports.where(has_storable_keys(HOSPITAL))
+        return storable.select(*HOSPITAL.grain, *HOSPITAL.fact_measures, "row_id")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        warehouse = self.warehouse
         with reused(stage(batch, HOSPITAL)) as staged:
-            extend_dimensions(self.warehouse, {HOSPITAL: staged})
-            keyed = with_dimension_ids(staged, HOSPITAL, self.warehouse.dimensions())
-            self.facts.upsert(keyed, list(FACT_GRAIN), ["row_id"])
+            extend_dimensions(warehouse, {HOSPITAL: staged})
+            keyed = with_dimension_ids(staged, HOSPITAL, warehouse.dimensions())
+            warehouse.live_facts.upsert(keyed, list(FACT_GRAIN), ["row_id"])
+        warehouse.create_live_view()
 
     def result(self) -> DataFrame:
-        facts = with_natural_keys(self.facts.read(), HOSPITAL, self.warehouse.dimensions())
-        return facts.drop("source_id", "row_id")
+        facts, dimensions = self.warehouse.live_facts.read(), self.warehouse.dimensions()
+        return with_natural_keys(facts, HOSPITAL, dimensions).drop("source_id", "row_id")

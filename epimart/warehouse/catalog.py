@@ -8,26 +8,33 @@ place. Staging tables and facts are replaced by writing a new version and pointi
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.errors import JobError
-from epimart.feeds import FEEDS, Feed
+from epimart.feeds import FEEDS, HOSPITAL, Feed
 from epimart.lake import Lake
-from epimart.schemas import DIMENSIONS, FACTS, TABLES, ddl
+from epimart.schemas import BED_MEASURES, DIMENSIONS, FACT_GRAIN, FACTS, TABLES, ddl
 from epimart.session import for_each
-from epimart.sources.files import Folder
+from epimart.sources.files import Folder, sql_path
+from epimart.sources.partitioned import PartitionedTable
 from epimart.sources.tables import read_table, table_path
 from epimart.sources.versions import Version, Versions
 
+# The hospital facts that a stream upserts, and their view. They are apart from the facts that a
+# load replaces. Each keeps its report's `row_id`, which tells a correction from a late older report.
+LIVE_FACTS, LIVE_VIEW = "fact_hospital_live", "hospital_live"
+_LIVE_COLUMNS = {**FACT_GRAIN, **BED_MEASURES, "row_id": "bigint"}
+
 _NAMESPACE_OF = {
     **{feed.staging_table: "staging" for feed in FEEDS},
     **dict.fromkeys(DIMENSIONS, "dimensions"),
-    **dict.fromkeys(FACTS, "facts"),
-    **{feed.dataset: "analytics" for feed in FEEDS},
+    **dict.fromkeys([*FACTS, LIVE_FACTS], "facts"),
+    **dict.fromkeys([*(feed.dataset for feed in FEEDS), LIVE_VIEW], "analytics"),
 }
-TABLE_NAMES = tuple(name for name in _NAMESPACE_OF if name in TABLES)
+_TABLE_NAMES = tuple(name for name in _NAMESPACE_OF if name in TABLES)
 
 _VIEW = """
 CREATE OR REPLACE VIEW {view} AS
@@ -105,24 +112,37 @@ class Warehouse:
         """The feed's analytics view: its facts with natural keys and the source's name."""
         return self.table(feed.dataset)
 
+    @cached_property
+    def live_facts(self) -> PartitionedTable:
+        """The hospital facts that a stream keeps current, partitioned by month."""
+        return PartitionedTable(self.spark, self._home(LIVE_FACTS), _LIVE_COLUMNS, "date_id div 100")
+
     def open(self) -> "Warehouse":
         """Make the warehouse ready to be queried, adding the views if the catalog is new to it."""
         is_known = self.spark.catalog.databaseExists(f"`{self._prefix}analytics`")
         self.create_tables()
         if not is_known:
             self.create_views()
+            if self.live_facts.partitions():
+                self.create_live_view()
         return self
 
     def create_tables(self) -> None:
         """Create absent namespaces and tables, and point every table at its current files."""
         if not self._registered:
             for_each(self.spark, set(_NAMESPACE_OF.values()), self._create_namespace)
-            for_each(self.spark, TABLE_NAMES, self._create_table)
+            for_each(self.spark, _TABLE_NAMES, self._create_table)
             self._registered = True
 
     def create_views(self) -> None:
         """Create or replace both analytics views."""
-        for_each(self.spark, FEEDS, self._create_view)
+        for feed in FEEDS:
+            self._create_view(feed.dataset, feed.fact_table, feed)
+
+    def create_live_view(self) -> None:
+        """Bring the catalog's live facts up to date, and create or replace their view."""
+        self.live_facts.register(self.name(LIVE_FACTS))
+        self._create_view(LIVE_VIEW, LIVE_FACTS, HOSPITAL)
 
     def append(self, dimension: str, members: DataFrame) -> None:
         """Add rows to a dimension."""
@@ -167,7 +187,7 @@ class Warehouse:
     def _create_namespace(self, namespace: str) -> None:
         name, location = f"`{self._prefix}{namespace}`", self.folder / namespace
         if not self.spark.catalog.databaseExists(name):
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {sql_path(location)}")
         elif unquote(self.spark.catalog.getDatabase(name).locationUri) != unquote(location):
             raise JobError(f"namespace {name} belongs to another warehouse; choose a prefix")
 
@@ -178,16 +198,16 @@ class Warehouse:
         else:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({ddl(TABLES[table])}) "
-                f"USING parquet LOCATION {_quoted(location)}"
+                f"USING parquet LOCATION {sql_path(location)}"
             )
 
     def _point(self, table: str, location: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(location)}")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {sql_path(location)}")
 
-    def _create_view(self, feed: Feed) -> None:
+    def _create_view(self, view: str, facts: str, feed: Feed) -> None:
         statement = _VIEW.format(
-            view=self.name(feed.dataset),
-            facts=self.name(feed.fact_table),
+            view=self.name(view),
+            facts=self.name(facts),
             date=feed.date,
             week="epiweek," if "epiweek" in feed.columns else "",
             measures=", ".join(feed.fact_measures),
@@ -199,7 +219,3 @@ class Warehouse:
 def _conform(rows: DataFrame, table: str) -> DataFrame:
     casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in TABLES[table].items())
     return rows.selectExpr(*casts)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from epimart.errors import MissingInputError
 from epimart.operators.latest import keep_last
 from epimart.schemas import ddl
-from epimart.sources import database, landed_files, scratch
+from epimart.sources import database, landed_files, partitioned, scratch
 from epimart.sources.csv_files import CsvDataset, read_typed_csv
 from epimart.sources.database import Database
 from epimart.sources.partitioned import PartitionedTable
@@ -81,12 +81,25 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     upsert("key div 10", (1, 5, "a"), (2, 5, "b"), (-11, 5, "c"))
     table = upsert("key div 1000", (1, 4, "late"), (2, 6, None), (25, 1, "d"))
     assert rows_of(table.read(), "key", "value") == [(-11, "c"), (1, "a"), (2, None), (25, "d")]
-    assert table.partitions() == {-1: "v00000001", 0: "v00000002", 2: "v00000002"}
+    versions = {part: local(path).parent.name for part, path in table.partitions().items()}
+    assert versions == {-1: "v00000001", 0: "v00000002", 2: "v00000002"}
 
     table.replace(table.read().limit(0), [0])
     assert rows_of(table.read(), "key") == [(-11,), (25,)]
 
 
+def test_a_writer_clears_away_only_what_it_wrote_and_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "GRACE_CHANGES", 1)
+    for keys_per_change in ([[1]], [[1, 2], [1], [1], [1]]):
+        table = PartitionedTable(spark, str(tmp_path), {"key": "int"}, "key")
+        for keys in keys_per_change:
+            table.replace(spark.createDataFrame(zip(keys), "key int"), keys)
+
+    left = {str(folder.relative_to(tmp_path)) for folder in tmp_path.glob("*/part=*")}
+    assert left == {"v00000001/part=1", "v00000002/part=2", "v00000004/part=1", "v00000005/part=1"}
+    assert rows_of(table.read()) == [(1,), (2,)]
+
+
 def test_the_newest_csv_is_the_one_written_last(spark, tmp_path):
     with pytest.raises(MissingInputError):
         landed_files.newest_csv(spark, str(tmp_path / "absent"))

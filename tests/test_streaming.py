@@ -11,7 +11,7 @@ from epimart.equivalent_sql import equivalent_sql
 from epimart.schemas import DIMENSIONS
 from epimart.sources.partitioned import PERIOD_SETTING
 from epimart.streaming import monitors, upserts, weekly
-from epimart.warehouse.catalog import Warehouse
+from epimart.warehouse.catalog import LIVE_VIEW, Warehouse
 from tests.support import ask, assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
 PIECES = 4
@@ -86,9 +86,9 @@ def test_a_disturbed_stream_equals_the_batch_answer(lake, awkward_dir, tmp_path,
 
 
 def test_a_disturbed_warehouse_load_adds_every_member_and_fact_once(lake, awkward_dir, tmp_path):
-    Warehouse.copy_of(lake, awkward_dir, DIMENSIONS)
+    warehouse = Warehouse.copy_of(lake, awkward_dir, DIMENSIONS)
     first, facts = run_disturbed(
-        lambda: upserts.WarehouseLoad(lake, Warehouse.trial(lake)), awkward_dir, tmp_path
+        lambda: upserts.WarehouseLoad(lake, warehouse), awkward_dir, tmp_path
     )
     expected = """
         SELECT state, report_date, strftime(report_date, '%Y%m%d')::BIGINT,
@@ -96,8 +96,12 @@ def test_a_disturbed_warehouse_load_adds_every_member_and_fact_once(lake, awkwar
         FROM staged_hospital"""
     assert_same_rows(facts.drop("location_id").collect(), ask(awkward_dir, expected))
 
+    for reader in (warehouse, Warehouse.trial(lake).open()):
+        view = reader.table(LIVE_VIEW).drop("source_name")
+        assert_same_rows(view.collect(), rows_of(facts, *view.columns))
+
     stored = set(ask(awkward_dir, "FROM dim_location"))
-    members = rows_of(Warehouse.trial(lake).open().table("dim_location"))
+    members = rows_of(warehouse.table("dim_location"))
     assert len(members) == len(dict(members)) == len(set(dict(members).values()))
     assert stored | {(row.location_id, row.state) for row in first} <= set(members)
     assert min(set(members) - stored)[0] > max(stored)[0]
