@@ -148,6 +148,11 @@ def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_report_tables(spark, data_dir, reporting.delays)
 
 
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week and day, how many of the states then taking part sent a report."""
+    return for_both_report_tables(spark, data_dir, reporting.completeness)
+
+
 def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bed utilization from the star schema at every level from state and month to source."""
     facts = read_table(spark, data_dir, HOSPITAL.fact_table)

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.feeds import FLU, HOSPITAL, Feed
-from epimart.operators.rows import all_present
+from epimart.functions.numbers import percent
+from epimart.operators.rows import all_present, union_all
 
 
 def reported_periods(reports: DataFrame, feed: Feed) -> DataFrame:
@@ -76,3 +77,28 @@ def delays(reports: DataFrame, feed: Feed) -> DataFrame:
             F.max("delay").alias("max_delay"),
         )
     )
+
+
+def completeness(reports: DataFrame, feed: Feed) -> DataFrame:
+    """Per reported date, the share of the states then taking part that sent a report.
+
+    It tells a dip in a national total from a dip in reporting. A state takes part from its first
+    report to its last, so that number is a running sum of joins and departures over the calendar.
+    """
+    series = Window.partitionBy("state")
+    day = F.col("day")
+    so_far = Window.partitionBy("dataset").orderBy("full_date")
+    expected = F.sum(F.col("joined") - F.col("leaving")).over(so_far) + F.col("leaving")
+    return (
+        reported_periods(reports, feed)
+        .withColumns({"first": F.min(day).over(series), "last": F.max(day).over(series)})
+        .groupBy(F.lit(feed.dataset).alias("dataset"), day.alias("full_date"))
+        .agg(
+            F.count("*").alias("reported"),
+            F.count_if(day == F.col("first")).alias("joined"),
+            F.count_if(day == F.col("last")).alias("leaving"),
+        )
+        .withColumn("expected", expected)
+        .withColumn("completeness_pct", percent(F.col("reported"), F.col("expected")))
+        .drop("joined", "leaving")
+    )

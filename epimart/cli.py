@@ -107,9 +107,9 @@ def merge_history(spark: SparkSession, options: Options) -> None:
     print("merged snapshots:", history.merge_snapshots(raw, listing, Lake(spark, options.lake)))
 
 
-def use_previews(spark: SparkSession, options: Options) -> None:
-    """Make the previews the curated datasets, for a demonstration without the feeds."""
-    export.restore_previews(Lake(spark, options.lake))
+def use_samples(spark: SparkSession, options: Options) -> None:
+    """Make the previews, or given CSV files, the curated datasets, for a demonstration."""
+    export.use_samples(Lake(spark, options.lake), options.samples)
 
 
 def validate(spark: SparkSession, options: Options) -> None:
@@ -227,7 +227,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--calendar", choices=WeekCalendar.__members__, default=WeekCalendar.ISO.name)
     add("audit", audit, needs="lake data", takes="feed")
     add("merge-history", merge_history, needs="lake data")
-    add("use-previews", use_previews, needs="lake")
+    sub = add("use-samples", use_samples, needs="lake")
+    sub.add_argument("--samples", help="folder with flu_weekly*.csv and hospital_daily*.csv")
     add("validate", validate, either="lake data")
     add("smoke-test", smoke_test, takes="warehouse prefix", either="lake data")
     sub = add("load", load_warehouse, needs="lake", takes="data prefix")

@@ -16,6 +16,7 @@ from epimart.lake import Lake
 from epimart.quality.profiles import profile_dataset
 from epimart.session import together
 from epimart.sources.archive import Snapshot
+from epimart.sources.csv_files import read_typed_csv
 from epimart.sources.scratch import reused
 
 log = logging.getLogger(__name__)
@@ -57,11 +58,22 @@ def write_preview(curated: DataFrame, feed: Feed, lake: Lake) -> str:
     return lake.preview(feed).replace(sort_for_export(curated, feed).limit(PREVIEW_ROWS))
 
 
-def restore_previews(lake: Lake) -> None:
-    """Make the previews the curated datasets, for a demonstration without the feeds."""
-    previews = {feed: lake.preview(feed).read() for feed in FEEDS}
-    for feed, preview in previews.items():
-        write_csv(preview, feed, lake)
+def use_samples(lake: Lake, folder: str | None = None) -> None:
+    """Make samples the curated datasets, for a demonstration without the feeds.
+
+    The samples are the lake's own previews, or the files `<dataset>*.csv` in `folder`.
+    """
+
+    def read(feed: Feed) -> DataFrame:
+        if folder is None:
+            return lake.preview(feed).read()
+        pattern = f"{folder}/{feed.dataset}*.csv"
+        return read_typed_csv(lake.spark, pattern, feed.columns, line_end=None)
+
+    samples = {feed: read(feed) for feed in FEEDS}
+    for feed, sample in samples.items():
+        write_csv(sample, feed, lake)
+        write_preview(sample, feed, lake)
 
 
 def curate_raw(

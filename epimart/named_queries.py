@@ -7,23 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epimart.analytics import queries as analytics
 from epimart.curation import queries as curation
+from epimart.curation import steps as curation_steps
 from epimart.ingest import queries as ingest
+from epimart.ingest import steps as ingest_steps
 from epimart.models import queries as models
 from epimart.plans import queries as plans
 from epimart.quality import queries as quality
 from epimart.streaming import queries as streaming
 from epimart.warehouse import queries as warehouse
+from epimart.warehouse import steps as warehouse_steps
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (ingest, curation, quality, warehouse, plans, analytics, streaming, models)
+_JOBS = (ingest, curation, quality, warehouse, plans, analytics, streaming, models)
+_STEPS = (ingest_steps, curation_steps, warehouse_steps)
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of the packages' query modules."""
+    """The public functions of the packages' `queries` and `steps` modules."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_JOBS, *_STEPS)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,15 +1,19 @@
 """Typed reports that repeat each other or contradict themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.feeds import FLU, HOSPITAL, Feed
 from epimart.functions.numbers import finite, percent
+from epimart.functions.text import normalize_code
 from epimart.operators.rows import all_present, any_of
 
 # One unit in the last decimal place that each feed reports its percentage to.
 PERCENT_TOLERANCE = {FLU: 0.001, HOSPITAL: 0.01}
 
+# Real occupancy hardly ever stays exactly the same for this many days.
+MIN_FROZEN_DAYS = 3
+
 
 def repeated_keys(reports: DataFrame, feed: Feed) -> DataFrame:
     """The states and dates reported more than once. One `versions` means plain resends."""
@@ -56,3 +60,46 @@ def inconsistent_measures(reports: DataFrame, feed: Feed) -> DataFrame:
         )
         .where(F.isnotnull("finding"))
     )
+
+
+def spelling_variants(reports: DataFrame, feed: Feed) -> DataFrame:
+    """The states that differ from their clean code by case or padding, and their numbers of rows.
+
+    The warehouse compares codes exactly, so each of these becomes a location of its own and takes
+    its reports away from the real one, which has `clean_rows` of them.
+    """
+    spellings = reports.where(F.isnotnull("state")).groupBy("state").count()
+    clean = spellings.toDF("clean_state", "clean_rows")
+    return (
+        spellings.withColumn("clean_state", normalize_code(F.col("state")))
+        .where(~F.col("state").eqNullSafe(F.col("clean_state")))
+        .join(clean, "clean_state", "left")
+        .select(
+            F.lit(feed.dataset).alias("dataset"),
+            "state",
+            "clean_state",
+            F.col("count").alias("row_count"),
+            F.zeroifnull("clean_rows").alias("clean_rows"),
+        )
+    )
+
+
+def frozen_counts(hospital: DataFrame, min_days: int = MIN_FROZEN_DAYS) -> DataFrame:
+    """Runs of days on which a state repeats the same bed counts, as a stuck export would.
+
+    It takes a table with one row per state and day. A missing day or count ends a run.
+    """
+    figures = ["state", "inpatient_beds", "inpatient_beds_used"]
+    place = F.row_number().over(Window.partitionBy(*figures).orderBy("report_date"))
+    return (
+        hospital.where(all_present(figures))
+        .withColumn("run", F.date_sub("report_date", place))
+        .groupBy(*figures, "run")
+        .agg(
+            F.min("report_date").alias("start_date"),
+            F.max("report_date").alias("end_date"),
+            F.count("*").alias("day_count"),
+        )
+        .where(F.col("day_count") >= min_days)
+        .drop("run")
+    )

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.curation.inputs import read_current
 from epimart.feeds import FEEDS, FLU, HOSPITAL, Feed
 from epimart.ingest.envelopes import judge_payloads
 from epimart.operators.rows import union_all
@@ -28,7 +29,7 @@ def validate_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoke_test_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both typed datasets pass validation, and both analytics views hold rows."""
     datasets = smoke.probe_datasets(spark, _typed_datasets(spark, data_dir))
-    return datasets.unionByName(smoke.probe_views(Warehouse.over(spark, data_dir)))
+    return datasets.unionByName(dq_views_non_empty(spark, data_dir))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +85,21 @@ def dq_measure_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return for_both_report_tables(spark, data_dir, consistency.inconsistent_measures)
 
 
+def dq_state_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States in the typed reports that would become locations of their own by case or padding."""
+    return for_both_report_tables(spark, data_dir, consistency.spelling_variants)
+
+
+def dq_frozen_bed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days on which a state reports exactly the same bed counts."""
+    return consistency.frozen_counts(read_current(spark, data_dir, HOSPITAL))
+
+
+def dq_views_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both analytics views resolve and hold rows, without scanning the typed datasets."""
+    return smoke.probe_views(Warehouse.over(spark, data_dir))
+
+
 def raw_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and measure, how many raw values are numbers, blanks or junk."""
     return _for_both_raw_tables(spark, data_dir, profiles.profile_raw_measures)

@@ -39,7 +39,7 @@ def test_the_steps_one_by_one(data, in_lake, in_warehouse, capsys):
     assert main(["ingest", *in_lake, *data]) == 0
     assert "slow down" in capsys.readouterr().out
     assert main(["curate", *in_lake]) == 0
-    assert main(["use-previews", *in_lake]) == 0
+    assert main(["use-samples", *in_lake]) == 0
     capsys.readouterr()
     assert main(["validate", *in_lake]) == 0
     assert "2026-01-03" in capsys.readouterr().out

@@ -100,13 +100,23 @@ def test_the_export_is_sorted_across_files_and_the_preview_is_its_head(
 def test_previews_can_stand_in_for_the_datasets(raw_flu, raw_hospital, lake):
     export.write_preview(curate(raw_flu, FLU), FLU, lake)
     with pytest.raises(MissingInputError):
-        export.restore_previews(lake)
+        export.use_samples(lake)
     export.write_preview(curate(raw_hospital, HOSPITAL), HOSPITAL, lake)
-    export.restore_previews(lake)
+    export.use_samples(lake)
     for feed in FEEDS:
         assert rows_of(lake.curated(feed).read()) == rows_of(lake.preview(feed).read())
 
 
+def test_samples_written_by_another_tool_can_stand_in(lake, tmp_path):
+    lines = {FLU: "202501,2025-01-04,CA,1.5,,3.0,200.0", HOSPITAL: "2025-01-04,CA,4,2,50.0,,1,0.0"}
+    for feed, line in lines.items():
+        header = ",".join(feed.columns)
+        (tmp_path / f"{feed.dataset}_sample.csv").write_text(f"{header}\r\n{line}\r\n")
+    export.use_samples(lake, str(tmp_path))
+    assert rows_of(lake.curated(FLU).read()) == [(202501, date(2025, 1, 4), "CA", 1.5, None, 3, 200)]
+    assert csv_lines(lake.preview(HOSPITAL).path())[0][1:] == [lines[HOSPITAL]]
+
+
 def test_rows_with_bad_keys_are_quarantined_unchanged(raw_flu, lake):
     assert rows_of(audit.quarantine_bad_keys(raw_flu, FLU, lake)) == [
         (4, "tx", "bad", "1", "1", "bad_period"),

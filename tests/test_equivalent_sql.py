@@ -12,7 +12,12 @@ from tests.support import assert_matches_sql, duckdb_over
 STATEMENTS = equivalent_sql()
 QUERIES = named_queries()
 
-NEED_A_SNAPSHOT = {"curate_flu_weekly", "curate_hospital_daily", "curate_flu_weekly_mmwr"}
+NEED_A_SNAPSHOT = {
+    "curate_flu_weekly",
+    "curate_flu_weekly_mmwr",
+    "curate_hospital_daily",
+    "scan_latest_snapshot",
+}
 
 
 def compare(spark, name, folder, data_dir):

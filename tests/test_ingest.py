@@ -1,5 +1,6 @@
 """Judging and archiving responses. The broken bodies are made up for the tests."""
 
+import csv
 import json
 from datetime import date, datetime
 
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from epimart.errors import MissingInputError
 from epimart.feeds import FEEDS, FLU, HOSPITAL
-from epimart.ingest import extracts, landing, snapshots
+from epimart.ingest import extracts, landing, snapshots, steps
 from epimart.sources.archive import Snapshot
 from epimart.sources.tables import read_as_stored, read_table
-from tests.support import assert_same_rows, flu_body, hospital_body, local, rows_of, table_of
+from tests.support import ask, assert_same_rows, flu_body, hospital_body, local, rows_of, table_of
 
 GOOD = '{"result": 1, "epidata": [{}]}'
 
@@ -60,6 +61,36 @@ def test_a_bad_value_spoils_nothing_else(spark):
     ]
 
 
+def test_entries_equal_those_of_the_json_module(spark, data_dir):
+    def as_value(field):
+        try:
+            return json.dumps(json.loads(field))
+        except (TypeError, ValueError):
+            return json.dumps(field)
+
+    names = [*FLU.raw_columns, *FLU.raw_extras]
+    expected = []
+    for payload_id, body in ask(data_dir, "SELECT payload_id, body FROM envelopes WHERE verdict = 'ok'"):
+        for entry_no, entry in enumerate(json.loads(body)["epidata"], start=1):
+            fields = entry if isinstance(entry, dict) else {}
+            expected.append((payload_id, entry_no, *(as_value(fields.get(n)) for n in names)))
+    found = steps.scan_json_envelope(spark, data_dir).collect()
+    assert_same_rows([(*row[1:3], *map(as_value, row[3:])) for row in found], expected)
+
+
+def test_records_equal_those_of_the_csv_module(spark, data_dir):
+    expected = []
+    usable = "SELECT download_id, body FROM hhs_downloads WHERE http_status < 400 AND body <> ''"
+    for download_id, body in ask(data_dir, usable):
+        lines = [line for line in csv.reader(body.removeprefix("\ufeff").split("\n")) if line]
+        for record_no, line in enumerate(lines[1:], start=1):
+            fields = dict.fromkeys(lines[0]) | {k: v for k, v in zip(lines[0], line) if v}
+            known = [fields.pop(name, None) for name in HOSPITAL.raw_columns]
+            expected.append((download_id, record_no, *known, list(fields.items())))
+    found = steps.scan_raw_csv(spark, data_dir).collect()
+    assert_same_rows([(*row[1:-1], json.loads(row[-1] or "[]")) for row in found], expected)
+
+
 def test_bodies_are_archived_whole_and_rejections_reported(spark, lake):
     good = flu_body(("ca", 202501, 1.5))
     rows = [{"body": good}, {"body": '{"result": -1, "message": "slow down"}'}, {"http_status": 503}]

@@ -1,6 +1,6 @@
 """Checks on datasets that are absent, incomplete or broken, and the estimates' accuracy."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -8,6 +8,7 @@ from epimart.curation import export
 from epimart.errors import CheckFailedError
 from epimart.feeds import FLU, HOSPITAL
 from epimart.quality import queries
+from epimart.quality.consistency import frozen_counts
 from epimart.quality.constraints import check_keys
 from epimart.quality.reports import enforce
 from epimart.quality.smoke import probe_datasets, probe_views
@@ -68,6 +69,20 @@ def test_key_rules_of_a_dimension(spark):
     assert violations(check_keys(sources, "dim_source")) == expected
 
 
+def test_a_run_of_equal_counts_ends_at_any_other_day(spark):
+    rows = [
+        {
+            "state": "CA",
+            "report_date": DAY + timedelta(n),
+            "inpatient_beds": 9,
+            "inpatient_beds_used": used,
+        }
+        for n, used in enumerate([5, 5, 6, 5, 5, 5, None, 5, 5])
+    ]
+    runs = frozen_counts(table_of(spark, "hospital_reports", rows))
+    assert rows_of(runs, "start_date", "day_count") == [(DAY + timedelta(3), 3)]
+
+
 def test_a_broken_view_does_not_hide_the_other(spark, sample_dir):
     warehouse = Warehouse.over(spark, sample_dir)
     spark.sql(f"DROP VIEW {warehouse.name(FLU.dataset)}")

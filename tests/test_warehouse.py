@@ -10,7 +10,7 @@ from epimart.lake import Lake
 from epimart.schemas import DIMENSIONS, FACTS
 from epimart.sources.tables import read_table
 from epimart.sources.versions import Versions
-from epimart.warehouse import queries
+from epimart.warehouse import queries, steps
 from epimart.warehouse.catalog import Warehouse
 from epimart.warehouse.dimensions import saturdays_without_epiweek, with_repaired_epiweeks
 from epimart.warehouse.facts import with_natural_keys
@@ -128,6 +128,8 @@ def test_new_locations_get_ids_above_the_stored_ones(spark, data_dir):
         FULL JOIN (SELECT DISTINCT state AS state_code FROM staged_keys) USING (state_code)"""
     assert_same_rows(rows_of(members, "state_code", "stored_id"), ask(data_dir, expected))
     assert_location_ids_are_sound(rows_of(members, "state_code", "location_id"), data_dir)
+    added = rows_of(members.where("stored_id IS NULL"), "state_code", "location_id")
+    assert rows_of(steps.surrogate_keys(spark, data_dir)) == added
 
 
 @pytest.mark.parametrize(
@@ -182,7 +184,14 @@ def test_a_merge_keeps_ids_and_accounts_for_every_stored_fact(spark, lake, data_
     own = with_natural_keys(merged, HOSPITAL, warehouse.dimensions())
     assert_same_rows(rows_of(own, *outcomes.drop("outcome").columns), outcomes.drop("outcome").collect())
     kept_or_set_aside = merged.unionByName(set_aside(warehouse, HOSPITAL.fact_table))
-    assert rows_of(kept_or_set_aside, HOSPITAL.fact_id) == sorted(stored_ids + new_ids)
+    assert set(rows_of(kept_or_set_aside, HOSPITAL.fact_id)) == {*stored_ids, *new_ids}
+    untouched = kept_or_set_aside.join(outcomes, HOSPITAL.fact_id, "left_anti")
+    merged_ids = {row.hospital_fact_id for row in rows}
+    assert kept_or_set_aside.count() == untouched.count() + len(rows)
+    assert_same_rows(
+        untouched.collect(),
+        [fact for fact in ask(data_dir, "FROM fact_hospital_daily") if fact[0] not in merged_ids],
+    )
 
     again = merge_facts(warehouse, reports, HOSPITAL)
     assert set(rows_of(again, "outcome")) == {("retained",), ("unchanged",)}
