@@ -1,5 +1,6 @@
 SELECT i.state, lag_weeks::INT AS lag_weeks, count(*) AS pairs,
-       if(min(wili_pct) < max(wili_pct) AND max(mean) - min(mean) > 1e-9, corr(wili_pct, mean), NULL)
+       if(min(wili_pct) < max(wili_pct) AND max(mean) - min(mean) > 1e-9,
+          corr(wili_pct, mean), NULL)
            AS correlation
 FROM (SELECT *, unnest(range(5)) AS lag_weeks FROM illness WHERE wili_pct IS NOT NULL) i
 JOIN (

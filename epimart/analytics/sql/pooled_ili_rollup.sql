@@ -1,5 +1,6 @@
 SELECT if(grouping(parent_state) = 1, 'all', 'state') AS scope, parent_state, week_ending,
-       count(*) AS locations, sum(cases)::BIGINT AS ili_cases, sum(visits)::BIGINT AS patient_visits,
+       count(*) AS locations, sum(cases)::BIGINT AS ili_cases,
+       sum(visits)::BIGINT AS patient_visits,
        100 * sum(cases) / sum(visits) AS ili_pct
 FROM (
     SELECT split_part(state, '-', 1) AS parent_state, week_ending, ili_cases AS cases,

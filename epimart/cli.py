@@ -1,251 +1,86 @@
 """The command line. Every command exits with 0 on success and 1 on any failure or finding."""
 
-import argparse
 import logging
 import sys
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from epimart.curation import export, history
-from epimart.curation.audit import count_outcomes, quarantine_bad_keys
-from epimart.curation.inputs import read_newest_snapshot
-from epimart.errors import CheckFailedError, JobError, MissingInputError
-from epimart.feeds import FEEDS, FLU, HOSPITAL, Feed
+from epimart import commands
+from epimart.errors import CheckFailedError, JobError
 from epimart.functions.dates import WeekCalendar
-from epimart.ingest import landing
-from epimart.lake import Lake
 from epimart.named_queries import named_queries
-from epimart.operators.rows import union_all
-from epimart.plans.daily import DEFAULT_RETRIES, DEFAULT_RETRY_DELAY, DailyRefresh
-from epimart.plans.refresh import Refresh
-from epimart.quality.profiles import profile_dataset
-from epimart.quality.queries import validate_curated
-from epimart.quality.reports import enforce, findings
-from epimart.quality.smoke import probe_views
-from epimart.quality.validation import validate_files
-from epimart.schemas import DIMENSIONS, FACTS
+from epimart.plans.daily import DEFAULT_RETRIES, DEFAULT_RETRY_DELAY
 from epimart.session import build_session
-from epimart.sources import landed_files, tables
-from epimart.sources.archive import ROWS
-from epimart.sources.database import Database
-from epimart.streaming import monitors, upserts, weekly
-from epimart.warehouse.catalog import Warehouse
-from epimart.warehouse.load import load, row_counts
-from epimart.warehouse.merge import merge_facts
-from epimart.warehouse.publish import publish_staging
-
-Options = argparse.Namespace
-Command = Callable[[SparkSession, Options], None]
 
 log = logging.getLogger(__name__)
 
-_FEEDS_BY_CODE = {feed.code: feed for feed in FEEDS}
-_RESPONSE_FILES = {FLU: "*.json", HOSPITAL: "*.csv"}
-_STREAMS = {
-    job.name: job
-    for job in (
-        upserts.FluPayloadUpsert,
-        upserts.HospitalDownloadUpsert,
-        upserts.WarehouseLoad,
-        weekly.WeeklyBedTotals,
-        weekly.FluHospitalPairs,
-        monitors.StrainAlerts,
-        monitors.FeedHealth,
-        monitors.SilentLocations,
-    )
+_OPTIONS = {
+    "--lake": {"help": "folder in which the jobs keep their files"},
+    "--data": {"help": "folder of the input tables"},
+    "--files": {"help": "folder of plain files, with a subfolder per feed"},
+    "--samples": {"help": "folder with flu_weekly*.csv and hospital_daily*.csv"},
+    "--output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
+    "--feed": {"choices": commands.FEEDS_BY_CODE, "help": "one feed only"},
+    "--run-date": {"type": date.fromisoformat, "help": "the day whose responses to take"},
+    "--calendar": {
+        "choices": WeekCalendar.__members__,
+        "default": WeekCalendar.ISO.name,
+        "help": "how epiweeks are numbered",
+    },
+    "--warehouse": {"action": "store_true", "help": "include the warehouse"},
+    "--prefix": {"default": "", "help": "prefix of the warehouse's namespaces"},
+    "--merge": {"action": "store_true", "help": "upsert the facts instead of reloading them"},
+    "--retries": {"type": int, "default": DEFAULT_RETRIES, "help": "further attempts at a stage"},
+    "--retry-delay": {
+        "type": float,
+        "default": DEFAULT_RETRY_DELAY.total_seconds(),
+        "help": "seconds between attempts",
+    },
+    "--every": {"help": "keep running, with a batch at an interval such as '5 minutes'"},
 }
 
 
-def ingest(spark: SparkSession, options: Options) -> None:
-    """Archive landed responses, and list the rejected ones."""
-    lake = Lake(spark, options.lake)
-    for feed in _chosen_feeds(options):
-        if options.files:
-            responses = landed_files.read_response_files(
-                spark, f"{options.files}/{feed.code}", _RESPONSE_FILES[feed], feed.response_id
-            )
-        else:
-            responses = tables.read_table(spark, options.data, feed.landed_table)
-        if options.run_date:
-            responses = landing.fetched_on(responses, options.run_date)
-        snapshots = landing.ingest(responses, feed, lake, landing.new_stamp())
-        rejected = landing.rejected_responses(lake, feed, snapshots)
-        rejected.select(feed.response_id, "run_date", "verdict", "message").show(truncate=80)
-        if not any(lake.archive(feed).holds(snapshot, ROWS) for snapshot in snapshots):
-            raise MissingInputError(f"no '{feed.code}' response is usable")
-
-
-def curate(spark: SparkSession, options: Options) -> None:
-    """Clean the newest raw snapshot into the curated CSV and its preview."""
-    lake, calendar = Lake(spark, options.lake), WeekCalendar[options.calendar]
-    for feed in _chosen_feeds(options):
-        if options.data:
-            raw = read_newest_snapshot(spark, options.data, feed)
-            print(export.curate_raw(raw, feed, lake, calendar=calendar))
-        elif options.files:
-            path = landed_files.newest_csv(spark, f"{options.files}/{feed.code}")
-            raw = landed_files.read_raw_csv(spark, path)
-            print(export.curate_raw(raw, feed, lake, landed_files.LINE_ORDER, calendar))
-        else:
-            print(export.curate_archived(lake, feed, lake.archive(feed).newest(), calendar))
-
-
-def audit(spark: SparkSession, options: Options) -> None:
-    """Quarantine the raw rows with bad keys, and count what curation does with every snapshot."""
-    for feed in _chosen_feeds(options):
-        raw = tables.read_as_stored(spark, options.data, feed.raw_table)
-        quarantine_bad_keys(raw, feed, Lake(spark, options.lake))
-        count_outcomes(raw, feed).orderBy("snapshot_id", ascending=False).show()
-
-
-def merge_history(spark: SparkSession, options: Options) -> None:
-    """Upsert new hospital snapshots into the stored history."""
-    raw = tables.read_as_stored(spark, options.data, HOSPITAL.raw_table)
-    listing = tables.read_table(spark, options.data, "raw_snapshots")
-    print("merged snapshots:", history.merge_snapshots(raw, listing, Lake(spark, options.lake)))
-
-
-def use_samples(spark: SparkSession, options: Options) -> None:
-    """Make the previews, or given CSV files, the curated datasets, for a demonstration."""
-    export.use_samples(Lake(spark, options.lake), options.samples)
-
-
-def validate(spark: SparkSession, options: Options) -> None:
-    """List every finding in the curated CSVs or the typed reports; if none, describe them."""
-    enforce(_validation_report(spark, options))
-    datasets = _typed_rows(spark, options)
-    union_all(profile_dataset(rows, feed) for feed, rows in datasets.items()).show()
-
-
-def smoke_test(spark: SparkSession, options: Options) -> None:
-    """Validate both datasets and, if asked, confirm that both analytics views hold rows."""
-    found = findings(_validation_report(spark, options))
-    if options.warehouse:
-        if options.data:
-            warehouse = Warehouse.over(spark, options.data)
-        else:
-            warehouse = _warehouse(spark, options).open()
-        views = probe_views(warehouse)
-        views.show(truncate=False)
-        found += findings(views)
-    if found:
-        raise CheckFailedError(found)
-    print("smoke test passed")
-
-
-def load_warehouse(spark: SparkSession, options: Options) -> None:
-    """Load the curated CSVs, or typed reports, into the star schema."""
-    warehouse, extracts = _warehouse(spark, options), _typed_rows(spark, options)
-    if options.merge:
-        for feed, rows in extracts.items():
-            merge_facts(warehouse, rows, feed).groupBy("outcome").count().show()
-        warehouse.create_views()
-    else:
-        for feed, count in load(warehouse, extracts).items():
-            print(f"{feed.dataset}: {count} rows set aside")
-    _show_size(warehouse)
-
-
-def publish(spark: SparkSession, options: Options) -> None:
-    """Refill the staging tables of the database that the session's settings name."""
-    arrived = publish_staging(Database.from_settings(spark), _typed_rows(spark, options))
-    row_counts({feed.staging_table: rows for feed, rows in arrived.items()}).show()
-
-
-def refresh(spark: SparkSession, options: Options) -> None:
-    """Take the latest run's responses to validated CSVs and, if asked, on to the warehouse."""
-    responses = tables.read_responses(spark, options.data)
-    run = Refresh.latest(Lake(spark, options.lake), responses)
-    if options.warehouse:
-        warehouse = _warehouse(spark, options)
-        run.warehouse(responses, warehouse)
-        _show_size(warehouse)
-    else:
-        run.files(responses)
-
-
-def daily(spark: SparkSession, options: Options) -> None:
-    """Run or resume one day's refresh, retrying stages that fail."""
-    lake, warehouse = Lake(spark, options.lake), _warehouse(spark, options)
-    delay = timedelta(seconds=options.retry_delay)
-    if not DailyRefresh(lake, warehouse, options.data, options.retries, delay).run(options.run_date):
-        raise JobError(f"the run failed; its log is in {lake / 'runs'}/{options.run_date}")
-    _show_size(warehouse)
-
-
-def stream(spark: SparkSession, options: Options) -> None:
-    """Run a streaming job over the files that are new since it last ran."""
-    lake, job_type = Lake(spark, options.lake), _STREAMS[options.name]
-    if job_type is upserts.WarehouseLoad:
-        job = job_type(lake, _warehouse(spark, options))
-    else:
-        job = job_type(lake)
-    job.run(options.data, options.every).show()
-
-
-def sql(spark: SparkSession, options: Options) -> None:
-    """Run a Spark SQL statement against the warehouse's tables and views."""
-    _warehouse(spark, options).open()
-    _deliver(spark.sql(options.statement), options)
-
-
-def query(spark: SparkSession, options: Options) -> None:
-    """Run a named query on a data folder."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
-
-
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> ArgumentParser:
     """The commands and their options."""
-    parser = argparse.ArgumentParser(prog="epimart", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    shared = {
-        "lake": {"help": "folder in which the jobs keep their files"},
-        "data": {"help": "folder of the input tables"},
-        "files": {"help": "folder of plain files, with a subfolder per feed"},
-        "feed": {"choices": _FEEDS_BY_CODE, "help": "one feed only"},
-        "run-date": {"type": date.fromisoformat, "help": "the day whose responses to take"},
-        "prefix": {"default": "", "help": "prefix of the warehouse's namespaces"},
-        "warehouse": {"action": "store_true", "help": "include the warehouse"},
-        "output": {"help": "new folder to write the result to as Parquet, instead of showing it"},
-    }
-
-    def add(name: str, command: Command, needs: str = "", takes: str = "", either: str = ""):
-        sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    parser = ArgumentParser(prog="epimart", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(
+        command: Callable, needs: str = "", takes: str = "", one_of: str = ""
+    ) -> ArgumentParser:
+        name = command.__name__.replace("_", "-")
+        sub = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        for option in needs.split() + takes.split():
-            sub.add_argument(f"--{option}", required=option in needs.split(), **shared[option])
-        if either:
+        for option in needs.split():
+            sub.add_argument(option, required=True, **_OPTIONS[option])
+        if one_of:
             group = sub.add_mutually_exclusive_group(required=True)
-            for option in either.split():
-                group.add_argument(f"--{option}", **shared[option])
+            for option in one_of.split():
+                group.add_argument(option, **_OPTIONS[option])
+        for option in takes.split():
+            sub.add_argument(option, **_OPTIONS[option])
         return sub
 
-    add("ingest", ingest, needs="lake", takes="feed run-date", either="data files")
-    sub = add("curate", curate, needs="lake", takes="feed data files")
-    sub.add_argument("--calendar", choices=WeekCalendar.__members__, default=WeekCalendar.ISO.name)
-    add("audit", audit, needs="lake data", takes="feed")
-    add("merge-history", merge_history, needs="lake data")
-    sub = add("use-samples", use_samples, needs="lake")
-    sub.add_argument("--samples", help="folder with flu_weekly*.csv and hospital_daily*.csv")
-    add("validate", validate, either="lake data")
-    add("smoke-test", smoke_test, takes="warehouse prefix", either="lake data")
-    sub = add("load", load_warehouse, needs="lake", takes="data prefix")
-    sub.add_argument("--merge", action="store_true", help="upsert the facts instead of reloading")
-    add("publish", publish, either="lake data")
-    add("refresh", refresh, needs="lake data", takes="warehouse prefix")
-    sub = add("daily", daily, needs="lake data run-date", takes="prefix")
-    sub.add_argument("--retries", type=int, default=DEFAULT_RETRIES)
-    sub.add_argument(
-        "--retry-delay", type=float, default=DEFAULT_RETRY_DELAY.total_seconds(), metavar="SECONDS"
-    )
-    sub = add("stream", stream, needs="lake data", takes="prefix")
-    sub.add_argument("name", choices=_STREAMS)
-    sub.add_argument("--every", help="keep running, with a batch at this interval: '5 minutes'")
-    add("sql", sql, needs="lake", takes="prefix output").add_argument("statement")
-    sub = add("query", query, needs="data", takes="output")
-    sub.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
+    add(commands.ingest, needs="--lake", one_of="--data --files", takes="--feed --run-date")
+    add(commands.curate, needs="--lake", takes="--data --files --feed --calendar")
+    add(commands.validate, one_of="--lake --data")
+    add(commands.load, needs="--lake", takes="--data --merge --prefix")
+    add(commands.smoke_test, one_of="--lake --data", takes="--warehouse --prefix")
+    add(commands.refresh, needs="--lake --data", takes="--warehouse --prefix")
+    add(commands.daily, needs="--lake --data --run-date", takes="--retries --retry-delay --prefix")
+    add(commands.publish, one_of="--lake --data")
+    add(commands.audit, needs="--lake --data", takes="--feed")
+    add(commands.merge_history, needs="--lake --data")
+    add(commands.use_samples, needs="--lake", takes="--samples")
+    stream = add(commands.stream, needs="--lake --data", takes="--every --prefix")
+    stream.add_argument("name", choices=commands.STREAMS)
+    sql = add(commands.sql, needs="--lake", takes="--output --prefix")
+    sql.add_argument("statement")
+    query = add(commands.query, needs="--data", takes="--output")
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
     return parser
 
 
@@ -265,34 +100,3 @@ def main(arguments: Sequence[str] | None = None) -> int:
     else:
         return 0
     return 1
-
-
-def _chosen_feeds(options: Options) -> Sequence[Feed]:
-    return [_FEEDS_BY_CODE[options.feed]] if options.feed else FEEDS
-
-
-def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(Lake(spark, options.lake), options.prefix)
-
-
-def _typed_rows(spark: SparkSession, options: Options) -> dict[Feed, DataFrame]:
-    if options.data:
-        return tables.read_reports(spark, options.data)
-    return {feed: Lake(spark, options.lake).curated(feed).read() for feed in FEEDS}
-
-
-def _validation_report(spark: SparkSession, options: Options) -> DataFrame:
-    if options.data:
-        return validate_curated(spark, options.data)
-    return validate_files(Lake(spark, options.lake))
-
-
-def _show_size(warehouse: Warehouse) -> None:
-    row_counts({name: warehouse.table(name) for name in (*DIMENSIONS, *FACTS)}).show()
-
-
-def _deliver(result: DataFrame, options: Options) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)

@@ -28,7 +28,8 @@ def is_json_object(body: Column) -> Column:
     list in an outer object, which must then have one element and reach its last field.
     """
     wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"end":true}'))
-    outer = F.from_json(wrapped, "body array<struct<>>, end boolean, unreadable string", _STRICT_JSON)
+    outer_schema = "body array<struct<>>, end boolean, unreadable string"
+    outer = F.from_json(wrapped, outer_schema, _STRICT_JSON)
     return outer.eqNullSafe(F.struct(F.array(F.struct()), F.lit(True), F.lit(None).cast("string")))
 
 

@@ -24,7 +24,8 @@ _EXTRACTORS = {FLU: payload_entries, HOSPITAL: download_records}
 
 def judged_columns(feed: Feed) -> Columns:
     """The columns of `judge`."""
-    return {**TABLES[feed.landed_table], "verdict": "string", "message": "string", "row_count": "int"}
+    judgement = {"verdict": "string", "message": "string", "row_count": "int"}
+    return {**TABLES[feed.landed_table], **judgement}
 
 
 def landing_order_columns(feed: Feed) -> Columns:

@@ -24,31 +24,13 @@ TOLERANCE = 1e-6
 
 def week_and_state_effects(flu: DataFrame) -> DataFrame:
     """A row per week and per state with its `effect`. State effects have a geometric mean of 1."""
-    series = materialize(
-        illness(flu)
-        .where("wili_pct > 0")
-        .groupBy("state")
-        .agg(
-            F.collect_list(F.unix_date("week_ending")).alias("days"),
-            F.avg(F.log("wili_pct")).alias("mean_log"),
-            F.collect_list(F.log("wili_pct")).alias("logs"),
-        ),
-        "log-series",
-    )
-    weeks = (
-        series.select("*", F.inline(F.arrays_zip("days", "logs")).alias("day", "log"))
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("observations"),
-            F.sum(F.col("log") - F.col("mean_log")).alias("deviation"),
-            F.sum(1 / F.array_size("days")).alias("state_weight"),
-        )
-    )
-    days, observations, deviations, state_weights = np.array(sorted(weeks.collect())).reshape(-1, 4).T
+    series = materialize(_log_series(flu), "log-series")
+    weeks = _week_totals(series)
+    days, observations, deviations, weights = np.array(sorted(weeks.collect())).reshape(-1, 4).T
     calendar = _Calendar(days.astype(int))
 
     def deviations_of(week_logs: np.ndarray) -> np.ndarray:
-        """Per week, how far its value lies above the mean value of each of its states, summed."""
+        """What `deviations` would be if every state's series were exactly these week effects."""
         state_means = (
             series.withColumn("mean", calendar.mean_over_series(week_logs))
             .select(F.explode("days").alias("day"), "mean")
@@ -60,7 +42,7 @@ def week_and_state_effects(flu: DataFrame) -> DataFrame:
     week_logs = _conjugate_gradients(deviations_of, deviations, observations)
     if len(days):
         mean_of_states = series.agg(F.avg("mean_log")).first()[0]
-        week_logs += mean_of_states - np.average(week_logs, weights=state_weights)
+        week_logs += mean_of_states - np.average(week_logs, weights=weights)
 
     week_rows = weeks.select(
         F.lit("week").alias("kind"),
@@ -77,6 +59,32 @@ def week_and_state_effects(flu: DataFrame) -> DataFrame:
     return week_rows.unionByName(state_rows)
 
 
+def _log_series(flu: DataFrame) -> DataFrame:
+    """Per state, the day numbers of its weeks, the logarithms of their values, and their mean."""
+    point = F.struct(F.unix_date("week_ending").alias("days"), F.log("wili_pct").alias("logs"))
+    return (
+        illness(flu)
+        .where("wili_pct > 0")
+        .groupBy("state")
+        .agg(F.collect_list(point).alias("points"), F.avg(F.log("wili_pct")).alias("mean_log"))
+        .select("state", "points.days", "points.logs", "mean_log")
+    )
+
+
+def _week_totals(series: DataFrame) -> DataFrame:
+    """Per week: its states, how far they lie above their own means, and its part in those means."""
+    return (
+        series.withColumn("weight", 1 / F.array_size("days"))
+        .select("mean_log", "weight", F.inline(F.arrays_zip("days", "logs")).alias("day", "log"))
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("observations"),
+            F.sum(F.col("log") - F.col("mean_log")).alias("deviation"),
+            F.sum("weight").alias("weight"),
+        )
+    )
+
+
 class _Calendar:
     """Hands a value per week to the executors, as a constant array indexed by date."""
 
@@ -91,8 +99,10 @@ class _Calendar:
         return F.get(constant(table), ((day - self._first) / self._step).cast("int"))
 
     def mean_over_series(self, values: np.ndarray) -> Column:
-        total = F.aggregate("days", F.lit(0.0), lambda so_far, day: so_far + self.lookup(values, day))
-        return total / F.array_size("days")
+        def add(total: Column, day: Column) -> Column:
+            return total + self.lookup(values, day)
+
+        return F.aggregate("days", F.lit(0.0), add) / F.array_size("days")
 
 
 def _conjugate_gradients(

@@ -57,16 +57,16 @@ def graded_current_season(flu: DataFrame) -> DataFrame:
         .when(all_of(limit.isNotNull() for limit in limits), "pooled")
         .otherwise("none")
     )
-    passed = sum((F.col("wili_pct") > F.col(name)).cast("int") for name in THRESHOLDS)
-    in_order = Window.partitionBy("state").orderBy("week_ending")
-    sustained = (F.col("passed") > 0) & (F.lead("passed").over(in_order) > 0)
-    onset = F.min(F.when(F.col("sustained"), F.col("week_ending"))).over(Window.partitionBy("state"))
+    grade = sum((F.col("wili_pct") > F.col(name)).cast("int") for name in THRESHOLDS)
+    state = Window.partitionBy("state")
+    sustained = (F.col("grade") > 0) & (F.lead("grade").over(state.orderBy("week_ending")) > 0)
+    onset = F.min(F.when(F.col("sustained"), F.col("week_ending"))).over(state)
     return (
         weeks.where(F.col("season") == current)
         .join(own, "state", "left")
         .withColumn("pooled", pooled)
         .withColumns({**ordered, "basis": basis})
-        .withColumn("passed", passed)
+        .withColumn("grade", grade)
         .withColumn("sustained", sustained)
         .select(
             "state",
@@ -76,7 +76,7 @@ def graded_current_season(flu: DataFrame) -> DataFrame:
             F.zeroifnull("past_seasons").alias("past_seasons"),
             "basis",
             *THRESHOLDS,
-            F.get(F.lit(GRADES), "passed").alias("intensity"),
+            F.get(F.lit(GRADES), "grade").alias("intensity"),
             onset.eqNullSafe(F.col("week_ending")).alias("is_onset"),
         )
     )
@@ -122,13 +122,14 @@ def epidemic_periods(weeks: DataFrame) -> DataFrame:
         weeks.repartition("state")
         .withColumn("running", F.sum("wili_pct").over(in_order))
         .groupBy("state", "season")
-        .agg(points.alias("points"), F.count("*").cast("int").alias("n"), F.max("running").alias("total"))
-        .where((F.col("n") >= MIN_SEASON_WEEKS) & (F.col("total") > 0))
+        .agg(points.alias("points"), F.max("running").alias("total"))
+        .withColumn("weeks", F.array_size("points"))
+        .where((F.col("weeks") >= MIN_SEASON_WEEKS) & (F.col("total") > 0))
         .withColumn("sums", F.array_prepend("points.running", 0.0))
     )
 
     def run_totals(length: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.col("n") - length)
+        starts = F.sequence(F.lit(0), F.col("weeks") - length)
         return F.transform(starts, lambda at: F.get("sums", at + length) - F.get("sums", at))
 
     def gains_little(length: Column) -> Column:
@@ -136,7 +137,7 @@ def epidemic_periods(weeks: DataFrame) -> DataFrame:
         return F.zeroifnull(gain) < F.col("total") * MIN_WEEK_SHARE
 
     # Longer runs cannot all have gained the minimum share.
-    lengths = F.sequence(F.lit(1), F.least("n", F.lit(int(1 / MIN_WEEK_SHARE) + 1)))
+    lengths = F.sequence(F.lit(1), F.least("weeks", F.lit(int(1 / MIN_WEEK_SHARE) + 1)))
     start = F.array_position("runs", F.array_max("runs")).cast("int")
     return (
         seasons.withColumn("heaviest", F.transform(lengths, lambda n: F.array_max(run_totals(n))))

@@ -43,7 +43,8 @@ def backtest_nowcasts(published: DataFrame, start: date = BACKTEST_START) -> Dat
     by_age = drifts.groupBy("age_weeks").agg(F.avg("drift").alias("expected"))
     expected = F.col("expected")
     prior = F.avg(expected * expected) * _PRIOR_FIGURES
-    slope = F.try_divide(F.sum(expected * F.col("drift")) + prior, F.sum(expected * expected) + prior)
+    agreement, weight = F.sum(expected * F.col("drift")), F.sum(expected * expected)
+    slope = F.try_divide(agreement + prior, weight + prior)
     by_state = drifts.join(by_age, "age_weeks").groupBy("state").agg(slope.alias("factor"))
 
     drift = F.zeroifnull(expected) * F.coalesce("factor", F.lit(1.0))

@@ -20,7 +20,7 @@ def cluster(table: DataFrame, vector: str, dimensions: int, k: int) -> DataFrame
 
     The table is read several times, so it should be stored. MLlib does the bulk of the work, but
     it samples its first centres and may end with fewer than `k` when most rows are alike. Each
-    missing cluster is then started from the row farthest from its centre, and the iteration goes on.
+    missing cluster is then started from the row farthest from its centre.
     """
     if table.isEmpty():
         return table.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})

@@ -1,4 +1,4 @@
-"""The daily refresh: five stages that are retried, recorded and resumed. Any scheduler can call it."""
+"""The daily refresh, for a scheduler to call: five stages, retried, recorded and resumed."""
 
 import logging
 from collections.abc import Mapping
@@ -101,14 +101,15 @@ class DailyRefresh:
             if attempt:
                 sleep(self.retry_delay.total_seconds())
             # The stamp comes from the log. A retry gets a new one and sees newly landed responses,
-            # while an attempt that stopped before its note gets the same and archives nothing twice.
+            # while an attempt that stopped unrecorded gets the same and archives nothing twice.
             stamp, error = last_note["at"], None
             try:
                 self.run_stage(run_date, stage, stamp, finished)
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
                 log.warning("%s of %s failed: %s", stage, run_date, error)
-            last_note = self.run_log.record(run_date, ATTEMPT, stage=stage, stamp=stamp, error=error)
+            outcome = {"stage": stage, "stamp": stamp, "error": error}
+            last_note = self.run_log.record(run_date, ATTEMPT, **outcome)
             if error is None:
                 break
         return last_note

@@ -18,7 +18,7 @@ from epimart.quality.validation import validate_files
 from epimart.session import for_each, together
 from epimart.sources.archive import ROWS, Snapshot
 from epimart.warehouse.catalog import Warehouse
-from epimart.warehouse.load import load
+from epimart.warehouse.load import load_extracts
 from epimart.warehouse.staging import has_storable_keys
 
 log = logging.getLogger(__name__)
@@ -76,7 +76,7 @@ class Refresh:
                 self._flag(MissingInputError(f"{feed.dataset} has no row to load"))
             return curated
 
-        load(warehouse, for_each(self.lake.spark, FEEDS, read))
+        load_extracts(warehouse, for_each(self.lake.spark, FEEDS, read))
 
     def validate(self) -> None:
         """Validate the curated CSVs."""

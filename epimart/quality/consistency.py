@@ -40,7 +40,7 @@ def repeated_keys(reports: DataFrame, feed: Feed) -> DataFrame:
 
 
 def inconsistent_measures(reports: DataFrame, feed: Feed) -> DataFrame:
-    """A row per report and finding: a negative count, a part above its total, a wrong percentage."""
+    """A row per report and finding: a negative count, a part over its total, a wrong percentage."""
     part, whole = F.col(feed.part), F.col(feed.total)
     counts = [name for name in feed.measures if feed.columns[name] == "int"]
     deviation = F.abs(finite(F.col(feed.percent)) - percent(part, whole))

@@ -89,7 +89,8 @@ def check_type_bounds(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per raw column, the values too long or too large for the warehouse column they feed."""
 
     def too_long(text: Column) -> Column:
-        return (F.octet_length(text) > MAX_STATE_LENGTH) & (F.length(strip(text)) > MAX_STATE_LENGTH)
+        suspect = F.octet_length(text) > MAX_STATE_LENGTH
+        return suspect & (F.length(strip(text)) > MAX_STATE_LENGTH)
 
     def too_large(text: Column) -> Column:
         # It takes ten digits or an exponent to overflow, so most values need not be parsed.

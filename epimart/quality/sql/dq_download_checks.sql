@@ -2,7 +2,8 @@ WITH keyed AS (
     SELECT download_id, state, report_date,
            count(*) OVER (PARTITION BY download_id, state, report_date) AS copies
     FROM (
-        SELECT download_id, row_number() OVER (ORDER BY fetched_at, download_id, record_no) AS row_id
+        SELECT download_id,
+               row_number() OVER (ORDER BY fetched_at, download_id, record_no) AS row_id
         FROM records
     )
     JOIN typed_hospital USING (row_id)

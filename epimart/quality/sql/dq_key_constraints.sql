@@ -17,7 +17,8 @@ counts AS (
            count(*) FILTER (same_id > 1) AS primary_key,
            count(*) FILTER (same_key > 1) AS "unique",
            count(other_null) FILTER (id IS NULL OR natural_key IS NULL OR other_null) AS not_null
-    FROM unnest(['dim_source', 'dim_location', 'dim_date', 'fact_flu_weekly', 'fact_hospital_daily'])
+    FROM unnest(['dim_source', 'dim_location', 'dim_date',
+                 'fact_flu_weekly', 'fact_hospital_daily'])
         AS names(table_name)
     LEFT JOIN (
         SELECT *, count(id) OVER (PARTITION BY table_name, id) AS same_id,

@@ -41,7 +41,7 @@ def count_violations(table: DataFrame, feed: Feed) -> DataFrame:
 
 
 def validate_dataset(spark: SparkSession, table: DataFrame | None, feed: Feed) -> DataFrame:
-    """A row per check of one dataset. An absent dataset is one finding and is checked no further."""
+    """A row per check of one dataset. An absent dataset is one finding, with no further checks."""
     if table is None:
         return _single_finding(spark, feed, "missing_dataset")
     counts = count_violations(table, feed).drop("row_count")
@@ -49,17 +49,13 @@ def validate_dataset(spark: SparkSession, table: DataFrame | None, feed: Feed) -
     return as_report(counts, _dataset(feed), "check_name", violations)
 
 
-def missing_previews(lake: Lake) -> list[Feed]:
-    """The feeds for which no preview was written."""
-    return [feed for feed in FEEDS if lake.preview(feed).path() is None]
-
-
 def validate_files(lake: Lake) -> DataFrame:
     """Validate both curated CSVs of a lake, and report previews that are missing."""
     files = for_each(lake.spark, FEEDS, lambda feed: lake.curated(feed).read_as_text())
     reports = [validate_dataset(lake.spark, table, feed) for feed, table in files.items()]
-    absent = [_single_finding(lake.spark, feed, "missing_preview") for feed in missing_previews(lake)]
-    return union_all(reports + absent)
+    absent = [feed for feed in FEEDS if lake.preview(feed).path() is None]
+    reports += [_single_finding(lake.spark, feed, "missing_preview") for feed in absent]
+    return union_all(reports)
 
 
 def _as_counts(columns: Mapping[str, Column]) -> list[Column]:

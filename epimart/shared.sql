@@ -96,7 +96,8 @@ download_lines AS (
         SELECT download_id, fetched_at, unnest(lines) AS line,
                generate_subscripts(lines, 1) AS line_no
         FROM (
-            SELECT *, [l FOR l IN regexp_split_to_array(regexp_replace(body, '^\x{FEFF}', ''), '\r?\n')
+            SELECT *, regexp_replace(body, '^\x{FEFF}', '') AS unmarked,
+                      [l FOR l IN regexp_split_to_array(unmarked, '\r?\n')
                        IF l <> ''] AS lines
             FROM hhs_downloads WHERE http_status < 400
         )
@@ -162,7 +163,7 @@ typed_flu AS (
            try_cast(round(numbers[6]) AS INT) AS patient_visits
     FROM (
         SELECT *,
-               if(numbers[2] % 1 = 0 AND numbers[2] BETWEEN 100000 AND 999999, numbers[2], NULL)::INT
+               if(numbers[2] % 1 = 0 AND numbers[2] BETWEEN 1e5 AND 999999, numbers[2], NULL)::INT
                    AS epiweek,
                date_trunc('week', make_date(epiweek // 100, 1, 4))::DATE + 7 * (epiweek % 100) - 2
                    AS saturday

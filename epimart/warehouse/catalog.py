@@ -24,7 +24,7 @@ from epimart.sources.tables import read_table, table_path
 from epimart.sources.versions import Version, Versions
 
 # The hospital facts that a stream upserts, and their view. They are apart from the facts that a
-# load replaces. Each keeps its report's `row_id`, which tells a correction from a late older report.
+# load replaces. Each keeps its report's `row_id`, to tell a correction from a late older report.
 LIVE_FACTS, LIVE_VIEW = "fact_hospital_live", "hospital_live"
 _LIVE_COLUMNS = {**FACT_GRAIN, **BED_MEASURES, "row_id": "bigint"}
 
@@ -115,7 +115,8 @@ class Warehouse:
     @cached_property
     def live_facts(self) -> PartitionedTable:
         """The hospital facts that a stream keeps current, partitioned by month."""
-        return PartitionedTable(self.spark, self._home(LIVE_FACTS), _LIVE_COLUMNS, "date_id div 100")
+        month = "date_id div 100"
+        return PartitionedTable(self.spark, self._home(LIVE_FACTS), _LIVE_COLUMNS, month)
 
     def open(self) -> "Warehouse":
         """Make the warehouse ready to be queried, adding the views if the catalog is new to it."""

@@ -24,7 +24,9 @@ def reload_facts(warehouse: Warehouse, extracts: Mapping[Feed, DataFrame]) -> No
     """
     spark = warehouse.spark
     warehouse.create_tables()
-    staged = for_each(spark, extracts, lambda feed: replace_staging(warehouse, extracts[feed], feed))
+    staged = for_each(
+        spark, extracts, lambda feed: replace_staging(warehouse, extracts[feed], feed)
+    )
     extend_dimensions(warehouse, staged)
     dimensions = warehouse.dimensions()
 
@@ -37,7 +39,7 @@ def reload_facts(warehouse: Warehouse, extracts: Mapping[Feed, DataFrame]) -> No
         warehouse.publish(draft)
 
 
-def load(warehouse: Warehouse, extracts: Mapping[Feed, DataFrame]) -> dict[Feed, int]:
+def load_extracts(warehouse: Warehouse, extracts: Mapping[Feed, DataFrame]) -> dict[Feed, int]:
     """Reload the facts and refresh the views. Returns how many rows per feed were set aside."""
 
     def keep_rest(feed: Feed) -> int:

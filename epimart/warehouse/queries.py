@@ -18,7 +18,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds' reports into the star schema, and count its rows before and after."""
     names = (*DIMENSIONS, *FACTS)
     warehouse = _copy(spark, data_dir, *names)
-    load.load(warehouse, read_reports(spark, data_dir))
+    load.load_extracts(warehouse, read_reports(spark, data_dir))
     before = {name: read_table(spark, data_dir, name) for name in names}
     after = {name: warehouse.table(name) for name in names}
     return load.row_counts(before, "rows_before").join(

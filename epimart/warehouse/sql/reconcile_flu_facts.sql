@@ -10,7 +10,8 @@ sides AS (
                IS NOT DISTINCT FROM [b.ili_pct, b.wili_pct, b.ili_cases, b.patient_visits] AS same
     FROM staged_flu a FULL JOIN stored b USING (state, week_ending)
 )
-SELECT state, count(*) FILTER (same) AS matching, count(*) FILTER (on_both AND NOT same) AS differing,
+SELECT state, count(*) FILTER (same) AS matching,
+       count(*) FILTER (on_both AND NOT same) AS differing,
        count(*) FILTER (flu_fact_id IS NULL) AS only_staged,
        count(*) FILTER (row_id IS NULL) AS only_stored,
        min(week_ending) FILTER (NOT same) AS first_difference

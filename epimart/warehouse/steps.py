@@ -35,7 +35,7 @@ def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates of both feeds' staged rows; for a shared date, the weekly feed gives the epiweek."""
+    """The dates of both feeds' staged rows; a shared date takes the weekly feed's epiweek."""
     return dimensions.staged_dates(_staged(spark, data_dir))
 
 
@@ -51,14 +51,15 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged hospital rows with their stored date and location ids, null where not yet stored."""
+    """The staged hospital rows with their date and location ids, null where not yet stored."""
     staged = _staged(spark, data_dir)[HOSPITAL]
     return facts.with_member_ids(staged, HOSPITAL, read_dimensions(spark, data_dir))
 
 
 def join_constant_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged weekly rows with the stored id of their source."""
-    return facts.with_source_id(_staged(spark, data_dir)[FLU], FLU, read_dimensions(spark, data_dir))
+    staged = _staged(spark, data_dir)[FLU]
+    return facts.with_source_id(staged, FLU, read_dimensions(spark, data_dir))
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,15 @@ STATES = ["CA", "CA", "CA", "NY", "TX", "CA-000001", "ca", " CA ", "", "-X", Non
 STATES += ['a,"b"', "#x\\", "l1\nl2", "l1\r\nl2", "Ünïcödé", "\U0001f600" * 10, "Ａ", "X" * 11]
 RAW_STATES = ["ca", " ca", "Ca\u00a0", "\tny", "tx", "il\u3000", "na", "N/A", " null ", "", None]
 RAW_STATES += ["éa", 'a,"b"', "x" * 11, "ca-000001"]
-RAW_NUMBERS = ["12", "800", "1000", " 7 ", "+3", "-4", "0", "12.0", "12e0", ".5", "2.5", "-2.5", "5."]
+RAW_NUMBERS = ["12", "800", "1000", " 7 ", "+3", "-4", "0", "12.0", "12e0", ".5", "5."]
+RAW_NUMBERS += ["2.5", "-2.5"]
 RAW_NUMBERS += ["1.0625", "2147483647.4", "2147483647.5", "-2147483648.5", "3000000000", "1e999"]
 RAW_NUMBERS += ["NaN", "inf", "12d", "0x10", "1,204", "n/a", "\u00a0", "", None]
 RAW_WEEKS = ["202448", "202448", "202501.0", " 202518", "202553", "202053", "202601", "2.02502e5"]
 RAW_WEEKS += ["202500", "202454", "202448.5", "20244", "bad", "", None]
 RAW_DAYS = ["2025-01-03T00:00:00.000", "2025-01-03T12:00:00.000", "2025-01-04", " 2025-01-05 10:00"]
-RAW_DAYS += ["2024-02-29\u00a0", "2025-02-29", "2025", "01/04/2025", "2025-1-4", "2025-01-04x", None]
+RAW_DAYS += ["2024-02-29\u00a0", "2025-02-29", "2025", "01/04/2025", "2025-1-4"]
+RAW_DAYS += ["2025-01-04x", None]
 PERCENTS = [0.0, 1.005, 2.5, 2.5, 89.99, 90.0, 95.5, 95.5, 120.0, -1.25, math.nan, math.inf, None]
 COUNTS = [0, 1, 5, 90, 100, 100, -3, 2**31 - 1, None]
 
@@ -61,7 +63,8 @@ def write_awkward_tables(folder: Path) -> str:
         lines = [header]
         for _ in range(pick([0, 15, 15, 15])):
             row = raw_row(HOSPITAL) | {"remark": 'a "long", one' * pick([1, 2000])}
-            lines += [[row[name] for name in header][: pick([9, 9, 9, 3])] + pick([[], [], ["x"]]), []]
+            fields = [row[name] for name in header][: pick([9, 9, 9, 3])]
+            lines += [fields + pick([[], [], ["surplus"]]), []]
         text = io.StringIO()
         quoting = pick([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
         csv.writer(text, quoting=quoting, lineterminator=pick(["\n", "\r\n"])).writerows(lines)

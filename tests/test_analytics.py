@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from epimart.analytics import blending, dashboard, flu, hospital, queries
 from epimart.feeds import FLU
-from epimart.warehouse.load import load
+from epimart.warehouse.load import load_extracts
 from tests.support import ask, rows_of, table_of
 
 SATURDAY = date(2025, 1, 4)
@@ -30,7 +30,7 @@ def days(spark, values):
 
 def test_states_come_highest_first_from_a_table_or_a_view(spark, warehouse):
     table = weeks(spark, AK=[None], CA=[1.004, 1.006], NY=[2.0, None])
-    load(warehouse, {FLU: table})
+    load_extracts(warehouse, {FLU: table})
     expected = [("NY", 2.0, 1), ("CA", 1.01, 2), ("AK", None, 0)]
     assert dashboard.mean_illness_by_state(table).collect() == expected
     assert dashboard.mean_illness_by_state(warehouse.view(FLU)).collect() == expected

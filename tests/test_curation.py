@@ -113,7 +113,8 @@ def test_samples_written_by_another_tool_can_stand_in(lake, tmp_path):
         header = ",".join(feed.columns)
         (tmp_path / f"{feed.dataset}_sample.csv").write_text(f"{header}\r\n{line}\r\n")
     export.use_samples(lake, str(tmp_path))
-    assert rows_of(lake.curated(FLU).read()) == [(202501, date(2025, 1, 4), "CA", 1.5, None, 3, 200)]
+    week = (202501, date(2025, 1, 4), "CA", 1.5, None, 3, 200)
+    assert rows_of(lake.curated(FLU).read()) == [week]
     assert csv_lines(lake.preview(HOSPITAL).path())[0][1:] == [lines[HOSPITAL]]
 
 

@@ -70,7 +70,8 @@ def test_entries_equal_those_of_the_json_module(spark, data_dir):
 
     names = [*FLU.raw_columns, *FLU.raw_extras]
     expected = []
-    for payload_id, body in ask(data_dir, "SELECT payload_id, body FROM envelopes WHERE verdict = 'ok'"):
+    accepted = "SELECT payload_id, body FROM envelopes WHERE verdict = 'ok'"
+    for payload_id, body in ask(data_dir, accepted):
         for entry_no, entry in enumerate(json.loads(body)["epidata"], start=1):
             fields = entry if isinstance(entry, dict) else {}
             expected.append((payload_id, entry_no, *(as_value(fields.get(n)) for n in names)))
@@ -93,7 +94,8 @@ def test_records_equal_those_of_the_csv_module(spark, data_dir):
 
 def test_bodies_are_archived_whole_and_rejections_reported(spark, lake):
     good = flu_body(("ca", 202501, 1.5))
-    rows = [{"body": good}, {"body": '{"result": -1, "message": "slow down"}'}, {"http_status": 503}]
+    throttled = '{"result": -1, "message": "slow down"}'
+    rows = [{"body": good}, {"body": throttled}, {"http_status": 503}]
     added = landing.ingest(table_of(spark, "cdc_payloads", rows), FLU, lake, "first")
     assert added == [Snapshot(date(2025, 6, 1), "first")]
     assert rows_of(landing.accepted_responses(lake, FLU, added), "body") == [(good,)]

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from epimart.curation.inputs import read_current, read_publications
 from epimart.feeds import FLU, HOSPITAL
-from epimart.models import effects, forecast, imputation, intensity, nowcast, queries, seasons, strain
+from epimart.models import (
+    effects,
+    forecast,
+    imputation,
+    intensity,
+    nowcast,
+    queries,
+    seasons,
+    strain,
+)
 from tests.support import ask, assert_same_rows, rows_of, sample_data, table_of
 
 CURVES = """
@@ -280,7 +289,8 @@ def test_intensity_thresholds_equal_the_method_done_by_hand(spark, sample_dir):
     found = queries.epidemic_intensity_thresholds(spark, sample_dir).collect()
 
     current = "FROM illness WHERE wili_pct >= 0 AND week_ending >= '2025-10-01'"
-    assert_same_rows([(r.state, r.week_ending, r.wili_pct) for r in found], ask(sample_dir, current))
+    weeks = [(row.state, row.week_ending, row.wili_pct) for row in found]
+    assert_same_rows(weeks, ask(sample_dir, current))
     for row in found:
         thresholds = [row[name] for name in intensity.THRESHOLDS]
         has_own = row.state in limits and not np.isnan(limits[row.state]).any()

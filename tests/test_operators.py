@@ -62,8 +62,9 @@ def test_banded_ranks_equal_a_window(spark):
     rows = [(n % 3, n, chance.choice([*values, chance.gauss(3, 2)])) for n in range(900)]
     table = spark.createDataFrame(rows, "week int, member int, value double")
     week = Window.partitionBy("week")
-    expected = table.select("*", F.rank().over(week.orderBy(F.desc("value"))), F.count("*").over(week))
-    assert_same_rows(rank_descending(table, "week", "member", "value").collect(), expected.collect())
+    rank = F.rank().over(week.orderBy(F.desc("value")))
+    expected = table.select("*", rank, F.count("*").over(week)).collect()
+    assert_same_rows(rank_descending(table, "week", "member", "value").collect(), expected)
 
 
 def test_an_interval_inside_another_does_not_end_the_spell(spark):
@@ -107,7 +108,8 @@ def test_segments_are_optimal_and_ties_are_settled(spark, penalty):
     series = [[chance.choice([0, 0, 1, 2]) for _ in range(1 + n % 20)] for n in range(400)]
     rows = [(n, [float(x) for x in values]) for n, values in enumerate(series)]
     table = spark.createDataFrame(rows, "n int, values array<double>").repartition(2)
-    found = rows_of(table.select("n", segment_ends(F.col("values"), float(penalty), 2).alias("ends")))
+    split = segment_ends(F.col("values"), float(penalty), min_length=2)
+    found = rows_of(table.select("n", split.alias("ends")))
     assert [ends for _, ends in found] == [best_split(values, penalty, 2) for values in series]
 
 
@@ -121,7 +123,9 @@ def test_neighbors_are_exact_despite_copies_and_distant_pools(spark, monkeypatch
         2: chance.normal(0, 1, (3, 3)),
     }
     candidates = [
-        (f"{pool}/{n}", point, pool) for pool in pools for n, point in enumerate(pools[pool].tolist())
+        (f"{pool}/{n}", point, pool)
+        for pool, points in pools.items()
+        for n, point in enumerate(points.tolist())
     ]
     origins = np.vstack([chance.normal(1, 3, (200, 3)), np.ones((100, 3))]).tolist()
     allowed = [[0], [1], [2], [0, 1, 2]]

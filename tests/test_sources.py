@@ -106,7 +106,8 @@ def test_the_newest_csv_is_the_one_written_last(spark, tmp_path):
     with pytest.raises(MissingInputError):
         landed_files.newest_csv(spark, str(tmp_path))
 
-    for name, written in {"1 st/a.csv": 9, "1 st/b.csv": 9, "2/z.csv": 5, "2/z.csv.tmp": 20}.items():
+    written_at = {"1 st/a.csv": 9, "1 st/b.csv": 9, "2/z.csv": 5, "2/z.csv.tmp": 20}
+    for name, written in written_at.items():
         file = tmp_path / name
         file.parent.mkdir(exist_ok=True)
         file.write_text("state\nCA\n")

@@ -14,7 +14,7 @@ from epimart.warehouse import queries, steps
 from epimart.warehouse.catalog import Warehouse
 from epimart.warehouse.dimensions import saturdays_without_epiweek, with_repaired_epiweeks
 from epimart.warehouse.facts import with_natural_keys
-from epimart.warehouse.load import load
+from epimart.warehouse.load import load_extracts
 from epimart.warehouse.merge import merge_facts
 from tests.support import ask, assert_same_rows, rows_of, table_of
 
@@ -45,12 +45,13 @@ def assert_location_ids_are_sound(pairs, data_dir):
     ids = dict(pairs)
     assert len(set(pairs)) == len(ids) == len(set(ids.values()))
     for state, location_id in ids.items():
-        assert location_id == stored[state] if state in stored else location_id > max(stored.values())
+        assert location_id == stored.get(state, location_id)
+        assert state in stored or location_id > max(stored.values())
 
 
 def test_dimensions_accumulate_while_facts_are_replaced(spark, warehouse):
     first = extracts(spark, [("NY", NOV_30, 202448)], [("CA", NOV_30), ("CA", DEC_7)])
-    load(warehouse, first)
+    load_extracts(warehouse, first)
     once = contents(warehouse)
     assert once["dim_source"] == [
         (1, "cdc_fluview", "CDC FluView (ILI)"),
@@ -60,10 +61,10 @@ def test_dimensions_accumulate_while_facts_are_replaced(spark, warehouse):
         (20241130, NOV_30, 202448, 2024, 11),
         (20241207, DEC_7, None, 2024, 12),
     ]
-    load(warehouse, first)
+    load_extracts(warehouse, first)
     assert contents(warehouse) == once
 
-    load(warehouse, extracts(spark, [("AK", DEC_7, 202449)], [("CA", DEC_8)]))
+    load_extracts(warehouse, extracts(spark, [("AK", DEC_7, 202449)], [("CA", DEC_8)]))
     locations = rows_of(warehouse.table("dim_location"))
     assert locations[:2] == once["dim_location"] and locations[2][1] == "AK"
     assert rows_of(warehouse.view(FLU), "state", "week_ending", "epiweek") == [("AK", DEC_7, None)]
@@ -73,7 +74,7 @@ def test_dimensions_accumulate_while_facts_are_replaced(spark, warehouse):
 
 def test_rows_that_are_not_staged_are_set_aside(spark, warehouse):
     days = [("CA", DEC_7), ("CA", DEC_7), (None, DEC_7), ("CA", None), ("X" * 11, DEC_7)]
-    assert load(warehouse, extracts(spark, [], days)) == {FLU: 0, HOSPITAL: 4}
+    assert load_extracts(warehouse, extracts(spark, [], days)) == {FLU: 0, HOSPITAL: 4}
     assert rows_of(set_aside(warehouse, "stg_hospital_daily"), "row_id", "reason") == [
         (1, "superseded"),
         (3, "null_state"),
@@ -83,15 +84,17 @@ def test_rows_that_are_not_staged_are_set_aside(spark, warehouse):
 
 
 def test_facts_that_fail_a_check_replace_nothing(spark, warehouse):
-    load(warehouse, extracts(spark, [("NY", NOV_30, 202448)], [("CA", NOV_30)]))
+    load_extracts(warehouse, extracts(spark, [("NY", NOV_30, 202448)], [("CA", NOV_30)]))
     before = [rows_of(warehouse.view(feed)) for feed in FEEDS]
     doubled = extracts(spark, [("TX", DEC_7, 202449)], [("CA", DEC_7), ("CA", DEC_7)])
     with pytest.raises(CheckFailedError, match="unique"):
-        load(warehouse, {feed: rows.drop("row_id") for feed, rows in doubled.items()})
+        load_extracts(warehouse, {feed: rows.drop("row_id") for feed, rows in doubled.items()})
     assert [rows_of(warehouse.view(feed)) for feed in FEEDS] == before
 
 
-@pytest.mark.parametrize(("step", "table"), [("append", "dim_date"), ("publish", HOSPITAL.fact_table)])
+@pytest.mark.parametrize(
+    ("step", "table"), [("append", "dim_date"), ("publish", HOSPITAL.fact_table)]
+)
 def test_a_rerun_in_a_new_catalog_repairs_a_stopped_load(spark, lake, monkeypatch, step, table):
     rows = extracts(spark, [("NY", NOV_30, 202448)], [("CA", DEC_7)])
     stopped = Warehouse.trial(lake)
@@ -104,11 +107,11 @@ def test_a_rerun_in_a_new_catalog_repairs_a_stopped_load(spark, lake, monkeypatc
 
     monkeypatch.setattr(stopped, step, stop_at_table)
     with pytest.raises(OSError):
-        load(stopped, rows)
+        load_extracts(stopped, rows)
     locations = rows_of(stopped.table("dim_location"))
 
     restarted = Warehouse.trial(lake)
-    load(restarted, rows)
+    load_extracts(restarted, rows)
     assert rows_of(restarted.table("dim_location")) == locations
     assert rows_of(restarted.view(HOSPITAL), *HOSPITAL.grain) == [("CA", DEC_7)]
     assert contents(Warehouse.trial(lake).open()) == contents(restarted)
@@ -182,7 +185,8 @@ def test_a_merge_keeps_ids_and_accounts_for_every_stored_fact(spark, lake, data_
 
     merged = warehouse.table(HOSPITAL.fact_table)
     own = with_natural_keys(merged, HOSPITAL, warehouse.dimensions())
-    assert_same_rows(rows_of(own, *outcomes.drop("outcome").columns), outcomes.drop("outcome").collect())
+    listed = outcomes.drop("outcome")
+    assert_same_rows(rows_of(own, *listed.columns), listed.collect())
     kept_or_set_aside = merged.unionByName(set_aside(warehouse, HOSPITAL.fact_table))
     assert set(rows_of(kept_or_set_aside, HOSPITAL.fact_id)) == {*stored_ids, *new_ids}
     untouched = kept_or_set_aside.join(outcomes, HOSPITAL.fact_id, "left_anti")
@@ -209,7 +213,8 @@ def test_a_merge_that_stops_loses_no_stored_fact(spark, lake, awkward_dir, monke
 
     facts = warehouse.table(HOSPITAL.fact_table)
     assert_same_rows(facts.collect(), ask(awkward_dir, "FROM fact_hospital_daily"))
-    dangling = "SELECT location_id FROM fact_hospital_daily ANTI JOIN dim_location USING (location_id)"
+    dangling = """
+        SELECT location_id FROM fact_hospital_daily ANTI JOIN dim_location USING (location_id)"""
     assert set(ask(awkward_dir, dangling)).isdisjoint(
         rows_of(warehouse.table("dim_location"), "location_id")
     )
