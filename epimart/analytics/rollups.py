@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.numbers import finite, percent
-from epimart.warehouse.facts import Dimensions, join_dimensions
+from epimart.warehouse.facts import Dimensions
 
 # Each grain groups by its own column and those before it.
 GRAINS = {"source": "source_code", "year": "year", "month": "month", "state": "state"}
@@ -13,16 +13,16 @@ GRAINS = {"source": "source_code", "year": "year", "month": "month", "state": "s
 def utilization_rollup(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Mean and pooled bed utilization from state and month up to each source's total.
 
-    Facts are summed at the finest grain first, so only those sums are repeated for each level.
+    Facts are summed per location and month first. Only those sums meet the location dimension,
+    which may be too large to broadcast, and only they are repeated for each level.
     """
     levels = list(GRAINS.values())
     beds, used = F.col("inpatient_beds"), F.col("inpatient_beds_used")
     countable = (beds > 0) & used.isNotNull()
     reported = finite(F.col("bed_utilization_pct"))
     finest = (
-        join_dimensions(facts, dimensions)
-        .withColumnRenamed("state_code", "state")
-        .groupBy(*levels)
+        facts.join(dimensions["dim_date"], "date_id")
+        .groupBy("source_id", "year", "month", "location_id")
         .agg(
             F.count("*").alias("facts"),
             F.sum(reported).alias("percent_sum"),
@@ -30,6 +30,8 @@ def utilization_rollup(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
             F.sum(F.when(countable, used)).alias("used"),
             F.sum(F.when(countable, beds)).alias("beds"),
         )
+        .join(dimensions["dim_source"], "source_id")
+        .join(dimensions["dim_location"].withColumnRenamed("state_code", "state"), "location_id")
     )
     depth = len(levels) - F.bit_count(F.grouping_id())
     rolled = finest.groupingSets([levels[: n + 1] for n in range(len(levels))], *levels).agg(

@@ -25,7 +25,7 @@ def elements(vector: Column, length: int) -> list[Column]:
 def squared_distance(left: Column, right: Column, length: int) -> Column:
     """The squared Euclidean distance between two arrays."""
     gaps = (a - b for a, b in zip(elements(left, length), elements(right, length)))
-    return sum(gap * gap for gap in gaps)
+    return sum(gap**2 for gap in gaps)
 
 
 def distance_to_box(vector: Column, low: Column, high: Column, length: int) -> Column:
@@ -34,4 +34,4 @@ def distance_to_box(vector: Column, low: Column, high: Column, length: int) -> C
         F.greatest(low[index] - value, value - high[index], F.lit(0.0))
         for index, value in enumerate(elements(vector, length))
     )
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    return F.sqrt(sum(gap**2 for gap in gaps))

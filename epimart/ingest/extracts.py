@@ -1,6 +1,7 @@
 """The selections that the feeds offer as request parameters, applied to raw rows."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,5 +35,12 @@ def select_regions_and_weeks(
 
 def select_newest(raw: DataFrame, row_limit: int = DEFAULT_ROW_LIMIT) -> DataFrame:
     """The daily rows with the latest valid dates, which are added as `report_date`."""
-    dated = drop_null_keys(raw.withColumn("report_date", parse_day(F.col("date"))), ["report_date"])
-    return newest_rows(dated, row_limit, "report_date", "row_id")
+    text = F.col("date")
+
+    def rows_since(day: date) -> DataFrame:
+        # ISO dates sort as text, and padded ones sort before or after them all. Older rows can
+        # therefore be skipped by the Parquet reader, without being parsed.
+        recent = raw.where((text >= day.isoformat()) | (text < "0"))
+        return drop_null_keys(recent.withColumn("report_date", parse_day(text)), ["report_date"])
+
+    return newest_rows(rows_since, row_limit, "report_date", "row_id")

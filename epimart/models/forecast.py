@@ -36,7 +36,7 @@ def backtest_forecasts(flu: DataFrame, start: date = BACKTEST_START) -> DataFram
         F.avg("since_3_weeks").alias("national_3_weeks"),
     )
     waves = annual_waves("week_ending", harmonics=3)
-    examples = series.join(national, "week_ending").withColumns(
+    examples = series.join(materialize(national, "national-trend"), "week_ending").withColumns(
         {
             **waves,
             "target_week": F.date_add("week_ending", HORIZON_DAYS),

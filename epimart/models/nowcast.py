@@ -40,7 +40,8 @@ def backtest_nowcasts(published: DataFrame, start: date = BACKTEST_START) -> Dat
         & (F.col("latest_wili") > 0)
     ).withColumn("drift", clamp(F.log(ratio), -_MAX_DRIFT, _MAX_DRIFT))
 
-    by_age = drifts.groupBy("age_weeks").agg(F.avg("drift").alias("expected"))
+    national = drifts.groupBy("age_weeks").agg(F.avg("drift").alias("expected"))
+    by_age = materialize(national, "drift-by-age")
     expected = F.col("expected")
     prior = F.avg(expected * expected) * _PRIOR_FIGURES
     agreement, weight = F.sum(expected * F.col("drift")), F.sum(expected * expected)

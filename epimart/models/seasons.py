@@ -36,7 +36,8 @@ def similar_seasons(flu: DataFrame, k: int = 5, cell_size: int = CELL_SIZE) -> D
         .select(name.alias("query"), vector, F.explode("seasons").alias("pool"))
         .where("pool < query.season")
     )
-    candidates = curves.select(name.alias("match"), vector, F.col("season").alias("pool"))
+    past = curves.where(F.col("season") < curves.agg(F.max("season")).scalar())
+    candidates = past.select(name.alias("match"), vector, F.col("season").alias("pool"))
     return nearest_neighbors(queries, candidates, k, len(CURVE_MONTHS), cell_size).select(
         "query.*",
         "place",

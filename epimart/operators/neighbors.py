@@ -42,17 +42,20 @@ def nearest_neighbors(
     `vector` and a `pool`, with one row for each of the few pools that a query may draw on.
     """
     tree = _build_tree(_without_surplus_copies(candidates, k), dimensions, cell_size)
-    at_root = queries.select("query", "vector", "pool", F.lit(0).cast("bigint").alias("cell"))
-    at_home = _descend_to_nearest(at_root, tree)
-    found = _search_cells(at_home, tree, k)
-    if tree.levels:
-        found = materialize(_best(found, k).drop("place"), "first-neighbors")
-        radius = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf)
-        reach = found.groupBy("query").agg(radius.alias("radius"))
-        again = at_home.withColumns({"home": F.col("cell"), "cell": F.lit(0).cast("bigint")})
-        elsewhere = _descend_within_radius(again.join(reach, "query"), tree).where("cell != home")
-        found = found.unionByName(_search_cells(elsewhere, tree, k))
-    return _best(found, k).select("query", "place", "match", "distance")
+    at_root = queries.withColumns({"cell": _root(), "radius": F.lit(math.inf)})
+    if not tree.levels:
+        return _best(_search_cells(at_root, tree, k), k)
+
+    at_home = materialize(_descend_to_nearest(at_root, tree), "home-visits")
+    first = materialize(_best(_search_cells(at_home, tree, k), k).drop("place"), "first-neighbors")
+    radius = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf)
+    bounded = (
+        at_home.withColumns({"home": F.col("cell"), "cell": _root()})
+        .drop("radius")
+        .join(first.groupBy("query").agg(radius.alias("radius")), "query")
+    )
+    elsewhere = materialize(_descend_within_radius(bounded, tree).where("cell != home"), "visits")
+    return _best(first.unionByName(_search_cells(elsewhere, tree, k)), k)
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
@@ -62,7 +65,7 @@ def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _build_tree(candidates: DataFrame, dimensions: int, cell_size: int) -> _Tree:
-    points = materialize(candidates.withColumn("cell", F.lit(0).cast("bigint")), "points")
+    points = materialize(candidates.withColumn("cell", _root()), "points")
     largest = points.groupBy("pool").count().agg(F.max("count")).first()[0] or 0
     leaves = math.ceil(largest / cell_size)
     depth = math.ceil(math.log(leaves, _MAX_FAN_OUT)) if leaves > 1 else 0
@@ -112,7 +115,9 @@ def _descend_to_nearest(queries: DataFrame, tree: _Tree) -> DataFrame:
 
     nearest = F.array_min(F.transform("children", scored))["cell"]
     for level in tree.levels:
-        queries = queries.join(level, ["pool", "cell"]).withColumn("cell", nearest).drop("children")
+        # An inner join would have Spark work the cell out once more, to see that it is not null.
+        parents = queries.join(level, ["pool", "cell"], "left")
+        queries = parents.withColumn("cell", nearest).drop("children")
     return queries
 
 
@@ -137,14 +142,13 @@ def _search_cells(visits: DataFrame, tree: _Tree, k: int) -> DataFrame:
     """
     dimensions = tree.dimensions
     group = ["pool", "cell", "share"]
-    radius = F.col("radius") if "radius" in visits.columns else F.lit(math.inf)
     shares = visits.groupBy("pool", "cell").agg(
         F.ceil(F.count("*") / _QUERIES_PER_GROUP).alias("shares")
     )
     visitors = (
         visits.join(shares, ["pool", "cell"])
         .withColumn("share", F.pmod(F.xxhash64("query"), "shares"))
-        .select(*group, "query", "vector", radius.alias("radius"))
+        .select(*group, "query", "vector", "radius")
     )
     leaves = (
         tree.points.join(shares, ["pool", "cell"])
@@ -184,7 +188,12 @@ def _search_cells(visits: DataFrame, tree: _Tree, k: int) -> DataFrame:
 
 def _best(found: DataFrame, k: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("query").orderBy("distance", "match"))
-    return found.withColumn("place", place).where(F.col("place") <= k)
+    ranked = found.select("query", place.alias("place"), "match", "distance")
+    return ranked.where(F.col("place") <= k)
+
+
+def _root() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def _coordinates(dimensions: int) -> list[Column]:

@@ -1,5 +1,8 @@
 """Top-k lists and ranks that never sort a whole group in one task."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,34 +19,37 @@ def top_k(table: DataFrame, k: int, *order: Column | str, place: str = "place")
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(place), "*")
 
 
-def newest_rows(table: DataFrame, n: int, day: str, row_id: str) -> DataFrame:
+def newest_rows(
+    rows_since: Callable[[date], DataFrame], n: int, day: str, row_id: str
+) -> DataFrame:
     """The `n` rows with the latest non-null `day`; within a day, lower unique ids come first.
 
+    `rows_since` gives the table, and may leave out rows before the day it is asked for.
+
     A plain sort and limit sends `n` rows from every input partition to one task, which is too
     much when `n` is in the thousands. Counting rows by day and block of ids first shows where the
     cut falls, so that at most one block beyond `n` rows reaches the final sort.
     """
-    age, block = -F.unix_date(day), F.shiftright(row_id, _BLOCK_BITS)
-    rows_before = F.sum("size").over(Window.orderBy("age", "block")) - F.col("size")
-    cut = (
-        table.groupBy(age.alias("age"), block.alias("block"))
+    block = F.shiftright(row_id, _BLOCK_BITS)
+    newest_first = (F.desc(day), "block")
+    reached = (
+        rows_since(date.min)
+        .groupBy(day, block.alias("block"))
         .agg(F.count(day).alias("size"))
         .where("size > 0")
-        .orderBy("age", "block")
+        .orderBy(*newest_first)
         .limit(n)
-        .withColumn("rows_before", rows_before)
-        .where(F.col("rows_before") < n)
-        .agg(F.max(F.struct("age", "block")))
-        .first()[0]
+        .withColumn("before", F.sum("size").over(Window.orderBy(*newest_first)) - F.col("size"))
+        .where(F.col("before") < n)
     )
-    if cut is None:
-        return table.limit(0)
-    up_to_cut = table.where((age < cut.age) | ((age == cut.age) & (block <= cut.block)))
-    return up_to_cut.orderBy(F.desc(day), row_id).limit(n)
+    cut = reached.agg(F.max_by(F.struct(day, "block"), "before")).first()[0]
+    last_day, last_block = cut or (date.max, 0)
+    up_to_cut = (F.col(day) > last_day) | ((F.col(day) == last_day) & (block <= last_block))
+    return rows_since(last_day).where(up_to_cut).orderBy(F.desc(day), row_id).limit(n)
 
 
 def rank_descending(
-    table: DataFrame, group: str, member: str, value: str, salts: int = 16
+    table: DataFrame, group: str, member: str, value: str, salts: int = 64
 ) -> DataFrame:
     """Add each row's `rank` by finite `value` within its group, and the `group_size`.
 

@@ -61,19 +61,22 @@ def header_drift(downloads: DataFrame) -> DataFrame:
     headers = (
         judge_downloads(downloads.where(request_succeeded()))
         .groupBy(F.to_date("fetched_at").alias("run_date"), "header")
-        .agg(F.count("header").alias("downloads"))
+        .agg(F.count("header").alias("downloads"), F.min("download_id").alias("header_id"))
         .where("downloads > 0")
     )
-    places = headers.select("*", F.posexplode("header").alias("index", "column_name"))
-    place = F.col("index") + 1
-    first_mention = F.array_position("header", F.col("column_name")) == place
-    seen = places.groupBy("run_date", "column_name").agg(
-        total(F.when(first_mention, F.col("downloads"))).alias("with_column"),
-        total(F.when(place == 1, F.col("downloads"))).alias("as_first"),
-        F.min(place).alias("min_position"),
-        F.max(place).alias("max_position"),
+    names = (
+        headers.select("*", F.posexplode("header").alias("index", "column_name"))
+        .groupBy("run_date", "column_name", "header_id", "downloads")
+        .agg((F.min("index") + 1).alias("first"), (F.max("index") + 1).alias("last"))
+        .groupBy("run_date", "column_name")
+        .agg(
+            F.sum("downloads").alias("with_column"),
+            total(F.when(F.col("first") == 1, F.col("downloads"))).alias("as_first"),
+            F.min("first").alias("min_position"),
+            F.max("last").alias("max_position"),
+        )
     )
-    seen = materialize(seen, "header-names")
+    seen = materialize(names, "header-names")
 
     # Every header has one first name. The list of runs has one entry per calendar day at most.
     runs = seen.groupBy("run_date").agg(F.sum("as_first").alias("downloads"))

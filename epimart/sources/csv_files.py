@@ -24,7 +24,6 @@ _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -33,7 +32,10 @@ _DIALECT = {
 def csv_writer(table: DataFrame) -> DataFrameWriter:
     """A writer of CSV with a header, ISO dates and untrimmed values."""
     return table.write.format("csv").options(
-        **_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE
+        **_DIALECT,
+        lineSep="\n",
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=ROWS_PER_FILE,
     )
 
 

@@ -19,15 +19,18 @@ PART = "part"
 # Replaced files outlive this many further changes, so that readers under way can finish.
 GRACE_CHANGES = 20
 
+_MAX_BUCKETS = 512
+
 
 def by_period(spark: SparkSession, day: str) -> str:
     """A partitioning into stretches of days, as long as `PERIOD_SETTING` says (default 28)."""
     return f"floor(unix_date({day}) / {int(spark.conf.get(PERIOD_SETTING, '28'))})"
 
 
-def by_hash(column: str, buckets: int = 8) -> str:
-    """A partitioning for tables whose keys have no date."""
-    return f"pmod(xxhash64({column}), {buckets})"
+def by_hash(spark: SparkSession, column: str) -> str:
+    """A partitioning for tables whose keys have no date, with a bucket per shuffle partition."""
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
+    return f"pmod(hash({column}), {buckets})"
 
 
 class PartitionedTable:

@@ -136,7 +136,8 @@ class SilentLocations(StreamJob):
     def __init__(self, lake: Lake, silence_days: int = SILENCE_DAYS):
         super().__init__(lake)
         self.silence_days = silence_days
-        self.last_reports = self.stored_table("last_reports", self._COLUMNS, by_hash("state"))
+        buckets = by_hash(self.spark, "state")
+        self.last_reports = self.stored_table("last_reports", self._COLUMNS, buckets)
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         states = reports.where(all_present(FLU.grain)).groupBy("state")

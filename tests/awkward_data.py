@@ -23,7 +23,7 @@ RAW_WEEKS = ["202448", "202448", "202501.0", " 202518", "202553", "202053", "202
 RAW_WEEKS += ["202500", "202454", "202448.5", "20244", "bad", "", None]
 RAW_DAYS = ["2025-01-03T00:00:00.000", "2025-01-03T12:00:00.000", "2025-01-04", " 2025-01-05 10:00"]
 RAW_DAYS += ["2024-02-29\u00a0", "2025-02-29", "2025", "01/04/2025", "2025-1-4"]
-RAW_DAYS += ["2025-01-04x", None]
+RAW_DAYS += ["\u20032025-01-04", "2025-01-04x", None]
 PERCENTS = [0.0, 1.005, 2.5, 2.5, 89.99, 90.0, 95.5, 95.5, 120.0, -1.25, math.nan, math.inf, None]
 COUNTS = [0, 1, 5, 90, 100, 100, -3, 2**31 - 1, None]
 

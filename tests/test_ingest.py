@@ -153,3 +153,12 @@ def test_regions_and_weeks_are_parameters(spark):
     raw = table_of(spark, "raw_cdc", [{"region": region, "epiweek": week} for region, week in keys])
     chosen = extracts.select_regions_and_weeks(raw, ["Wa"], 202552, 202553)
     assert rows_of(chosen, "region", "epiweek") == [("wa", 202553)]
+
+
+@pytest.mark.parametrize("limit", [1, 100, 250])
+def test_the_row_limit_is_a_parameter_and_padded_dates_count(spark, awkward_dir, limit):
+    expected = f"""
+        SELECT row_id FROM typed_hospital WHERE NOT landed AND report_date IS NOT NULL
+        ORDER BY report_date DESC, row_id LIMIT {limit}"""
+    newest = extracts.select_newest(read_as_stored(spark, awkward_dir, "raw_hhs"), limit)
+    assert_same_rows(rows_of(newest, "row_id"), ask(awkward_dir, expected))

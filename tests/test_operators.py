@@ -53,7 +53,7 @@ def test_newest_rows_equal_a_full_sort(spark, n, id_step):
     rows = [(chance.choice(days), (i - 100) * id_step) for i in range(200)]
     table = spark.createDataFrame(rows, "day date, id bigint")
     expected = sorted((row for row in rows if row[0]), key=lambda row: (DAY - row[0], row[1]))
-    assert newest_rows(table, n, "day", "id").collect() == expected[:n]
+    assert newest_rows(lambda since: table, n, "day", "id").collect() == expected[:n]
 
 
 def test_banded_ranks_equal_a_window(spark):
