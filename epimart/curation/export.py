@@ -17,7 +17,6 @@ from epimart.quality.profiles import profile_dataset
 from epimart.session import together
 from epimart.sources.archive import Snapshot
 from epimart.sources.csv_files import read_typed_csv
-from epimart.sources.scratch import reused
 
 log = logging.getLogger(__name__)
 
@@ -103,13 +102,14 @@ def curate_archived(
 def _publish(
     curated: DataFrame, feed: Feed, lake: Lake, count_raw: Callable[[], int]
 ) -> CurationReport:
-    with reused(curated):
-        raw_rows, kept = together(lake.spark, count_raw, profile_dataset(curated, feed).first)
-        path, _ = together(
-            lake.spark,
-            lambda: write_csv(curated, feed, lake),
-            lambda: write_preview(curated, feed, lake),
-        )
+    path = write_csv(curated, feed, lake)
+    written = lake.curated(feed).read()
+    raw_rows, kept, _ = together(
+        lake.spark,
+        count_raw,
+        profile_dataset(written, feed).first,
+        lambda: write_preview(written, feed, lake),
+    )
     report = CurationReport(
         dataset=feed.dataset,
         path=path,

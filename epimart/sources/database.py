@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from epimart.errors import JobError, MissingInputError
 from epimart.sources.files import Folder
-from epimart.sources.scratch import is_local, reused, scratch_folder
+from epimart.sources.scratch import is_local, materialized, scratch_folder
 
 URL_SETTING = "spark.epimart.database.url"
 USER_SETTING = "spark.epimart.database.user"
@@ -65,7 +65,7 @@ class Database:
             "numPartitions": self.connections,
             "batchsize": _ROWS_PER_REQUEST,
         }
-        with reused(rows):
+        with materialized(rows) as rows:
             sent = rows.count()
             for _ in range(_REFILL_ATTEMPTS):
                 rows.write.options(**options).jdbc(self.url, table, "overwrite", dict(self.login))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epimart.operators.latest import keep_last
 from epimart.schemas import Columns, ddl
 from epimart.sources.files import sql_path
-from epimart.sources.scratch import reused
+from epimart.sources.scratch import materialized
 from epimart.sources.versions import Versions
 
 PERIOD_SETTING = "spark.epimart.partitionDays"
@@ -98,7 +98,7 @@ class PartitionedTable:
         changes = changes.select(*self.columns)
         if not self.partitions():
             return self.replace(combine(changes), (), progress)
-        with reused(changes):
+        with materialized(changes) as changes:
             touched = self.partitions_of(changes)
             return self.replace(combine(self.read(touched).unionByName(changes)), touched, progress)
 

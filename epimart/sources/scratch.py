@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.errors import MissingInputError
+from epimart.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,20 +29,20 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     What is read several times is then computed once and outlives any executor, and Spark knows
     its true size when it chooses a join.
     """
-    spark = table.sparkSession
-    path = scratch_folder(spark, label)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _stored(table, scratch_folder(table.sparkSession, label))
 
 
 @contextmanager
-def reused(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for the length of a block. Blocks lost with an executor are recomputed."""
-    table.persist()
-    try:
-        yield table
-    finally:
-        table.unpersist()
+def materialized(table: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a stream's batches leave nothing behind."""
+    folder = Folder(table.sparkSession, f"{_shared_folder(table.sparkSession)}/epimart")
+    with folder.workbench() as bench:
+        yield _stored(table, folder / f"{bench}/rows")
+
+
+def _stored(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -10,7 +10,7 @@ from epimart.lake import Lake
 from epimart.schemas import FACT_GRAIN
 from epimart.session import together
 from epimart.sources.partitioned import by_period
-from epimart.sources.scratch import reused
+from epimart.sources.scratch import materialized
 from epimart.streaming.runner import StreamJob
 from epimart.warehouse.catalog import Warehouse
 from epimart.warehouse.dimensions import extend_dimensions
@@ -91,7 +91,7 @@ class WarehouseLoad(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         warehouse = self.warehouse
-        with reused(stage(batch, HOSPITAL)) as staged:
+        with materialized(stage(batch, HOSPITAL)) as staged:
             extend_dimensions(warehouse, {HOSPITAL: staged})
             keyed = with_dimension_ids(staged, HOSPITAL, warehouse.dimensions())
             warehouse.live_facts.upsert(keyed, list(FACT_GRAIN), ["row_id"])

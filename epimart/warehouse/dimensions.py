@@ -1,6 +1,5 @@
 """Extending the dimensions. Members are only ever added, so stored ids and values never change."""
 
-import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +11,10 @@ from epimart.operators.keys import unseen, with_new_ids
 from epimart.operators.rows import literal_rows, union_all
 from epimart.schemas import DIMENSIONS
 from epimart.session import for_each
-from epimart.sources.scratch import reused
 from epimart.warehouse.catalog import Warehouse
 
 Staged = Mapping[Feed, DataFrame]
 
-_MEMBERS_PER_FILE = 1_000_000
-
 
 def staged_locations(staged: Staged) -> DataFrame:
     """The distinct `state_code` values of all feeds."""
@@ -84,9 +80,9 @@ def extend_dimensions(
             members = new_locations(stored, staged, ids_in_use)
         else:
             members = new_dates(stored, staged)
-        with reused(members):
-            if count := members.count():
-                warehouse.append(name, members.coalesce(math.ceil(count / _MEMBERS_PER_FILE)))
+        # Most loads bring nothing new, and appending nothing would still leave an empty file.
+        if not members.isEmpty():
+            warehouse.append(name, members)
 
     for_each(warehouse.spark, dimensions, extend)
 
