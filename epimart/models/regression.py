@@ -12,17 +12,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough shrinkage for a unique solution when features are collinear or classes separable.
+# Ridge penalties. The first gives a unique solution when features are collinear or classes are
+# separable. The second is divided by the number of examples, and so reins in a fit on few of them.
 _RIDGE = 1e-4
+_SMALL_SAMPLE_RIDGE = 10.0
 
 _MIN_ROWS_PER_FEATURE = 5
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Column | None:
     """The least-squares prediction of `label`; None if there are too few examples to learn from."""
-    if examples.count() < _MIN_ROWS_PER_FEATURE * len(features):
+    count = examples.count()
+    if count < _MIN_ROWS_PER_FEATURE * len(features):
         return None
-    estimator = LinearRegression(regParam=_RIDGE, solver="normal")
+    estimator = LinearRegression(regParam=_RIDGE + _SMALL_SAMPLE_RIDGE / count, solver="normal")
     model = estimator.fit(_training_set(examples, features, label))
     return _weighted_sum(features, model.coefficients, model.intercept)
 

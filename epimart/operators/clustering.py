@@ -1,14 +1,16 @@
 """K-means that fills every cluster it can, and measures distances to the true cluster means."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.vectors import constant, elements, squared_distance
+from epimart.session import for_each
 
-_SEED = 1
+# K-means can settle in a poor local optimum, so the best of a few starts is kept.
+_SEEDS = (1, 2, 3)
 _MAX_ITERATIONS = 100
 
 # Centres that move less than this in an iteration have settled.
@@ -25,9 +27,7 @@ def cluster(table: DataFrame, vector: str, dimensions: int, k: int) -> DataFrame
     if table.isEmpty():
         return table.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
 
-    kmeans = KMeans(k=k, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    model = kmeans.fit(table.select(array_to_vector(vector).alias("features")))
-    centres = np.array(model.clusterCenters())
+    centres = _fit_centres(table.select(array_to_vector(vector).alias("features")), k)
     point = F.col(vector)
 
     def distance_to_own(middles: np.ndarray) -> Column:
@@ -55,3 +55,11 @@ def cluster(table: DataFrame, vector: str, dimensions: int, k: int) -> DataFrame
         else:
             break
     return assigned.withColumn("distance", distance_to_own(means))
+
+
+def _fit_centres(points: DataFrame, k: int) -> np.ndarray:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
+
+    models = for_each(points.sparkSession, _SEEDS, fit).values()
+    return np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
