@@ -72,6 +72,7 @@ def build_parser() -> ArgumentParser:
     add(commands.refresh, needs="--lake --data", takes="--warehouse --prefix")
     add(commands.daily, needs="--lake --data --run-date", takes="--retries --retry-delay --prefix")
     add(commands.publish, one_of="--lake --data")
+    add(commands.repair_epiweeks, needs="--lake", takes="--prefix")
     add(commands.audit, needs="--lake --data", takes="--feed")
     add(commands.merge_history, needs="--lake --data")
     add(commands.use_samples, needs="--lake", takes="--samples")

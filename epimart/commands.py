@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.curation import export, history
 from epimart.curation.audit import count_outcomes, quarantine_bad_keys
 from epimart.curation.inputs import read_newest_snapshot
-from epimart.errors import CheckFailedError, JobError, MissingInputError
+from epimart.errors import JobError, MissingInputError
 from epimart.feeds import FEEDS, FLU, HOSPITAL, Feed
 from epimart.functions.dates import WeekCalendar
 from epimart.ingest import landing
@@ -20,15 +20,17 @@ from epimart.plans.daily import DailyRefresh
 from epimart.plans.refresh import Refresh
 from epimart.quality.profiles import profile_dataset
 from epimart.quality.queries import validate_curated
-from epimart.quality.reports import enforce, findings
+from epimart.quality.reports import enforce
 from epimart.quality.smoke import probe_views
 from epimart.quality.validation import validate_files
 from epimart.schemas import DIMENSIONS, FACTS
 from epimart.sources import landed_files, tables
 from epimart.sources.archive import ROWS
 from epimart.sources.database import Database
+from epimart.sources.scratch import materialize
 from epimart.streaming import monitors, upserts, weekly
 from epimart.warehouse.catalog import Warehouse
+from epimart.warehouse.dimensions import repair_dim_date
 from epimart.warehouse.load import load_extracts, row_counts
 from epimart.warehouse.merge import merge_facts
 from epimart.warehouse.publish import publish_staging
@@ -114,17 +116,16 @@ def validate(spark: SparkSession, options: Namespace) -> None:
 
 def smoke_test(spark: SparkSession, options: Namespace) -> None:
     """Validate both datasets and, if asked, confirm that both analytics views hold rows."""
-    found = findings(_validation_report(spark, options))
+    reports = [_validation_report(spark, options)]
     if options.warehouse:
         if options.data:
             warehouse = Warehouse.over(spark, options.data)
         else:
             warehouse = _warehouse(spark, options).open()
-        views = probe_views(warehouse)
+        views = materialize(probe_views(warehouse), "view-sizes")
         views.show(truncate=False)
-        found += findings(views)
-    if found:
-        raise CheckFailedError(found)
+        reports.append(views)
+    enforce(*reports)
     print("smoke test passed")
 
 
@@ -141,6 +142,12 @@ def load(spark: SparkSession, options: Namespace) -> None:
     _show_size(warehouse)
 
 
+def repair_epiweeks(spark: SparkSession, options: Namespace) -> None:
+    """Give the date dimension's Saturdays the epiweeks they lack."""
+    warehouse = _warehouse(spark, options).open()
+    print(repair_dim_date(warehouse).count(), "dates repaired")
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Refill the staging tables of the database that the session's settings name."""
     arrived = publish_staging(Database.from_settings(spark), _typed_rows(spark, options))
@@ -149,14 +156,13 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Take the latest run's responses to validated CSVs and, if asked, on to the warehouse."""
-    responses = tables.read_responses(spark, options.data)
-    run = Refresh.latest(Lake(spark, options.lake), responses)
+    run = Refresh.latest(Lake(spark, options.lake), options.data)
     if options.warehouse:
         warehouse = _warehouse(spark, options)
-        run.warehouse(responses, warehouse)
+        run.to_warehouse(warehouse)
         _show_size(warehouse)
     else:
-        run.files(responses)
+        run.to_files()
 
 
 def daily(spark: SparkSession, options: Namespace) -> None:

@@ -12,7 +12,7 @@ from epimart.ingest import verdicts
 from epimart.ingest.downloads import download_records, judge_downloads
 from epimart.ingest.envelopes import judge_payloads, payload_entries
 from epimart.lake import Lake
-from epimart.operators.rows import union_all
+from epimart.operators.rows import all_of, union_all
 from epimart.schemas import TABLES, Columns
 from epimart.sources.archive import ACCEPTED, REJECTED, Snapshot
 
@@ -50,10 +50,16 @@ def run_dates(responses: Iterable[DataFrame]) -> list[date]:
 
 
 def fetched_on(responses: DataFrame, run_date: date) -> DataFrame:
-    """One run's responses. The filter is a range so that it reaches the Parquet reader."""
-    start = F.lit(run_date).cast("timestamp_ntz")
-    end = F.date_add(F.lit(run_date), 1).cast("timestamp_ntz")
-    return responses.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
+    """One run's responses, out of a table that is read from files.
+
+    The Parquet reader cannot skip data by a timestamp without a zone, so a plain filter would read
+    every body that ever landed. A first look at `fetched_at` alone finds the range of names and of
+    writing times of the run's files, and all files outside it are then left unopened.
+    """
+    run = responses.where(F.to_date("fetched_at") == run_date)
+    marks = [F.col("_metadata.file_name"), F.unix_micros("_metadata.file_modification_time")]
+    ranges = run.agg(*(F.array(F.min(mark), F.max(mark)) for mark in marks)).first()
+    return run.where(all_of(mark.between(*ends) for mark, ends in zip(marks, ranges)))
 
 
 def new_stamp() -> str:

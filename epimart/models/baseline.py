@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.analytics.measures import illness
-from epimart.models.regression import annual_waves, years_since_2020
+from epimart.functions.dates import annual_waves, years_since_2020
 
 MIN_WEEKS = 52
 

@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.analytics.measures import illness
-from epimart.models.regression import annual_waves, clamp, fit_linear
+from epimart.functions.dates import annual_waves
+from epimart.functions.numbers import clamp
+from epimart.models.regression import fit_linear
 from epimart.operators.series import days_window, value_at
 from epimart.sources.scratch import materialize
 

@@ -7,8 +7,7 @@ around the hole, with the state's weekday pattern taken out, plus the pattern of
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.functions.numbers import finite
-from epimart.models.regression import clamp
+from epimart.functions.numbers import clamp, finite
 from epimart.operators.series import days_window
 
 HIDDEN_DAY_OF_MONTH = 15

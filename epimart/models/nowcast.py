@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.feeds import FLU
-from epimart.models.regression import clamp
+from epimart.functions.numbers import clamp
 from epimart.sources.scratch import materialize
 
 BACKTEST_START = date(2026, 3, 14)

@@ -3,7 +3,6 @@
 Scoring then stays in generated code, without building a vector for every row.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -45,26 +44,6 @@ def sigmoid(score: Column) -> Column:
     return 1 / (1 + F.exp(-score))
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """A value limited to a range, so that a wild report cannot dominate a fit; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def years_since_2020(day: str) -> Column:
-    """A date as a number of years of 365.25 days after January 1, 2020."""
-    return F.datediff(day, F.lit("2020-01-01").cast("date")) / 365.25
-
-
-def annual_waves(day: str, harmonics: int) -> dict[str, Column]:
-    """Sine and cosine features for the time of year, with one cycle a year, two, and so on."""
-    angle = years_since_2020(day) * (2 * math.pi)
-    return {
-        f"{wave.__name__}_{cycles}": wave(angle * cycles)
-        for cycles in range(1, harmonics + 1)
-        for wave in (F.sin, F.cos)
-    }
-
-
 def _training_set(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     return examples.select(
         array_to_vector(F.array(*features)).alias("features"),

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.analytics.measures import STRAIN_PERCENT, illness, utilization
-from epimart.models.regression import annual_waves, clamp, fit_logistic, sigmoid
+from epimart.functions.dates import annual_waves
+from epimart.functions.numbers import clamp
+from epimart.models.regression import fit_logistic, sigmoid
 from epimart.operators.series import days_window, value_at, with_greatest_so_far
 from epimart.sources.scratch import materialize
 
@@ -22,7 +24,8 @@ _MARGIN_RANGE = (-40.0, 15.0)
 
 def backtest_strain(hospital: DataFrame, flu: DataFrame, start: date = BACKTEST_START) -> DataFrame:
     """Learn a logistic regression from outcomes before `start`, and score each day since."""
-    known_flu = illness(flu).dropna().select(
+    weeks = illness(flu).dropna()
+    known_flu = weeks.select(
         "state",
         F.date_add("week_ending", FLU_DELAY_DAYS).alias("report_date"),
         F.struct("week_ending", "wili_pct").alias("flu"),

@@ -13,7 +13,7 @@ from epimart.lake import Lake
 from epimart.plans.refresh import Refresh
 from epimart.plans.run_log import ATTEMPT, ENDED, STARTED, RunLog
 from epimart.sources.archive import Snapshot
-from epimart.sources.tables import read_responses, read_table
+from epimart.sources.tables import read_responses
 from epimart.warehouse.catalog import Warehouse
 from epimart.warehouse.load import row_counts
 
@@ -82,10 +82,9 @@ class DailyRefresh:
         self, run_date: date, stage: str, stamp: str, finished: Mapping[str, dict]
     ) -> None:
         """Do one stage once. `finished` has the notes of the stages before it."""
-        refresh = Refresh(self.lake, run_date)
+        refresh = Refresh(self.lake, self.data_dir, run_date)
         if feed := INGEST_STAGES.get(stage):
-            responses = read_table(self.lake.spark, self.data_dir, feed.landed_table)
-            refresh.ingest(responses, feed, stamp)
+            refresh.ingest(feed, stamp)
         elif stage == "curate":
             stamps = {feed: finished[name]["stamp"] for name, feed in INGEST_STAGES.items()}
             refresh.curate({feed: Snapshot(run_date, stamps[feed]) for feed in stamps})

@@ -11,15 +11,13 @@ from epimart.operators.rows import union_all
 from epimart.plans.daily import DailyRefresh
 from epimart.plans.refresh import Refresh
 from epimart.schemas import DIMENSIONS
-from epimart.sources.tables import read_responses
 from epimart.warehouse.catalog import Warehouse
 
 
 def refresh_curated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the latest run's responses to validated CSVs, and summarize those files per state."""
     lake = Lake.trial(spark, "refresh")
-    responses = read_responses(spark, data_dir)
-    Refresh.latest(lake, responses, strict=False).files(responses)
+    Refresh.latest(lake, data_dir, strict=False).to_files()
 
     def summary(feed: Feed) -> DataFrame:
         states = lake.curated(feed).read().groupBy(F.lit(feed.dataset).alias("dataset"), "state")
@@ -37,9 +35,8 @@ def refresh_curated_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the latest run's responses into the star schema, and list the rows of both views."""
     lake = Lake.trial(spark, "refresh")
-    responses = read_responses(spark, data_dir)
     warehouse = Warehouse.copy_of(lake, data_dir, DIMENSIONS)
-    Refresh.latest(lake, responses, strict=False).warehouse(responses, warehouse)
+    Refresh.latest(lake, data_dir, strict=False).to_warehouse(warehouse)
 
     def view_rows(feed: Feed) -> DataFrame:
         shared_names = {

@@ -12,11 +12,12 @@ from epimart.errors import CheckFailedError, JobError, MissingInputError
 from epimart.feeds import FEEDS, Feed
 from epimart.ingest import landing
 from epimart.lake import Lake
-from epimart.quality.reports import findings
+from epimart.quality.reports import enforce
 from epimart.quality.smoke import probe_views
 from epimart.quality.validation import validate_files
-from epimart.session import for_each, together
+from epimart.session import for_each
 from epimart.sources.archive import ROWS, Snapshot
+from epimart.sources.tables import read_responses, read_table
 from epimart.warehouse.catalog import Warehouse
 from epimart.warehouse.load import load_extracts
 from epimart.warehouse.staging import has_storable_keys
@@ -26,38 +27,39 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Refresh:
-    """The stages of one run, and the routes that chain them.
+    """The stages of one run over the responses in `data_dir`, and the routes that chain them.
 
     A stage that cannot do its work always raises. If `strict`, so does one that finds a feed
     empty or a check failed. Otherwise that is logged and the run goes on with what there is.
     """
 
     lake: Lake
+    data_dir: str
     run_date: date
     strict: bool = True
 
     @classmethod
-    def latest(
-        cls, lake: Lake, responses: Mapping[Feed, DataFrame], strict: bool = True
-    ) -> "Refresh":
+    def latest(cls, lake: Lake, data_dir: str, strict: bool = True) -> "Refresh":
         """The run of the last day on which either feed was fetched; today's if neither was."""
-        return cls(lake, max(landing.run_dates(responses.values()), default=date.today()), strict)
+        days = landing.run_dates(read_responses(lake.spark, data_dir).values())
+        return cls(lake, data_dir, max(days, default=date.today()), strict)
 
-    def files(self, responses: Mapping[Feed, DataFrame]) -> None:
+    def to_files(self) -> None:
         """Ingest and curate both feeds, then validate the files."""
-        self._ingest_and_curate(responses)
+        self._ingest_and_curate()
         self.validate()
 
-    def warehouse(self, responses: Mapping[Feed, DataFrame], warehouse: Warehouse) -> None:
+    def to_warehouse(self, warehouse: Warehouse) -> None:
         """Ingest and curate both feeds, load the warehouse, then run the smoke test."""
-        self._ingest_and_curate(responses)
+        self._ingest_and_curate()
         self.load(warehouse)
-        together(self.lake.spark, self.validate, lambda: self._check(probe_views(warehouse)))
+        self._check(validate_files(self.lake), probe_views(warehouse))
 
-    def ingest(self, responses: DataFrame, feed: Feed, stamp: str) -> Snapshot:
+    def ingest(self, feed: Feed, stamp: str) -> Snapshot:
         """Archive the feed's responses of this run as one snapshot."""
-        snapshot = Snapshot(self.run_date, stamp)
+        responses = read_table(self.lake.spark, self.data_dir, feed.landed_table)
         landing.ingest(landing.fetched_on(responses, self.run_date), feed, self.lake, stamp)
+        snapshot = Snapshot(self.run_date, stamp)
         if not self.lake.archive(feed).holds(snapshot, ROWS):
             self._flag(MissingInputError(f"no '{feed.code}' response of {self.run_date} is usable"))
         return snapshot
@@ -82,14 +84,15 @@ class Refresh:
         """Validate the curated CSVs."""
         self._check(validate_files(self.lake))
 
-    def _ingest_and_curate(self, responses: Mapping[Feed, DataFrame]) -> None:
+    def _ingest_and_curate(self) -> None:
         stamp = landing.new_stamp()
-        spark = self.lake.spark
-        self.curate(for_each(spark, FEEDS, lambda feed: self.ingest(responses[feed], feed, stamp)))
+        self.curate(for_each(self.lake.spark, FEEDS, lambda feed: self.ingest(feed, stamp)))
 
-    def _check(self, report: DataFrame) -> None:
-        if found := findings(report):
-            self._flag(CheckFailedError(found))
+    def _check(self, *reports: DataFrame) -> None:
+        try:
+            enforce(*reports)
+        except CheckFailedError as failure:
+            self._flag(failure)
 
     def _flag(self, problem: JobError) -> None:
         if self.strict:

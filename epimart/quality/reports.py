@@ -1,11 +1,13 @@
 """The shape that checks share: labels, a number of `violations` and whether the check `passed`."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.errors import CheckFailedError
+from epimart.session import together
 
 
 def total(amount: Column | str) -> Column:
@@ -36,12 +38,13 @@ def as_report(
 
 def findings(report: DataFrame) -> list[str]:
     """One line for each failed check of a report, which has a row per check and so is small."""
-    rows = (row.asDict() for row in report.collect())
-    failed = (row for row in rows if not row.pop("passed"))
-    return sorted(", ".join(f"{name}={value}" for name, value in row.items()) for row in failed)
+    labels = [name for name in report.columns if name != "passed"]
+    failed = (row for row in report.collect() if not row.passed)
+    return sorted(", ".join(f"{name}={row[name]}" for name in labels) for row in failed)
 
 
-def enforce(report: DataFrame) -> None:
-    """Raise one `CheckFailedError` with every finding of a report, if it has any."""
-    if found := findings(report):
+def enforce(*reports: DataFrame) -> None:
+    """Raise one `CheckFailedError` with every finding of the reports, if they have any."""
+    per_report = together(reports[0].sparkSession, *(partial(findings, r) for r in reports))
+    if found := [finding for lines in per_report for finding in lines]:
         raise CheckFailedError(found)

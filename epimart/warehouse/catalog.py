@@ -1,12 +1,12 @@
 """The warehouse's namespaces, tables and views in Spark's catalog.
 
 Tables are external Parquet tables under one root folder. The files alone say what is current, so
-a session without a lasting metastore can register them again. Dimensions are appended to in
-place. Staging tables and facts are replaced by writing a new version and pointing the table at it.
+a session without a lasting metastore can register them again. A table is replaced by writing a new
+version and pointing the table at it. New members are appended to a dimension's current version.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -81,7 +81,7 @@ class Warehouse:
         return cls.trial(Lake.trial(spark, "views"), stored).open()
 
     @classmethod
-    def copy_of(cls, lake: Lake, data_dir: str, tables: Iterable[str]) -> "Warehouse":
+    def copy_of(cls, lake: Lake, data_dir: str, tables: Collection[str]) -> "Warehouse":
         """A trial warehouse that starts with some tables of a data folder.
 
         Only dimensions are really copied. Facts are never changed in place, so they are borrowed.
@@ -149,11 +149,12 @@ class Warehouse:
         """Add rows to a dimension."""
         if dimension in self._borrowed:
             raise JobError(f"{dimension} is open for reading only")
-        _conform(members, dimension).write.mode("append").parquet(self._home(dimension))
+        location = self._current_location(dimension)
+        _conform(members, dimension).write.mode("append").parquet(location)
         self.spark.catalog.refreshTable(self.name(dimension))
 
     def draft(self, table: str, rows: DataFrame) -> Draft:
-        """Write the next contents of a staging or fact table beside the current ones."""
+        """Write the next contents of a table beside the current ones."""
         version = self._versions(table).begin()
         _conform(rows, table).write.parquet(version.path)
         written = self.spark.read.schema(ddl(TABLES[table])).parquet(version.path)
@@ -165,7 +166,7 @@ class Warehouse:
         self._point(draft.table, draft.version.path)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a staging or fact table whole, and return its new rows."""
+        """Replace a table whole, and return its new rows."""
         draft = self.draft(table, rows)
         self.publish(draft)
         return draft.rows
@@ -177,11 +178,11 @@ class Warehouse:
         return Versions(self.spark, self._home(table))
 
     def _current_location(self, table: str) -> str:
-        if table not in DIMENSIONS and (version := self._versions(table).current()):
+        if version := self._versions(table).current():
             return version.path
         if table in self._borrowed:
             return Folder(self.spark, self._borrowed[table]).path
-        subfolder = f"{_NAMESPACE_OF[table]}/{table}" + ("" if table in DIMENSIONS else "/empty")
+        subfolder = f"{_NAMESPACE_OF[table]}/{table}/initial"
         self.folder.make(subfolder)
         return self.folder / subfolder
 

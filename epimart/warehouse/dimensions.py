@@ -1,8 +1,8 @@
-"""Extending the dimensions. Members are only ever added, so stored ids and values never change."""
+"""The dimensions. A load only ever adds members, so stored ids and values never change."""
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.feeds import FEEDS, Feed
@@ -87,17 +87,16 @@ def extend_dimensions(
     for_each(warehouse.spark, dimensions, extend)
 
 
-def saturdays_without_epiweek(dim_date: DataFrame) -> DataFrame:
-    """The Saturdays that the daily feed brought first, with the ISO epiweek they lack."""
-    return dim_date.where(_lacks_epiweek()).select(
-        "date_id", "full_date", iso_epiweek(F.col("full_date")).alias("epiweek")
-    )
-
+def repair_dim_date(warehouse: Warehouse) -> DataFrame:
+    """Fill in the ISO epiweek of the Saturdays that the daily feed brought first, and return them.
 
-def with_repaired_epiweeks(dim_date: DataFrame) -> DataFrame:
-    """The date dimension with those epiweeks filled in and nothing else changed."""
-    repaired = F.when(_lacks_epiweek(), iso_epiweek(F.col("full_date")))
-    return dim_date.withColumn("epiweek", F.coalesce("epiweek", repaired))
+    This is the one change ever made to stored members. It writes a new version of the dimension.
+    """
+    stored, day = warehouse.table("dim_date"), F.col("full_date")
+    lacks_epiweek = F.isnull("epiweek") & (saturday_on_or_after(day) == day)
+    epiweek = F.when(lacks_epiweek, iso_epiweek(day)).otherwise(F.col("epiweek"))
+    warehouse.replace("dim_date", stored.withColumn("epiweek", epiweek))
+    return stored.where(lacks_epiweek).select("date_id", "full_date", epiweek.alias("epiweek"))
 
 
 def with_fact_counts(dates: DataFrame, flu_facts: DataFrame) -> DataFrame:
@@ -108,8 +107,3 @@ def with_fact_counts(dates: DataFrame, flu_facts: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("flu_facts"), F.count_distinct("location_id").alias("locations"))
     )
     return dates.join(counts, "date_id", "left").fillna(0, ["flu_facts", "locations"])
-
-
-def _lacks_epiweek() -> Column:
-    day = F.col("full_date")
-    return F.isnull("epiweek") & (saturday_on_or_after(day) == day)

@@ -9,7 +9,6 @@ from epimart.operators.rows import union_all
 from epimart.schemas import DIMENSIONS, FACTS
 from epimart.sources.database import Database
 from epimart.sources.tables import read_dimensions, read_reports, read_table
-from epimart.sources.versions import replace_parquet
 from epimart.warehouse import dimensions, facts, load, merge, publish, staging
 from epimart.warehouse.catalog import Warehouse
 
@@ -100,12 +99,8 @@ def reconcile_flu_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_date_epiweeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a date dimension whose Saturdays all have an epiweek; list the facts this affects."""
-    dim_date = read_table(spark, data_dir, "dim_date")
-    repaired = dimensions.with_repaired_epiweeks(dim_date)
-    replace_parquet(repaired, Lake.trial(spark, "repair") / "warehouse/repaired/dim_date")
-    return dimensions.with_fact_counts(
-        dimensions.saturdays_without_epiweek(dim_date), read_table(spark, data_dir, FLU.fact_table)
-    )
+    repaired = dimensions.repair_dim_date(_copy(spark, data_dir, "dim_date"))
+    return dimensions.with_fact_counts(repaired, read_table(spark, data_dir, FLU.fact_table))
 
 
 def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,7 @@ def test_the_steps_one_by_one(data, in_lake, in_warehouse, capsys):
     assert main(["smoke-test", *in_lake]) == 0
     assert main(["smoke-test", "--warehouse", *in_warehouse]) == 1
     assert main(["load", *in_warehouse]) == 0
+    assert main(["repair-epiweeks", *in_warehouse]) == 0
     assert main(["load", "--merge", *in_warehouse]) == 0
     assert main(["smoke-test", "--warehouse", *in_warehouse]) == 0
     capsys.readouterr()

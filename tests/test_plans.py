@@ -9,7 +9,6 @@ from epimart.feeds import FEEDS, FLU, HOSPITAL
 from epimart.plans import daily
 from epimart.plans.daily import STAGES, DailyRefresh
 from epimart.plans.refresh import Refresh
-from epimart.sources.tables import read_responses
 from epimart.warehouse.catalog import Warehouse
 from tests.support import flu_body, hospital_body, rows_of, write_tables
 
@@ -33,10 +32,10 @@ def attempts(refresh, run_date):
     return [(note["stage"], note["error"] is None) for note in notes if "stage" in note]
 
 
-def test_a_strict_refresh_stops_at_the_first_failed_stage(spark, lake, tmp_path):
-    responses = read_responses(spark, landed(tmp_path, (flu_body(("ca", 202501, 1)), "")))
+def test_a_strict_refresh_stops_at_the_first_failed_stage(lake, tmp_path):
+    data_dir = landed(tmp_path, (flu_body(("ca", 202501, 1)), ""))
     with pytest.raises(MissingInputError, match="hhs"):
-        Refresh.latest(lake, responses).files(responses)
+        Refresh.latest(lake, data_dir).to_files()
     assert lake.curated(FLU).path() is None
 
 

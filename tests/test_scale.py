@@ -1,8 +1,9 @@
 """Properties of the physical plans that small results cannot show."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from epimart.named_queries import named_queries
 from epimart.operators.latest import keep_last
 from epimart.quality import queries as quality
 from epimart.sources.tables import read_table
-from tests.support import assert_matches_sql, duckdb_over
+from tests.support import arrow_table, assert_matches_sql, duckdb_over, flu_body, rows_of
 
 # The JVM never compiles a longer method, and interpreting it is several times slower.
 JIT_LIMIT_BYTES = 8000
@@ -73,11 +74,23 @@ def test_a_ranking_reads_only_the_columns_it_needs(spark, sample_dir, explain):
     assert "struct<row_id:bigint,week_ending:date,state:string,wili_pct:double>" in plan
 
 
-def test_one_snapshot_and_one_run_are_chosen_at_the_scan(spark, sample_dir, explain):
+def test_a_snapshot_is_chosen_at_the_scan(spark, sample_dir, explain):
     snapshot = curate(read_newest_snapshot(spark, sample_dir, FLU), FLU)
     assert re.search(r"PushedFilters: .*EqualTo\(snapshot_id", explain(snapshot))
-    run = landing.fetched_on(read_table(spark, sample_dir, FLU.landed_table), date(2025, 5, 6))
-    assert re.search(r"PushedFilters: .*LessThan\(fetched_at", explain(run))
+
+
+def test_the_files_of_other_runs_stay_unopened(spark, tmp_path):
+    folder = tmp_path / "cdc_payloads.parquet"
+    folder.mkdir()
+    for day in (1, 2, 3):
+        rows = [{"fetched_at": datetime(2025, 5, day), "body": flu_body(("ca", 202501, day))}]
+        pq.write_table(arrow_table("cdc_payloads", rows), folder / f"day {day}.parquet")
+    run = landing.fetched_on(read_table(spark, str(tmp_path), "cdc_payloads"), date(2025, 5, 2))
+
+    # Spoiled for the test, so that opening one of them would fail.
+    for day in (1, 3):
+        (folder / f"day {day}.parquet").write_text("not Parquet")
+    assert rows_of(landing.landed_rows(run, FLU), "wili") == [("2",)]
 
 
 def test_a_body_is_parsed_once_for_its_entries(spark, sample_dir, explain):

@@ -12,7 +12,7 @@ from epimart.sources.tables import read_table
 from epimart.sources.versions import Versions
 from epimart.warehouse import queries, steps
 from epimart.warehouse.catalog import Warehouse
-from epimart.warehouse.dimensions import saturdays_without_epiweek, with_repaired_epiweeks
+from epimart.warehouse.dimensions import repair_dim_date
 from epimart.warehouse.facts import with_natural_keys
 from epimart.warehouse.load import load_extracts
 from epimart.warehouse.merge import merge_facts
@@ -220,11 +220,12 @@ def test_a_merge_that_stops_loses_no_stored_fact(spark, lake, awkward_dir, monke
     )
 
 
-def test_the_repair_fills_saturdays_and_changes_nothing_else(spark, data_dir):
-    repaired = with_repaired_epiweeks(read_table(spark, data_dir, "dim_date"))
+def test_the_repair_fills_saturdays_and_changes_nothing_else(lake, data_dir):
+    warehouse = Warehouse.copy_of(lake, data_dir, ["dim_date"])
+    assert not repair_dim_date(warehouse).isEmpty()
     expected = """
         SELECT * REPLACE (
             coalesce(epiweek, if(isodow(full_date) = 6, yearweek(full_date), NULL)) AS epiweek
         ) FROM dim_date"""
-    assert_same_rows(repaired.collect(), ask(data_dir, expected))
-    assert saturdays_without_epiweek(repaired).isEmpty()
+    assert_same_rows(warehouse.table("dim_date").collect(), ask(data_dir, expected))
+    assert repair_dim_date(warehouse).isEmpty()
