@@ -74,3 +74,18 @@ def replace_parquet(table: DataFrame, path: str) -> DataFrame:
     with Versions(spark, path).new() as version:
         table.write.parquet(version.path)
     return spark.read.schema(table.schema).parquet(version.path)
+
+
+def append_parquet(table: DataFrame, path: str) -> None:
+    """Add a table's rows, if it has any, to a folder of Parquet files.
+
+    They are written aside and moved in. Spark's own append would also bring in whatever finished
+    tasks of a killed job left in the folder, and would add a file even for no rows.
+    """
+    spark = table.sparkSession
+    folder = Folder(spark, path)
+    with folder.workbench() as bench:
+        table.write.parquet(folder / f"{bench}/rows")
+        if not spark.read.schema(table.schema).parquet(folder / f"{bench}/rows").isEmpty():
+            for file in folder.matching(f"{bench}/rows/*.parquet"):
+                folder.move(file, file.rpartition("/")[2])

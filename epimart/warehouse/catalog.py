@@ -21,7 +21,7 @@ from epimart.session import for_each
 from epimart.sources.files import Folder, sql_path
 from epimart.sources.partitioned import PartitionedTable
 from epimart.sources.tables import read_table, table_path
-from epimart.sources.versions import Version, Versions
+from epimart.sources.versions import Version, Versions, append_parquet
 
 # The hospital facts that a stream upserts, and their view. They are apart from the facts that a
 # load replaces. Each keeps its report's `row_id`, to tell a correction from a late older report.
@@ -149,8 +149,7 @@ class Warehouse:
         """Add rows to a dimension."""
         if dimension in self._borrowed:
             raise JobError(f"{dimension} is open for reading only")
-        location = self._current_location(dimension)
-        _conform(members, dimension).write.mode("append").parquet(location)
+        append_parquet(_conform(members, dimension), self._current_location(dimension))
         self.spark.catalog.refreshTable(self.name(dimension))
 
     def draft(self, table: str, rows: DataFrame) -> Draft:

@@ -1,6 +1,8 @@
 """The commands and their exit codes. The responses are made up for the tests."""
 
+import os
 import uuid
+from datetime import datetime, timezone
 
 import pytest
 
@@ -82,7 +84,9 @@ def test_plain_files_can_be_ingested_or_curated_directly(lake, in_lake, tmp_path
     for name, body in {"cdc/2025-06-01/a.json": WEEKS, "hhs/2025-06-01/a.csv": DAYS}.items():
         (tmp_path / name).parent.mkdir(parents=True)
         (tmp_path / name).write_text(body)
-    assert main(["ingest", *in_lake, "--files", str(tmp_path)]) == 0
+        saved = datetime(2025, 6, 1, 12, tzinfo=timezone.utc).timestamp()
+        os.utime(tmp_path / name, (saved, saved))
+    assert main(["ingest", *in_lake, "--files", str(tmp_path), "--run-date", "2025-06-01"]) == 0
     assert main(["curate", *in_lake, "--feed", "cdc", "--calendar", "MMWR"]) == 0
     assert main(["curate", *in_lake, "--feed", "hhs", "--files", str(tmp_path)]) == 0
     weeks = rows_of(lake.curated(FLU).read(), "week_ending")

@@ -16,7 +16,7 @@ from epimart.warehouse.dimensions import repair_dim_date
 from epimart.warehouse.facts import with_natural_keys
 from epimart.warehouse.load import load_extracts
 from epimart.warehouse.merge import merge_facts
-from tests.support import ask, assert_same_rows, rows_of, table_of
+from tests.support import ask, assert_same_rows, local, rows_of, table_of
 
 NOV_30, DEC_7, DEC_8 = date(2024, 11, 30), date(2024, 12, 7), date(2024, 12, 8)
 
@@ -117,6 +117,23 @@ def test_a_rerun_in_a_new_catalog_repairs_a_stopped_load(spark, lake, monkeypatc
     assert contents(Warehouse.trial(lake).open()) == contents(restarted)
 
 
+def test_task_output_that_a_killed_append_left_behind_is_not_picked_up(spark, warehouse):
+    warehouse.create_tables()
+    member = table_of(spark, "dim_location", [{"state_code": "CA"}])
+    warehouse.append("dim_location", member)
+    (stored,) = local(warehouse.folder.path).rglob("*.parquet")
+
+    # Where Spark keeps the output of a finished task until its job commits.
+    left_behind = stored.parent / "_temporary/0/task_202501010000_0001_m_000000"
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-00000-left-behind.parquet").write_bytes(stored.read_bytes())
+
+    warehouse.append("dim_location", member.limit(0))
+    warehouse.append("dim_location", member.selectExpr("2 AS location_id", "'NY' AS state_code"))
+    assert rows_of(warehouse.table("dim_location")) == [(1, "CA"), (2, "NY")]
+    assert len(warehouse.table("dim_location").inputFiles()) == 2
+
+
 def test_a_warehouse_does_not_take_over_the_names_of_another(spark, lake, tmp_path):
     Warehouse(lake, "shared_").create_tables()
     Warehouse(lake, "shared_").create_tables()
