@@ -9,7 +9,7 @@ over the series. Only vectors with one entry per week ever leave the executors.
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.analytics.measures import illness
@@ -24,85 +24,65 @@ TOLERANCE = 1e-6
 
 def week_and_state_effects(flu: DataFrame) -> DataFrame:
     """A row per week and per state with its `effect`. State effects have a geometric mean of 1."""
-    series = materialize(_log_series(flu), "log-series")
-    weeks = _week_totals(series)
-    days, observations, deviations, weights = np.array(sorted(weeks.collect())).reshape(-1, 4).T
-    calendar = _Calendar(days.astype(int))
+    known = materialize(illness(flu).where("wili_pct > 0"), "known-weeks")
+    weeks = materialize(_numbered_weeks(known), "weeks")
+    series = materialize(_log_series(known.join(weeks, "week_ending")), "log-series")
+    observations, deviations, weights = _per_week(
+        series.withColumn("weight", 1 / F.array_size("points")),
+        F.count("*"),
+        F.sum(F.col("log") - F.col("mean_log")),
+        F.sum("weight"),
+    )
 
     def deviations_of(week_logs: np.ndarray) -> np.ndarray:
         """What `deviations` would be if every state's series were exactly these week effects."""
-        state_means = (
-            series.withColumn("mean", calendar.mean_over_series(week_logs))
-            .select(F.explode("days").alias("day"), "mean")
-            .groupBy("day")
-            .agg(F.sum("mean"))
-        )
-        return observations * week_logs - np.array(sorted(state_means.collect()))[:, 1]
+        (means,) = _per_week(series.withColumn("mean", _mean_over_series(week_logs)), F.sum("mean"))
+        return observations * week_logs - means
 
     week_logs = _conjugate_gradients(deviations_of, deviations, observations)
-    if len(days):
+    if len(week_logs):
         mean_of_states = series.agg(F.avg("mean_log")).first()[0]
         week_logs += mean_of_states - np.average(week_logs, weights=weights)
 
     week_rows = weeks.select(
         F.lit("week").alias("kind"),
-        format_day(F.date_from_unix_date("day")).alias("member"),
-        "observations",
-        F.exp(calendar.lookup(week_logs, F.col("day"))).alias("effect"),
+        format_day(F.col("week_ending")).alias("member"),
+        F.col("count").alias("observations"),
+        F.exp(F.get(constant(week_logs), "week")).alias("effect"),
     )
     state_rows = series.select(
         F.lit("state").alias("kind"),
         F.col("state").alias("member"),
-        F.array_size("days").cast("bigint").alias("observations"),
-        F.exp(F.col("mean_log") - calendar.mean_over_series(week_logs)).alias("effect"),
+        F.array_size("points").cast("bigint").alias("observations"),
+        F.exp(F.col("mean_log") - _mean_over_series(week_logs)).alias("effect"),
     )
     return week_rows.unionByName(state_rows)
 
 
-def _log_series(flu: DataFrame) -> DataFrame:
-    """Per state, the day numbers of its weeks, the logarithms of their values, and their mean."""
-    point = F.struct(F.unix_date("week_ending").alias("days"), F.log("wili_pct").alias("logs"))
-    return (
-        illness(flu)
-        .where("wili_pct > 0")
-        .groupBy("state")
-        .agg(F.collect_list(point).alias("points"), F.avg(F.log("wili_pct")).alias("mean_log"))
-        .select("state", "points.days", "points.logs", "mean_log")
-    )
-
+def _numbered_weeks(known: DataFrame) -> DataFrame:
+    """One row per calendar week with values: their `count`, and its place from 0 as `week`."""
+    place = F.row_number().over(Window.orderBy("week_ending")) - 1
+    return known.groupBy("week_ending").count().withColumn("week", place)
 
-def _week_totals(series: DataFrame) -> DataFrame:
-    """Per week: its states, how far they lie above their own means, and its part in those means."""
-    return (
-        series.withColumn("weight", 1 / F.array_size("days"))
-        .select("mean_log", "weight", F.inline(F.arrays_zip("days", "logs")).alias("day", "log"))
-        .groupBy("day")
-        .agg(
-            F.count("*").alias("observations"),
-            F.sum(F.col("log") - F.col("mean_log")).alias("deviation"),
-            F.sum("weight").alias("weight"),
-        )
-    )
 
+def _log_series(known: DataFrame) -> DataFrame:
+    """Per state, its `points` of week and logarithm, and the mean of those logarithms."""
+    states = known.withColumn("log", F.log("wili_pct")).groupBy("state")
+    points = F.collect_list(F.struct("week", "log"))
+    return states.agg(points.alias("points"), F.avg("log").alias("mean_log"))
 
-class _Calendar:
-    """Hands a value per week to the executors, as a constant array indexed by date."""
 
-    def __init__(self, days: np.ndarray):
-        self._first = int(days[0]) if len(days) else 0
-        self._step = int(np.gcd.reduce(days - self._first)) or 1
-        self._slots = (days - self._first) // self._step
+def _per_week(series: DataFrame, *aggregates: Column) -> np.ndarray:
+    """For each aggregate over the points of a week, the vector of its values in week order."""
+    weeks = series.select("*", F.inline("points")).groupBy("week").agg(*aggregates)
+    return np.array(sorted(weeks.collect())).reshape(-1, 1 + len(aggregates)).T[1:]
 
-    def lookup(self, values: np.ndarray, day: Column) -> Column:
-        table = np.zeros(self._slots.max(initial=0) + 1)
-        table[self._slots] = values
-        return F.get(constant(table), ((day - self._first) / self._step).cast("int"))
 
-    def mean_over_series(self, values: np.ndarray) -> Column:
-        def add(total: Column, day: Column) -> Column:
-            return total + self.lookup(values, day)
+def _mean_over_series(week_values: np.ndarray) -> Column:
+    def add(total: Column, week: Column) -> Column:
+        return total + F.get(constant(week_values), week)
 
-        return F.aggregate("days", F.lit(0.0), add) / F.array_size("days")
+    return F.aggregate("points.week", F.lit(0.0), add) / F.array_size("points")
 
 
 def _conjugate_gradients(
