@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from epimart.curation.clean import clean_keys
 from epimart.feeds import Feed
 from epimart.lake import Lake
-from epimart.operators.rows import drop_null_keys
+from epimart.operators.rows import filter_parsed
 from epimart.sources.versions import replace_parquet
 
 BAD_PERIOD, BAD_STATE = "bad_period", "bad_state"
@@ -36,7 +36,7 @@ def quarantine_bad_keys(raw: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
     """
     aliases = [f"raw_{place}" for place in range(len(raw.columns))]
     keyed = clean_keys(raw.withColumns(dict(zip(aliases, map(F.col, raw.columns)))), feed, aliases)
-    dropped = drop_null_keys(keyed.withColumn("reason", _drop_reason(feed)), ["reason"])
+    dropped = filter_parsed(keyed.withColumn("reason", _drop_reason(feed)), F.isnotnull("reason"))
     unchanged = dropped.select(*aliases, "reason").toDF(*raw.columns, "reason")
     return replace_parquet(unchanged, lake / f"quarantine/{feed.code}")
 

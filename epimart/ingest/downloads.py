@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epimart.feeds import HOSPITAL
 from epimart.functions import csv_text
 from epimart.ingest import verdicts
+from epimart.operators.rows import spread
 
 
 def judge_downloads(downloads: DataFrame) -> DataFrame:
@@ -22,7 +23,8 @@ def judge_downloads(downloads: DataFrame) -> DataFrame:
         .when(row_count == 0, verdicts.NO_ROWS)
         .otherwise(verdicts.OK)
     )
-    return downloads.withColumn("lines", csv_text.lines(F.col("body"))).select(
+    split = spread(downloads, "download_id").withColumn("lines", csv_text.lines(F.col("body")))
+    return split.select(
         *downloads.columns,
         csv_text.fields(first_line).alias("header"),
         F.slice(lines, 2, row_count).alias("records"),

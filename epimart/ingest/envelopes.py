@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epimart.feeds import FLU
 from epimart.ingest import verdicts
+from epimart.operators.rows import spread
 from epimart.schemas import ddl
 
 SUCCESS = 1
@@ -49,7 +50,8 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
         .otherwise(verdicts.OK)
     )
     parsed = F.when(readable, F.from_json(body, ENVELOPE_SCHEMA, _STRICT_JSON))
-    return payloads.withColumn("envelope", parsed).select(
+    envelopes = spread(payloads, "payload_id").withColumn("envelope", parsed)
+    return envelopes.select(
         *payloads.columns,
         verdict.alias("verdict"),
         "envelope.message",

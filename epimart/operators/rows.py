@@ -51,16 +51,30 @@ def with_optional_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return table.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
 
 
-def drop_null_keys(table: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Drop the rows in which a key that was just parsed from text came out null.
+def filter_parsed(table: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows that meet a condition on columns that were just parsed from text.
 
     A `where` would be pushed below the parsing and repeat it once for every mention of the
     parsed value. Exploding a one-element array filters just as well and stays in place.
     """
-    keep = F.when(all_present(keys), F.array(F.lit(True)))
+    keep = F.when(condition, F.array(F.lit(True)))
     return table.select("*", F.explode(keep).alias("_keep")).drop("_keep")
 
 
+def drop_null_keys(table: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Drop the rows in which a key that was just parsed from text came out null."""
+    return filter_parsed(table, all_present(keys))
+
+
+def spread(table: DataFrame, unique_key: str) -> DataFrame:
+    """Deal rows that each take much work out evenly among the tasks.
+
+    Parquet is split no finer than its row groups, and one row group can hold a whole run of
+    response bodies. Moving a body costs a small fraction of parsing it.
+    """
+    return table.repartition(unique_key)
+
+
 def literal_rows(spark: SparkSession, columns: Columns, rows: Sequence[Sequence]) -> DataFrame:
     """A handful of constant rows as a table, built without starting Python workers."""
     if not rows:

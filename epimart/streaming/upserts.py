@@ -7,6 +7,7 @@ from epimart.curation.clean import clean
 from epimart.feeds import FLU, HOSPITAL, Feed
 from epimart.ingest import landing, verdicts
 from epimart.lake import Lake
+from epimart.operators.rows import filter_parsed
 from epimart.schemas import FACT_GRAIN
 from epimart.session import together
 from epimart.sources.partitioned import by_period
@@ -45,7 +46,7 @@ class CuratedUpsert(StreamJob):
             self.curated.upsert(rows, feed.grain, feed.landing_order)
 
         def quarantine() -> None:
-            rejected = landing.judge(batch, feed).where(F.col("verdict") != verdicts.OK)
+            rejected = filter_parsed(landing.judge(batch, feed), F.col("verdict") != verdicts.OK)
             numbered = rejected.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             self.quarantine.replace(numbered, [batch_id])
 
