@@ -69,14 +69,18 @@ def build_parser() -> ArgumentParser:
     add(commands.validate, one_of="--lake --data")
     add(commands.load, needs="--lake", takes="--data --merge --prefix")
     add(commands.smoke_test, one_of="--lake --data", takes="--warehouse --prefix")
-    add(commands.refresh, needs="--lake --data", takes="--warehouse --prefix")
-    add(commands.daily, needs="--lake --data --run-date", takes="--retries --retry-delay --prefix")
+    add(commands.refresh, needs="--lake --data", takes="--warehouse --calendar --prefix")
+    add(
+        commands.daily,
+        needs="--lake --data --run-date",
+        takes="--retries --retry-delay --calendar --prefix",
+    )
     add(commands.publish, one_of="--lake --data")
     add(commands.repair_epiweeks, needs="--lake", takes="--prefix")
     add(commands.audit, needs="--lake --data", takes="--feed")
     add(commands.merge_history, needs="--lake --data")
     add(commands.use_samples, needs="--lake", takes="--samples")
-    stream = add(commands.stream, needs="--lake --data", takes="--every --prefix")
+    stream = add(commands.stream, needs="--lake --data", takes="--every --calendar --prefix")
     stream.add_argument("name", choices=commands.STREAMS)
     sql = add(commands.sql, needs="--lake", takes="--output --prefix")
     sql.add_argument("statement")

@@ -17,7 +17,7 @@ from epimart.lake import Lake
 from epimart.named_queries import named_queries
 from epimart.operators.rows import union_all
 from epimart.plans.daily import DailyRefresh
-from epimart.plans.refresh import Refresh
+from epimart.plans.refresh import Refresh, latest_run
 from epimart.quality.profiles import profile_dataset
 from epimart.quality.queries import validate_curated
 from epimart.quality.reports import enforce
@@ -156,7 +156,8 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Take the latest run's responses to validated CSVs and, if asked, on to the warehouse."""
-    run = Refresh.latest(Lake(spark, options.lake), options.data)
+    lake, calendar = Lake(spark, options.lake), WeekCalendar[options.calendar]
+    run = Refresh(lake, options.data, latest_run(spark, options.data), calendar)
     if options.warehouse:
         warehouse = _warehouse(spark, options)
         run.to_warehouse(warehouse)
@@ -168,8 +169,8 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
 def daily(spark: SparkSession, options: Namespace) -> None:
     """Run or resume one day's refresh, retrying stages that fail."""
     lake, warehouse = Lake(spark, options.lake), _warehouse(spark, options)
-    delay = timedelta(seconds=options.retry_delay)
-    job = DailyRefresh(lake, warehouse, options.data, options.retries, delay)
+    delay, calendar = timedelta(seconds=options.retry_delay), WeekCalendar[options.calendar]
+    job = DailyRefresh(lake, warehouse, options.data, options.retries, delay, calendar)
     if not job.run(options.run_date):
         raise JobError(f"the run failed; its log is in {lake / 'runs'}/{options.run_date}")
     _show_size(warehouse)
@@ -180,6 +181,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     lake, job_type = Lake(spark, options.lake), STREAMS[options.name]
     if job_type is upserts.WarehouseLoad:
         job = job_type(lake, _warehouse(spark, options))
+    elif job_type is upserts.FluPayloadUpsert:
+        job = job_type(lake, WeekCalendar[options.calendar])
     else:
         job = job_type(lake)
     job.run(options.data, options.every).show()

@@ -2,7 +2,7 @@
 
 Each past season is split into its epidemic period and the weeks before it. The highest weeks
 before the epidemics say at what level one has begun; the highest weeks within them say how severe
-a level is. The latest season is only graded, and never learned from.
+a level is. The season being graded is never learned from.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +13,10 @@ from epimart.functions.dates import season_of
 from epimart.operators.rows import all_of, all_present
 from epimart.sources.scratch import materialize
 
+# A season has begun once this share of the usual number of states has reported in it, so that a
+# mistyped year cannot start one.
+MIN_STATE_SHARE = 0.1
+
 # A season with fewer reported weeks is too incomplete to learn from.
 MIN_SEASON_WEEKS = 20
 
@@ -34,8 +38,8 @@ THRESHOLDS = ["onset_threshold", *(f"{grade}_threshold" for grade in INTENSITY_D
 GRADES = ["baseline", "low", *INTENSITY_DEVIATIONS]
 
 
-def graded_current_season(flu: DataFrame) -> DataFrame:
-    """The known weeks of the latest season, each with its state's thresholds and its `intensity`.
+def graded_season(flu: DataFrame, season: int | None = None) -> DataFrame:
+    """The known weeks of a season, by default the current one, with thresholds and `intensity`.
 
     `basis` is 'state' if the thresholds are the state's own, 'pooled' if some are borrowed, and
     'none', with a null intensity, if no state has a history. `is_onset` marks the first of two
@@ -45,7 +49,7 @@ def graded_current_season(flu: DataFrame) -> DataFrame:
         illness(flu).where("wili_pct >= 0").withColumn("season", season_of(F.col("week_ending"))),
         "season-weeks",
     )
-    current = weeks.agg(F.max("season")).scalar()
+    current = season or current_season(weeks)
     own = materialize(state_thresholds(weeks.where(F.col("season") < current)), "thresholds")
     pooled = own.agg(F.struct(*(F.avg(name).alias(name) for name in THRESHOLDS))).scalar()
 
@@ -82,6 +86,13 @@ def graded_current_season(flu: DataFrame) -> DataFrame:
     )
 
 
+def current_season(weeks: DataFrame) -> int | None:
+    """The latest season that has begun."""
+    states = dict(weeks.groupBy("season").agg(F.count_distinct("state")).collect())
+    needed = MIN_STATE_SHARE * max(states.values(), default=0)
+    return max((season for season in states if states[season] >= needed), default=None)
+
+
 def state_thresholds(weeks: DataFrame) -> DataFrame:
     """Per state, the number of `past_seasons` used and each threshold, null if it lacks weeks."""
     state = Window.partitionBy("state")

@@ -66,4 +66,4 @@ def impute_beds_used(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epidemic_intensity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current season's weeks, graded against thresholds from each state's past seasons."""
-    return intensity.graded_current_season(read_current(spark, data_dir, FLU))
+    return intensity.graded_season(read_current(spark, data_dir, FLU))

@@ -88,9 +88,9 @@ def _split_cells(points: DataFrame, dimensions: int, fan_out: int) -> DataFrame:
     value = F.element_at("vector", F.col("axis"))
     nudged = value + (F.abs(value) + 1) * 1e-9 * (F.xxhash64("match") / 2.0**63)
     placed = points.join(axes, ["pool", "cell"]).withColumn("position", nudged)
-    shares = [part / fan_out for part in range(1, fan_out)]
-    cuts = placed.groupBy("pool", "cell").agg(F.percentile_approx("position", shares).alias("cuts"))
-    part = sum((F.col("position") > F.col("cuts")[i]).cast("int") for i in range(len(shares)))
+    quantiles = F.percentile_approx("position", [n / fan_out for n in range(1, fan_out)])
+    cuts = placed.groupBy("pool", "cell").agg(quantiles.alias("cuts"))
+    part = sum((F.col("position") > F.col("cuts")[n]).cast("int") for n in range(fan_out - 1))
     return placed.join(cuts, ["pool", "cell"]).select(
         "pool",
         "match",
@@ -163,7 +163,8 @@ def _search_cells(visits: DataFrame, tree: _Tree, k: int) -> DataFrame:
             for side in (asking, leaf)
         )
         wanted = min(k, len(points))
-        centre = points.mean(axis=0)
+        # Products lose precision far from the origin, and an outlier would drag a mean there.
+        centre = np.median(points, axis=0)
         offsets = points - centre
         half_norms = (offsets**2).sum(axis=1) / 2
         chosen = np.empty((len(origins), wanted), dtype=np.int64)

@@ -9,7 +9,7 @@ from epimart.feeds import FEEDS, Feed
 from epimart.lake import Lake
 from epimart.operators.rows import union_all
 from epimart.plans.daily import DailyRefresh
-from epimart.plans.refresh import Refresh
+from epimart.plans.refresh import Refresh, latest_run
 from epimart.schemas import DIMENSIONS
 from epimart.warehouse.catalog import Warehouse
 
@@ -17,7 +17,7 @@ from epimart.warehouse.catalog import Warehouse
 def refresh_curated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the latest run's responses to validated CSVs, and summarize those files per state."""
     lake = Lake.trial(spark, "refresh")
-    Refresh.latest(lake, data_dir, strict=False).to_files()
+    Refresh(lake, data_dir, latest_run(spark, data_dir), strict=False).to_files()
 
     def summary(feed: Feed) -> DataFrame:
         states = lake.curated(feed).read().groupBy(F.lit(feed.dataset).alias("dataset"), "state")
@@ -36,7 +36,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the latest run's responses into the star schema, and list the rows of both views."""
     lake = Lake.trial(spark, "refresh")
     warehouse = Warehouse.copy_of(lake, data_dir, DIMENSIONS)
-    Refresh.latest(lake, data_dir, strict=False).to_warehouse(warehouse)
+    Refresh(lake, data_dir, latest_run(spark, data_dir), strict=False).to_warehouse(warehouse)
 
     def view_rows(feed: Feed) -> DataFrame:
         shared_names = {

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from epimart.curation.export import curate_archived
 from epimart.errors import CheckFailedError, JobError, MissingInputError
 from epimart.feeds import FEEDS, Feed
+from epimart.functions.dates import WeekCalendar
 from epimart.ingest import landing
 from epimart.lake import Lake
 from epimart.quality.reports import enforce
@@ -25,6 +26,11 @@ from epimart.warehouse.staging import has_storable_keys
 log = logging.getLogger(__name__)
 
 
+def latest_run(spark: SparkSession, data_dir: str) -> date:
+    """The last day on which either feed was fetched; today if neither ever was."""
+    return max(landing.run_dates(read_responses(spark, data_dir).values()), default=date.today())
+
+
 @dataclass(frozen=True)
 class Refresh:
     """The stages of one run over the responses in `data_dir`, and the routes that chain them.
@@ -36,14 +42,9 @@ class Refresh:
     lake: Lake
     data_dir: str
     run_date: date
+    calendar: WeekCalendar = WeekCalendar.ISO
     strict: bool = True
 
-    @classmethod
-    def latest(cls, lake: Lake, data_dir: str, strict: bool = True) -> "Refresh":
-        """The run of the last day on which either feed was fetched; today's if neither was."""
-        days = landing.run_dates(read_responses(lake.spark, data_dir).values())
-        return cls(lake, data_dir, max(days, default=date.today()), strict)
-
     def to_files(self) -> None:
         """Ingest and curate both feeds, then validate the files."""
         self._ingest_and_curate()
@@ -66,8 +67,11 @@ class Refresh:
 
     def curate(self, snapshots: Mapping[Feed, Snapshot]) -> None:
         """Replace the curated CSVs and previews from archived snapshots."""
-        lake = self.lake
-        for_each(lake.spark, snapshots, lambda feed: curate_archived(lake, feed, snapshots[feed]))
+        for_each(
+            self.lake.spark,
+            snapshots,
+            lambda feed: curate_archived(self.lake, feed, snapshots[feed], self.calendar),
+        )
 
     def load(self, warehouse: Warehouse) -> None:
         """Load the curated CSVs. An empty feed is noticed before the warehouse is touched."""

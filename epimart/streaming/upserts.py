@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epimart.curation.clean import clean
 from epimart.feeds import FLU, HOSPITAL, Feed
+from epimart.functions.dates import WeekCalendar
 from epimart.ingest import landing, verdicts
 from epimart.lake import Lake
 from epimart.operators.rows import filter_parsed
@@ -27,8 +28,9 @@ class CuratedUpsert(StreamJob):
 
     feed: Feed
 
-    def __init__(self, lake: Lake):
+    def __init__(self, lake: Lake, calendar: WeekCalendar = WeekCalendar.ISO):
         super().__init__(lake)
+        self.calendar = calendar
         feed = self.feed
         columns = {**feed.columns, **landing.landing_order_columns(feed)}
         self.curated = self.stored_table("curated", columns, by_period(self.spark, feed.date))
@@ -42,7 +44,7 @@ class CuratedUpsert(StreamJob):
         feed = self.feed
 
         def upsert() -> None:
-            rows = clean(landing.landed_rows(batch, feed), feed, feed.landing_order)
+            rows = clean(landing.landed_rows(batch, feed), feed, feed.landing_order, self.calendar)
             self.curated.upsert(rows, feed.grain, feed.landing_order)
 
         def quarantine() -> None:

@@ -67,12 +67,13 @@ def test_a_refresh_can_be_published(spark, data, in_lake, in_warehouse):
         spark.conf.unset(URL_SETTING)
 
 
-def test_a_day_without_responses_fails(data, in_lake, in_warehouse, empty_dir):
+def test_only_a_day_with_responses_succeeds(lake, data, in_lake, in_warehouse, empty_dir):
     assert main(["ingest", *in_lake, *data, "--run-date", "2025-05-31"]) == 1
     assert main(["refresh", *in_lake, "--data", empty_dir]) == 1
     daily = ["daily", *in_warehouse, *data, "--retry-delay", "0", "--run-date"]
     assert main([*daily, "2025-05-31"]) == 1
-    assert main([*daily, "2025-06-01"]) == 0
+    assert main([*daily, "2025-06-01", "--calendar", "MMWR"]) == 0
+    assert str(rows_of(lake.curated(FLU).read(), "week_ending")[-1][0]) == "2026-01-10"
 
 
 def test_every_finding_is_listed_before_the_exit(spark, awkward_dir, capsys):

@@ -303,11 +303,18 @@ def test_onset_needs_two_weeks_and_newcomers_borrow_thresholds(spark):
     past = [1.0, 1.1, 0.9] * 4 + [5.0, 7.0, 9.0, 7.0, 5.0] + [1.0] * 36
     now = [1.0, 3.0, 1.0, 4.0, 8.0, 30.0]
     flu = weekly(spark, {"OLD": past + now, "NEW": [None] * len(past) + now})
-    found = intensity.graded_current_season(flu).orderBy("state", "week_ending").collect()
+    found = intensity.graded_season(flu).orderBy("state", "week_ending").collect()
     grades = ["baseline", "low", "baseline", "low", "medium", "very_high"]
     assert [row.intensity for row in found] == grades * 2
     assert [row.is_onset for row in found] == [False, False, False, True, False, False] * 2
     assert {(row.state, row.basis) for row in found} == {("OLD", "state"), ("NEW", "pooled")}
 
-    first_season = intensity.graded_current_season(weekly(spark, {"NEW": now}))
+    first_season = intensity.graded_season(weekly(spark, {"NEW": now}))
     assert set(rows_of(first_season, "basis", "intensity", "is_onset")) == {("none", None, False)}
+
+
+def test_a_mistyped_year_does_not_start_a_season(spark):
+    flu = weekly(spark, {f"S{n}": [1.0] for n in range(20)})
+    flu = flu.unionByName(weekly(spark, {"S0": [1.0]}, first=date(2202, 10, 2)))
+    assert rows_of(intensity.graded_season(flu), "season") == [(2022,)] * 20
+    assert rows_of(intensity.graded_season(flu, season=2202), "season") == [(2202,)]

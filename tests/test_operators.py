@@ -114,11 +114,11 @@ def test_segments_are_optimal_and_ties_are_settled(spark, penalty):
 
 
 @pytest.mark.parametrize("cell_size", [12, 5000])
-def test_neighbors_are_exact_despite_copies_and_distant_pools(spark, monkeypatch, cell_size):
+def test_neighbors_are_exact_despite_copies_and_outliers(spark, monkeypatch, cell_size):
     monkeypatch.setattr(neighbors, "_QUERIES_PER_GROUP", 40)
     chance = np.random.default_rng(6)
     pools = {
-        0: np.vstack([chance.normal(0, 1, (400, 3)), np.ones((200, 3))]),
+        0: np.vstack([chance.normal(0, 1, (400, 3)), np.ones((200, 3)), [[1e14, 0, 0]]]),
         1: np.round(chance.normal(4, 1, (300, 3))),
         2: chance.normal(0, 1, (3, 3)),
     }

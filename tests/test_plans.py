@@ -35,7 +35,7 @@ def attempts(refresh, run_date):
 def test_a_strict_refresh_stops_at_the_first_failed_stage(lake, tmp_path):
     data_dir = landed(tmp_path, (flu_body(("ca", 202501, 1)), ""))
     with pytest.raises(MissingInputError, match="hhs"):
-        Refresh.latest(lake, data_dir).to_files()
+        Refresh(lake, data_dir, MAY[1]).to_files()
     assert lake.curated(FLU).path() is None
 
 
