@@ -50,7 +50,8 @@ class Database:
         home = folder.path.removeprefix("file:")
         system = spark.sparkContext._jvm.System
         system.getProperties().putIfAbsent("derby.stream.error.file", f"{home}/derby.log")
-        return cls(spark, f"jdbc:derby:{home}/db;create=true", connections=4)
+        # Writers to one Derby table take turns, and several are slower than one.
+        return cls(spark, f"jdbc:derby:{home}/db;create=true", connections=1)
 
     def refill(self, table: str, rows: DataFrame, day: str, column_types: str) -> DataFrame:
         """Empty and refill a table, keeping its definition, and return what it then holds.
