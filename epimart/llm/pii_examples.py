@@ -41,11 +41,9 @@ _PERSONAL = [
         ["<ACCOUNT> @", "<account> number @", "<Account> no. @", "<account> number is @"],
     ),
     ("birthdate", _DATES, ["born on @", "born @", "date of birth: @", "DOB @", "<Birth>: @"]),
-    (
-        "secret",
-        _KEYS,
-        ['<secret> = "@"', "<secret>: @", "<SECRET>=@", '<SECRET> = "@"', "api_<secret>='@'"],
-    ),
+    ("secret", _KEYS, ['<secret> = "@"', '"<secret>": "@"', "api_<secret>='@'"]),
+    ("secret", _KEYS, ["<secret>=@", "<secret>: @", "<SECRET>=@", "<Secret>: @"]),
+    ("secret", ["^^^^#^^^^^#^^^^^#^^^"], ["@", "@", "<secret> @"]),
 ]
 
 # What looks like personal data or stands near it, and is none.
@@ -71,8 +69,8 @@ _ALPHABETS = {
 }
 
 
-def labelled_examples(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
-    """`count` short texts with their `spans` of personal data; about half of them have none."""
+def labelled_examples(spark: SparkSession, count: int = 2400, seed: int = 0) -> DataFrame:
+    """`count` short texts with their `spans` of personal data; some have none."""
     chance = random.Random(seed)
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     schema = pa.schema([("text", pa.string()), ("spans", pa.list_(span))])
@@ -81,23 +79,26 @@ def labelled_examples(spark: SparkSession, count: int = 3000, seed: int = 0) ->
 
 
 def _example(chance: random.Random) -> dict:
-    """One phrase amid prose. Some examples are in capitals or full of signs, as web text is."""
+    """Phrases amid prose. Some examples are in capitals or full of signs, as web text is."""
     noise = chance.choice(string.punctuation) * chance.randint(2, 3)
     gap = chance.choices([" ", " | ", f"{noise} "], [8, 1, 2])[0]
     text, spans = _prose(chance, gap), []
-    if chance.random() < 0.55:
-        kind, values, phrases = chance.choice(_PERSONAL)
-        before, after = chance.choice(phrases).split("@")
-        text += _fill(before, chance)
-        value = _fill(chance.choice(values), chance)
-        spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-        text += value + after
-    else:
-        text += _fill(chance.choice(_HARMLESS), chance)
-    ending = chance.choice([gap, gap, gap, ", ", ". ", ".\n", "\n"])
-    rest = _prose(chance, gap)
-    text += ending + (rest[:1].lower() if ending in (gap, ", ") else rest[:1].upper()) + rest[1:]
-    shouts = chance.random() < 0.12 and all(span["kind"] != "name" for span in spans)
+    for _ in range(2):
+        if chance.random() < 0.55:
+            kind, values, phrases = chance.choice(_PERSONAL)
+            before, after = chance.choice(phrases).split("@")
+            text += _fill(before, chance)
+            value = _fill(chance.choice(values), chance)
+            spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+            text += value + after
+        else:
+            text += _fill(chance.choice(_HARMLESS), chance)
+        ending = chance.choice([gap, gap, gap, ", ", ". ", ".\n", "\n"])
+        onward = chance.choice(["<word>", "<link>"]) if ending in (gap, ", ") else "<Word>"
+        if chance.random() < 0.1:
+            break
+        text += ending + _fill(onward, chance) + gap + chance.choice(["", _prose(chance, gap)])
+    shouts = chance.random() < 0.15 and all(span["kind"] != "name" for span in spans)
     return {"text": text.upper() if shouts else text, "spans": spans}
 
 

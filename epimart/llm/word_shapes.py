@@ -28,7 +28,8 @@ CUE_WORDS = {
         susan thomas william yuki""",
     "street": "street avenue ave road rd lane boulevard blvd drive",
     "birth": "born birth birthday birthdate dob",
-    "month": "january february march april may june july august september october november december",
+    "month": """
+        january february march april may june july august september october november december""",
     "phone": "phone telephone tel mobile fax call",
     "account": "ssn passport iban account taxpayer",
     "secret": "password passwd secret token key apikey bearer",
@@ -36,7 +37,7 @@ CUE_WORDS = {
 }
 
 _MARKS = ".,-():=\"'/+_#"
-_LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 8, 11, 19], np.arange(21))
+_LENGTH_CLASSES = np.searchsorted([1, 2, 3, 4, 5, 8, 11, 19, 20], np.arange(22))
 
 # Flags of a character. Those of a word are the union of its characters'.
 _LOWER, _UPPER, _DIGIT, _SIGN, _NEWLINE = 1, 2, 4, 8, 16
