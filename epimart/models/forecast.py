@@ -48,7 +48,7 @@ def backtest_forecasts(flu: DataFrame, start: date = BACKTEST_START) -> DataFram
 
     known = examples.where((F.col("target_week") < start) & F.isnotnull("actual"))
     change = fit_linear(known, [*own, *national.columns[1:], *waves], "change")
-    level = F.col("level") if change is None else F.col("level") + change
+    level = F.col("level") + change
     return examples.where(F.col("week_ending") >= start).select(
         "state",
         F.col("week_ending").alias("origin_week"),

@@ -7,30 +7,31 @@ around the hole, with the state's weekday pattern taken out, plus the pattern of
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.functions.numbers import clamp, finite
+from epimart.functions.numbers import finite
 from epimart.operators.series import days_window
 
 HIDDEN_DAY_OF_MONTH = 15
 
-# Shares of beds in use outside this range are reporting errors, and are not learned from.
-_PLAUSIBLE_OCCUPANCY = (0.0, 1.25)
+# A day's occupancy is a reporting error if it is over so many times its state's upper decile.
+OUTLIER_FACTOR = 1.5
 
 # Half-widths in days of the neighbourhoods that are averaged, and the weight a day gets for each
 # one that it lies in. Nearer days lie in more of them, and so weigh more.
 _NEIGHBOURHOODS = {1: 1.0, 2: 0.4, 7: 0.05}
 
 
-def with_estimated_use(hospital: DataFrame) -> DataFrame:
+def with_estimated_use(hospital: DataFrame, outlier_factor: float = OUTLIER_FACTOR) -> DataFrame:
     """The rows with beds but no count of those in use, each with an `estimate` of that count.
 
     A percentage reported without its count is believed. A state that never reports either gets
-    the occupancy of all states together.
+    the median occupancy of all states. A negative occupancy is not learned from, nor is one
+    above `outlier_factor` times what its own state reaches on one day in ten.
     """
     beds, used = F.col("inpatient_beds"), F.col("inpatient_beds_used")
     share = F.coalesce(F.try_divide(used, beds), finite(F.col("bed_utilization_pct")) / 100)
-    days = hospital.where(beds > 0).withColumn(
-        "occupancy", F.when(share.between(*_PLAUSIBLE_OCCUPANCY), share)
-    )
+    with_beds = hospital.where(beds > 0)
+    ceiling = F.percentile(share, 0.9).over(Window.partitionBy("state")) * outlier_factor
+    days = with_beds.withColumn("occupancy", F.when(share.between(0, ceiling), share))
 
     occupancy = F.col("occupancy")
     weekday = Window.partitionBy("state", F.dayofweek("report_date"))
@@ -39,14 +40,14 @@ def with_estimated_use(hospital: DataFrame) -> DataFrame:
     pattern = F.zeroifnull(F.sum("swing").over(weekday) / (F.count("swing").over(weekday) + 1))
     level = occupancy - F.col("pattern")
     usual = F.avg(level).over(Window.partitionBy("state"))
-    national = days.agg(F.zeroifnull(F.avg(occupancy))).scalar()
+    national = with_beds.agg(F.zeroifnull(F.median(F.round(share, 3)))).scalar()
     return (
         days.withColumn("swing", swing)
         .withColumn("pattern", pattern)
         .withColumn("expected", F.coalesce(_nearby(level), usual) + F.col("pattern"))
         .where(used.isNull())
         .withColumn("best_guess", F.coalesce(occupancy, "expected", national))
-        .withColumn("estimate", beds * clamp(F.col("best_guess"), *_PLAUSIBLE_OCCUPANCY))
+        .withColumn("estimate", beds * F.greatest("best_guess", F.lit(0.0)))
         .select(*hospital.columns, "estimate")
     )
 

@@ -13,19 +13,11 @@ from epimart.functions.dates import season_of
 from epimart.operators.rows import all_of, all_present
 from epimart.sources.scratch import materialize
 
-# A season has begun once this share of the usual number of states has reported in it, so that a
-# mistyped year cannot start one.
-MIN_STATE_SHARE = 0.1
-
-# A season with fewer reported weeks is too incomplete to learn from.
-MIN_SEASON_WEEKS = 20
-
 # The epidemic period grows while another week adds at least this share of the season's total.
 MIN_WEEK_SHARE = 0.028
 
-# A state's thresholds rest on about this many weeks, taken evenly from its last seasons.
+# A state's thresholds rest on about this many weeks, the highest of each past season.
 POOLED_WEEKS = 30
-MAX_SEASONS = 10
 
 # With fewer such weeks, a state takes the mean thresholds of the states that have enough.
 MIN_POOLED_WEEKS = 3
@@ -38,19 +30,25 @@ THRESHOLDS = ["onset_threshold", *(f"{grade}_threshold" for grade in INTENSITY_D
 GRADES = ["baseline", "low", *INTENSITY_DEVIATIONS]
 
 
-def graded_season(flu: DataFrame, season: int | None = None) -> DataFrame:
-    """The known weeks of a season, by default the current one, with thresholds and `intensity`.
+def graded_season(
+    flu: DataFrame,
+    season: int | None = None,
+    pooled_weeks: int = POOLED_WEEKS,
+    min_pooled_weeks: int = MIN_POOLED_WEEKS,
+) -> DataFrame:
+    """The known weeks of a season, by default the latest one, with thresholds and `intensity`.
+
+    Every earlier season with any illness is learned from, and gives an equal share of about
+    `pooled_weeks` highest weeks. A threshold that rests on under `min_pooled_weeks` is borrowed.
 
     `basis` is 'state' if the thresholds are the state's own, 'pooled' if some are borrowed, and
     'none', with a null intensity, if no state has a history. `is_onset` marks the first of two
     reported weeks in a row above the onset threshold, since one alone is often noise.
     """
-    weeks = materialize(
-        illness(flu).where("wili_pct >= 0").withColumn("season", season_of(F.col("week_ending"))),
-        "season-weeks",
-    )
-    current = season or current_season(weeks)
-    own = materialize(state_thresholds(weeks.where(F.col("season") < current)), "thresholds")
+    weeks = materialize(_season_weeks(flu), "season-weeks")
+    current = season or _latest_season(weeks)
+    past = weeks.where(F.col("season") < current)
+    own = materialize(state_thresholds(past, pooled_weeks, min_pooled_weeks), "thresholds")
     pooled = own.agg(F.struct(*(F.avg(name).alias(name) for name in THRESHOLDS))).scalar()
 
     # A grade can begin no lower than the one before it.
@@ -86,24 +84,26 @@ def graded_season(flu: DataFrame, season: int | None = None) -> DataFrame:
     )
 
 
-def current_season(weeks: DataFrame) -> int | None:
-    """The latest season that has begun."""
-    states = dict(weeks.groupBy("season").agg(F.count_distinct("state")).collect())
-    needed = MIN_STATE_SHARE * max(states.values(), default=0)
-    return max((season for season in states if states[season] >= needed), default=None)
+def current_season(reports: DataFrame) -> int | None:
+    """The latest season with a figure in typed reports, however few states have reported in it.
+
+    A report that was received before its week began has a mistyped date, and starts no season.
+    """
+    timely = reports.where(F.date_sub("week_ending", 7) < F.to_date("received_at"))
+    return _latest_season(_season_weeks(timely.where(all_present(["state", "week_ending"]))))
 
 
-def state_thresholds(weeks: DataFrame) -> DataFrame:
-    """Per state, the number of `past_seasons` used and each threshold, null if it lacks weeks."""
+def state_thresholds(weeks: DataFrame, pooled_weeks: int, min_pooled_weeks: int) -> DataFrame:
+    """Per state, the number of `past_seasons` and each threshold, null if it lacks weeks."""
     state = Window.partitionBy("state")
-    per_season = F.ceil(POOLED_WEEKS / F.col("past_seasons")).cast("int")
+    per_season = F.ceil(pooled_weeks / F.col("past_seasons")).cast("int")
 
     def highest(values: str) -> Column:
         return F.slice(F.sort_array(values, asc=False), 1, per_season).alias(values)
 
     def upper_limit(value: Column, deviations: float) -> Column:
         limit = F.avg(value) + F.stddev_samp(value) * deviations
-        return F.when(F.count(value) >= MIN_POOLED_WEEKS, limit)
+        return F.when(F.count(value) >= min_pooled_weeks, limit)
 
     intensities = (
         F.exp(upper_limit(F.log("during"), deviations)).alias(f"{grade}_threshold")
@@ -111,8 +111,6 @@ def state_thresholds(weeks: DataFrame) -> DataFrame:
     )
     return (
         epidemic_periods(weeks)
-        .withColumn("age", F.row_number().over(state.orderBy(F.desc("season"))))
-        .where(F.col("age") <= MAX_SEASONS)
         .withColumn("past_seasons", F.count("*").over(state))
         .select("state", "past_seasons", highest("before"), highest("during"))
         .select("state", "past_seasons", F.inline(F.arrays_zip("before", "during")))
@@ -135,7 +133,7 @@ def epidemic_periods(weeks: DataFrame) -> DataFrame:
         .groupBy("state", "season")
         .agg(points.alias("points"), F.max("running").alias("total"))
         .withColumn("weeks", F.array_size("points"))
-        .where((F.col("weeks") >= MIN_SEASON_WEEKS) & (F.col("total") > 0))
+        .where(F.col("total") > 0)
         .withColumn("sums", F.array_prepend("points.running", 0.0))
     )
 
@@ -162,3 +160,11 @@ def epidemic_periods(weeks: DataFrame) -> DataFrame:
             F.slice("points.wili_pct", "start", "length").alias("during"),
         )
     )
+
+
+def _season_weeks(flu: DataFrame) -> DataFrame:
+    return illness(flu).where("wili_pct >= 0").withColumn("season", season_of(F.col("week_ending")))
+
+
+def _latest_season(weeks: DataFrame) -> int | None:
+    return weeks.agg(F.max("season")).first()[0]

@@ -15,6 +15,7 @@ from epimart.models import (
     seasons,
     strain,
 )
+from epimart.sources.tables import read_table
 
 
 def similar_flu_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +67,5 @@ def impute_beds_used(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def epidemic_intensity_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current season's weeks, graded against thresholds from each state's past seasons."""
-    return intensity.graded_season(read_current(spark, data_dir, FLU))
+    season = intensity.current_season(read_table(spark, data_dir, FLU.report_table))
+    return intensity.graded_season(read_current(spark, data_dir, FLU), season)

@@ -3,6 +3,7 @@
 Scoring then stays in generated code, without building a vector for every row.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,30 +12,36 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Ridge penalties. The first gives a unique solution when features are collinear or classes are
 # separable. The second is divided by the number of examples, and so reins in a fit on few of them.
 _RIDGE = 1e-4
 _SMALL_SAMPLE_RIDGE = 10.0
 
-_MIN_ROWS_PER_FEATURE = 5
-
 
-def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Column | None:
-    """The least-squares prediction of `label`; None if there are too few examples to learn from."""
+def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+    """The ridge regression's prediction of `label`. Without any example it is 0, and logged."""
     count = examples.count()
-    if count < _MIN_ROWS_PER_FEATURE * len(features):
-        return None
+    if not count:
+        log.warning("no example to learn %s from; predicting 0", label)
+        return F.lit(0.0)
     estimator = LinearRegression(regParam=_RIDGE + _SMALL_SAMPLE_RIDGE / count, solver="normal")
     model = estimator.fit(_training_set(examples, features, label))
     return _weighted_sum(features, model.coefficients, model.intercept)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Column | None:
-    """The probability that `label` is true; None unless both outcomes occur often enough."""
-    rarer = examples.agg(F.least(F.count_if(label), F.count_if(~F.col(label)))).first()[0]
-    if rarer < len(features):
-        return None
-    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4)
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Column:
+    """The probability that `label` is true, by a ridge logistic regression.
+
+    The fit is undefined unless both outcomes occur. That is logged, and every row then gets the
+    observed rate with one more example of each outcome.
+    """
+    true, count = examples.agg(F.count_if(label), F.count(label)).first()
+    if true in (0, count):
+        log.warning("%s is true in %d of %d examples; predicting a constant", label, true, count)
+        return F.lit((true + 1) / (count + 2))
+    estimator = LogisticRegression(regParam=_RIDGE + 1 / count, tol=1e-4)
     model = estimator.fit(_training_set(examples, features, label))
     return sigmoid(_weighted_sum(features, model.coefficients, model.intercept))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epimart.analytics.measures import STRAIN_PERCENT, illness, utilization
 from epimart.functions.dates import annual_waves
 from epimart.functions.numbers import clamp
-from epimart.models.regression import fit_logistic, sigmoid
+from epimart.models.regression import fit_logistic
 from epimart.operators.series import days_window, value_at, with_greatest_so_far
 from epimart.sources.scratch import materialize
 
@@ -53,8 +53,6 @@ def backtest_strain(hospital: DataFrame, flu: DataFrame, start: date = BACKTEST_
     probability = fit_logistic(
         examples.where(settled & F.isnotnull("strained")), list(features), "strained"
     )
-    if probability is None:
-        probability = sigmoid(F.col("today") / 2)
     return examples.where(F.col("report_date") >= start).select(
         "state", "report_date", probability.alias("probability"), "strained"
     )

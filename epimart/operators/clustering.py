@@ -6,6 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.errors import JobError
 from epimart.functions.vectors import constant, elements, squared_distance
 from epimart.session import for_each
 
@@ -53,8 +54,8 @@ def cluster(table: DataFrame, vector: str, dimensions: int, k: int) -> DataFrame
         elif np.abs(means - centres).max() > _TOLERANCE:
             centres = means
         else:
-            break
-    return assigned.withColumn("distance", distance_to_own(means))
+            return assigned.withColumn("distance", distance_to_own(means))
+    raise JobError(f"the clusters did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _fit_centres(points: DataFrame, k: int) -> np.ndarray:

@@ -17,6 +17,7 @@ from epimart.models import (
     intensity,
     nowcast,
     queries,
+    regression,
     seasons,
     strain,
 )
@@ -272,7 +273,9 @@ def moving_epidemic_thresholds(past_seasons):
         start = int(runs[length - 1].argmax())
         before += sorted(values[:start], reverse=True)[:take]
         during += sorted(values[start : start + length], reverse=True)[:take]
-    logs = np.log(during)
+    logs = np.log([value for value in during if value > 0])
+    if len(logs) < 3:
+        return np.full(4, math.nan)
     onset = np.mean(before) + 1.645 * np.std(before, ddof=1) if len(before) >= 3 else math.nan
     limits = np.exp(logs.mean() + np.array([-0.253, 1.282, 1.960]) * logs.std(ddof=1))
     return np.maximum.accumulate([onset, *limits])
@@ -283,7 +286,7 @@ def test_intensity_thresholds_equal_the_method_done_by_hand(spark, sample_dir):
         SELECT state, list(weeks) FROM (
             SELECT state, list(wili_pct ORDER BY week_ending) AS weeks FROM illness
             WHERE wili_pct >= 0 AND week_ending < '2025-10-01'
-            GROUP BY state, year(week_ending - INTERVAL 9 MONTH) HAVING count(*) >= 20
+            GROUP BY state, year(week_ending - INTERVAL 9 MONTH)
         ) GROUP BY state"""
     limits = {state: moving_epidemic_thresholds(past) for state, past in ask(sample_dir, histories)}
     found = queries.epidemic_intensity_thresholds(spark, sample_dir).collect()
@@ -313,8 +316,41 @@ def test_onset_needs_two_weeks_and_newcomers_borrow_thresholds(spark):
     assert set(rows_of(first_season, "basis", "intensity", "is_onset")) == {("none", None, False)}
 
 
-def test_a_mistyped_year_does_not_start_a_season(spark):
-    flu = weekly(spark, {f"S{n}": [1.0] for n in range(20)})
-    flu = flu.unionByName(weekly(spark, {"S0": [1.0]}, first=date(2202, 10, 2)))
-    assert rows_of(intensity.graded_season(flu), "season") == [(2022,)] * 20
-    assert rows_of(intensity.graded_season(flu, season=2202), "season") == [(2202,)]
+@pytest.mark.parametrize("states", [10, 11])
+def test_one_state_starts_a_season_and_a_mistyped_year_does_not(spark, states):
+    flu = weekly(spark, {f"S{n}": [1.0] * (53 + 5 * (n == 0)) for n in range(states)})
+    flu = flu.unionByName(weekly(spark, {"S1": [1.0]}, first=date(2202, 10, 2)))
+    graded = intensity.graded_season(flu, intensity.current_season(flu))
+    assert rows_of(graded, "state", "season") == [("S0", 2023)] * 5
+
+
+def test_every_past_season_is_learned_from(spark):
+    flu = weekly(spark, {"A": [1.0, 2.0, 9.0] * 196}, first=date(2010, 9, 4))
+    assert set(rows_of(intensity.graded_season(flu), "past_seasons")) == {(12,)}
+
+
+@pytest.mark.parametrize("count", [2, 74, 75])
+def test_regressions_are_fitted_to_however_few_examples(spark, count):
+    features = {f"x{n}": (F.col("id") % (n + 2)).cast("double") for n in range(15)}
+    examples = spark.range(count).withColumns({**features, "odd": F.col("id") % 2 == 1})
+    for fit in (regression.fit_linear, regression.fit_logistic):
+        even, odd = examples.where("id < 2").select(fit(examples, list(features), "odd")).collect()
+        assert even[0] < 0.5 < odd[0]
+
+
+def test_an_undefined_fit_is_logged(spark, caplog):
+    examples = spark.range(8).select(F.col("id").cast("double"), F.lit(False).alias("label"))
+    assert examples.select(regression.fit_logistic(examples, ["id"], "label")).first()[0] == 0.1
+    assert "true in 0 of 8" in caplog.text
+
+
+def test_a_state_far_over_capacity_is_estimated_at_its_own_level(spark):
+    used = {"FULL": [140] * 20 + [9000, None, 140], "CALM": [70] * 21 + [None]}
+    rows = [
+        {"state": state, "report_date": date(2025, 1, day), "inpatient_beds_used": count}
+        for state, counts in used.items()
+        for day, count in enumerate(counts, start=1)
+    ]
+    hospital = table_of(spark, "hospital_reports", rows).withColumn("inpatient_beds", F.lit(100))
+    estimates = rows_of(imputation.with_estimated_use(hospital), "state", "estimate")
+    assert_same_rows(estimates, [("CALM", 70.0), ("FULL", 140.0)])
