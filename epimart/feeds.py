@@ -75,7 +75,7 @@ FLU = Feed(
     raw_period="epiweek",
     raw_measures=("ili", "wili", "num_ili", "num_patients"),
     raw_counts=("num_ili", "num_patients"),
-    raw_extras=("num_providers", "issue"),
+    raw_extras=("num_providers", "issue", "extra_columns"),
     dataset="flu_weekly",
     report_table="flu_reports",
     columns=schemas.FLU_WEEKLY,

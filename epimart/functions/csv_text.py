@@ -18,6 +18,12 @@ def lines(body: Column) -> Column:
     return F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
+def first_line(body: Column) -> Column:
+    """The first of `lines`, found without reading the rest of the text."""
+    start = F.regexp_extract(body, rf"^{BYTE_ORDER_MARK}?(?:\r?\n)*+[^\n]*+\n?", 0)
+    return F.get(lines(start), 0)
+
+
 def fields(line: Column) -> Column:
     """The unquoted fields of one line. Quoted fields may hold commas and doubled quotes."""
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), _unquote)

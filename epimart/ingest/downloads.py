@@ -41,15 +41,26 @@ def download_records(downloads: DataFrame) -> DataFrame:
     The header's other columns are kept in `extra_columns`, a JSON list of name and value pairs,
     so that the archive has one schema however the feed changes.
     """
+    lines = F.when(F.col("verdict") == verdicts.OK, F.col("records"))
+    return _as_rows(judge_downloads(downloads), lines)
+
+
+def accepted_records(accepted: DataFrame) -> DataFrame:
+    """`download_records` of downloads that are known to be accepted."""
+    lines = F.col("lines")
+    split = accepted.withColumn("lines", csv_text.lines(F.col("body")))
+    headed = split.withColumn("header", csv_text.fields(F.get(lines, 0)))
+    return _as_rows(headed, F.slice(lines, 2, F.array_size(lines)))
+
+
+def _as_rows(headed: DataFrame, lines: Column) -> DataFrame:
     indexes = [F.array_position("header", name) - 1 for name in HOSPITAL.raw_columns]
     numbered = F.transform("header", lambda name, i: F.struct(name.alias("name"), i.alias("index")))
     extras = F.filter(numbered, lambda column: ~F.array_contains("indexes", column["index"]))
-    accepted_records = F.when(F.col("verdict") == verdicts.OK, F.col("records"))
     records = (
-        judge_downloads(downloads)
-        .withColumn("indexes", F.array(*indexes).cast("array<int>"))
+        headed.withColumn("indexes", F.array(*indexes).cast("array<int>"))
         .withColumn("extras", extras)
-        .select("fetched_at", "download_id", "indexes", "extras", F.posexplode(accepted_records))
+        .select("fetched_at", "download_id", "indexes", "extras", F.posexplode(lines))
         .withColumn("fields", csv_text.fields(F.col("col")))
     )
 

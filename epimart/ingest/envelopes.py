@@ -13,7 +13,8 @@ SUCCESS = 1
 # Entries stay JSON text until they are rows of their own, and their fields are then read as text.
 # A value of the wrong type can therefore spoil neither its entry nor its response.
 ENVELOPE_SCHEMA = "result double, message string, epidata array<string>"
-ENTRY_SCHEMA = ddl(dict.fromkeys([*FLU.raw_columns, *FLU.raw_extras], "string"))
+ENTRY_FIELDS = [name for name in (*FLU.raw_columns, *FLU.raw_extras) if name != "extra_columns"]
+ENTRY_SCHEMA = ddl(dict.fromkeys(ENTRY_FIELDS, "string"))
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -26,12 +27,15 @@ def is_json_object(body: Column) -> Column:
     """Whether a text is exactly one well-formed JSON object; never null.
 
     `from_json` stops after the first value and ignores the rest. The text is therefore put in a
-    list in an outer object, which must then have one element and reach its last field.
+    list in an outer object, which must have one element and just one more key. That key is the
+    text's own digest, so the text cannot close the outer object and forge it.
     """
-    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"end":true}'))
-    outer_schema = "body array<struct<>>, end boolean, unreadable string"
-    outer = F.from_json(wrapped, outer_schema, _STRICT_JSON)
-    return outer.eqNullSafe(F.struct(F.array(F.struct()), F.lit(True), F.lit(None).cast("string")))
+    seal = F.sha2(body, 256)
+    wrapped = F.concat(F.lit('{"body":['), body, F.lit('],"'), seal, F.lit('":0}'))
+    outer = F.from_json(wrapped, "body array<struct<>>, unreadable string", _STRICT_JSON)
+    one_object = F.struct(F.array(F.struct()), F.lit(None).cast("string"))
+    sealed = F.json_object_keys(wrapped).eqNullSafe(F.array(F.lit("body"), seal))
+    return outer.eqNullSafe(one_object) & sealed
 
 
 def judge_payloads(payloads: DataFrame) -> DataFrame:
@@ -61,11 +65,70 @@ def judge_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def payload_entries(payloads: DataFrame) -> DataFrame:
-    """One raw row per entry of an accepted response, with its place in the list as `entry_no`."""
-    accepted_entries = F.when(F.col("verdict") == verdicts.OK, F.col("epidata"))
+    """One raw row per entry of an accepted response, with its place in the list as `entry_no`.
+
+    A string field keeps its text, and any other becomes compact JSON, so `1.50` is `1.5`. Fields
+    without a column of their own, and those sent as null, are kept in `extra_columns`, a JSON list
+    of name and value pairs. An entry that is not an object gives a row of nulls.
+    """
+    entries = F.when(F.col("verdict") == verdicts.OK, F.col("epidata"))
+    return _as_rows(judge_payloads(payloads), entries)
+
+
+def accepted_entries(accepted: DataFrame) -> DataFrame:
+    """`payload_entries` of responses that are known to be accepted."""
+    return _as_rows(accepted, F.from_json("body", "epidata array<string>", _STRICT_JSON)["epidata"])
+
+
+def entry_fields(rows: DataFrame) -> DataFrame:
+    """Add `fields`, every `name` and `value` of a row's entry; a repeated name has its last."""
+    extras = F.coalesce(F.from_json("extra_columns", "array<array<string>>"), F.array())
+    own = (F.when(F.isnotnull(name), F.array(F.lit(name), name)) for name in ENTRY_FIELDS)
+    last_first = F.reverse(F.concat(extras, F.array_compact(F.array(*own))))
+
+    def field(pair: Column, place: Column) -> Column:
+        is_last = F.array_position("names", pair[0]) == place + 1
+        return F.when(is_last, F.struct(pair[0].alias("name"), pair[1].alias("value")))
+
+    return (
+        rows.withColumn("pairs", last_first)
+        .withColumn("names", F.transform("pairs", lambda pair: pair[0]))
+        .select(*rows.columns, F.array_compact(F.transform("pairs", field)).alias("fields"))
+    )
+
+
+def _as_rows(payloads: DataFrame, entries: Column) -> DataFrame:
+    text = F.col("text")
+    pairs = F.transform(
+        F.filter(
+            F.map_entries(F.from_json(text, "map<string, string>", _STRICT_JSON)),
+            lambda field: ~field["key"].isin(ENTRY_FIELDS) | field["value"].isNull(),
+        ),
+        lambda field: F.array(field["key"], field["value"]),
+    )
     return (
-        judge_payloads(payloads)
-        .select("fetched_at", "payload_id", F.posexplode(accepted_entries))
-        .withColumn("entry", F.from_json("col", ENTRY_SCHEMA, _STRICT_JSON))
-        .select("fetched_at", "payload_id", (F.col("pos") + 1).alias("entry_no"), "entry.*")
+        payloads.select("fetched_at", "payload_id", F.posexplode(_objects(F.col("body"), entries)))
+        .withColumnRenamed("col", "text")
+        .withColumns({"entry": F.from_json(text, ENTRY_SCHEMA, _STRICT_JSON), "pairs": pairs})
+        .select(
+            "fetched_at",
+            "payload_id",
+            (F.col("pos") + 1).alias("entry_no"),
+            "entry.*",
+            F.when(F.array_size("pairs") > 0, F.to_json("pairs")).alias("extra_columns"),
+        )
+    )
+
+
+def _objects(body: Column, entries: Column) -> Column:
+    """The entries, with null for each that is not an object.
+
+    Read as text, a string that holds an object's text looks just like the object. A body that may
+    have such a string is read once more with a mark before every string, which tells the two apart.
+    """
+    marked_body = F.regexp_replace(body, r'"((?:[^"\\]++|\\.)*+")', '"_$1')
+    marked = F.from_json(marked_body, "_epidata array<string>", _STRICT_JSON)["_epidata"]
+    marks = F.when(body.rlike(r'[\[,]\s*+"(?:\{|\\u007[bB])'), marked).otherwise(F.array())
+    return F.zip_with(
+        entries, marks, lambda entry, mark: F.when(F.coalesce(mark, entry).startswith("{"), entry)
     )

@@ -1,11 +1,13 @@
-"""The selections that the feeds offer as request parameters, applied to raw rows."""
+"""The selections that the feeds offer as request parameters, applied to raw or curated rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epimart.feeds import FLU, Feed
 from epimart.functions.dates import parse_day
 from epimart.functions.numbers import parse_number, whole_number
 from epimart.functions.text import strip
@@ -19,6 +21,32 @@ DEFAULT_LAST_WEEK = 202518
 DEFAULT_ROW_LIMIT = 25_000
 
 
+@dataclass(frozen=True)
+class Selection:
+    """The weekly regions and epiweeks, and the number of newest daily rows, to curate.
+
+    What is left unset does not restrict.
+    """
+
+    regions: Sequence[str] | None = None
+    first_week: int | None = None
+    last_week: int | None = None
+    row_limit: int | None = None
+
+    def apply(self, curated: DataFrame, feed: Feed) -> DataFrame:
+        """The chosen rows of a curated table. Where the limit splits a day, states go in order."""
+        if feed is not FLU:
+            newest_first = curated.orderBy(F.desc(feed.date), "state")
+            return curated if self.row_limit is None else newest_first.limit(self.row_limit)
+        if self.regions is not None:
+            curated = curated.where(F.col("state").isin([code.upper() for code in self.regions]))
+        if self.first_week is not None:
+            curated = curated.where(F.col("epiweek") >= self.first_week)
+        if self.last_week is not None:
+            curated = curated.where(F.col("epiweek") <= self.last_week)
+        return curated
+
+
 def select_regions_and_weeks(
     raw: DataFrame,
     regions: Sequence[str] = DEFAULT_REGIONS,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from epimart.feeds import FLU, HOSPITAL, Feed
 from epimart.ingest import verdicts
-from epimart.ingest.downloads import download_records, judge_downloads
-from epimart.ingest.envelopes import judge_payloads, payload_entries
+from epimart.ingest.downloads import accepted_records, download_records, judge_downloads
+from epimart.ingest.envelopes import accepted_entries, judge_payloads, payload_entries
 from epimart.lake import Lake
 from epimart.operators.rows import all_of, union_all
 from epimart.schemas import TABLES, Columns
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 _JUDGES = {FLU: judge_payloads, HOSPITAL: judge_downloads}
 _EXTRACTORS = {FLU: payload_entries, HOSPITAL: download_records}
+_READERS = {FLU: accepted_entries, HOSPITAL: accepted_records}
 
 
 def judged_columns(feed: Feed) -> Columns:
@@ -43,6 +44,11 @@ def landed_rows(responses: DataFrame, feed: Feed) -> DataFrame:
     return _EXTRACTORS[feed](responses)
 
 
+def accepted_rows(accepted: DataFrame, feed: Feed) -> DataFrame:
+    """`landed_rows` of responses that are known to be accepted, without judging or moving them."""
+    return _READERS[feed](accepted)
+
+
 def run_dates(responses: Iterable[DataFrame]) -> list[date]:
     """The days on which anything was fetched, oldest first. One day's responses form one run."""
     days = union_all(table.select(F.to_date("fetched_at").alias("day")) for table in responses)
@@ -76,9 +82,9 @@ def ingest(responses: DataFrame, feed: Feed, lake: Lake, stamp: str) -> list[Sna
     labels = {"run_date": F.to_date("fetched_at"), "snapshot": F.lit(stamp)}
     part = F.when(F.col("verdict") == verdicts.OK, ACCEPTED).otherwise(REJECTED)
     archive = lake.archive(feed)
-    snapshots = archive.add(
-        landed_rows(responses, feed).withColumns(labels),
+    snapshots = archive.add_responses(
         judge(responses, feed).withColumns({**labels, "part": part}),
+        lambda accepted: accepted_rows(accepted, feed).withColumns(labels),
     )
     for snapshot in snapshots:
         folder = archive.folder / snapshot.folder

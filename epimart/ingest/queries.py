@@ -8,6 +8,7 @@ from epimart.functions.numbers import parse_number
 from epimart.ingest import extracts, landing, snapshots
 from epimart.lake import Lake
 from epimart.operators.rows import union_all
+from epimart.quality.profiles import profile_entry_fields
 from epimart.schemas import RAW_CONFIRMED, RAW_ICU, RAW_SUSPECTED
 from epimart.session import for_each
 from epimart.sources.tables import read_as_stored, read_table
@@ -25,6 +26,11 @@ def ingest_cdc_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_entry_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the weekly entries with all their fields, and show which fields each run brought."""
+    return profile_entry_fields(_ingest_and_read_back(spark, data_dir, FLU))
+
+
 def ingest_hhs_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the daily feed's CSV downloads, and list the records of the accepted ones as text."""
     short_names = {

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from epimart.errors import MissingInputError
 from epimart.feeds import Feed
 from epimart.lake import Lake
+from epimart.operators.rows import with_optional_columns
 
 # A file can be rewritten later, so neither its id nor its run date says which is newest.
 _AGE_ORDER = ("modified_at", "file_path")
@@ -52,6 +53,15 @@ def archive_snapshots(raw: DataFrame, listing: DataFrame, feed: Feed, lake: Lake
     return archive.rows(listed, columns).withColumn("snapshot_id", F.col("snapshot").cast("bigint"))
 
 
+def read_archive(lake: Lake, feed: Feed) -> DataFrame:
+    """The raw rows of all that `archive_snapshots` ever added, each file by its own header."""
+    archive = lake.archive(feed)
+    rows = archive.rows_by_header(each for each in archive.snapshots() if _is_id(each.stamp))
+    ids = {"row_id": F.col("row_id"), "snapshot_id": F.col("snapshot")}
+    complete = with_optional_columns(rows, ["row_id", *feed.raw_columns])
+    return complete.withColumns({name: text.cast("bigint") for name, text in ids.items()})
+
+
 def describe_archived(archived: DataFrame, listing: DataFrame, feed: Feed) -> DataFrame:
     """Per CSV file, even an empty one, control totals that show whether it was archived intact."""
     totals = archived.groupBy("snapshot_id").agg(

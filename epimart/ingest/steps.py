@@ -10,7 +10,7 @@ from epimart.sources.tables import read_as_stored, read_table
 
 
 def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the accepted JSON responses, with every field as the text that was sent."""
+    """The entries of the accepted JSON responses, with every field as text, unknown ones too."""
     return landing.landed_rows(read_table(spark, data_dir, FLU.landed_table), FLU)
 
 

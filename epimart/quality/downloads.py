@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from epimart.curation.clean import clean_keys
 from epimart.feeds import HOSPITAL
+from epimart.functions import csv_text
 from epimart.ingest.downloads import download_records, judge_downloads
 from epimart.ingest.verdicts import request_succeeded
 from epimart.operators.rows import all_of
@@ -59,10 +60,12 @@ def header_drift(downloads: DataFrame) -> DataFrame:
     A run in which no header had the name shows as zero, which is how a dropped column is noticed.
     """
     headers = (
-        judge_downloads(downloads.where(request_succeeded()))
-        .groupBy(F.to_date("fetched_at").alias("run_date"), "header")
-        .agg(F.count("header").alias("downloads"), F.min("download_id").alias("header_id"))
+        downloads.where(request_succeeded())
+        .withColumn("line", csv_text.first_line(F.col("body")))
+        .groupBy(F.to_date("fetched_at").alias("run_date"), "line")
+        .agg(F.count("line").alias("downloads"), F.min("download_id").alias("header_id"))
         .where("downloads > 0")
+        .withColumn("header", csv_text.fields(F.col("line")))
     )
     names = (
         headers.select("*", F.posexplode("header").alias("index", "column_name"))

@@ -7,9 +7,11 @@ from epimart.curation.clean import clean_keys
 from epimart.feeds import Feed
 from epimart.functions.numbers import parse_number
 from epimart.functions.text import is_blank, normalize_code
+from epimart.ingest.envelopes import entry_fields
 from epimart.operators.rows import drop_null_keys, with_optional_columns
 from epimart.operators.totals import with_overall
 from epimart.quality.reports import total
+from epimart.sources.scratch import materialize
 
 # 2**14 registers give a HyperLogLog sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -26,6 +28,37 @@ def profile_dataset(table: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def profile_entry_fields(archived: DataFrame) -> DataFrame:
+    """Per run and field ever seen in a weekly entry: how many entries filled it, and its range.
+
+    A run that lacks a field shows it as never filled, which is how a dropped field is noticed.
+    """
+    value = F.col("col.value")
+    fields = (
+        entry_fields(archived)
+        .select("run_date", F.posexplode_outer("fields"))
+        .withColumn("number", parse_number(value))
+        .groupBy("run_date", F.col("col.name").alias("field_name"))
+        .agg(
+            F.count_if(F.zeroifnull("pos") == 0).alias("as_first"),
+            F.count_if(value != "").alias("with_value"),
+            F.min("number").alias("min_value"),
+            F.max("number").alias("max_value"),
+        )
+    )
+    seen = materialize(fields, "entry-fields")
+
+    # Every entry has one first field, if only a null one. The calendar bounds the list of runs.
+    runs = seen.groupBy("run_date").agg(F.sum("as_first").alias("entries"))
+    names = seen.select("field_name").dropna().distinct()
+    return (
+        names.withColumn("runs", runs.agg(F.collect_list(F.struct(*runs.columns))).scalar())
+        .select("field_name", F.inline("runs"))
+        .join(seen.drop("as_first"), ["run_date", "field_name"], "left")
+        .fillna(0, ["with_value"])
+    )
+
+
 def profile_raw_measures(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per snapshot and measure, the numbers, the blanks, and the junk that parsing would hide."""
 

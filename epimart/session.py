@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_MAX_ACTIONS_AT_ONCE = 16
+
 # No result depends on these settings, so the jobs also run in a session built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates several hundred classes; the default cache of 100 would recompile them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Starting a job to list a few years of monthly folders takes longer than listing them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
@@ -39,7 +43,7 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. All actions have ended by the time a failure is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

@@ -7,7 +7,7 @@
 A snapshot is put together out of sight and moved into place whole. It never changes afterwards.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.errors import MissingInputError
+from epimart.operators.rows import union_all
 from epimart.schemas import Columns, ddl
 from epimart.session import for_each
 from epimart.sources.csv_files import csv_reader, csv_writer
@@ -67,29 +68,44 @@ class Archive:
                 return snapshot
         raise MissingInputError(f"no snapshot with rows under {self.folder.path}")
 
-    def add(self, rows: DataFrame, responses: DataFrame | None = None) -> list[Snapshot]:
+    def add(self, rows: DataFrame) -> list[Snapshot]:
         """Archive any number of snapshots in one pass, and return those that were new.
 
-        Both tables name their snapshots in `run_date` and `snapshot`; responses also say in `part`
-        whether they were accepted. Snapshots that are archived already stay as they are.
+        Rows name their snapshots in `run_date` and `snapshot`. Those archived already stay as is.
         """
-        writers = {"csv": csv_writer(rows.withColumn("part", F.lit(ROWS)))}
-        if responses is not None:
-            writers["parquet"] = responses.write.format("parquet")
-
         with self.folder.workbench() as bench:
+            self._write_rows(rows, bench)
+            return self._move_in(bench)
 
-            def write(name: str) -> None:
-                writers[name].partitionBy(*_FOLDER_COLUMNS).save(self.folder / f"{bench}/{name}")
+    def add_responses(
+        self, responses: DataFrame, rows_of: Callable[[DataFrame], DataFrame]
+    ) -> list[Snapshot]:
+        """Like `add`, for responses that say in `part` whether they were accepted.
 
-            for_each(self.spark, writers, write)
+        They are written first, and `rows_of` takes the rows from the accepted ones as stored, so
+        that no body is judged or shuffled twice.
+        """
+        with self.folder.workbench() as bench:
+            path = self.folder / f"{bench}/parquet"
+            responses.write.partitionBy(*_FOLDER_COLUMNS).parquet(path)
+            stored = self.spark.read.schema(responses.schema).parquet(path)
+            self._write_rows(rows_of(stored.where(F.col("part") == ACCEPTED)), bench)
             for part in self.folder.matching(f"{bench}/parquet/{_SNAPSHOT_PATTERN}/part=*"):
                 self.folder.move(part, part.replace("/parquet/", "/csv/", 1))
-            written = map(Snapshot.at, self.folder.matching(f"{bench}/csv/{_SNAPSHOT_PATTERN}"))
-            added = [snapshot for snapshot in written if not self.folder.exists(snapshot.folder)]
-            for snapshot in added:
-                self.folder.move(f"{bench}/csv/{snapshot.folder}", snapshot.folder)
-        return added
+            return self._move_in(bench)
+
+    def rows_by_header(self, snapshots: Iterable[Snapshot]) -> DataFrame:
+        """The rows of snapshots whose columns may differ, as text; a column one lacks is null."""
+
+        def header(snapshot: Snapshot) -> tuple[str, ...]:
+            path = self.folder / f"{snapshot.folder}/part={ROWS}"
+            return tuple(csv_reader(self.spark).load(path).columns)
+
+        with_rows = (snapshot for snapshot in snapshots if self.holds(snapshot, ROWS))
+        alike = {(): []}
+        for snapshot, names in for_each(self.spark, with_rows, header).items():
+            alike.setdefault(names, []).append(snapshot)
+        return union_all(self.rows(alike[names], dict.fromkeys(names, "string")) for names in alike)
 
     def rows(self, snapshots: Iterable[Snapshot], columns: Columns) -> DataFrame:
         """The raw rows of some snapshots, with `run_date` and `snapshot`. No other is touched."""
@@ -100,6 +116,17 @@ class Archive:
         reader = self.spark.read.format("parquet").schema(ddl({**columns, **_FOLDER_COLUMNS}))
         return self._read(reader, snapshots, part)
 
+    def _write_rows(self, rows: DataFrame, bench: str) -> None:
+        writer = csv_writer(rows.withColumn("part", F.lit(ROWS)))
+        writer.partitionBy(*_FOLDER_COLUMNS).save(self.folder / f"{bench}/csv")
+
+    def _move_in(self, bench: str) -> list[Snapshot]:
+        written = map(Snapshot.at, self.folder.matching(f"{bench}/csv/{_SNAPSHOT_PATTERN}"))
+        added = [snapshot for snapshot in written if not self.folder.exists(snapshot.folder)]
+        for snapshot in added:
+            self.folder.move(f"{bench}/csv/{snapshot.folder}", snapshot.folder)
+        return added
+
     def _read(self, reader: DataFrameReader, snapshots: Iterable[Snapshot], part: str) -> DataFrame:
         paths = [
             self.folder / f"{snapshot.folder}/part={part}"

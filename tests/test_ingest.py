@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epimart.errors import MissingInputError
 from epimart.feeds import FEEDS, FLU, HOSPITAL
 from epimart.ingest import extracts, landing, snapshots, steps
+from epimart.ingest.envelopes import entry_fields
 from epimart.sources.archive import Snapshot
 from epimart.sources.tables import read_as_stored, read_table
 from tests.support import ask, assert_same_rows, flu_body, hospital_body, local, rows_of, table_of
@@ -24,6 +25,10 @@ VERDICTS = {
     GOOD + "}": "malformed",
     GOOD + ",1": "malformed",
     GOOD + ',"more":1': "malformed",
+    GOOD + '],"x":[1': "malformed",
+    GOOD + '],"end":true}': "malformed",
+    GOOD + '],"body":[{}': "malformed",
+    GOOD + "]}": "malformed",
     GOOD[:-1]: "malformed",
     GOOD.replace('"', "'"): "malformed",
     GOOD.replace("{}", '{"ili": NaN}'): "malformed",
@@ -51,6 +56,7 @@ def test_only_one_well_formed_successful_object_is_accepted(spark):
 
 def test_a_bad_value_spoils_nothing_else(spark):
     entries = [{"ili": {"a": [1]}, "region": " cA", "wili": "2.5"}, 7, None, {"region": ""}]
+    entries += [json.dumps({"region": "ny"}), [{"region": "ny"}], {"region": '{"wili": 1}'}]
     body = json.dumps({"epidata": entries, "result": 1})
     rows = landing.landed_rows(table_of(spark, "cdc_payloads", [{"body": body}]), FLU)
     assert rows_of(rows, "entry_no", "region", "wili") == [
@@ -58,6 +64,9 @@ def test_a_bad_value_spoils_nothing_else(spark):
         (2, None, None),
         (3, None, None),
         (4, "", None),
+        (5, None, None),
+        (6, None, None),
+        (7, '{"wili": 1}', None),
     ]
 
 
@@ -68,15 +77,31 @@ def test_entries_equal_those_of_the_json_module(spark, data_dir):
         except (TypeError, ValueError):
             return json.dumps(field)
 
-    names = [*FLU.raw_columns, *FLU.raw_extras]
+    def as_values(fields):
+        return sorted((name, as_value(value)) for name, value in fields)
+
     expected = []
     accepted = "SELECT payload_id, body FROM envelopes WHERE verdict = 'ok'"
     for payload_id, body in ask(data_dir, accepted):
         for entry_no, entry in enumerate(json.loads(body)["epidata"], start=1):
             fields = entry if isinstance(entry, dict) else {}
-            expected.append((payload_id, entry_no, *(as_value(fields.get(n)) for n in names)))
-    found = steps.scan_json_envelope(spark, data_dir).collect()
-    assert_same_rows([(*row[1:3], *map(as_value, row[3:])) for row in found], expected)
+            expected.append((payload_id, entry_no, as_values(fields.items())))
+    found = entry_fields(steps.scan_json_envelope(spark, data_dir)).collect()
+    assert_same_rows([(*row[1:3], as_values(row.fields)) for row in found], expected)
+
+
+def test_unknown_fields_reach_the_archive(spark, lake):
+    entry = """{"by_age": {"0-4": [1, 2]}, "Region": "x", "ili": 1, "ili": null, "wili": null,
+        "wili": "1.50", "extra_columns": 1, "extra_columns": ""}"""
+    payloads = table_of(spark, "cdc_payloads", [{"body": GOOD.replace("{}", entry)}])
+    archived = landing.archived_rows(lake, FLU, landing.ingest(payloads, FLU, lake, "stamp"))
+    assert dict(entry_fields(archived).first().fields) == {
+        "by_age": '{"0-4":[1,2]}',
+        "Region": "x",
+        "ili": None,
+        "wili": "1.50",
+        "extra_columns": "",
+    }
 
 
 def test_records_equal_those_of_the_csv_module(spark, data_dir):
@@ -148,6 +173,17 @@ def test_raw_rows_are_archived_unaltered_and_once(spark, lake, data_dir, feed):
     assert_same_rows(rows_of(archived, *raw.columns), rows_of(listed, *raw.columns))
 
 
+def test_each_archived_snapshot_is_read_by_its_own_header(spark, lake):
+    archive, labels = lake.archive(HOSPITAL), "DATE '2025-06-01' AS run_date, 7 AS row_id"
+    archive.add(spark.sql(f"SELECT 'a,\\n\"b' AS remark, 'CA' AS state, 1 AS snapshot, {labels}"))
+    archive.add(spark.sql(f"SELECT 'NY' AS state, '5' AS inpatient_beds, 2 AS snapshot, {labels}"))
+    rows = snapshots.read_archive(lake, HOSPITAL)
+    assert rows_of(rows, "snapshot_id", "row_id", "state", "inpatient_beds", "remark") == [
+        (1, 7, "CA", None, 'a,\n"b'),
+        (2, 7, "NY", "5", None),
+    ]
+
+
 def test_regions_and_weeks_are_parameters(spark):
     keys = [(" WA", "202553"), ("wa", "202554"), ("wa", "202552.5"), ("ca", "202553")]
     raw = table_of(spark, "raw_cdc", [{"region": region, "epiweek": week} for region, week in keys])
