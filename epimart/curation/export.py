@@ -5,18 +5,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from epimart.curation.clean import curate
 from epimart.feeds import FEEDS, Feed
 from epimart.functions.dates import WeekCalendar
 from epimart.ingest import landing
+from epimart.ingest.extracts import Selection
 from epimart.lake import Lake
 from epimart.quality.profiles import profile_dataset
 from epimart.session import together
 from epimart.sources.archive import Snapshot
 from epimart.sources.csv_files import read_typed_csv
+from epimart.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +27,7 @@ PREVIEW_ROWS = 100
 
 @dataclass(frozen=True)
 class CurationReport:
-    """What became of one raw snapshot. Dropped rows had invalid keys or were superseded."""
+    """What became of one raw snapshot. Dropped rows were invalid, superseded or not selected."""
 
     dataset: str
     path: str
@@ -81,13 +83,18 @@ def curate_raw(
     lake: Lake,
     order: Sequence[str] = ("row_id",),
     calendar: WeekCalendar = WeekCalendar.ISO,
+    selection: Selection = Selection(),
 ) -> CurationReport:
     """Curate the rows of one snapshot, and replace the feed's CSV and preview."""
-    return _publish(curate(raw, feed, order, calendar=calendar), feed, lake, raw.count)
+    return _publish(curate(raw, feed, order, calendar=calendar), feed, lake, selection, raw.count)
 
 
 def curate_archived(
-    lake: Lake, feed: Feed, snapshot: Snapshot, calendar: WeekCalendar = WeekCalendar.ISO
+    lake: Lake,
+    feed: Feed,
+    snapshot: Snapshot,
+    calendar: WeekCalendar = WeekCalendar.ISO,
+    selection: Selection = Selection(),
 ) -> CurationReport:
     """Curate an ingested snapshot, and replace the feed's CSV and preview."""
 
@@ -96,23 +103,34 @@ def curate_archived(
         return accepted.agg(F.sum("row_count")).first()[0] or 0
 
     raw = landing.archived_rows(lake, feed, [snapshot])
-    return _publish(curate(raw, feed, feed.landing_order, calendar=calendar), feed, lake, count_raw)
+    curated = curate(raw, feed, feed.landing_order, calendar=calendar)
+    return _publish(curated, feed, lake, selection, count_raw)
+
+
+def export_curated(curated: DataFrame, feed: Feed, lake: Lake, selection: Selection) -> Row:
+    """Replace the feed's CSV and preview with the selected rows, and return their profile.
+
+    All three come from one stored copy of the typed rows, so the CSV is not read back for them.
+    """
+    with materialized(selection.apply(curated, feed)) as typed:
+        profile, *_ = together(
+            lake.spark,
+            profile_dataset(typed, feed).first,
+            lambda: write_csv(typed, feed, lake),
+            lambda: write_preview(typed, feed, lake),
+        )
+    return profile
 
 
 def _publish(
-    curated: DataFrame, feed: Feed, lake: Lake, count_raw: Callable[[], int]
+    curated: DataFrame, feed: Feed, lake: Lake, selection: Selection, count_raw: Callable[[], int]
 ) -> CurationReport:
-    path = write_csv(curated, feed, lake)
-    written = lake.curated(feed).read()
-    raw_rows, kept, _ = together(
-        lake.spark,
-        count_raw,
-        profile_dataset(written, feed).first,
-        lambda: write_preview(written, feed, lake),
+    raw_rows, kept = together(
+        lake.spark, count_raw, lambda: export_curated(curated, feed, lake, selection)
     )
     report = CurationReport(
         dataset=feed.dataset,
-        path=path,
+        path=lake.curated(feed).path(),
         rows_dropped=raw_rows - kept.row_count,
         rows_kept=kept.row_count,
         states=kept.states,

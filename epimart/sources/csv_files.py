@@ -4,17 +4,21 @@ Spark's defaults trim values, escape quotes with a backslash and read an empty s
 The options here follow RFC 4180 instead: null is an empty field and the empty string is `""`.
 """
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.errors import MissingInputError
 from epimart.functions.numbers import to_count
 from epimart.schemas import Columns, ddl
-from epimart.sources.versions import Versions
+from epimart.sources.files import Folder
 
 # Values may hold line breaks, so a reader cannot split a file; small files keep it parallel.
 ROWS_PER_FILE = 2_000_000
 
+_CURRENT = "current"
+
 # The reader gives an unquoted empty field this value and then turns it into null. With the
 # default, the empty string, a quoted empty field would be lost as well.
 _NULL_MARK = "\uffff null \uffff"
@@ -68,29 +72,37 @@ def read_typed_csv(
 
 
 class CsvDataset:
-    """A CSV export that is replaced as a whole; see `Versions`."""
+    """A CSV export whose files always lie in the subfolder `current`, for dashboards to point at.
+
+    New files are written aside. Two renames then put the old ones under `earlier` and the new ones
+    in their place. If a job stops between the two, the library goes on reading the old files.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
         self.columns = columns
-        self._versions = Versions(spark, path)
+        self._folder = Folder(spark, path)
 
     def replace(self, table: DataFrame) -> str:
-        """Write the table, in its order, as the new version, and return that version's folder."""
-        with self._versions.new() as version:
-            csv_writer(table.select(*self.columns)).save(version.path)
-        return version.path
+        """Write the table, in its order, as the current files, and return their folder."""
+        folder = self._folder
+        with folder.workbench() as bench:
+            csv_writer(table.select(*self.columns)).save(folder / f"{bench}/rows")
+            if folder.exists(_CURRENT):
+                folder.move(_CURRENT, f"earlier/{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}")
+            folder.move(f"{bench}/rows", _CURRENT)
+        return folder / _CURRENT
 
     def path(self) -> str | None:
         """The folder of the current files, if the dataset was ever written."""
-        current = self._versions.current()
-        return current.path if current else None
+        found = self._folder.matching(_CURRENT) or self._folder.matching("earlier/*")
+        return self._folder / found[-1] if found else None
 
     def read(self) -> DataFrame:
         """The current rows with their declared types."""
         path = self.path()
         if path is None:
-            raise MissingInputError(f"nothing has been exported to {self._versions.folder.path}")
+            raise MissingInputError(f"nothing has been exported to {self._folder.path}")
         return read_typed_csv(self.spark, path, self.columns)
 
     def read_as_text(self) -> DataFrame | None:

@@ -12,6 +12,7 @@ from epimart.sources.scratch import is_local, materialized, scratch_folder
 URL_SETTING = "spark.epimart.database.url"
 USER_SETTING = "spark.epimart.database.user"
 PASSWORD_SETTING = "spark.epimart.database.password"
+CONNECTIONS_SETTING = "spark.epimart.database.connections"
 
 _REFILL_ATTEMPTS = 3
 _ROWS_PER_REQUEST = 10_000
@@ -34,7 +35,8 @@ class Database:
             raise MissingInputError(f"set {URL_SETTING} to a JDBC address that executors can reach")
         settings = {"user": USER_SETTING, "password": PASSWORD_SETTING}
         login = {key: spark.conf.get(setting, None) for key, setting in settings.items()}
-        return cls(spark, url, {key: value for key, value in login.items() if value})
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.connections)))
+        return cls(spark, url, {key: value for key, value in login.items() if value}, connections)
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "Database":

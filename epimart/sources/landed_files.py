@@ -1,9 +1,9 @@
 """Responses and extracts that a download tool left as plain files in a folder tree."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.errors import MissingInputError
+from epimart.errors import JobError, MissingInputError
 from epimart.sources.files import Folder
 
 # The columns by which `read_raw_csv` orders the lines of a file.
@@ -17,6 +17,12 @@ def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return reader.load(folder, recursiveFileLookup="true", pathGlobFilter=pattern)
 
 
+def _leaves_quote_open() -> Column:
+    line, opened = F.col("value"), r'"(?:[^"]++|"")*+'
+    field = rf'(?:{opened}"|(?!"))[^,]*+'
+    return line.contains('"') & line.rlike(rf"^(?:{field},)*+{opened}\z")
+
+
 def newest_csv(spark: SparkSession, folder: str) -> str:
     """The CSV file under `folder` that was written last; of a tie, the greatest path."""
     listing = _files(spark, folder, "*.csv")
@@ -26,13 +32,17 @@ def newest_csv(spark: SparkSession, folder: str) -> str:
     return newest
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read one file with a record per line by its header, all as text, and add `LINE_ORDER`.
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read one file by its header, all as text, and add `LINE_ORDER`.
 
     A large file is read in parallel blocks, so line numbers are unknown. The offset of the block
-    and a counter that rises within it order the lines all the same.
+    and a counter that rises within it order the lines all the same. That needs a record on each
+    line, and a quote that a line leaves open is an error. With `multi_line`, quoted values may
+    hold line breaks, and one task reads the file.
     """
-    table = spark.read.csv(path, header=True, escape='"')
+    if not multi_line and not spark.read.text(path).where(_leaves_quote_open()).isEmpty():
+        raise JobError(f"a line of {path} leaves a quote open; read the file as multi-line")
+    table = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
     order = [F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
     return table.withColumns(dict(zip(LINE_ORDER, order)))
 

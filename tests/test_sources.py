@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
-from epimart.errors import MissingInputError
+from epimart.errors import JobError, MissingInputError
 from epimart.operators.latest import keep_last
 from epimart.schemas import ddl
 from epimart.sources import database, landed_files, partitioned, scratch
 from epimart.sources.csv_files import CsvDataset, read_typed_csv
 from epimart.sources.database import Database
+from epimart.sources.files import Folder
 from epimart.sources.partitioned import PartitionedTable
 from epimart.sources.versions import Versions, replace_parquet
 from tests.support import assert_same_rows, local, rows_of
@@ -58,6 +59,23 @@ def test_a_missing_csv_is_an_error(spark, tmp_path):
         read_typed_csv(spark, str(tmp_path / "absent.csv"), {"day": "date"})
 
 
+def test_an_export_keeps_its_path_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    dataset = CsvDataset(spark, str(tmp_path), {"id": "bigint"})
+    assert dataset.replace(spark.range(1)) == dataset.replace(spark.range(2)) == dataset.path()
+    move = Folder.move
+
+    def stop_before_moving_in(folder, source, target):
+        if target == "current":
+            raise OSError("stopped for the test")
+        move(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move", stop_before_moving_in)
+        dataset.replace(spark.range(3))
+    assert dataset.read().count() == 2
+    assert spark.read.csv(dataset.replace(spark.range(4)), header=True).count() == 4
+
+
 def test_a_stopped_replacement_leaves_the_old_version_current(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     replace_parquet(spark.range(3), str(tmp_path))
@@ -126,6 +144,25 @@ def test_line_order_survives_a_split_file(spark, tmp_path):
     assert rows_of(last, "line") == [("29997",), ("29998",), ("29999",)]
 
 
+def test_a_quoted_line_break_is_read_whole_or_refused(spark, tmp_path):
+    plain, broken = tmp_path / "plain.csv", tmp_path / "broken.csv"
+    plain.write_text('remark,beds\n5" wide,1\n"a ""b"", c",2\n')
+    broken.write_text('remark,beds\n"one\ntwo",10\n')
+    assert rows_of(landed_files.read_raw_csv(spark, str(plain)), "beds") == [("1",), ("2",)]
+    with pytest.raises(JobError, match="quote open"):
+        landed_files.read_raw_csv(spark, str(broken))
+    whole = landed_files.read_raw_csv(spark, str(broken), multi_line=True)
+    assert rows_of(whole, "remark", "beds") == [("one\ntwo", "10")]
+
+
+def test_the_number_of_connections_is_a_setting(spark):
+    session = spark.newSession()
+    session.conf.set(database.URL_SETTING, "jdbc:made-up")
+    assert Database.from_settings(session).connections == 8
+    session.conf.set(database.CONNECTIONS_SETTING, "64")
+    assert Database.from_settings(session).connections == 64
+
+
 def test_scratch_space_follows_the_session_setting(spark):
     path = scratch.scratch_folder(spark, "label")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
