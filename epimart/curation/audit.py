@@ -1,10 +1,13 @@
 """Accounting for the raw rows that curation does not keep."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.curation.clean import clean_keys
 from epimart.feeds import Feed
+from epimart.functions.dates import parse_day_in
 from epimart.lake import Lake
 from epimart.operators.rows import filter_parsed
 from epimart.sources.versions import replace_parquet
@@ -29,13 +32,26 @@ def count_outcomes(raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def quarantine_bad_keys(raw: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
+def audit_snapshots(raw: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
+    """Quarantine the rows with bad keys; store `count_outcomes` under `audits/` and return it."""
+    quarantine_bad_keys(raw, feed, lake)
+    return replace_parquet(count_outcomes(raw, feed), lake / f"audits/{feed.code}")
+
+
+def quarantine_bad_keys(
+    raw: DataFrame, feed: Feed, lake: Lake, date_layouts: Sequence[str] = ()
+) -> DataFrame:
     """Replace the feed's quarantine with the rows that have bad keys, and return it.
 
     The rows are unchanged, so that they can be mended and sent again, and carry their `reason`.
+    A date in one of the further `date_layouts` is not bad.
     """
     aliases = [f"raw_{place}" for place in range(len(raw.columns))]
     keyed = clean_keys(raw.withColumns(dict(zip(aliases, map(F.col, raw.columns)))), feed, aliases)
+    if date_layouts:
+        as_sent = F.col(aliases[raw.columns.index(feed.raw_period)])
+        day = F.coalesce(feed.date, parse_day_in(as_sent, date_layouts))
+        keyed = keyed.withColumn(feed.date, day)
     dropped = filter_parsed(keyed.withColumn("reason", _drop_reason(feed)), F.isnotnull("reason"))
     unchanged = dropped.select(*aliases, "reason").toDF(*raw.columns, "reason")
     return replace_parquet(unchanged, lake / f"quarantine/{feed.code}")

@@ -50,9 +50,13 @@ def clean(
     """
     complete = with_optional_columns(raw, feed.raw_measures)
     keyed = clean_keys(complete, feed, [*feed.raw_measures, *carry], calendar)
+    return with_measures(drop_null_keys(keyed, feed.grain), feed, carry)
+
+
+def with_measures(keyed: DataFrame, feed: Feed, carry: Sequence[str] = ()) -> DataFrame:
+    """The curated and the `carry` columns of rows with cleaned keys and raw measures."""
     return (
-        drop_null_keys(keyed, feed.grain)
-        .withColumns({name: parse_number(F.col(name)) for name in feed.raw_measures})
+        keyed.withColumns({name: parse_number(F.col(name)) for name in feed.raw_measures})
         .withColumns(_MEASURES[feed]())
         .select(*feed.columns, *carry)
     )

@@ -1,9 +1,11 @@
 """Curation run on the tables of a data folder. What is written goes to a trial lake."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.curation import audit, export, history, revisions
+from epimart.curation import audit, export, history, recovery, revisions
 from epimart.curation.clean import curate
 from epimart.curation.inputs import read_current, read_newest_snapshot, read_publications
 from epimart.feeds import FEEDS, FLU, HOSPITAL, Feed
@@ -14,6 +16,9 @@ from epimart.operators.rows import union_all
 from epimart.session import for_each
 from epimart.sources.tables import read_as_stored, read_table
 
+BACKTEST_DAY = date(2026, 4, 10)
+US_DATE_LAYOUT = "MM/DD/YYYY"
+
 
 def curate_flu_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the newest weekly snapshot to one row per state and week, and export it."""
@@ -63,13 +68,17 @@ def curation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.trial(spark, "audit")
 
     def audit_feed(feed: Feed) -> DataFrame:
-        raw = read_as_stored(spark, data_dir, feed.raw_table)
-        audit.quarantine_bad_keys(raw, feed, lake)
-        return audit.count_outcomes(raw, feed)
+        return audit.audit_snapshots(read_as_stored(spark, data_dir, feed.raw_table), feed, lake)
 
     return union_all(for_each(spark, FEEDS, audit_feed).values())
 
 
+def recover_dropped_hospital_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put back the hospital rows whose date is written month first; list every dropped row."""
+    raw = read_as_stored(spark, data_dir, HOSPITAL.raw_table)
+    return recovery.recover_dates(raw, Lake.trial(spark, "recovery"), [US_DATE_LAYOUT])
+
+
 def hospital_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest hospital snapshot adds, removes and revises against the one before."""
     raw = read_as_stored(spark, data_dir, HOSPITAL.raw_table)
@@ -89,6 +98,12 @@ def flu_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.revision_history(read_publications(spark, data_dir, FLU))
 
 
+def flu_as_known_on(spark: SparkSession, data_dir: str, day: date = BACKTEST_DAY) -> DataFrame:
+    """The weekly figures as they stood on a past day, to backtest on the figures of the time."""
+    raw = read_as_stored(spark, data_dir, FLU.raw_table)
+    return revisions.as_known_on(raw, read_table(spark, data_dir, "raw_snapshots"), FLU, day)
+
+
 def flu_backfill_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far weekly figures of each age are from their latest published values."""
     return revisions.backfill_by_lag(read_publications(spark, data_dir, FLU))

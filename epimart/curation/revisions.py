@@ -4,12 +4,16 @@ Each snapshot is curated by itself first. A state and period then has at most on
 snapshot, which bounds the windows here however often the feed resends it.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.curation.clean import curate
+from epimart.curation.clean import clean, curate
 from epimart.feeds import FLU, HOSPITAL, Feed
+from epimart.functions.dates import WeekCalendar
 from epimart.ingest.snapshots import csv_snapshots, newest_snapshot_ids
+from epimart.operators.latest import keep_last
 
 
 def publications(raw: DataFrame, listing: DataFrame, feed: Feed) -> DataFrame:
@@ -18,6 +22,32 @@ def publications(raw: DataFrame, listing: DataFrame, feed: Feed) -> DataFrame:
     return curate(raw, feed, within=["snapshot_id"]).join(snapshots, "snapshot_id")
 
 
+def newest_publications(
+    raw: DataFrame, listing: DataFrame, feed: Feed, calendar: WeekCalendar = WeekCalendar.ISO
+) -> DataFrame:
+    """Per state and period, the whole last line of the newest listed snapshot that holds it.
+
+    The curated columns are followed by that snapshot's `snapshot_id` and `recency`.
+    """
+    snapshots = csv_snapshots(listing, feed).select("snapshot_id", "recency")
+    lines = clean(raw, feed, ["snapshot_id", "row_id"], calendar).join(snapshots, "snapshot_id")
+    ordered = lines.withColumn("newness", -F.col("recency"))
+    newest = keep_last(ordered, feed.grain, ["newness", "row_id"])
+    return newest.select(*feed.columns, "snapshot_id", "recency")
+
+
+def as_known_on(raw: DataFrame, listing: DataFrame, feed: Feed, day: date) -> DataFrame:
+    """The figures as they stood at the end of a day; later snapshots are skipped at the scan.
+
+    Periods that had dropped out of the extracts by then stay. `in_curated` marks the rows of the
+    newest snapshot of the time, which made up the curated table.
+    """
+    known = listing.where(F.to_date("modified_at") <= day)
+    ids = [row.snapshot_id for row in csv_snapshots(known, feed).select("snapshot_id").collect()]
+    newest = newest_publications(raw.where(F.col("snapshot_id").isin(ids)), known, feed)
+    return newest.withColumn("in_curated", F.col("recency") == 1).drop("recency")
+
+
 def revision_history(published: DataFrame) -> DataFrame:
     """Each distinct version of each weekly figure, with the time from and to which it held.
 

@@ -1,13 +1,16 @@
 """Days, epidemiological weeks and illness seasons."""
 
 import math
+import re
+from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from epimart.errors import JobError
 from epimart.functions.numbers import whole_number
-from epimart.functions.text import first_match
+from epimart.functions.text import first_match, strip
 
 SEASON_START_MONTH = 10
 
@@ -33,6 +36,21 @@ def parse_day(text: Column) -> Column:
     return first_match(text, _ISO_DAY).try_cast("date")
 
 
+def parse_day_in(text: Column, layouts: Sequence[str]) -> Column:
+    """The day that a text names in the first fitting layout, such as `MM/DD/YYYY`; else null."""
+
+    def read(layout: str) -> Column:
+        parts = re.findall("YYYY|MM|DD", layout)
+        if sorted(parts) != ["DD", "MM", "YYYY"]:
+            raise JobError(f"the date layout '{layout}' needs YYYY, MM and DD once each")
+        digits = re.sub("YYYY|MM|DD", lambda part: f"([0-9]{{{len(part[0])}}})", re.escape(layout))
+        iso = "-".join(f"${parts.index(part) + 1}" for part in ("YYYY", "MM", "DD"))
+        fitting = first_match(strip(text), rf"^({digits})\z")
+        return parse_day(F.regexp_replace(fitting, digits, iso))
+
+    return F.coalesce(*map(read, layouts), F.lit(None).cast("date"))
+
+
 def format_day(day: Column) -> Column:
     """A date as YYYY-MM-DD."""
     return F.date_format(day, "yyyy-MM-dd")

@@ -4,6 +4,8 @@
     curated/     the cleaned datasets, as sorted CSV
     previews/    their first rows
     quarantine/  raw rows that curation drops
+    audits/      how many rows of each snapshot it keeps and drops
+    recovered/   the snapshots curated again with further date layouts
     history/     all hospital snapshots merged
     warehouse/   the star schema
     runs/        the log of the daily refresh
