@@ -17,9 +17,14 @@ def keep_last(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     hash aggregate; several need a sort, which Spark runs as a partial group limit.
     """
     if len(order) == 1:
-        others = [name for name in table.columns if name not in keys]
-        last = table.groupBy(*keys).agg(*(F.max_by(name, *order).alias(name) for name in others))
+        last = count_and_keep_last(table, keys, order[0])
     else:
         newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
         last = table.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1")
     return last.select(*table.columns)
+
+
+def count_and_keep_last(table: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The last row of each key by one column, with the key's number of rows as `copies`."""
+    last = (F.max_by(name, order).alias(name) for name in table.columns if name not in keys)
+    return table.groupBy(*keys).agg(*last, F.count("*").alias("copies"))

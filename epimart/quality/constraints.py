@@ -31,10 +31,11 @@ KEY_RULES = {
 }
 
 
-def check_keys(table: DataFrame, name: str) -> DataFrame:
+def check_keys(table: DataFrame, name: str, ids_are_generated: bool = False) -> DataFrame:
     """The primary-key, unique and not-null checks of a warehouse table.
 
-    As in SQL, a key with a null in it repeats nothing.
+    As in SQL, a key with a null in it repeats nothing. Ids that were just generated are distinct,
+    so the shuffle that would check them is saved.
     """
     rules = KEY_RULES[name]
     required = [rules.primary_key, *rules.natural_key, *rules.also_required]
@@ -50,10 +51,8 @@ def check_keys(table: DataFrame, name: str) -> DataFrame:
         )
 
     repeated, incomplete = F.col("repeated"), F.col("incomplete")
-    checks = {
-        (rules.primary_key,): {"primary_key": repeated},
-        rules.natural_key: {"unique": repeated, "not_null": incomplete},
-    }
+    checks = {} if ids_are_generated else {(rules.primary_key,): {"primary_key": repeated}}
+    checks[rules.natural_key] = {"unique": repeated, "not_null": incomplete}
     return union_all(as_report(summary(key), subject, "check_name", checks[key]) for key in checks)
 
 

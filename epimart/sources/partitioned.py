@@ -1,14 +1,14 @@
 """Upserts into Parquet that rewrite only the partitions a change touches."""
 
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.operators.latest import keep_last
 from epimart.schemas import Columns, ddl
-from epimart.sources.files import sql_path
+from epimart.sources.files import Folder, sql_path
 from epimart.sources.scratch import materialized
 from epimart.sources.versions import Versions
 
@@ -33,15 +33,63 @@ def by_hash(spark: SparkSession, column: str) -> str:
     return f"pmod(hash({column}), {buckets})"
 
 
+def write_partitions(
+    labelled: DataFrame, root: Folder, name: str, order: Sequence[str] = ()
+) -> dict[int, str]:
+    """Write rows by their `PART` into a new subfolder, and return the folder of each partition."""
+    balanced = labelled.hint("rebalance", PART).sortWithinPartitions(PART, *order)
+    balanced.write.partitionBy(PART).parquet(root / name)
+    return {int(folder.rpartition("=")[2]): folder for folder in root.matching(f"{name}/{PART}=*")}
+
+
+def point_partitions(
+    spark: SparkSession, table: str, paths: Mapping[int, str], before: Mapping[int, str] | None
+) -> None:
+    """Give an external catalog table just these partitions. `before` is what it has, if known."""
+    if before is None:
+        listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
+        before = {int(row[0].rpartition("=")[2]): "" for row in listed}
+    spec = {part: f"PARTITION ({PART} = {part})" for part in {*paths, *before}}
+    if added := paths.keys() - before.keys():
+        clauses = (f"{spec[part]} LOCATION {sql_path(paths[part])}" for part in added)
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
+    for part in paths.keys() & before.keys():
+        if paths[part] != before[part]:
+            spark.sql(f"ALTER TABLE {table} {spec[part]} SET LOCATION {sql_path(paths[part])}")
+    if gone := before.keys() - paths.keys():
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(spec[part] for part in gone)}")
+
+
+class OwnFolders:
+    """Lets a long-running writer remove the folders that it has itself written and since replaced.
+
+    Folders from earlier runs are left alone.
+    """
+
+    def __init__(self, root: Folder):
+        self._root = root
+        self._in_use: set[str] = set()
+        self._replaced: deque[set[str]] = deque()
+
+    def add(self, written: Iterable[str]) -> None:
+        """Note folders that this writer has just made."""
+        self._in_use.update(written)
+
+    def keep_only(self, current: Iterable[str]) -> None:
+        """Note a committed change; what it replaced goes `GRACE_CHANGES` changes later."""
+        self._replaced.append(self._in_use.difference(current))
+        self._in_use -= self._replaced[-1]
+        if len(self._replaced) > GRACE_CHANGES:
+            for folder in self._replaced.popleft():
+                self._root.discard(folder)
+
+
 class PartitionedTable:
     """A stored table, cut into partitions by an SQL expression that gives a whole number.
 
     A change writes the partitions it touches into a new version, whose note says in which version
     each partition now lies. All of them therefore switch at once, which dynamic partition
     overwrite does not promise. A table keeps the partitioning it was first written with.
-
-    A long-running writer removes the files that it has itself written and since replaced. Files
-    from earlier runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, partitioning: str):
@@ -49,9 +97,7 @@ class PartitionedTable:
         self.columns = columns
         self._versions = Versions(spark, path)
         self.partitioning = self._note().get("partitioning", partitioning)
-        self._registered: dict[int, str] = {}
-        self._own_folders: dict[int, str] = {}
-        self._replaced_folders: deque[list[str]] = deque()
+        self._own_folders = OwnFolders(self._versions.folder)
 
     def partitions(self) -> dict[int, str]:
         """The folder of each partition's current files."""
@@ -75,15 +121,13 @@ class PartitionedTable:
         kept = {int(part): folder for part, folder in stored.items() if int(part) not in partitions}
         labelled = rows.select(*self.columns, self._label())
         with self._versions.new() as version:
-            labelled.hint("rebalance", PART).write.partitionBy(PART).parquet(version.path)
-            folders = self._versions.folder.matching(f"{version.name}/{PART}=*")
-            written = {int(folder.rpartition("=")[2]): folder for folder in folders}
+            written = write_partitions(labelled, self._versions.folder, version.name)
             version.note.update(
                 partitioning=self.partitioning, partitions=kept | written, progress=progress or {}
             )
-        changed = {*partitions, *written}
-        self._retire(changed, written)
-        return changed
+        self._own_folders.add(written.values())
+        self._own_folders.keep_only((kept | written).values())
+        return {*partitions, *written}
 
     def merge(
         self,
@@ -110,37 +154,9 @@ class PartitionedTable:
         """The partitions that rows fall into; the calendar or the bucket count bounds them."""
         return {row[PART] for row in rows.select(self._label()).distinct().collect()}
 
-    def register(self, name: str) -> None:
-        """Create the catalog table `name` if absent, and point it at the partitions that moved.
-
-        This serves tables that are only upserted into, and so never lose a partition.
-        """
-        existed = self.spark.catalog.tableExists(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl({**self.columns, PART: 'bigint'})}) USING "
-            f"parquet PARTITIONED BY ({PART}) LOCATION {sql_path(self._versions.folder.path)}"
-        )
-        moved = dict(self.partitions().items() - self._registered.items())
-        places = {f"PARTITION ({PART} = {part})": sql_path(path) for part, path in moved.items()}
-        if places:
-            clauses = " ".join(f"{partition} LOCATION {path}" for partition, path in places.items())
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
-        if existed:
-            for partition, path in places.items():
-                self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {path}")
-        self._registered.update(moved)
-
     def _note(self) -> dict:
         current = self._versions.current()
         return current.note if current else {}
 
-    def _retire(self, changed: set[int], written: dict[int, str]) -> None:
-        replaced = changed & self._own_folders.keys()
-        self._replaced_folders.append([self._own_folders.pop(part) for part in replaced])
-        self._own_folders.update(written)
-        if len(self._replaced_folders) > GRACE_CHANGES:
-            for folder in self._replaced_folders.popleft():
-                self._versions.folder.discard(folder)
-
     def _label(self) -> Column:
         return F.expr(self.partitioning).alias(PART)

@@ -8,6 +8,7 @@ that stops earlier leaves a folder that readers ignore. One writer per dataset i
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,7 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         self._taken: list[str] = []
+        self._looking = Lock()
 
     def current(self) -> Version | None:
         """The newest committed version, if there is one."""
@@ -63,9 +65,10 @@ class Versions:
 
     def _look_for_newer(self) -> None:
         # A stream adds a version with every batch, so the folder is listed only once.
-        self._taken = self._taken or self.folder.matching(_VERSION_PATTERN)
-        while self._taken and self.folder.exists(self._next_name()):
-            self._taken.append(self._next_name())
+        with self._looking:
+            self._taken = self._taken or self.folder.matching(_VERSION_PATTERN)
+            while self._taken and self.folder.exists(self._next_name()):
+                self._taken.append(self._next_name())
 
 
 def replace_parquet(table: DataFrame, path: str) -> DataFrame:

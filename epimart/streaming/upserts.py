@@ -9,14 +9,13 @@ from epimart.functions.dates import WeekCalendar
 from epimart.ingest import landing, verdicts
 from epimart.lake import Lake
 from epimart.operators.rows import filter_parsed
-from epimart.schemas import FACT_GRAIN
 from epimart.session import together
 from epimart.sources.partitioned import by_period
 from epimart.sources.scratch import materialized
 from epimart.streaming.runner import StreamJob
 from epimart.warehouse.catalog import Warehouse
-from epimart.warehouse.dimensions import extend_dimensions
-from epimart.warehouse.facts import with_dimension_ids, with_natural_keys
+from epimart.warehouse.facts import with_natural_keys
+from epimart.warehouse.merge import upsert_newer
 from epimart.warehouse.staging import has_storable_keys, stage
 
 
@@ -75,7 +74,7 @@ class HospitalDownloadUpsert(CuratedUpsert):
 
 
 class WarehouseLoad(StreamJob):
-    """Extends a warehouse's dimensions from hospital reports, then upserts its live facts.
+    """Extends a warehouse's dimensions from hospital reports, then upserts its hospital facts.
 
     Members go first, so the facts' view never meets an id that it cannot resolve.
     """
@@ -87,19 +86,16 @@ class WarehouseLoad(StreamJob):
         super().__init__(lake)
         self.warehouse = warehouse
         warehouse.create_tables()
+        warehouse.create_views()
 
     def prepare(self, reports: DataFrame) -> DataFrame:
         storable = reports.where(has_storable_keys(HOSPITAL))
         return storable.select(*HOSPITAL.grain, *HOSPITAL.fact_measures, "row_id")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        warehouse = self.warehouse
         with materialized(stage(batch, HOSPITAL)) as staged:
-            extend_dimensions(warehouse, {HOSPITAL: staged})
-            keyed = with_dimension_ids(staged, HOSPITAL, warehouse.dimensions())
-            warehouse.live_facts.upsert(keyed, list(FACT_GRAIN), ["row_id"])
-        warehouse.create_live_view()
+            upsert_newer(self.warehouse, staged, HOSPITAL)
 
     def result(self) -> DataFrame:
-        facts, dimensions = self.warehouse.live_facts.read(), self.warehouse.dimensions()
-        return with_natural_keys(facts, HOSPITAL, dimensions).drop("source_id", "row_id")
+        facts, dimensions = self.warehouse.table(HOSPITAL.fact_table), self.warehouse.dimensions()
+        return with_natural_keys(facts, HOSPITAL, dimensions).drop("source_id", HOSPITAL.fact_id)

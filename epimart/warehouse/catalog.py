@@ -1,38 +1,41 @@
 """The warehouse's namespaces, tables and views in Spark's catalog.
 
-Tables are external Parquet tables under one root folder. The files alone say what is current, so
-a session without a lasting metastore can register them again. A table is replaced by writing a new
-version and pointing the table at it. New members are appended to a dimension's current version.
+Tables are external Parquet tables under one root folder. New contents are written beside the old
+as drafts, and one note, written last, says where every table now lies. Any number of tables
+therefore switch together, and a session without a lasting metastore can register them again.
+
+Facts are partitioned by month or by day. A date filter on a view opens only the periods that it
+asks for, and a draft may replace some periods and keep the files of the others.
 """
 
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epimart.errors import JobError
-from epimart.feeds import FEEDS, HOSPITAL, Feed
+from epimart.feeds import FEEDS, Feed
 from epimart.lake import Lake
-from epimart.schemas import BED_MEASURES, DIMENSIONS, FACT_GRAIN, FACTS, TABLES, ddl
+from epimart.schemas import DIMENSIONS, FACTS, TABLES, ddl
 from epimart.session import for_each
 from epimart.sources.files import Folder, sql_path
-from epimart.sources.partitioned import PartitionedTable
-from epimart.sources.tables import read_table, table_path
-from epimart.sources.versions import Version, Versions, append_parquet
+from epimart.sources.partitioned import PART, OwnFolders, point_partitions, write_partitions
+from epimart.sources.tables import table_path
+from epimart.sources.versions import Versions, append_parquet
+
+FACT_PERIOD_SETTING = "spark.epimart.factPeriod"
 
-# The hospital facts that a stream upserts, and their view. They are apart from the facts that a
-# load replaces. Each keeps its report's `row_id`, to tell a correction from a late older report.
-LIVE_FACTS, LIVE_VIEW = "fact_hospital_live", "hospital_live"
-_LIVE_COLUMNS = {**FACT_GRAIN, **BED_MEASURES, "row_id": "bigint"}
+# The partition of a fact, for each length of period. Facts from outside may lack a date.
+PERIODS = {"month": "nvl(date_id div 100, 0)", "day": "nvl(date_id, 0)"}
 
 _NAMESPACE_OF = {
     **{feed.staging_table: "staging" for feed in FEEDS},
     **dict.fromkeys(DIMENSIONS, "dimensions"),
-    **dict.fromkeys([*FACTS, LIVE_FACTS], "facts"),
-    **dict.fromkeys([*(feed.dataset for feed in FEEDS), LIVE_VIEW], "analytics"),
+    **dict.fromkeys(FACTS, "facts"),
+    **{feed.dataset: "analytics" for feed in FEEDS},
 }
 _TABLE_NAMES = tuple(name for name in _NAMESPACE_OF if name in TABLES)
 
@@ -40,18 +43,21 @@ _VIEW = """
 CREATE OR REPLACE VIEW {view} AS
 SELECT full_date AS {date}, {week} state_code AS state, {measures}, source_name
 FROM {facts}
+JOIN {dates}
 JOIN {dim_source} USING (source_id)
-JOIN {dim_date} USING (date_id)
 JOIN {dim_location} USING (location_id)
 """
 
 
 @dataclass(frozen=True)
 class Draft:
-    """New contents of a table that are written, and can be checked, but are not visible yet."""
+    """New contents of a table that are written, and can be checked, but are not visible yet.
+
+    `entry` is what the warehouse's note will say about the table, and `rows` are those written.
+    """
 
     table: str
-    version: Version
+    entry: dict
     rows: DataFrame
 
 
@@ -67,7 +73,9 @@ class Warehouse:
         self.folder = Folder(lake.spark, lake / "warehouse")
         self._prefix = prefix
         self._borrowed = borrowed or {}
-        self._registered = False
+        self._notes = Versions(lake.spark, self.folder / "contents")
+        self._own_folders = {table: OwnFolders(self.folder) for table in FACTS}
+        self._registered: dict[str, dict] = {}
 
     @classmethod
     def trial(cls, lake: Lake, borrowed: Mapping[str, str] | None = None) -> "Warehouse":
@@ -76,24 +84,15 @@ class Warehouse:
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
-        """The warehouse stored in a data folder, with its views, for reading only."""
+        """The warehouse stored in a data folder, with its views."""
         stored = {name: table_path(data_dir, name) for name in (*DIMENSIONS, *FACTS)}
         return cls.trial(Lake.trial(spark, "views"), stored).open()
 
     @classmethod
     def copy_of(cls, lake: Lake, data_dir: str, tables: Collection[str]) -> "Warehouse":
-        """A trial warehouse that starts with some tables of a data folder.
-
-        Only dimensions are really copied. Facts are never changed in place, so they are borrowed.
-        """
-        facts = {name: table_path(data_dir, name) for name in tables if name in FACTS}
-        warehouse = cls.trial(lake, facts)
+        """A trial warehouse that starts with some tables of a data folder, copied when changed."""
+        warehouse = cls.trial(lake, {name: table_path(data_dir, name) for name in tables})
         warehouse.create_tables()
-        for_each(
-            lake.spark,
-            (name for name in tables if name in DIMENSIONS),
-            lambda name: warehouse.append(name, read_table(lake.spark, data_dir, name)),
-        )
         return warehouse
 
     def name(self, table: str) -> str:
@@ -102,7 +101,7 @@ class Warehouse:
 
     def table(self, table: str) -> DataFrame:
         """The current rows of a table."""
-        return self.spark.table(self.name(table))
+        return self.spark.table(self.name(table)).drop(PART)
 
     def dimensions(self) -> dict[str, DataFrame]:
         """The three dimensions by name."""
@@ -112,11 +111,16 @@ class Warehouse:
         """The feed's analytics view: its facts with natural keys and the source's name."""
         return self.table(feed.dataset)
 
-    @cached_property
-    def live_facts(self) -> PartitionedTable:
-        """The hospital facts that a stream keeps current, partitioned by month."""
-        month = "date_id div 100"
-        return PartitionedTable(self.spark, self._home(LIVE_FACTS), _LIVE_COLUMNS, month)
+    def entry(self, table: str) -> dict:
+        """What the note says about a table; nothing if this warehouse has never written it."""
+        return self._entries().get(table, {})
+
+    def facts_in(self, table: str, periods: Collection[int] | None = None) -> DataFrame:
+        """The facts of some periods, or all, each with the `row_id` of its report, if any."""
+        entry = self.entry(table)
+        chosen = [path for n, path in self._paths(entry).items() if periods is None or n in periods]
+        reader = self.spark.read.schema(ddl({**TABLES[table], "row_id": "bigint"}))
+        return reader.parquet(*chosen) if entry else reader.parquet(self._location(table, entry))
 
     def open(self) -> "Warehouse":
         """Make the warehouse ready to be queried, adding the views if the catalog is new to it."""
@@ -124,66 +128,101 @@ class Warehouse:
         self.create_tables()
         if not is_known:
             self.create_views()
-            if self.live_facts.partitions():
-                self.create_live_view()
         return self
 
     def create_tables(self) -> None:
         """Create absent namespaces and tables, and point every table at its current files."""
         if not self._registered:
             for_each(self.spark, set(_NAMESPACE_OF.values()), self._create_namespace)
-            for_each(self.spark, _TABLE_NAMES, self._create_table)
-            self._registered = True
+        self._register_all(self._entries())
 
     def create_views(self) -> None:
         """Create or replace both analytics views."""
-        for feed in FEEDS:
-            self._create_view(feed.dataset, feed.fact_table, feed)
-
-    def create_live_view(self) -> None:
-        """Bring the catalog's live facts up to date, and create or replace their view."""
-        self.live_facts.register(self.name(LIVE_FACTS))
-        self._create_view(LIVE_VIEW, LIVE_FACTS, HOSPITAL)
+        for_each(self.spark, FEEDS, self._create_view)
 
     def append(self, dimension: str, members: DataFrame) -> None:
-        """Add rows to a dimension."""
-        if dimension in self._borrowed:
-            raise JobError(f"{dimension} is open for reading only")
-        append_parquet(_conform(members, dimension), self._current_location(dimension))
-        self.spark.catalog.refreshTable(self.name(dimension))
+        """Add rows to a dimension at once."""
+        if entry := self.entry(dimension):
+            append_parquet(_conform(members, dimension), self._location(dimension, entry))
+            self.spark.catalog.refreshTable(self.name(dimension))
+        else:
+            raise JobError(f"{dimension} has not been written yet; draft it instead")
 
     def draft(self, table: str, rows: DataFrame) -> Draft:
-        """Write the next contents of a table beside the current ones."""
-        version = self._versions(table).begin()
-        _conform(rows, table).write.parquet(version.path)
-        written = self.spark.read.schema(ddl(TABLES[table])).parquet(version.path)
-        return Draft(table, version, written)
+        """Write the next contents of a staging table or a dimension beside the current ones.
 
-    def publish(self, draft: Draft) -> None:
-        """Switch a table over to its draft."""
-        self._versions(draft.table).commit(draft.version)
-        self._point(draft.table, draft.version.path)
+        Columns beyond the table's are kept in the draft's rows, and the table does not show them.
+        """
+        folder, rows = self._next_folder(table), _conform(rows, table)
+        rows.write.parquet(self.folder / folder)
+        return Draft(table, {"folder": folder}, self._read_like(rows, folder))
+
+    def draft_where(self, table: str, rows: DataFrame, keep: Column) -> tuple[Draft, DataFrame]:
+        """A draft of the rows that meet a condition, and the other rows, from a single read."""
+        folder, rows = self._next_folder(table), _conform(rows, table)
+        rows.withColumn("kept", keep).write.partitionBy("kept").parquet(self.folder / folder)
+        kept, others = f"{folder}/kept=true", f"{folder}/kept=false"
+        self.folder.make(kept)
+        self.folder.make(others)
+        draft = Draft(table, {"folder": kept}, self._read_like(rows, kept))
+        return draft, self._read_like(rows, others)
+
+    def draft_facts(self, table: str, rows: DataFrame, period: str | None = None) -> Draft:
+        """Write a whole fact table, partitioned by `period` or as `FACT_PERIOD_SETTING` says."""
+        default = self.entry(table).get("period", "month")
+        period = period or self.spark.conf.get(FACT_PERIOD_SETTING, default)
+        if period not in PERIODS:
+            raise JobError(f"{FACT_PERIOD_SETTING} must be one of {', '.join(PERIODS)}")
+        return self._draft_partitions(table, rows, {"period": period, "partitions": {}})
+
+    def draft_periods(self, table: str, rows: DataFrame, periods: Collection[int]) -> Draft:
+        """Write the facts that take the place of some periods; the others keep their files."""
+        entry = self.entry(table)
+        kept = {n: folder for n, folder in entry["partitions"].items() if int(n) not in periods}
+        return self._draft_partitions(table, rows, {"period": entry["period"], "partitions": kept})
+
+    def publish(self, *drafts: Draft) -> None:
+        """Switch tables over to their drafts, all of them or, if the job stops, none."""
+        entries = self._entries() | {draft.table: draft.entry for draft in drafts}
+        with self._notes.new() as version:
+            version.note.update(entries)
+        self._register_all(entries)
+        for draft in drafts:
+            if draft.table in FACTS:
+                self._own_folders[draft.table].keep_only(draft.entry["partitions"].values())
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table whole, and return its new rows."""
-        draft = self.draft(table, rows)
-        self.publish(draft)
-        return draft.rows
+        """Replace a staging table or a dimension whole, and return its new rows."""
+        self.publish(self.draft(table, rows))
+        return self.table(table)
+
+    def _entries(self) -> dict[str, dict]:
+        current = self._notes.current()
+        return current.note if current else {}
+
+    def _next_folder(self, table: str) -> str:
+        return f"{_NAMESPACE_OF[table]}/{table}/{uuid.uuid4().hex[:12]}"
+
+    def _read_like(self, rows: DataFrame, *folders: str) -> DataFrame:
+        return self.spark.read.schema(rows.schema).parquet(*(self.folder / f for f in folders))
 
-    def _home(self, table: str) -> str:
-        return self.folder / f"{_NAMESPACE_OF[table]}/{table}"
+    def _draft_partitions(self, table: str, rows: DataFrame, entry: dict) -> Draft:
+        rows = _conform(rows, table)
+        labelled = rows.withColumn(PART, F.expr(PERIODS[entry["period"]]))
+        written = write_partitions(labelled, self.folder, self._next_folder(table), ["date_id"])
+        self._own_folders[table].add(written.values())
+        entry["partitions"].update((str(number), folder) for number, folder in written.items())
+        return Draft(table, entry, self._read_like(rows, *written.values()))
 
-    def _versions(self, table: str) -> Versions:
-        return Versions(self.spark, self._home(table))
+    def _paths(self, entry: dict) -> dict[int, str]:
+        return {int(n): self.folder / folder for n, folder in entry.get("partitions", {}).items()}
 
-    def _current_location(self, table: str) -> str:
-        if version := self._versions(table).current():
-            return version.path
-        if table in self._borrowed:
+    def _location(self, table: str, entry: dict) -> str:
+        if not entry and table in self._borrowed:
             return Folder(self.spark, self._borrowed[table]).path
-        subfolder = f"{_NAMESPACE_OF[table]}/{table}/initial"
-        self.folder.make(subfolder)
-        return self.folder / subfolder
+        folder = entry.get("folder", f"{_NAMESPACE_OF[table]}/{table}/empty")
+        self.folder.make(folder)
+        return self.folder / folder
 
     def _create_namespace(self, namespace: str) -> None:
         name, location = f"`{self._prefix}{namespace}`", self.folder / namespace
@@ -192,23 +231,45 @@ class Warehouse:
         elif unquote(self.spark.catalog.getDatabase(name).locationUri) != unquote(location):
             raise JobError(f"namespace {name} belongs to another warehouse; choose a prefix")
 
-    def _create_table(self, table: str) -> None:
-        name, location = self.name(table), self._current_location(table)
-        if self.spark.catalog.tableExists(name):
-            self._point(table, location)
-        else:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({ddl(TABLES[table])}) "
-                f"USING parquet LOCATION {sql_path(location)}"
-            )
-
-    def _point(self, table: str, location: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {sql_path(location)}")
-
-    def _create_view(self, view: str, facts: str, feed: Feed) -> None:
+    def _register_all(self, entries: Mapping[str, dict]) -> None:
+        """Bring the catalog in line with the note, members before the facts that need them."""
+        before = dict(self._registered)
+        stale = [table for table in _TABLE_NAMES if before.get(table) != entries.get(table, {})]
+        for tables in (set(stale) - set(FACTS), set(stale) & set(FACTS)):
+            for_each(self.spark, tables, lambda name: self._register(name, entries.get(name, {})))
+        for feed in FEEDS:
+            old, new = (each.get(feed.fact_table, {}).get("period") for each in (before, entries))
+            if old != new and self.spark.catalog.tableExists(self.name(feed.dataset)):
+                self._create_view(feed)
+
+    def _register(self, table: str, entry: dict) -> None:
+        spark, name = self.spark, self.name(table)
+        location, partitioned = sql_path(self._location(table, entry)), "period" in entry
+        exists = table in self._registered or spark.catalog.tableExists(name)
+        if exists and partitioned and PART not in spark.table(name).columns:
+            spark.sql(f"DROP TABLE {name}")
+            exists = False
+        if not exists:
+            layout = f"PARTITIONED BY ({PART} bigint)" if partitioned else ""
+            columns = ddl(TABLES[table])
+            spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
+        elif not partitioned:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+        if partitioned:
+            known = table in self._registered or not exists
+            before = self._paths(self._registered.get(table, {})) if known else None
+            point_partitions(spark, name, self._paths(entry), before)
+        self._registered[table] = entry
+
+    def _create_view(self, feed: Feed) -> None:
+        dates, keys = self.name("dim_date"), "date_id"
+        if period := self._registered[feed.fact_table].get("period"):
+            # Joining on the partition too lets a filter on the date prune the facts' files.
+            dates, keys = f"(SELECT *, {PERIODS[period]} AS {PART} FROM {dates})", f"{PART}, {keys}"
         statement = _VIEW.format(
-            view=self.name(view),
-            facts=self.name(facts),
+            view=self.name(feed.dataset),
+            facts=self.name(feed.fact_table),
+            dates=f"{dates} USING ({keys})",
             date=feed.date,
             week="epiweek," if "epiweek" in feed.columns else "",
             measures=", ".join(feed.fact_measures),
@@ -218,5 +279,6 @@ class Warehouse:
 
 
 def _conform(rows: DataFrame, table: str) -> DataFrame:
-    casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in TABLES[table].items())
-    return rows.selectExpr(*casts)
+    columns = TABLES[table]
+    casts = (f"CAST({name} AS {data_type}) AS {name}" for name, data_type in columns.items())
+    return rows.selectExpr(*casts, *(f"`{name}`" for name in rows.columns if name not in columns))

@@ -1,6 +1,6 @@
 """The dimensions. A load only ever adds members, so stored ids and values never change."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from epimart.operators.keys import unseen, with_new_ids
 from epimart.operators.rows import literal_rows, union_all
 from epimart.schemas import DIMENSIONS
 from epimart.session import for_each
-from epimart.warehouse.catalog import Warehouse
+from epimart.warehouse.catalog import Draft, Warehouse
 
 Staged = Mapping[Feed, DataFrame]
 
@@ -59,30 +59,53 @@ def new_dates(stored: DataFrame, staged: Staged) -> DataFrame:
     )
 
 
-def extend_dimensions(
+def new_members(
+    name: str, stored: DataFrame, staged: Staged, kept_facts: DataFrame | None = None
+) -> DataFrame:
+    """The members of a dimension that the staged rows need and that are not stored yet.
+
+    If stored facts outlive the load, pass their ids as `kept_facts`: new ids then start above
+    theirs too, so that a fact with a dangling id cannot come to mean a new member.
+    """
+    ids_in_use = stored if kept_facts is None else union_all([stored, kept_facts])
+    if name == "dim_source":
+        return new_sources(stored, ids_in_use)
+    if name == "dim_location":
+        return new_locations(stored, staged, ids_in_use)
+    return new_dates(stored, staged)
+
+
+def draft_dimensions(
     warehouse: Warehouse,
     staged: Staged,
     dimensions: Iterable[str] = DIMENSIONS,
     kept_facts: DataFrame | None = None,
-) -> None:
-    """Append the members that the staged rows need. Running it again adds nothing.
+) -> list[Draft]:
+    """Drafts with the `new_members` appended to the stored ones, to publish with the facts."""
 
-    If stored facts outlive the load, pass them as `kept_facts`: new ids then start above theirs
-    too, so that a fact with a dangling id cannot come to mean a new member.
-    """
+    def draft(name: str) -> Draft:
+        stored = warehouse.table(name)
+        members = new_members(name, stored, staged, kept_facts)
+        return warehouse.draft(name, stored.unionByName(members))
+
+    return list(for_each(warehouse.spark, dimensions, draft).values())
+
+
+def extend_dimensions(
+    warehouse: Warehouse,
+    staged: Staged,
+    dimensions: Collection[str] = DIMENSIONS,
+    kept_facts: DataFrame | None = None,
+) -> None:
+    """Append the `new_members` at once, as files of their own. Running it again adds nothing."""
 
     def extend(name: str) -> None:
-        stored = warehouse.table(name)
-        ids_in_use = stored if kept_facts is None else union_all([stored, kept_facts])
-        if name == "dim_source":
-            members = new_sources(stored, ids_in_use)
-        elif name == "dim_location":
-            members = new_locations(stored, staged, ids_in_use)
-        else:
-            members = new_dates(stored, staged)
-        warehouse.append(name, members)
-
-    for_each(warehouse.spark, dimensions, extend)
+        warehouse.append(name, new_members(name, warehouse.table(name), staged, kept_facts))
+
+    written = {name for name in dimensions if warehouse.entry(name)}
+    for_each(warehouse.spark, written, extend)
+    if first_time := set(dimensions) - written:
+        warehouse.publish(*draft_dimensions(warehouse, staged, first_time, kept_facts))
 
 
 def repair_dim_date(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.feeds import Feed
@@ -41,17 +41,21 @@ def with_dimension_ids(staged: DataFrame, feed: Feed, dimensions: Dimensions) ->
     return with_source_id(with_member_ids(staged, feed, dimensions), feed, dimensions)
 
 
+def report_id(staged: DataFrame) -> Column:
+    """The `row_id` of a staged row's report; null if it comes from a curated table."""
+    return (F.col("row_id") if "row_id" in staged.columns else F.lit(None)).cast("bigint")
+
+
 def build_facts(staged: DataFrame, feed: Feed, dimensions: Dimensions) -> DataFrame:
-    """One fact per staged row, numbered without a shuffle.
+    """One fact per staged row, with its report's `row_id`, numbered without a shuffle.
 
-    Each file is sorted by date, so that its statistics let a date filter skip most of it. The sort
-    also makes a retried task hand out the same ids.
+    The sort makes a retried task hand out the same ids.
     """
     return (
         with_dimension_ids(staged, feed, dimensions)
         .sortWithinPartitions("date_id", "location_id")
         .withColumn(feed.fact_id, sparse_id())
-        .select(*TABLES[feed.fact_table])
+        .select(*TABLES[feed.fact_table], report_id(staged).alias("row_id"))
     )
 
 

@@ -5,56 +5,45 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.feeds import Feed
+from epimart.feeds import FEEDS, Feed
 from epimart.operators.rows import union_all
 from epimart.quality.constraints import check_foreign_keys, check_keys
 from epimart.quality.reports import enforce
 from epimart.session import for_each, together
 from epimart.warehouse.catalog import Draft, Warehouse
-from epimart.warehouse.dimensions import extend_dimensions
+from epimart.warehouse.dimensions import draft_dimensions
 from epimart.warehouse.facts import Dimensions, build_facts
-from epimart.warehouse.staging import not_staged, replace_staging, set_aside
+from epimart.warehouse.staging import draft_staging, set_aside
 
 
-def reload_facts(warehouse: Warehouse, extracts: Mapping[Feed, DataFrame]) -> None:
-    """Replace the staging and fact tables of the given feeds, extending the dimensions between.
+def load_extracts(warehouse: Warehouse, extracts: Mapping[Feed, DataFrame]) -> dict[Feed, int]:
+    """Replace the staging and fact tables of the given feeds, and extend the dimensions.
 
-    No fact table is switched until the new facts of every feed have passed their checks. Each
-    step replaces its output whole or adds only what is missing, so a rerun repairs a stopped load.
+    Nothing is visible until the new facts of every feed have passed their checks, and then all
+    tables switch together. A load that is rejected or stops leaves only drafts, which no reader
+    sees. Returns how many rows per feed were set aside.
     """
     spark = warehouse.spark
     warehouse.create_tables()
-    staged = for_each(
-        spark, extracts, lambda feed: replace_staging(warehouse, extracts[feed], feed)
-    )
-    extend_dimensions(warehouse, staged)
-    dimensions = warehouse.dimensions()
-
-    def prepare(feed: Feed) -> Draft:
-        draft = warehouse.draft(feed.fact_table, build_facts(staged[feed], feed, dimensions))
-        enforce(check_facts(draft.rows, feed, dimensions))
-        return draft
-
-    for draft in for_each(spark, extracts, prepare).values():
-        warehouse.publish(draft)
-
-
-def load_extracts(warehouse: Warehouse, extracts: Mapping[Feed, DataFrame]) -> dict[Feed, int]:
-    """Reload the facts and refresh the views. Returns how many rows per feed were set aside."""
+    split = for_each(spark, extracts, lambda feed: draft_staging(warehouse, extracts[feed], feed))
+    staging = {feed: draft for feed, (draft, _) in split.items()}
 
     def keep_rest(feed: Feed) -> int:
-        return set_aside(warehouse, not_staged(extracts[feed], feed), feed.staging_table)
+        return set_aside(warehouse, split[feed][1], feed.staging_table).count()
 
-    _, left_out = together(
-        warehouse.spark,
-        lambda: reload_facts(warehouse, extracts),
-        lambda: for_each(warehouse.spark, extracts, keep_rest),
+    drafts, left_out = together(
+        spark,
+        lambda: _draft_star(warehouse, {feed: draft.rows for feed, draft in staging.items()}),
+        lambda: for_each(spark, extracts, keep_rest),
     )
+    warehouse.publish(*staging.values(), *drafts)
     warehouse.create_views()
     return left_out
 
 
-def check_facts(facts: DataFrame, feed: Feed, dimensions: Dimensions) -> DataFrame:
+def check_facts(
+    facts: DataFrame, feed: Feed, dimensions: Dimensions, ids_are_generated: bool = False
+) -> DataFrame:
     """The report on a fact table's own keys and on those that point into the dimensions."""
     pointers = check_foreign_keys(facts, feed.fact_table, dimensions).select(
         "table_name",
@@ -62,7 +51,7 @@ def check_facts(facts: DataFrame, feed: Feed, dimensions: Dimensions) -> DataFra
         "violations",
         "passed",
     )
-    return check_keys(facts, feed.fact_table).unionByName(pointers)
+    return check_keys(facts, feed.fact_table, ids_are_generated).unionByName(pointers)
 
 
 def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> DataFrame:
@@ -71,3 +60,30 @@ def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> Da
         table.agg(F.lit(name).alias("table_name"), F.count("*").alias(column))
         for name, table in tables.items()
     )
+
+
+def visible_totals(warehouse: Warehouse) -> DataFrame:
+    """What readers see: each growing table's rows, and for facts their view's rows and counts."""
+    names = ["dim_location", "dim_date", *(feed.fact_table for feed in FEEDS)]
+    views = union_all(
+        warehouse.view(feed).agg(
+            F.lit(feed.fact_table).alias("table_name"),
+            F.count("*").alias("view_rows"),
+            F.sum(feed.part).alias("count_sum"),
+        )
+        for feed in FEEDS
+    )
+    sizes = row_counts({name: warehouse.table(name) for name in names})
+    return sizes.join(views, "table_name", "left")
+
+
+def _draft_star(warehouse: Warehouse, staged: Mapping[Feed, DataFrame]) -> list[Draft]:
+    members = draft_dimensions(warehouse, staged)
+    dimensions = {draft.table: draft.rows for draft in members}
+
+    def prepare(feed: Feed) -> Draft:
+        draft = warehouse.draft_facts(feed.fact_table, build_facts(staged[feed], feed, dimensions))
+        enforce(check_facts(draft.rows, feed, dimensions, ids_are_generated=True))
+        return draft
+
+    return [*members, *for_each(warehouse.spark, staged, prepare).values()]

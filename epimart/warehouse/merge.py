@@ -1,15 +1,26 @@
 """Comparing reports with the stored facts, and upserting them instead of reloading."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.feeds import Feed
-from epimart.operators.keys import highest_id, sparse_id
-from epimart.session import together
+from epimart.operators.keys import sparse_id
+from epimart.operators.rows import literal_rows
+from epimart.schemas import FACT_GRAIN, TABLES
+from epimart.session import for_each
+from epimart.sources.scratch import materialized
 from epimart.sources.versions import replace_parquet
-from epimart.warehouse.catalog import Warehouse
-from epimart.warehouse.dimensions import extend_dimensions
-from epimart.warehouse.facts import current_facts, with_dimension_ids
+from epimart.warehouse.catalog import PERIODS, Draft, Warehouse
+from epimart.warehouse.dimensions import draft_dimensions, extend_dimensions
+from epimart.warehouse.facts import (
+    Dimensions,
+    current_facts,
+    report_id,
+    with_dimension_ids,
+    with_natural_keys,
+)
 from epimart.warehouse.staging import set_aside, stage
 
 INSERTED, RETAINED, UPDATED, UNCHANGED = "inserted", "retained", "updated", "unchanged"
@@ -52,38 +63,147 @@ def reconcile(compared: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def merge_facts(warehouse: Warehouse, reports: DataFrame, feed: Feed) -> DataFrame:
-    """Upsert the current reports into the feed's facts, and return what became of each key.
+def merge_facts(warehouse: Warehouse, extracts: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
+    """Upsert the current reports into their feeds' facts, and return each report's `outcome`.
 
     Stored facts keep their ids and outlive their reports, and other sources' facts are carried
-    over. Facts that do not resolve or are superseded are set aside first; exact copies of a
-    fact count as one. The merged table is a new version, so a stop at any point leaves the stored
-    facts as they were.
+    over. Only the periods that the reports fall into are read, and only those that change are
+    rewritten. All tables switch together, so a stop leaves the warehouse as it was.
+
+    Facts that the warehouse did not write itself are taken over whole at their first merge. Those
+    that do not resolve or are superseded are then set aside; exact copies count as one.
     """
+    spark = warehouse.spark
     warehouse.create_tables()
-    facts, dimensions = warehouse.table(feed.fact_table), warehouse.dimensions()
-    staged = stage(reports, feed)
-    fact_id = F.coalesce(feed.fact_id, highest_id(facts, feed.fact_id) + sparse_id())
-    outcomes = replace_parquet(
-        compare(staged, current_facts(facts, feed, dimensions), feed).withColumn(
-            feed.fact_id, fact_id
-        ),
-        warehouse.folder / f"merges/{feed.fact_table}",
-    )
 
+    def draft_staged(feed: Feed) -> Draft:
+        return warehouse.draft(feed.staging_table, stage(extracts[feed], feed))
+
+    staging, highest = for_each(spark, extracts, draft_staged), _highest_ids(warehouse, extracts)
+    staged = {feed: draft.rows for feed, draft in staging.items()}
+    members = draft_dimensions(warehouse, staged, kept_facts=_as_table(warehouse, highest))
+    dimensions = {draft.table: draft.rows for draft in members}
+
+    def merge(feed: Feed) -> tuple[Draft, DataFrame]:
+        table, ids = feed.fact_table, highest[feed.fact_table]
+        adopted = None if warehouse.entry(table) else _usable_facts(warehouse, feed)
+        outcomes = _outcomes(warehouse, staged[feed], feed, dimensions, ids, adopted)
+        outcomes = replace_parquet(outcomes, warehouse.folder / f"merges/{table}")
+        changes = outcomes.where(F.col("outcome") != UNCHANGED)
+        listed = outcomes.select(*feed.grain, feed.fact_id, "outcome", *feed.fact_measures)
+        return _draft_changes(warehouse, changes, feed, ids, adopted), listed
+
+    merged = for_each(spark, extracts, merge)
+    warehouse.publish(*staging.values(), *members, *(draft for draft, _ in merged.values()))
+    return {feed: outcomes for feed, (_, outcomes) in merged.items()}
+
+
+def with_retained(warehouse: Warehouse, outcomes: DataFrame, feed: Feed) -> DataFrame:
+    """Add to a merge's outcomes the feed's facts that no report touched. This reads all facts."""
+    facts = with_natural_keys(warehouse.table(feed.fact_table), feed, warehouse.dimensions())
+    untouched = facts.join(outcomes, feed.fact_id, "left_anti")
+    retained = untouched.withColumn("outcome", F.lit(RETAINED))
+    return outcomes.unionByName(retained.select(*outcomes.columns))
+
+
+def upsert_newer(warehouse: Warehouse, staged: DataFrame, feed: Feed) -> None:
+    """Apply a stream's stored batch: a report counts unless its fact has the same or a later one.
+
+    The facts are first laid out by day, if they are not yet. A batch then rewrites only the days on
+    which one of its reports wins, and a replayed batch rewrites none.
+    """
+    table = feed.fact_table
+    if (entry := warehouse.entry(table)).get("period") != "day":
+        facts = warehouse.facts_in(table) if entry else _usable_facts(warehouse, feed)
+        warehouse.publish(warehouse.draft_facts(table, facts, "day"))
+
+    highest = _highest_ids(warehouse, [feed])
+    extend_dimensions(warehouse, {feed: staged}, kept_facts=_as_table(warehouse, highest))
+    outcomes = _outcomes(warehouse, staged, feed, warehouse.dimensions(), highest[table])
+    with materialized(outcomes.where("is_newer")) as changes:
+        warehouse.publish(_draft_changes(warehouse, changes, feed, highest[table]))
+
+
+def _usable_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Of facts that came from outside, the feed's current ones and all of other sources."""
+    facts, dimensions = warehouse.facts_in(feed.fact_table), warehouse.dimensions()
     other_sources = dimensions["dim_source"].where(F.col("source_code") != feed.source_code)
-    unusable = (
-        facts.join(other_sources, "source_id", "left_anti")
-        .join(outcomes, feed.fact_id, "left_anti")
-        .select(*facts.columns)
-    )
-    together(
-        warehouse.spark,
-        lambda: set_aside(warehouse, unusable, feed.fact_table),
-        lambda: extend_dimensions(warehouse, {feed: staged}, kept_facts=facts),
+    own = current_facts(facts, feed, dimensions).select(*facts.columns)
+    usable = own.unionByName(facts.join(other_sources, "source_id", "left_semi"))
+    unusable = facts.join(usable, feed.fact_id, "left_anti").select(*TABLES[feed.fact_table])
+    set_aside(warehouse, unusable, feed.fact_table)
+    return usable
+
+
+def _periods(warehouse: Warehouse, rows: DataFrame, table: str) -> list[int]:
+    """The partitions of a fact table that rows fall into; the calendar bounds them."""
+    period = F.expr(PERIODS[warehouse.entry(table)["period"]])
+    return [row[0] for row in rows.select(period).distinct().collect()]
+
+
+def _outcomes(
+    warehouse: Warehouse,
+    staged: DataFrame,
+    feed: Feed,
+    dimensions: Dimensions,
+    highest: Mapping[str, int],
+    stored: DataFrame | None = None,
+) -> DataFrame:
+    """Each staged row as a fact, with its `outcome` and whether it `is_newer` than the stored."""
+    keyed = with_dimension_ids(staged, feed, dimensions).withColumn("row_id", report_id(staged))
+    if stored is None:
+        stored = warehouse.facts_in(feed.fact_table, _periods(warehouse, keyed, feed.fact_table))
+    measures = F.struct(*feed.fact_measures)
+    old = stored.select(
+        *FACT_GRAIN, feed.fact_id, measures.alias("old"), F.col("row_id").alias("old_row_id")
     )
+    outcome = F.when(F.isnull("old"), INSERTED).when(F.col("old") == measures, UNCHANGED)
+    derived = {
+        feed.fact_id: F.coalesce(feed.fact_id, sparse_id() + highest[feed.fact_id]),
+        "outcome": outcome.otherwise(UPDATED),
+        "is_newer": F.coalesce(F.col("row_id") > F.col("old_row_id"), F.lit(True)),
+    }
+    return keyed.join(old, list(FACT_GRAIN), "left").withColumns(derived).drop("old", "old_row_id")
+
+
+def _draft_changes(
+    warehouse: Warehouse,
+    changes: DataFrame,
+    feed: Feed,
+    highest: Mapping[str, int],
+    adopted: DataFrame | None = None,
+) -> Draft:
+    """A draft in which `changes` take the place of the facts with their ids."""
+    table = feed.fact_table
+
+    def changed(stored: DataFrame) -> DataFrame:
+        others = stored.join(changes, feed.fact_id, "left_anti")
+        return others.unionByName(changes.select(*stored.columns))
+
+    if adopted is None:
+        periods = _periods(warehouse, changes, table)
+        draft = warehouse.draft_periods(table, changed(warehouse.facts_in(table, periods)), periods)
+    else:
+        draft = warehouse.draft_facts(table, changed(adopted))
+    added = _greatest_ids(changes, table)
+    draft.entry["highest"] = {name: max(highest[name], added[name]) for name in highest}
+    return draft
+
+
+def _highest_ids(warehouse: Warehouse, feeds: Iterable[Feed]) -> dict[str, dict[str, int]]:
+    """Each fact table's highest ids. A merge notes them, so the next need not scan for them."""
+
+    def highest(table: str) -> dict[str, int]:
+        return warehouse.entry(table).get("highest") or _greatest_ids(warehouse.table(table), table)
+
+    return for_each(warehouse.spark, (feed.fact_table for feed in feeds), highest)
+
+
+def _greatest_ids(facts: DataFrame, table: str) -> dict[str, int]:
+    ids = [name for name in TABLES[table] if name.endswith("_id")]
+    return facts.agg(*(F.zeroifnull(F.max(name)).alias(name) for name in ids)).first().asDict()
+
 
-    own = with_dimension_ids(outcomes, feed, warehouse.dimensions()).select(*facts.columns)
-    others = facts.join(other_sources, "source_id", "left_semi")
-    warehouse.replace(feed.fact_table, own.unionByName(others))
-    return outcomes
+def _as_table(warehouse: Warehouse, highest: Mapping[str, Mapping[str, int]]) -> DataFrame:
+    rows = [[ids[name] for name in FACT_GRAIN] for ids in highest.values()]
+    return literal_rows(warehouse.spark, FACT_GRAIN, rows)

@@ -1,17 +1,23 @@
 """Warehouse jobs run on the tables of a data folder. They write only to a trial copy."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epimart.errors import CheckFailedError
 from epimart.feeds import FLU, HOSPITAL, Feed
 from epimart.lake import Lake
 from epimart.operators.rows import union_all
 from epimart.schemas import DIMENSIONS, FACTS
 from epimart.sources.database import Database
+from epimart.sources.scratch import materialize
 from epimart.sources.tables import read_dimensions, read_reports, read_table
-from epimart.warehouse import dimensions, facts, load, merge, publish, staging
+from epimart.warehouse import dimensions, facts, load, merge, publish, repair, staging
 from epimart.warehouse.catalog import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both feeds' reports into the star schema, and count its rows before and after."""
@@ -25,6 +31,27 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the hospital reports with their resends, then without; list what readers see."""
+    warehouse = Warehouse.over(spark, data_dir)
+    reports = read_reports(spark, data_dir)
+    # Without `row_id`, nothing says which of a repeated key is current.
+    with_resends = {**reports, HOSPITAL: reports[HOSPITAL].drop("row_id")}
+
+    def deliver(number: int, extracts: dict[Feed, DataFrame]) -> DataFrame:
+        try:
+            load.load_extracts(warehouse, extracts)
+            committed = True
+        except CheckFailedError as rejection:
+            log.warning("delivery %d is rejected: %s", number, rejection)
+            committed = False
+        seen = materialize(load.visible_totals(warehouse), "delivery")
+        labelled = seen.withColumns({"delivery": F.lit(number), "committed": F.lit(committed)})
+        return labelled.select("delivery", "table_name", "committed", *seen.columns[1:])
+
+    return union_all([deliver(1, with_resends), deliver(2, reports)])
+
+
 def dim_location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add unseen states to the location dimension; list every member's id before and after."""
     # A state is a candidate whichever of its reports is current, so nothing is deduplicated.
@@ -85,7 +112,17 @@ def merge_hospital_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the current hospital reports into the stored facts, keeping history and fact ids."""
     warehouse = _copy(spark, data_dir, *DIMENSIONS, HOSPITAL.fact_table)
     reports = read_table(spark, data_dir, HOSPITAL.report_table)
-    return merge.merge_facts(warehouse, reports, HOSPITAL)
+    outcomes = merge.merge_facts(warehouse, {HOSPITAL: reports})[HOSPITAL]
+    return merge.with_retained(warehouse, outcomes, HOSPITAL)
+
+
+def repair_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the stored facts that break a key or reference rule, and account for every one."""
+    warehouse = _copy(spark, data_dir, *DIMENSIONS, *FACTS)
+    return union_all(
+        repair.account_for_facts(warehouse.table(feed.fact_table), quarantine, feed)
+        for feed, quarantine in repair.repair_facts(warehouse).items()
+    )
 
 
 def reconcile_flu_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +152,5 @@ def _copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
 
 def _reload(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = _copy(spark, data_dir, *DIMENSIONS)
-    load.reload_facts(warehouse, {feed: read_table(spark, data_dir, feed.report_table)})
+    load.load_extracts(warehouse, {feed: read_table(spark, data_dir, feed.report_table)})
     return facts.with_natural_keys(warehouse.table(feed.fact_table), feed, warehouse.dimensions())

@@ -9,12 +9,13 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.errors import MissingInputError
 from epimart.feeds import Feed
-from epimart.operators.latest import keep_last
+from epimart.operators.latest import count_and_keep_last, keep_last
 from epimart.operators.rows import all_present
 from epimart.schemas import MAX_STATE_LENGTH, TABLES
 from epimart.sources.versions import replace_parquet
-from epimart.warehouse.catalog import Warehouse
+from epimart.warehouse.catalog import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,19 +34,35 @@ def stage(rows: DataFrame, feed: Feed) -> DataFrame:
     return keep_last(storable.select(*columns, "row_id"), feed.grain, ["row_id"])
 
 
-def not_staged(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The rows that `stage` leaves out, unchanged and with the `reason`."""
+def draft_staging(warehouse: Warehouse, rows: DataFrame, feed: Feed) -> tuple[Draft, DataFrame]:
+    """A draft of the staged rows, and the rows left out, unchanged and with their `reason`.
+
+    Reports are deduplicated once, and only the keys that had several are joined to find the losers.
+    """
+    table, storable = feed.staging_table, has_storable_keys(feed)
+    if "row_id" in rows.columns:
+        candidates = rows.where(storable).select(*TABLES[table], "row_id")
+        draft = warehouse.draft(table, count_and_keep_last(candidates, feed.grain, "row_id"))
+        winners = draft.rows.where("copies > 1").select(*feed.grain, F.col("row_id").alias("best"))
+        losers = rows.join(winners, feed.grain).where("row_id < best").select(*rows.columns)
+        left_out = rows.where(~storable).unionByName(losers)
+    else:
+        whole = F.when(~storable, F.struct("*")).alias("whole")
+        draft, others = warehouse.draft_where(table, rows.select(*TABLES[table], whole), storable)
+        left_out = others.select("whole.*")
     reason = (
         F.when(F.isnull(feed.date), "null_date")
         .when(F.isnull("state"), "null_state")
-        .when(~has_storable_keys(feed), "state_too_long")
+        .when(~storable, "state_too_long")
         .otherwise("superseded")
     )
-    if "row_id" in rows.columns:
-        left_out = rows.join(stage(rows, feed).select("row_id"), "row_id", "left_anti")
-    else:
-        left_out = rows.where(~has_storable_keys(feed))
-    return left_out.withColumn("reason", reason)
+    return draft, left_out.withColumn("reason", reason)
+
+
+def require_rows(rows: DataFrame, feed: Feed) -> None:
+    """Raise `MissingInputError` if nothing would be staged, since a load would empty the facts."""
+    if rows.where(has_storable_keys(feed)).isEmpty():
+        raise MissingInputError(f"{feed.dataset} has no row to load")
 
 
 def replace_staging(warehouse: Warehouse, rows: DataFrame, feed: Feed) -> DataFrame:
@@ -53,9 +70,8 @@ def replace_staging(warehouse: Warehouse, rows: DataFrame, feed: Feed) -> DataFr
     return warehouse.replace(feed.staging_table, stage(rows, feed))
 
 
-def set_aside(warehouse: Warehouse, rows: DataFrame, name: str) -> int:
-    """Store rows that a load leaves out under `set_aside/<name>`, and return how many they are."""
+def set_aside(warehouse: Warehouse, rows: DataFrame, name: str) -> DataFrame:
+    """Store rows that a job leaves out under `set_aside/<name>`, and read them back."""
     path = warehouse.folder / f"set_aside/{name}"
-    count = replace_parquet(rows, path).count()
-    log.info("set %d rows aside in %s", count, path)
-    return count
+    log.info("rows that are left out go to %s", path)
+    return replace_parquet(rows, path)

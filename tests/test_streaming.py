@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from epimart.equivalent_sql import equivalent_sql
+from epimart.feeds import HOSPITAL
 from epimart.schemas import DIMENSIONS
 from epimart.sources.partitioned import PERIOD_SETTING
 from epimart.streaming import monitors, upserts, weekly
-from epimart.warehouse.catalog import LIVE_VIEW, Warehouse
+from epimart.warehouse.catalog import Warehouse
 from tests.support import ask, assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 
 PIECES = 4
@@ -97,7 +98,7 @@ def test_a_disturbed_warehouse_load_adds_every_member_and_fact_once(lake, awkwar
     assert_same_rows(facts.drop("location_id").collect(), ask(awkward_dir, expected))
 
     for reader in (warehouse, Warehouse.trial(lake).open()):
-        view = reader.table(LIVE_VIEW).drop("source_name")
+        view = reader.view(HOSPITAL).drop("source_name")
         assert_same_rows(view.collect(), rows_of(facts, *view.columns))
 
     stored = set(ask(awkward_dir, "FROM dim_location"))

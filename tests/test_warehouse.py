@@ -15,7 +15,9 @@ from epimart.warehouse.catalog import Warehouse
 from epimart.warehouse.dimensions import repair_dim_date
 from epimart.warehouse.facts import with_natural_keys
 from epimart.warehouse.load import load_extracts
-from epimart.warehouse.merge import merge_facts
+from epimart.warehouse.merge import merge_facts, upsert_newer, with_retained
+from epimart.warehouse.repair import repair_facts
+from epimart.warehouse.staging import stage
 from tests.support import ask, assert_same_rows, local, rows_of, table_of
 
 NOV_30, DEC_7, DEC_8 = date(2024, 11, 30), date(2024, 12, 7), date(2024, 12, 8)
@@ -31,10 +33,15 @@ def extracts(spark, weeks, days):
 
 
 def contents(warehouse):
-    names = (*DIMENSIONS, FLU.dataset, HOSPITAL.dataset)
+    names = (*DIMENSIONS, *(name for feed in FEEDS for name in (feed.dataset, feed.staging_table)))
     return {name: rows_of(warehouse.table(name)) for name in names}
 
 
+def merged_keys(warehouse, reports):
+    outcomes = merge_facts(warehouse, {HOSPITAL: reports})[HOSPITAL]
+    return with_retained(warehouse, outcomes, HOSPITAL)
+
+
 def set_aside(warehouse, name):
     version = Versions(warehouse.spark, warehouse.folder / f"set_aside/{name}").current()
     return warehouse.spark.read.parquet(version.path)
@@ -85,42 +92,90 @@ def test_rows_that_are_not_staged_are_set_aside(spark, warehouse):
 
 def test_facts_that_fail_a_check_replace_nothing(spark, warehouse):
     load_extracts(warehouse, extracts(spark, [("NY", NOV_30, 202448)], [("CA", NOV_30)]))
-    before = [rows_of(warehouse.view(feed)) for feed in FEEDS]
+    before = contents(warehouse)
     doubled = extracts(spark, [("TX", DEC_7, 202449)], [("CA", DEC_7), ("CA", DEC_7)])
     with pytest.raises(CheckFailedError, match="unique"):
         load_extracts(warehouse, {feed: rows.drop("row_id") for feed, rows in doubled.items()})
-    assert [rows_of(warehouse.view(feed)) for feed in FEEDS] == before
+    assert contents(warehouse) == before
 
 
 @pytest.mark.parametrize(
-    ("step", "table"), [("append", "dim_date"), ("publish", HOSPITAL.fact_table)]
+    ("step", "table", "committed"),
+    [("draft", "dim_date", False), ("_register", HOSPITAL.fact_table, True)],
 )
-def test_a_rerun_in_a_new_catalog_repairs_a_stopped_load(spark, lake, monkeypatch, step, table):
-    rows = extracts(spark, [("NY", NOV_30, 202448)], [("CA", DEC_7)])
+def test_a_stopped_load_leaves_all_tables_old_or_all_new(
+    spark, lake, monkeypatch, step, table, committed
+):
     stopped = Warehouse.trial(lake)
-    proceed = getattr(stopped, step)
+    load_extracts(stopped, extracts(spark, [("NY", NOV_30, 202448)], [("NY", NOV_30)]))
+    old, proceed = contents(stopped), getattr(stopped, step)
 
-    def stop_at_table(subject, *arguments):
-        if getattr(subject, "table", subject) == table:
+    def stop_at_table(name, *arguments):
+        if name == table:
             raise OSError("stopped for the test")
-        proceed(subject, *arguments)
+        return proceed(name, *arguments)
 
     monkeypatch.setattr(stopped, step, stop_at_table)
+    rows = extracts(spark, [("TX", DEC_7, 202449)], [("CA", DEC_7)])
     with pytest.raises(OSError):
         load_extracts(stopped, rows)
-    locations = rows_of(stopped.table("dim_location"))
 
-    restarted = Warehouse.trial(lake)
+    restarted = Warehouse.trial(lake).open()
+    seen = contents(restarted)
     load_extracts(restarted, rows)
-    assert rows_of(restarted.table("dim_location")) == locations
+    assert seen == (contents(restarted) if committed else old)
     assert rows_of(restarted.view(HOSPITAL), *HOSPITAL.grain) == [("CA", DEC_7)]
-    assert contents(Warehouse.trial(lake).open()) == contents(restarted)
+
+
+def spoil(warehouse, period):
+    """Overwrite one period's facts with made-up bytes, so that opening them would fail."""
+    folder = warehouse.entry(HOSPITAL.fact_table)["partitions"][period]
+    for file in local(warehouse.folder / folder).glob("*.parquet"):
+        file.write_text("not Parquet")
+
+
+def test_a_date_filter_and_a_merge_open_only_their_own_months(spark, warehouse):
+    days = [("CA", date(2024, 10, 1)), ("CA", NOV_30), ("CA", DEC_7)]
+    merge_facts(warehouse, extracts(spark, [], days))
+    warehouse.create_views()
+    before = warehouse.entry(HOSPITAL.fact_table)["partitions"]
+    spoil(warehouse, "202410")
+
+    outcomes = merge_facts(warehouse, extracts(spark, [], [("CA", NOV_30), ("NY", DEC_8)]))
+    assert rows_of(outcomes[HOSPITAL], "outcome") == [("inserted",), ("unchanged",)]
+    after = warehouse.entry(HOSPITAL.fact_table)["partitions"]
+    assert [month for month in after if after[month] != before[month]] == ["202412"]
+    december = warehouse.view(HOSPITAL).where("report_date BETWEEN '2024-12-01' AND '2024-12-31'")
+    assert rows_of(december, *HOSPITAL.grain) == [("CA", DEC_7), ("NY", DEC_8)]
+
+
+def test_a_streamed_batch_rewrites_only_the_days_it_changes(spark, warehouse):
+    def stream(*reports):
+        names = "row_id", "state", "report_date", "inpatient_beds"
+        rows = table_of(spark, "hospital_reports", [dict(zip(names, row)) for row in reports])
+        upsert_newer(warehouse, stage(rows, HOSPITAL), HOSPITAL)
+        return warehouse.entry(HOSPITAL.fact_table)["partitions"]
+
+    load_extracts(warehouse, extracts(spark, [], [("CA", NOV_30), ("CA", DEC_7)]))
+    before = stream((9, "CA", DEC_7, 90), (8, "CA", DEC_8, 80))
+    after = stream((5, "CA", DEC_7, 50), (6, "NY", DEC_8, 60))
+    assert [day for day in after if after[day] != before[day]] == ["20241208"]
+    assert rows_of(warehouse.view(HOSPITAL), "inpatient_beds") == [(None,), (60,), (80,), (90,)]
+    assert len(set(rows_of(warehouse.table(HOSPITAL.fact_table), HOSPITAL.fact_id))) == 4
+
+
+def test_repaired_facts_are_unchanged_and_need_no_more_repair(lake, awkward_dir):
+    warehouse = Warehouse.copy_of(lake, awkward_dir, (*DIMENSIONS, *FACTS))
+    for feed, removed in repair_facts(warehouse).items():
+        rows = warehouse.table(feed.fact_table).unionByName(removed.drop("reason"))
+        assert_same_rows(rows.collect(), ask(awkward_dir, f"FROM {feed.fact_table}"))
+    assert all(removed.isEmpty() for removed in repair_facts(warehouse).values())
 
 
 def test_task_output_that_a_killed_append_left_behind_is_not_picked_up(spark, warehouse):
     warehouse.create_tables()
     member = table_of(spark, "dim_location", [{"state_code": "CA"}])
-    warehouse.append("dim_location", member)
+    warehouse.replace("dim_location", member)
     (stored,) = local(warehouse.folder.path).rglob("*.parquet")
 
     # Where Spark keeps the output of a finished task until its job commits.
@@ -175,7 +230,7 @@ def test_a_reload_gives_one_fact_per_staged_row(spark, data_dir, query, feed, st
 def test_a_merge_keeps_ids_and_accounts_for_every_stored_fact(spark, lake, data_dir):
     warehouse = Warehouse.copy_of(lake, data_dir, (*DIMENSIONS, *FACTS))
     reports = read_table(spark, data_dir, HOSPITAL.report_table)
-    outcomes = merge_facts(warehouse, reports, HOSPITAL)
+    outcomes = merged_keys(warehouse, reports)
 
     expected = """
         WITH stored AS (
@@ -214,22 +269,25 @@ def test_a_merge_keeps_ids_and_accounts_for_every_stored_fact(spark, lake, data_
         [fact for fact in ask(data_dir, "FROM fact_hospital_daily") if fact[0] not in merged_ids],
     )
 
-    again = merge_facts(warehouse, reports, HOSPITAL)
+    again = merged_keys(warehouse, reports)
     assert set(rows_of(again, "outcome")) == {("retained",), ("unchanged",)}
-    assert_same_rows(again.drop("outcome").collect(), outcomes.drop("outcome").collect())
+    assert_same_rows(again.drop("outcome").collect(), [(*row[:3], *row[4:]) for row in rows])
 
 
 def test_a_merge_that_stops_loses_no_stored_fact(spark, lake, awkward_dir, monkeypatch):
-    def stop(draft):
+    def stop(*drafts):
         raise OSError("stopped for the test")
 
     warehouse = Warehouse.copy_of(lake, awkward_dir, (*DIMENSIONS, *FACTS))
     monkeypatch.setattr(warehouse, "publish", stop)
     with pytest.raises(OSError):
-        merge_facts(warehouse, read_table(spark, awkward_dir, HOSPITAL.report_table), HOSPITAL)
+        merged_keys(warehouse, read_table(spark, awkward_dir, HOSPITAL.report_table))
 
     facts = warehouse.table(HOSPITAL.fact_table)
     assert_same_rows(facts.collect(), ask(awkward_dir, "FROM fact_hospital_daily"))
+
+    monkeypatch.undo()
+    merged_keys(warehouse, read_table(spark, awkward_dir, HOSPITAL.report_table))
     dangling = """
         SELECT location_id FROM fact_hospital_daily ANTI JOIN dim_location USING (location_id)"""
     assert set(ask(awkward_dir, dangling)).isdisjoint(
