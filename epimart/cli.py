@@ -30,6 +30,13 @@ _OPTIONS = {
         "default": WeekCalendar.ISO.name,
         "help": "how epiweeks are numbered",
     },
+    "--regions": {"nargs": "+", "metavar": "CODE", "help": "curate only these weekly regions"},
+    "--first-week": {"type": int, "metavar": "YYYYWW", "help": "curate no earlier epiweek"},
+    "--last-week": {"type": int, "metavar": "YYYYWW", "help": "curate no later epiweek"},
+    "--row-limit": {"type": int, "help": "curate only so many of the newest hospital rows"},
+    "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted CSV values"},
+    "--date-layouts": {"nargs": "+", "default": (), "help": "further layouts such as MM/DD/YYYY"},
+    "--allow-empty": {"action": "store_true", "help": "load even if that empties a fact table"},
     "--warehouse": {"action": "store_true", "help": "include the warehouse"},
     "--prefix": {"default": "", "help": "prefix of the warehouse's namespaces"},
     "--merge": {"action": "store_true", "help": "upsert the facts instead of reloading them"},
@@ -41,6 +48,7 @@ _OPTIONS = {
     },
     "--every": {"help": "keep running, with a batch at an interval such as '5 minutes'"},
 }
+_CURATION = "--calendar --regions --first-week --last-week --row-limit"
 
 
 def build_parser() -> ArgumentParser:
@@ -65,18 +73,21 @@ def build_parser() -> ArgumentParser:
         return sub
 
     add(commands.ingest, needs="--lake", one_of="--data --files", takes="--feed --run-date")
-    add(commands.curate, needs="--lake", takes="--data --files --feed --calendar")
+    add(commands.curate, needs="--lake", takes=f"--data --files --multi-line --feed {_CURATION}")
     add(commands.validate, one_of="--lake --data")
-    add(commands.load, needs="--lake", takes="--data --merge --prefix")
+    add(commands.load, needs="--lake", takes="--data --merge --allow-empty --prefix")
     add(commands.smoke_test, one_of="--lake --data", takes="--warehouse --prefix")
-    add(commands.refresh, needs="--lake --data", takes="--warehouse --calendar --prefix")
+    add(commands.refresh, needs="--lake --data", takes=f"--warehouse --prefix {_CURATION}")
+    add(commands.backfill, needs="--lake --data", takes=f"--prefix {_CURATION}")
     add(
         commands.daily,
         needs="--lake --data --run-date",
-        takes="--retries --retry-delay --calendar --prefix",
+        takes=f"--retries --retry-delay --prefix {_CURATION}",
     )
     add(commands.publish, one_of="--lake --data")
     add(commands.repair_epiweeks, needs="--lake", takes="--prefix")
+    add(commands.repair_facts, needs="--lake", takes="--prefix")
+    add(commands.recover, needs="--lake --data", takes="--date-layouts")
     add(commands.audit, needs="--lake --data", takes="--feed")
     add(commands.merge_history, needs="--lake --data")
     add(commands.use_samples, needs="--lake", takes="--samples")

@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epimart.curation import export, history
-from epimart.curation.audit import count_outcomes, quarantine_bad_keys
+from epimart.curation.audit import audit_snapshots
 from epimart.curation.inputs import read_newest_snapshot
+from epimart.curation.recovery import recover_dates
 from epimart.errors import JobError, MissingInputError
 from epimart.feeds import FEEDS, FLU, HOSPITAL, Feed
 from epimart.functions.dates import WeekCalendar
 from epimart.ingest import landing
+from epimart.ingest.extracts import Selection
 from epimart.lake import Lake
 from epimart.named_queries import named_queries
 from epimart.operators.rows import union_all
+from epimart.plans.backfill import Backfill
 from epimart.plans.daily import DailyRefresh
 from epimart.plans.refresh import Refresh, latest_run
 from epimart.quality.profiles import profile_dataset
@@ -29,11 +33,13 @@ from epimart.sources.archive import ROWS
 from epimart.sources.database import Database
 from epimart.sources.scratch import materialize
 from epimart.streaming import monitors, upserts, weekly
+from epimart.warehouse import repair
 from epimart.warehouse.catalog import Warehouse
 from epimart.warehouse.dimensions import repair_dim_date
 from epimart.warehouse.load import load_extracts, row_counts
 from epimart.warehouse.merge import merge_facts
 from epimart.warehouse.publish import publish_staging
+from epimart.warehouse.staging import require_rows
 
 FEEDS_BY_CODE = {feed.code: feed for feed in FEEDS}
 STREAMS = {
@@ -54,7 +60,7 @@ _RESPONSE_FILES = {FLU: "*.json", HOSPITAL: "*.csv"}
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
-    """Archive landed responses, and list the rejected ones."""
+    """Archive landed responses, the rejected ones too, and count those by reason."""
     lake = Lake(spark, options.lake)
     for feed in _chosen_feeds(options):
         if options.files:
@@ -67,7 +73,8 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
             responses = landing.fetched_on(responses, options.run_date)
         snapshots = landing.ingest(responses, feed, lake, landing.new_stamp())
         rejected = landing.rejected_responses(lake, feed, snapshots)
-        rejected.select(feed.response_id, "run_date", "verdict", "message").show(truncate=80)
+        reasons = rejected.groupBy("verdict").agg(F.count("*"), F.max("message"))
+        reasons.toDF("verdict", "responses", "one_message").show(truncate=False)
         if not any(lake.archive(feed).holds(snapshot, ROWS) for snapshot in snapshots):
             raise MissingInputError(f"no '{feed.code}' response is usable")
 
@@ -75,24 +82,34 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def curate(spark: SparkSession, options: Namespace) -> None:
     """Clean the newest raw snapshot into the curated CSV and its preview."""
     lake, calendar = Lake(spark, options.lake), WeekCalendar[options.calendar]
+    selection = _selection(options)
     for feed in _chosen_feeds(options):
         if options.data:
             raw = read_newest_snapshot(spark, options.data, feed)
-            print(export.curate_raw(raw, feed, lake, calendar=calendar))
+            print(export.curate_raw(raw, feed, lake, calendar=calendar, selection=selection))
         elif options.files:
             path = landed_files.newest_csv(spark, f"{options.files}/{feed.code}")
-            raw = landed_files.read_raw_csv(spark, path)
-            print(export.curate_raw(raw, feed, lake, landed_files.LINE_ORDER, calendar))
+            raw = landed_files.read_raw_csv(spark, path, options.multi_line)
+            print(export.curate_raw(raw, feed, lake, landed_files.LINE_ORDER, calendar, selection))
         else:
-            print(export.curate_archived(lake, feed, lake.archive(feed).newest(), calendar))
+            newest = lake.archive(feed).newest()
+            print(export.curate_archived(lake, feed, newest, calendar, selection))
 
 
 def audit(spark: SparkSession, options: Namespace) -> None:
     """Quarantine the raw rows with bad keys, and count what curation does with every snapshot."""
+    lake = Lake(spark, options.lake)
     for feed in _chosen_feeds(options):
         raw = tables.read_as_stored(spark, options.data, feed.raw_table)
-        quarantine_bad_keys(raw, feed, Lake(spark, options.lake))
-        count_outcomes(raw, feed).orderBy("snapshot_id", ascending=False).show()
+        audit_snapshots(raw, feed, lake).drop("snapshot_id").groupBy("feed").sum().show()
+    print("the counts of each snapshot are in", lake / "audits")
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Curate the hospital snapshots again, also reading dates in the given layouts."""
+    raw = tables.read_as_stored(spark, options.data, HOSPITAL.raw_table)
+    dropped = recover_dates(raw, Lake(spark, options.lake), options.date_layouts)
+    dropped.groupBy("outcome").count().show()
 
 
 def merge_history(spark: SparkSession, options: Namespace) -> None:
@@ -133,15 +150,24 @@ def load(spark: SparkSession, options: Namespace) -> None:
     """Load the curated CSVs, or typed reports, into the star schema."""
     warehouse, extracts = _warehouse(spark, options), _typed_rows(spark, options)
     if options.merge:
-        for feed, rows in extracts.items():
-            merge_facts(warehouse, rows, feed).groupBy("outcome").count().show()
+        for outcomes in merge_facts(warehouse, extracts).values():
+            outcomes.groupBy("outcome").count().show()
         warehouse.create_views()
     else:
+        if not options.allow_empty:
+            for feed, rows in extracts.items():
+                require_rows(rows, feed)
         for feed, count in load_extracts(warehouse, extracts).items():
             print(f"{feed.dataset}: {count} rows set aside")
     _show_size(warehouse)
 
 
+def repair_facts(spark: SparkSession, options: Namespace) -> None:
+    """Quarantine the stored facts that break a key or reference rule."""
+    for quarantine in repair.repair_facts(_warehouse(spark, options).open()).values():
+        quarantine.groupBy("reason").count().show()
+
+
 def repair_epiweeks(spark: SparkSession, options: Namespace) -> None:
     """Give the date dimension's Saturdays the epiweeks they lack."""
     warehouse = _warehouse(spark, options).open()
@@ -157,7 +183,8 @@ def publish(spark: SparkSession, options: Namespace) -> None:
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Take the latest run's responses to validated CSVs and, if asked, on to the warehouse."""
     lake, calendar = Lake(spark, options.lake), WeekCalendar[options.calendar]
-    run = Refresh(lake, options.data, latest_run(spark, options.data), calendar)
+    run_date = latest_run(spark, options.data)
+    run = Refresh(lake, options.data, run_date, calendar=calendar, selection=_selection(options))
     if options.warehouse:
         warehouse = _warehouse(spark, options)
         run.to_warehouse(warehouse)
@@ -166,11 +193,20 @@ def refresh(spark: SparkSession, options: Namespace) -> None:
         run.to_files()
 
 
+def backfill(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the curated CSVs and the warehouse from every raw snapshot."""
+    lake, warehouse = Lake(spark, options.lake), _warehouse(spark, options)
+    calendar, selection = WeekCalendar[options.calendar], _selection(options)
+    Backfill(lake, options.data, calendar=calendar, selection=selection).to_warehouse(warehouse)
+    _show_size(warehouse)
+
+
 def daily(spark: SparkSession, options: Namespace) -> None:
     """Run or resume one day's refresh, retrying stages that fail."""
     lake, warehouse = Lake(spark, options.lake), _warehouse(spark, options)
     delay, calendar = timedelta(seconds=options.retry_delay), WeekCalendar[options.calendar]
-    job = DailyRefresh(lake, warehouse, options.data, options.retries, delay, calendar)
+    selection = _selection(options)
+    job = DailyRefresh(lake, warehouse, options.data, options.retries, delay, calendar, selection)
     if not job.run(options.run_date):
         raise JobError(f"the run failed; its log is in {lake / 'runs'}/{options.run_date}")
     _show_size(warehouse)
@@ -203,6 +239,10 @@ def _chosen_feeds(options: Namespace) -> Sequence[Feed]:
     return [FEEDS_BY_CODE[options.feed]] if options.feed else FEEDS
 
 
+def _selection(options: Namespace) -> Selection:
+    return Selection(options.regions, options.first_week, options.last_week, options.row_limit)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(Lake(spark, options.lake), options.prefix)
 

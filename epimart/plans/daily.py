@@ -9,6 +9,7 @@ from time import sleep
 from epimart.errors import JobError
 from epimart.feeds import FLU, HOSPITAL
 from epimart.functions.dates import WeekCalendar
+from epimart.ingest.extracts import Selection
 from epimart.ingest.landing import run_dates
 from epimart.lake import Lake
 from epimart.plans.refresh import Refresh
@@ -44,6 +45,7 @@ class DailyRefresh:
     retries: int = DEFAULT_RETRIES
     retry_delay: timedelta = DEFAULT_RETRY_DELAY
     calendar: WeekCalendar = WeekCalendar.ISO
+    selection: Selection = Selection()
 
     def __post_init__(self) -> None:
         self.run_log = RunLog(self.lake)
@@ -84,7 +86,9 @@ class DailyRefresh:
         self, run_date: date, stage: str, stamp: str, finished: Mapping[str, dict]
     ) -> None:
         """Do one stage once. `finished` has the notes of the stages before it."""
-        refresh = Refresh(self.lake, self.data_dir, run_date, self.calendar)
+        refresh = Refresh(
+            self.lake, self.data_dir, run_date, calendar=self.calendar, selection=self.selection
+        )
         if feed := INGEST_STAGES.get(stage):
             refresh.ingest(feed, stamp)
         elif stage == "curate":

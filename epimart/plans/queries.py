@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from epimart.feeds import FEEDS, Feed
 from epimart.lake import Lake
 from epimart.operators.rows import union_all
+from epimart.plans.backfill import Backfill
 from epimart.plans.daily import DailyRefresh
 from epimart.plans.refresh import Refresh, latest_run
 from epimart.schemas import DIMENSIONS
@@ -37,7 +38,26 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.trial(spark, "refresh")
     warehouse = Warehouse.copy_of(lake, data_dir, DIMENSIONS)
     Refresh(lake, data_dir, latest_run(spark, data_dir), strict=False).to_warehouse(warehouse)
+    return _both_views(warehouse)
 
+
+def backfill_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a warehouse from every raw snapshot ever taken, and list the rows of both views."""
+    lake = Lake.trial(spark, "backfill")
+    warehouse = Warehouse.trial(lake)
+    Backfill(lake, data_dir, strict=False).to_warehouse(warehouse)
+    return _both_views(warehouse)
+
+
+def daily_refresh_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily refresh for every day of responses, and list how each run ended."""
+    lake = Lake.trial(spark, "daily")
+    refresh = DailyRefresh(lake, Warehouse.trial(lake), data_dir, retry_delay=timedelta(0))
+    refresh.run_all()
+    return refresh.run_log.summaries()
+
+
+def _both_views(warehouse: Warehouse) -> DataFrame:
     def view_rows(feed: Feed) -> DataFrame:
         shared_names = {
             feed.date: "full_date",
@@ -52,11 +72,3 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(view_rows, FEEDS)).select(
         *keys, "epiweek", "pct", "part_count", "total_count", "source_name"
     )
-
-
-def daily_refresh_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily refresh for every day of responses, and list how each run ended."""
-    lake = Lake.trial(spark, "daily")
-    refresh = DailyRefresh(lake, Warehouse.trial(lake), data_dir, retry_delay=timedelta(0))
-    refresh.run_all()
-    return refresh.run_log.summaries()

@@ -1,17 +1,19 @@
 """The two routes from a run's landed responses: to curated files, and on to the warehouse."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import KW_ONLY, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.curation.export import curate_archived
-from epimart.errors import CheckFailedError, JobError, MissingInputError
+from epimart.errors import CheckFailedError, MissingInputError
 from epimart.feeds import FEEDS, Feed
 from epimart.functions.dates import WeekCalendar
 from epimart.ingest import landing
+from epimart.ingest.extracts import Selection
 from epimart.lake import Lake
 from epimart.quality.reports import enforce
 from epimart.quality.smoke import probe_views
@@ -21,7 +23,7 @@ from epimart.sources.archive import ROWS, Snapshot
 from epimart.sources.tables import read_responses, read_table
 from epimart.warehouse.catalog import Warehouse
 from epimart.warehouse.load import load_extracts
-from epimart.warehouse.staging import has_storable_keys
+from epimart.warehouse.staging import require_rows
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +34,8 @@ def latest_run(spark: SparkSession, data_dir: str) -> date:
 
 
 @dataclass(frozen=True)
-class Refresh:
-    """The stages of one run over the responses in `data_dir`, and the routes that chain them.
+class Route:
+    """A way from the tables in `data_dir` into a lake, and the stages that follow curation.
 
     A stage that cannot do its work always raises. If `strict`, so does one that finds a feed
     empty or a check failed. Otherwise that is logged and the run goes on with what there is.
@@ -41,10 +43,48 @@ class Refresh:
 
     lake: Lake
     data_dir: str
-    run_date: date
+    _: KW_ONLY
     calendar: WeekCalendar = WeekCalendar.ISO
+    selection: Selection = Selection()
     strict: bool = True
 
+    def load(self, warehouse: Warehouse) -> None:
+        """Load the curated CSVs. An empty feed is noticed before the warehouse is touched."""
+
+        def read(feed: Feed) -> DataFrame:
+            curated = self.lake.curated(feed).read()
+            with self._findings():
+                require_rows(curated, feed)
+            return curated
+
+        load_extracts(warehouse, for_each(self.lake.spark, FEEDS, read))
+
+    def validate(self) -> None:
+        """Validate the curated CSVs."""
+        with self._findings():
+            enforce(validate_files(self.lake))
+
+    def smoke_test(self, warehouse: Warehouse) -> None:
+        """Validate the curated CSVs, and confirm that both views hold rows."""
+        with self._findings():
+            enforce(validate_files(self.lake), probe_views(warehouse))
+
+    @contextmanager
+    def _findings(self) -> Iterator[None]:
+        try:
+            yield
+        except (CheckFailedError, MissingInputError) as problem:
+            if self.strict:
+                raise
+            log.warning("%s", problem)
+
+
+@dataclass(frozen=True)
+class Refresh(Route):
+    """The stages of one day's run over the landed responses, and the routes that chain them."""
+
+    run_date: date
+
     def to_files(self) -> None:
         """Ingest and curate both feeds, then validate the files."""
         self._ingest_and_curate()
@@ -54,51 +94,26 @@ class Refresh:
         """Ingest and curate both feeds, load the warehouse, then run the smoke test."""
         self._ingest_and_curate()
         self.load(warehouse)
-        self._check(validate_files(self.lake), probe_views(warehouse))
+        self.smoke_test(warehouse)
 
     def ingest(self, feed: Feed, stamp: str) -> Snapshot:
         """Archive the feed's responses of this run as one snapshot."""
         responses = read_table(self.lake.spark, self.data_dir, feed.landed_table)
         landing.ingest(landing.fetched_on(responses, self.run_date), feed, self.lake, stamp)
         snapshot = Snapshot(self.run_date, stamp)
-        if not self.lake.archive(feed).holds(snapshot, ROWS):
-            self._flag(MissingInputError(f"no '{feed.code}' response of {self.run_date} is usable"))
+        with self._findings():
+            if not self.lake.archive(feed).holds(snapshot, ROWS):
+                raise MissingInputError(f"no '{feed.code}' response of {self.run_date} is usable")
         return snapshot
 
     def curate(self, snapshots: Mapping[Feed, Snapshot]) -> None:
         """Replace the curated CSVs and previews from archived snapshots."""
-        for_each(
-            self.lake.spark,
-            snapshots,
-            lambda feed: curate_archived(self.lake, feed, snapshots[feed], self.calendar),
-        )
-
-    def load(self, warehouse: Warehouse) -> None:
-        """Load the curated CSVs. An empty feed is noticed before the warehouse is touched."""
-
-        def read(feed: Feed) -> DataFrame:
-            curated = self.lake.curated(feed).read()
-            if curated.where(has_storable_keys(feed)).isEmpty():
-                self._flag(MissingInputError(f"{feed.dataset} has no row to load"))
-            return curated
 
-        load_extracts(warehouse, for_each(self.lake.spark, FEEDS, read))
+        def curate_feed(feed: Feed) -> None:
+            curate_archived(self.lake, feed, snapshots[feed], self.calendar, self.selection)
 
-    def validate(self) -> None:
-        """Validate the curated CSVs."""
-        self._check(validate_files(self.lake))
+        for_each(self.lake.spark, snapshots, curate_feed)
 
     def _ingest_and_curate(self) -> None:
         stamp = landing.new_stamp()
         self.curate(for_each(self.lake.spark, FEEDS, lambda feed: self.ingest(feed, stamp)))
-
-    def _check(self, *reports: DataFrame) -> None:
-        try:
-            enforce(*reports)
-        except CheckFailedError as failure:
-            self._flag(failure)
-
-    def _flag(self, problem: JobError) -> None:
-        if self.strict:
-            raise problem
-        log.warning("%s", problem)

@@ -2,12 +2,13 @@
 
 import os
 import uuid
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
+from itertools import product
 
 import pytest
 
 from epimart.cli import main
-from epimart.feeds import FLU, HOSPITAL
+from epimart.feeds import FEEDS, FLU, HOSPITAL
 from epimart.sources.database import URL_SETTING, Database
 from tests.support import flu_body, hospital_body, rows_of, write_tables
 
@@ -35,7 +36,7 @@ def in_warehouse(in_lake):
     return [*in_lake, "--prefix", f"test_{uuid.uuid4().hex}_"]
 
 
-def test_the_steps_one_by_one(data, in_lake, in_warehouse, capsys):
+def test_the_steps_one_by_one(data, in_lake, in_warehouse, empty_dir, capsys):
     for too_early in (["curate", *in_lake], ["validate", *in_lake], ["load", *in_warehouse]):
         assert main(too_early) == 1
     assert main(["ingest", *in_lake, *data]) == 0
@@ -50,11 +51,37 @@ def test_the_steps_one_by_one(data, in_lake, in_warehouse, capsys):
     assert main(["load", *in_warehouse]) == 0
     assert main(["repair-epiweeks", *in_warehouse]) == 0
     assert main(["load", "--merge", *in_warehouse]) == 0
+    assert main(["repair-facts", *in_warehouse]) == 0
+    assert main(["load", *in_warehouse, "--data", empty_dir]) == 1
     assert main(["smoke-test", "--warehouse", *in_warehouse]) == 0
     capsys.readouterr()
     statement = f"SELECT bed_utilization_pct FROM {in_warehouse[-1]}analytics.hospital_daily"
     assert main(["sql", statement, *in_warehouse]) == 0
     assert "90.0" in capsys.readouterr().out
+    assert main(["load", *in_warehouse, "--data", empty_dir, "--allow-empty"]) == 0
+    assert main(["smoke-test", "--warehouse", *in_warehouse]) == 1
+
+
+def test_a_backfill_takes_regions_weeks_and_a_row_limit(lake, in_warehouse, tmp_path):
+    saved = {"run_date": date(2025, 6, 1), "modified_at": datetime(2025, 6, 1)}
+    folder = write_tables(
+        tmp_path / "archive",
+        raw_snapshots=[{"feed": f.code, "file_path": f"{f.code}.csv", **saved} for f in FEEDS],
+        raw_cdc=[
+            {"snapshot_id": 1, "region": region, "epiweek": f"20250{week}"}
+            for region, week in product(["ca", "ny"], "123")
+        ],
+        raw_hhs=[
+            {"snapshot_id": 2, "state": state, "date": f"2025-01-0{day}"}
+            for state, day in product(["CA", "NY"], "123")
+        ],
+    )
+    command = ["backfill", *in_warehouse, "--data", folder, "--row-limit", "3", "--regions"]
+    assert main([*command, "tx"]) == 1
+    assert main([*command, "ny", "--first-week", "202502", "--last-week", "202502"]) == 0
+    assert rows_of(lake.curated(FLU).read(), "state", "epiweek") == [("NY", 202502)]
+    days = rows_of(lake.curated(HOSPITAL).read(), *HOSPITAL.grain)
+    assert [(state, day.day) for state, day in days] == [("CA", 2), ("CA", 3), ("NY", 3)]
 
 
 def test_a_refresh_can_be_published(spark, data, in_lake, in_warehouse):
@@ -98,6 +125,8 @@ def test_plain_files_can_be_ingested_or_curated_directly(lake, in_lake, tmp_path
 def test_audits_streams_and_queries(spark, in_lake, in_warehouse, awkward_dir, tmp_path):
     data, output = ["--data", awkward_dir], str(tmp_path / "answer")
     assert main(["audit", *in_lake, *data, "--feed", "cdc"]) == 0
+    assert main(["recover", *in_lake, *data]) == 0
+    assert main(["recover", *in_lake, *data, "--date-layouts", "MM/YY"]) == 1
     assert main(["merge-history", *in_lake, *data]) == 0
     assert main(["stream", "hospital_facts", *in_warehouse, *data]) == 0
     assert main(["query", "top_wili_weeks", *data, "--output", output]) == 0
