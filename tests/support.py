@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.equivalent_sql import with_shared_tables
@@ -46,6 +47,8 @@ _DEFAULTS = {
 
 def sample_data(scale: str) -> str:
     """The folder of one size of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from epimart.analytics import queries as analytics
@@ -13,11 +14,19 @@ from epimart.curation.inputs import read_newest_snapshot
 from epimart.equivalent_sql import equivalent_sql
 from epimart.feeds import FEEDS, FLU
 from epimart.ingest import landing
+from epimart.lake import Lake
 from epimart.named_queries import named_queries
 from epimart.operators.latest import keep_last
 from epimart.quality import queries as quality
 from epimart.sources.tables import read_table
-from tests.support import arrow_table, assert_matches_sql, duckdb_over, flu_body, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    duckdb_over,
+    flu_body,
+    rows_of,
+    write_tables,
+)
 
 # The JVM never compiles a longer method, and interpreting it is several times slower.
 JIT_LIMIT_BYTES = 8000
@@ -28,6 +37,10 @@ READ_ONLY = [
     for name, query in QUERIES.items()
     if query.__module__ in (analytics.__name__, quality.__name__)
 ]
+JOBS = """archive_entry_fields archive_raw_snapshots flu_as_known_on flu_revision_history
+    hospital_history_merge hospital_snapshot_diff recover_dropped_hospital_rows refresh_warehouse
+    merge_hospital_facts repair_fact_tables impute_beds_used epidemic_intensity_thresholds
+    seasonal_baseline nowcast_wili stream_warehouse_load""".split()
 
 
 @pytest.fixture
@@ -39,6 +52,19 @@ def explain(capsys):
     return plan_of
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that is written during the test."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        create(writer, table)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture(scope="module")
 def as_if_large(spark):
     """A session that plans as it would if no table were small enough to broadcast."""
@@ -48,12 +74,12 @@ def as_if_large(spark):
     return session
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
+@pytest.mark.parametrize("name", READ_ONLY + JOBS)
 def test_nothing_is_forced_into_a_broadcast_a_cross_join_or_python(
-    as_if_large, sample_dir, explain, name
+    as_if_large, awkward_dir, explain, written_plans, name
 ):
-    plan = explain(QUERIES[name](as_if_large, sample_dir))
-    assert not re.search("Broadcast|Cartesian|Python", plan)
+    plan = explain(QUERIES[name](as_if_large, awkward_dir))
+    assert not re.search("Broadcast|Cartesian|Python", "".join([plan, *written_plans]))
 
 
 @pytest.mark.parametrize("name", ["view_hospital_daily", "load_warehouse", "weekly_state_ranking"])
@@ -98,6 +124,43 @@ def test_a_body_is_parsed_once_for_its_entries(spark, sample_dir, explain):
     assert plan.count("from_json(StructField(result") == 1
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.code)
+def test_an_ingest_shuffles_the_bodies_once(as_if_large, sample_dir, tmp_path, written_plans, feed):
+    responses = read_table(as_if_large, sample_dir, feed.landed_table)
+    landing.ingest(responses, feed, Lake(as_if_large, str(tmp_path)), "stamp")
+    assert "".join(written_plans).count("Exchange") == 1
+
+
+def test_headers_are_cut_out_before_any_shuffle(as_if_large, sample_dir, written_plans):
+    quality.download_schema_drift(as_if_large, sample_dir)
+    (plan,) = written_plans
+    assert "body#" not in plan.rpartition("Exchange")[0]
+
+
+def test_a_load_deduplicates_each_feed_once(as_if_large, awkward_dir, written_plans):
+    QUERIES["load_warehouse"](as_if_large, awkward_dir)
+    assert sum("partial_max_by" in plan for plan in written_plans) == len(FEEDS)
+
+
+def test_a_refresh_reads_each_curated_csv_once_to_load_it(spark, awkward_dir, written_plans):
+    QUERIES["refresh_warehouse"](spark, awkward_dir)
+    scans = re.findall(r"FileScan csv \[(?:epiweek|report_date)#", "".join(written_plans))
+    assert len(scans) == len(FEEDS)
+
+
+def test_later_snapshots_are_skipped_and_leak_no_revision(spark, tmp_path, explain):
+    saved = [datetime(2026, 4, 9), datetime(2026, 4, 10, 23, 59), datetime(2026, 4, 11)]
+    figures = [(1, "202601", "1"), (1, "202602", "2"), (2, "202602", "3"), (3, "202602", "4")]
+    folder = write_tables(
+        tmp_path,
+        raw_snapshots=[{"feed": "cdc", "file_path": f"{t}.csv", "modified_at": t} for t in saved],
+        raw_cdc=[dict(zip(("snapshot_id", "epiweek", "wili"), f), region="ca") for f in figures],
+    )
+    known = QUERIES["flu_as_known_on"](spark, folder)
+    assert re.search(r"PushedFilters: .*In\(snapshot_id, \[1,2\]", explain(known))
+    assert rows_of(known, "wili_pct", "in_curated") == [(1.0, False), (3.0, True)]
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.code)
 @pytest.mark.parametrize("step", [clean, curate])
 def test_cleaning_code_is_small_enough_to_compile(as_if_large, sample_dir, explain, step, feed):
