@@ -54,8 +54,11 @@ _IMPLIED_ENDS = {
 }
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names that describe an element, as in `tag-social`, and generated ones, say nothing of its part.
-_INCIDENTAL_NAME = re.compile(r"(?:tag|category|author|has|with|no)[-_]|.*\d[a-zA-Z]")
+# Names such as `tag-social` and `x7ad9` say nothing of an element's part in the page.
+_INCIDENTAL_NAME = re.compile(r"(?:tag|category|author|has|with|no)[-_]")
+_GENERATED_NAME = re.compile(r"(?<!\S)\S*\d[a-zA-Z]\S*")
+_SERIAL_NUMBER = re.compile(r"[-_]\d+|\d{3,}")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -63,13 +66,14 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Node:
     """An element with its children, or a prose leaf with its blocks of text.
 
-    Nodes with equal `label` (tag, id and classes, without digits) may be aligned. The counts
-    cover the whole subtree.
+    Nodes with equal `label` (tag, id and classes, without serial numbers) may be aligned. `words`
+    are those of its id and classes. The counts cover the whole subtree.
     """
 
     tag: str
     label: str
     is_article: bool = False
+    words: frozenset[str] = frozenset()
     children: list["Node"] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
     chars: int = 0
@@ -104,9 +108,10 @@ class Node:
 
 def parse(html: str) -> Node:
     """The tree of a page, with character references decoded and white space collapsed."""
+    # The standard parser may raise at these two. A browser sees no character, and a comment.
+    readable = _ENDLESS_REFERENCE.sub("&#0", html).replace("<![", "<!-[")
     builder = _TreeBuilder()
-    # Outside XML, browsers read a marked section as a comment; the standard parser may raise.
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+    builder.feed(readable.removeprefix("\N{BYTE ORDER MARK}"))
     return builder.finish()
 
 
@@ -119,7 +124,6 @@ class _Open:
     owns: bool = False
     hidden: bool = False
     in_article: bool = False
-    words: frozenset[str] = frozenset()
 
 
 class _TreeBuilder(HTMLParser):
@@ -172,7 +176,7 @@ class _TreeBuilder(HTMLParser):
         parent, role = self._stack[-1], attributes.get("role")
         names = f"{attributes.get('id', '')} {attributes.get('class', '')}".split()
         telling = " ".join(name for name in names if not _INCIDENTAL_NAME.match(name))
-        words = frozenset(word.lower() for word in _NAME_WORD.findall(telling))
+        words = frozenset(map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", telling))))
         hidden = (
             parent.hidden
             or tag in _FURNITURE
@@ -187,8 +191,8 @@ class _TreeBuilder(HTMLParser):
         declared = tag, role, attributes.get("itemprop")
         is_article = not {"article", "main", "articleBody"}.isdisjoint(declared)
         self._depth += 1
-        node = Node(tag, " ".join([tag, *sorted(words)]), is_article)
-        return _Open(tag, node, owns=True, in_article=is_article or parent.in_article, words=words)
+        node = Node(tag, f"{tag} {_SERIAL_NUMBER.sub('', telling)}".strip(), is_article, words)
+        return _Open(tag, node, owns=True, in_article=is_article or parent.in_article)
 
     def _close_nearest(self, tags: set[str], unless_within: set[str]) -> None:
         if not any(self._open[tag] for tag in tags):
@@ -224,7 +228,7 @@ class _TreeBuilder(HTMLParser):
 
 def _remains(element: _Open) -> list[Node]:
     """What an element leaves to its parent: nothing, its headings, its children or itself."""
-    node, words = element.node, element.words
+    node, words = element.node, element.node.words
     if not node.chars or words & _LISTING_WORDS:
         return []
     if node.tag == "header" or "header" in words:

@@ -16,7 +16,10 @@ _AGREEMENT = 0.8
 _WITNESSES, _WITNESSES_IN_ARTICLE = 2, 3
 # Text in a declared article counts so many times when the article's region is chosen.
 _DECLARED_WEIGHT = 20
-# An unnamed neighbour of the region belongs to it if it has this share of the region's text.
+# So does, less strongly, text beside a title or in an element with one of these words in its name.
+_HINTED_WEIGHT = 3
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# A like neighbour of the region belongs to it if it has this share of the region's text.
 _NEIGHBOUR_SHARE = 0.2
 # Children are matched with those at most so many places away, so wide nodes take linear time.
 _BAND = 24
@@ -78,12 +81,13 @@ class _Wrapper:
         for page in pages:
             self._absorb(root, page, match_trees(root, page))
         self._template = {leaf for page in pages for leaf in self._constant_leaves(page)}
+        self._varying_chars = {node: self._own_varying_chars(node) for node in self._slot_of}
         for node, slot in self._slot_of.items():
-            slot.varying_chars += self._own_varying_chars(node)
+            slot.varying_chars += self._varying_chars[node]
 
     def article(self, page: Node) -> str:
         """The varying text of the page's main region."""
-        filled = [node for node in page.walk() if self._own_varying_chars(node)]
+        filled = [node for node in page.walk() if self._varying_chars[node]]
         if not filled:
             return ""
         region = self._region(max(filled, key=self._weight))
@@ -126,35 +130,54 @@ class _Wrapper:
         return slot.texts[tuple(leaf.blocks)] >= max(witnesses, _AGREEMENT * slot.pages)
 
     def _own_varying_chars(self, node: Node) -> int:
-        """The varying text that a node holds directly or in its own paragraphs, without links."""
+        """The varying text that a node holds directly or in its own paragraphs.
+
+        Below the top of the page, several like elements of one block each are paragraphs too.
+        Link text counts only in a declared article.
+        """
+        lines = Counter(child.label for child in node.children if _is_one_block(child))
+
+        def is_paragraph(child: Node) -> bool:
+            in_series = node in self._parent_of and _is_one_block(child) and lines[child.label] > 1
+            return child.tag == "p" or in_series
+
         own = [
             leaf
             for child in node.children
-            for leaf in (child.children if child.tag == "p" else [child])
+            for leaf in (child.children if is_paragraph(child) else [child])
             if leaf.tag == PROSE and leaf not in self._template
         ]
         links_count = node in self._declared
         return sum(leaf.chars - (0 if links_count else leaf.link_chars) for leaf in own)
 
     def _weight(self, node: Node) -> float:
-        """The varying text of a slot on all pages, so a short article is found by the long ones."""
-        chars = self._slot_of[node].varying_chars
-        return chars * (_DECLARED_WEIGHT if node in self._declared else 1)
+        """A slot's mean varying text, so that a short article is found by the long ones."""
+        slot = self._slot_of[node]
+        is_hinted = node.words & _CONTENT_WORDS or any(
+            child.titles and child not in self._template and (child.blocks or _is_heading(child))
+            for child in node.children
+        )
+        hint = _DECLARED_WEIGHT if node in self._declared else 1
+        return slot.varying_chars / slot.pages * hint * (_HINTED_WEIGHT if is_hinted else 1)
 
     def _region(self, core: Node) -> list[Node]:
-        """The `article` around the core, or else the core with its like and its headings."""
+        """The `article` around the core, or else the core with its like, its title and its lead."""
         ancestors = [core]
         while ancestors[-1] in self._parent_of:
             ancestors.append(self._parent_of[ancestors[-1]])
         if article := next((node for node in ancestors if node.tag == "article"), None):
             return [article]
         if len(ancestors) == 1:
-            return [core]
+            return [node for node in core.children if node.tag != "div" or _is_heading(node)]
 
         siblings = ancestors[1].children
         parts = {node for node in siblings if node is core or self._continues(core, node)}
-        end = max(place for place, node in enumerate(siblings) if node in parts) + 1
-        region = [n for n in siblings[:end] if n in parts or _is_heading(n) and not core.titles]
+        if not core.titles:
+            end = max(place for place, node in enumerate(siblings) if node in parts)
+            parts.update(filter(_is_heading, siblings[:end]))
+            if any(node.titles and node.blocks for node in siblings[:end]):
+                parts.update(node for node in siblings if node.tag in (PROSE, "p", "table"))
+        region = [node for node in siblings if node in parts]
         if len(ancestors) > 2 and not any(node.titles for node in region):
             outer = ancestors[2].children
             before = outer[: outer.index(ancestors[1])]
@@ -163,11 +186,15 @@ class _Wrapper:
 
     def _continues(self, core: Node, node: Node) -> bool:
         """Whether a sibling is another section of the same article."""
-        if node.label != core.label:
+        if node.label != core.label or (core.titles and node.label in ("div", "td")):
             return False
-        sizeable = self._own_varying_chars(node) > _NEIGHBOUR_SHARE * core.chars
-        return node.label not in ("div", "td") or sizeable and not core.titles
+        least = 0 if node.tag in ("section", "p") else _NEIGHBOUR_SHARE * core.chars
+        return self._varying_chars[node] > least
 
 
 def _is_heading(node: Node) -> bool:
     return node.heading_chars == node.chars
+
+
+def _is_one_block(node: Node) -> bool:
+    return node.tag == "div" and len(node.children) == 1 and len(node.children[0].blocks) == 1

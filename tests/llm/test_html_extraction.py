@@ -29,6 +29,10 @@ MARKED = [
     <td><h2>{title}</h2><P>{one}<blockquote>{two}</blockquote><tr><td>{noise}</table>""",
     """<div><h1>{title}</h1><section><p>{one}</section><div class=promo>{noise}</div>
     <section><p>{two}</section></div><div><div><b>reader</b><p>{noise}</div></div>""",
+    """<div class=c1>{noise}</div><div class=c2><h1>{title}</h1><div>{one}</div><div>{two}</div>
+    </div><div class=c3><p>{noise} {noise} {noise}<p>{noise} {noise} {noise} {noise}</div>""",
+    """<div class=x7ad9><h1>{title}</h1><p>{one}</p><div class=q1b>{two}</div></div>
+    <div class=k2z>{noise}</div>""",
 ]
 # Nothing but the other pages shows that the long passage and the last line are template.
 UNMARKED = f"""<div><p>{prose(0, 400)}</div><div><h1>{{title}}</h1><p>{{one}}</p>
@@ -93,9 +97,10 @@ def test_copies_of_an_article_do_not_make_it_template():
         ("<p>un<b>bro</i>ken</b> <a href='>'>link</a><!-- <p>x --></div>.", "unbroken link ."),
         ("<p>one<br>two<p>three <![odd]> <svg/>4 < 5<img src='cut", "one two three 4 < 5"),
         ("<p>a<span style='display: none'>b</span>c<script>if (a<b) {", "ac"),
+        ("<p>a&#" + "9" * 5000 + ";b", "a\N{REPLACEMENT CHARACTER}b"),
         ("<div>x" * 3000, " ".join("x" * 3000)),
     ],
-    ids=["references", "inline", "broken", "hidden", "deep"],
+    ids=["references", "inline", "broken", "hidden", "endless reference", "deep"],
 )
 def test_markup_is_read_as_a_browser_reads_it(markup, text):
     assert alone(f"<article>{markup}") == text
