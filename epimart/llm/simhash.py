@@ -12,6 +12,7 @@ over all 64 bits would need more than 10,000 copies.
 """
 
 import json
+import uuid
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, islice, repeat
@@ -116,9 +117,9 @@ def at_anchors(prints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _first_by_text(documents: DataFrame, key: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(key).orderBy("text"))
-    numbered = documents.select(F.struct("*").alias("row"), place.alias("place"))
-    return numbered.where(F.col("place") == 1).select("row.*")
+    place = f"place_{uuid.uuid4().hex}"
+    number = F.row_number().over(Window.partitionBy(key).orderBy("text"))
+    return documents.withColumn(place, number).where(F.col(place) == 1).drop(place)
 
 
 def _syndrome(half: Column) -> Column:
