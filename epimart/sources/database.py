@@ -1,6 +1,7 @@
 """Tables in a relational database, written and read over JDBC by the executors."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,6 +15,7 @@ USER_SETTING = "spark.epimart.database.user"
 PASSWORD_SETTING = "spark.epimart.database.password"
 CONNECTIONS_SETTING = "spark.epimart.database.connections"
 
+_INCOMING = "_incoming"
 _REFILL_ATTEMPTS = 3
 _ROWS_PER_REQUEST = 10_000
 
@@ -55,13 +57,14 @@ class Database:
         # Writers to one Derby table take turns, and several are slower than one.
         return cls(spark, f"jdbc:derby:{home}/db;create=true", connections=1)
 
-    def refill(self, table: str, rows: DataFrame, day: str, column_types: str) -> DataFrame:
-        """Empty and refill a table, keeping its definition, and return what it then holds.
+    def deliver(self, table: str, rows: DataFrame, day: str, column_types: str) -> None:
+        """Fill the table's twin `<table>_incoming`, from which `switch` will take the rows.
 
-        An absent table is created, with `column_types` in place of Spark's choices. Each task
+        Absent tables are created, with `column_types` in place of Spark's choices. Each task
         commits by itself, so one that is lost just after its commit runs twice and doubles its
-        rows; the count is therefore verified, and the table filled again if it is off.
+        rows; the count is therefore verified, and the twin filled again if it is off.
         """
+        twin, login = table + _INCOMING, dict(self.login)
         options = {
             "truncate": "true",
             "createTableColumnTypes": column_types,
@@ -69,20 +72,37 @@ class Database:
             "batchsize": _ROWS_PER_REQUEST,
         }
         with materialized(rows) as rows:
+            rows.limit(0).write.options(**options).jdbc(self.url, table, "ignore", login)
             sent = rows.count()
             for _ in range(_REFILL_ATTEMPTS):
-                rows.write.options(**options).jdbc(self.url, table, "overwrite", dict(self.login))
-                extent = self._extent(table, day)
-                if extent.row_count == sent:
-                    return self._read(table, day, extent)
-        raise JobError(f"{table} holds {extent.row_count} rows instead of {sent}")
+                rows.write.options(**options).jdbc(self.url, twin, "overwrite", login)
+                if (arrived := self._extent(twin, day).row_count) == sent:
+                    return
+        raise JobError(f"{twin} holds {arrived} rows instead of {sent}")
 
-    def _extent(self, table: str, day: str) -> Row:
-        query = f'(SELECT COUNT(*) AS n, MIN("{day}") AS a, MAX("{day}") AS z FROM {table}) extent'
-        extent = self.spark.read.jdbc(self.url, query, properties=dict(self.login))
-        return extent.toDF("row_count", "first_day", "last_day").first()
+    def switch(self, columns_of: Mapping[str, Iterable[str]]) -> None:
+        """Empty and refill tables with what was delivered, in one transaction inside the database.
+
+        The tables keep their definitions, and if anything fails they all keep their old rows.
+        """
+        jvm = self.spark.sparkContext._jvm
+        login = jvm.java.util.Properties()
+        login.putAll(dict(self.login))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, login)) as connection:
+            connection.setAutoCommit(False)
+            execute = connection.createStatement().execute
+            try:
+                for table, columns in columns_of.items():
+                    names = ", ".join(f'"{name}"' for name in columns)
+                    execute(f"DELETE FROM {table}")
+                    execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {table}{_INCOMING}")
+                connection.commit()
+            finally:
+                connection.rollback()
 
-    def _read(self, table: str, day: str, extent: Row) -> DataFrame:
+    def read(self, table: str, day: str) -> DataFrame:
+        """A table's rows, read by ranges of the column `day` over several connections."""
+        extent = self._extent(table, day)
         reader = self.spark.read.option("fetchsize", _ROWS_PER_REQUEST)
         if extent.first_day:
             reader = reader.options(
@@ -92,3 +112,8 @@ class Database:
                 numPartitions=self.connections,
             )
         return reader.jdbc(self.url, table, properties=dict(self.login))
+
+    def _extent(self, table: str, day: str) -> Row:
+        query = f'(SELECT COUNT(*) AS n, MIN("{day}") AS a, MAX("{day}") AS z FROM {table}) extent'
+        extent = self.spark.read.jdbc(self.url, query, properties=dict(self.login))
+        return extent.toDF("row_count", "first_day", "last_day").first()

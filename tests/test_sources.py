@@ -187,13 +187,17 @@ def test_a_refill_replaces_rows_and_undoes_a_task_that_ran_twice(spark, monkeypa
 
     def refill(*states, column_types="state VARCHAR(3)"):
         rows = session.createDataFrame([(state, DAY) for state in states], "state string, day date")
-        return rows_of(target.refill("reports", rows, "day", column_types), "state")
+        target.deliver("reports", rows, "day", column_types)
+        target.switch({"reports": rows.columns})
+        return rows_of(target.read("reports", "day"), "state")
 
     assert refill("NY") == [("NY",)]
 
     write, calls = DataFrameWriter.jdbc, []
 
     def write_twice_at_first(writer, url, table, mode, properties):
+        if mode == "ignore":
+            return
         for chosen_mode in [mode] if calls else [mode, "append"]:
             calls.append(write(writer, url, table, chosen_mode, properties))
 
@@ -203,3 +207,6 @@ def test_a_refill_replaces_rows_and_undoes_a_task_that_ran_twice(spark, monkeypa
 
     with pytest.raises(Exception, match="truncation"):
         refill("the first definition is kept", column_types="state VARCHAR(99)")
+    with pytest.raises(Exception, match="ABSENT"):
+        target.switch({"reports": ["state", "day"], "absent": ["state"]})
+    assert target.read("reports", "day").count() == 3
