@@ -154,8 +154,8 @@ def _outcomes(
     if stored is None:
         stored = warehouse.facts_in(feed.fact_table, _periods(warehouse, keyed, feed.fact_table))
     measures = F.struct(*feed.fact_measures)
-    old = stored.select(
-        *FACT_GRAIN, feed.fact_id, measures.alias("old"), F.col("row_id").alias("old_row_id")
+    old = with_natural_keys(stored, feed, dimensions).select(
+        *feed.grain, feed.fact_id, measures.alias("old"), F.col("row_id").alias("old_row_id")
     )
     outcome = F.when(F.isnull("old"), INSERTED).when(F.col("old") == measures, UNCHANGED)
     derived = {
@@ -163,7 +163,7 @@ def _outcomes(
         "outcome": outcome.otherwise(UPDATED),
         "is_newer": F.coalesce(F.col("row_id") > F.col("old_row_id"), F.lit(True)),
     }
-    return keyed.join(old, list(FACT_GRAIN), "left").withColumns(derived).drop("old", "old_row_id")
+    return keyed.join(old, feed.grain, "left").withColumns(derived).drop("old", "old_row_id")
 
 
 def _draft_changes(
