@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epimart.llm import bpe, language, mixing, pii, queries, simhash
 from epimart.llm.pii_examples import labelled_examples
+from epimart.operators.rows import filter_parsed
 from epimart.sources.scratch import materialize
 from epimart.sources.tables import read_as_stored
 
@@ -27,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.train(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}")).select(COLUMNS)
-    accepted = language.identify(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    accepted = filter_parsed(language.identify(docs, model), F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
