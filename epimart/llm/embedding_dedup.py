@@ -52,8 +52,8 @@ def group_similar_vectors(
         raise ValueError("threshold must be above 0 and at most 1")
     rows = _with_digests(embeddings)
     points = _distinct_points(rows)
-    places, crowded = grow(points, threshold, forest)
-    cliques = _cliques(points, places, crowded, threshold)
+    places, crowd = grow(points, threshold, forest)
+    cliques = _cliques(crowd, threshold)
 
     tiles = tiled(_leaf_members(points, places, cliques), NODE, "point", tile_size)
     found = tiles.mapInArrow(
@@ -99,14 +99,11 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     return materialize(points.drop("label"), "points")
 
 
-def _cliques(
-    points: DataFrame, places: DataFrame, crowded: DataFrame, threshold: float
-) -> DataFrame:
+def _cliques(crowd: DataFrame, threshold: float) -> DataFrame:
     """The points in the core of a crowded leaf, with the largest such leaf as their `clique`."""
-    members = places.join(crowded, NODE).join(points.drop("group"), "point")
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _CLIQUE_SLACK
     lengths = F.col("norm") * F.sqrt(dot("centre", "centre"))
-    core = members.where(dot("vector", "centre") > half_angle_cosine * lengths)
+    core = crowd.where(dot("vector", "centre") > half_angle_cosine * lengths)
     largest = F.max(F.struct("size", "node"))["node"].alias("clique")
     chosen = core.groupBy("point", "group", "first_id", "copies").agg(largest)
     return materialize(chosen.where(F.col("clique") != _NO_CLIQUE), "cliques")

@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from statistics import NormalDist
 
 import numpy as np
@@ -61,31 +62,31 @@ class Forest:
 def grow(points: DataFrame, threshold: float, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """Place every point in the leaves of every tree.
 
-    Returns the places (`point`, `group`, `node`), and the leaves that remain crowded, with their
-    `size` and `centre`. A leaf is not split again once its members' mean cosine reaches
-    `threshold`: they are copies of each other, and would all spill.
+    Returns the places (`point`, `group`, `node`), and the points of the leaves that remain crowded,
+    each with its leaf's `node`, `size` and `centre`. A leaf that is crowded only by copies of one
+    vector is not split again, since they would all spill.
     """
-    margin = forest.spill * _link_distance(threshold)
+    margin, capacity = forest.spill * _link_distance(threshold), 4 * forest.leaf_size
+    size, mean_cosine = F.col("size"), dot("centre", "centre")
 
-    def split(places: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
-        depth = F.greatest(F.ceil(F.log2(F.col("size") / forest.leaf_size)), F.lit(0))
-        members = places.join(nodes, NODE).join(points.drop("group"), "point")
-        rows = members.select("point", *NODE, "vector", "norm", "centre", depth.alias("depth"))
+    def split(members: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
+        depth = F.greatest(F.ceil(F.log2(size / forest.leaf_size)), F.lit(0)).alias("depth")
+        rows = members.join(nodes, NODE).select("point", *NODE, "vector", "norm", "centre", depth)
         return rows.mapInArrow(partial(_route, trees, margin), "point long, group long, node long")
 
-    roots = points.select("point", "group", F.xxhash64("group", F.lit(forest.seed)).alias("node"))
-    groups = _larger_nodes(roots, points, 1)
-    largest = groups.agg(F.max("size")).first()[0] or 0
+    roots = points.withColumn("node", F.xxhash64("group", F.lit(forest.seed)))
+    groups = _centres(roots).where(size > 1)
+    largest = groups.agg(F.max(size)).first()[0] or 0
     places = materialize(split(roots, groups, forest.trees(largest, threshold)), "leaves")
-    crowded = _larger_nodes(places, points, 4 * forest.leaf_size)
-    for _ in range(forest.resplits):
-        loose = crowded.where(dot("centre", "centre") < threshold)
-        if loose.isEmpty():
-            break
+    for resplits in count():
+        large = places.groupBy(*NODE).count().where(F.col("count") > capacity).drop("count")
+        crowd = places.join(materialize(large, "crowded"), NODE).join(points.drop("group"), "point")
+        crowded = _centres(crowd)
+        loose = crowded.where((mean_cosine < threshold) & (size * (1 - mean_cosine) > capacity))
+        if resplits == forest.resplits or loose.isEmpty():
+            return places, crowd.join(crowded, NODE)
         settled = places.join(loose, NODE, "left_anti")
-        places = materialize(split(places, loose, 1).unionByName(settled), "leaves")
-        crowded = _larger_nodes(places, points, 4 * forest.leaf_size)
-    return places, crowded
+        places = materialize(split(crowd, loose, 1).unionByName(settled), "leaves")
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
@@ -107,16 +108,12 @@ def _link_distance(threshold: float) -> float:
     return math.sqrt(2 - 2 * threshold)
 
 
-def _larger_nodes(places: DataFrame, points: DataFrame, limit: int) -> DataFrame:
-    """The nodes with more than `limit` points, with their `size` and their mean as `centre`."""
-    sizes = places.groupBy(*NODE).agg(F.count("*").alias("size")).where(F.col("size") > limit)
-    members = places.join(materialize(sizes, "node-sizes"), NODE)
-    values = members.join(points.drop("group"), "point").select(
-        *NODE, "size", "norm", F.posexplode("vector").alias("axis", "value")
-    )
+def _centres(members: DataFrame) -> DataFrame:
+    """Each node's number of points as `size`, and their mean as `centre`."""
+    values = members.select(*NODE, "norm", F.posexplode("vector").alias("axis", "value"))
     total = F.sum((F.col("value") / F.col("norm") / _CENTRE_UNIT).cast("long"))
-    means = values.groupBy(*NODE, "size", "axis").agg(
-        (total * _CENTRE_UNIT / F.col("size")).alias("mean")
+    means = values.groupBy(*NODE, "axis").agg(
+        F.count("*").alias("size"), (total * _CENTRE_UNIT / F.count("*")).alias("mean")
     )
     centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
     return materialize(means.groupBy(*NODE, "size").agg(centre.alias("centre")), "centres")

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from epimart.llm.embedding_dedup import group_similar_vectors
-from epimart.llm.spill_forest import Forest
+from epimart.llm.spill_forest import Forest, grow
 from tests.llm.corpus import smallest_reachable, table
 from tests.support import assert_same_rows, rows_of
 
@@ -54,6 +54,19 @@ def test_a_hot_group_is_counted_exactly_through_cliques_and_tiles(spark):
     assert_same_rows(grouped.collect(), expected)
 
 
+def test_leaves_that_a_topic_crowds_are_split_again(spark):
+    chance = np.random.default_rng(2)
+    vectors = at_cosine(np.repeat(np.eye(32)[:1] * [[1], [-1]], 500, axis=0), 0.8, chance)
+    rows = [(point, 0, vector, 1.0) for point, vector in enumerate(vectors.tolist())]
+    points = spark.createDataFrame(rows, ["point", "group", "vector", "norm"])
+    largest = []
+    for resplits in (0, 1):
+        places, _ = grow(points, 0.99, Forest(leaf_size=4, min_trees=3, resplits=resplits))
+        assert places.select("point").distinct().count() == len(rows)
+        largest.append(max(rows_of(places.groupBy("node").count(), "count")))
+    assert largest[1] < largest[0]
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + n, vector, 0) for n, vector in enumerate(alone)]
