@@ -15,6 +15,8 @@ from epimart.llm.batches import text_or_empty
 from epimart.llm.chat_template import ASSISTANT, MARKERS, SYSTEM, parse_turns, render_turn, unescape
 from epimart.sources.scratch import materialize
 
+SECTION = ["conv_id", "section", "n_sections"]
+
 _MARKER_TOKENS = 2
 
 
@@ -52,6 +54,8 @@ def format_windows(
     - `loss_spans`: `start` and `end` of each new assistant text, in code points, end exclusive.
     - `over_budget`: a turn that does not fit beside the system turn is kept whole, alone and
       flagged.
+    - `section`, from 0, and `n_sections` of the conversation. The windows are partitioned by
+      `conv_id` and `section`, so grouping by those two moves no text.
 
     A null role or text is empty. Turns are ordered by `turn`, nulls last, then by role and text,
     and a repeated row is a turn of its own. The system turn is the first turn, if it has that
@@ -64,7 +68,7 @@ def format_windows(
     turns = F.col("turns")
     windows = F.transform(_choose_spans(turns, budget), lambda span: _render(turns, span))
     before = F.col("section") * budget.section_turns - F.col("n_carried")
-    return sections.select("conv_id", before.alias("before"), F.inline_outer(windows)).select(
+    return sections.select(*SECTION, before.alias("before"), F.inline_outer(windows)).select(
         "conv_id",
         (F.col("before") + F.col("first")).alias("first_turn"),
         "text",
@@ -72,6 +76,8 @@ def format_windows(
         "n_repeated",
         "loss_spans",
         (F.col("n_tokens") > budget.max_tokens).alias("over_budget"),
+        "section",
+        "n_sections",
     )
 
 
@@ -102,7 +108,7 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     long = materialize(sizes.where(F.col("n_turns") > budget.section_turns), "long-conversations")
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     short = rows.join(long, is_long, "left_anti").withColumns(
-        {"section": F.lit(0).cast("long"), "carried": F.lit(False)}
+        {"section": F.lit(0), "n_sections": F.lit(1), "carried": F.lit(False)}
     )
 
     position, final = F.col("position"), F.col("n_turns") - 1
@@ -113,6 +119,7 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     cut = (
         _with_positions(rows.join(long, is_long), budget.section_turns)
         .withColumn("section", F.explode(F.sequence(own, last)))
+        .withColumn("n_sections", F.ceil(F.col("n_turns") / budget.section_turns))
         .withColumn("carried", F.col("section") != own)
     )
     return short.unionByName(cut.select(short.columns))
@@ -154,7 +161,7 @@ def _gather(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFr
         "char_end",
         render_turn(role, text).alias("rendered"),
     )
-    return summed.groupBy("conv_id", "section").agg(
+    return summed.groupBy(SECTION).agg(
         F.sort_array(F.collect_list(turn)).alias("turns"), F.count_if("carried").alias("n_carried")
     )
 

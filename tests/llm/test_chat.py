@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from epimart.llm.chat import Budget, format_windows, read_back
+from epimart.llm.chat import SECTION, Budget, format_windows, read_back
 from epimart.llm.chat_template import CONTROL_STRINGS, MARKERS, escape, unescape
 from tests.llm.corpus import prose, table
 from tests.support import assert_same_rows
@@ -40,7 +40,8 @@ def plain_windows(turns, budget):
             if role == "assistant" and place >= first:
                 loss.append((len(text), len(text) + len(said)))
             text += said + MARKERS[role][1]
-        yield first, text, cost(places), places.index(first), loss, not fits(start, last)
+        section = first // budget.section_turns, -(-len(turns) // budget.section_turns)
+        yield first, text, cost(places), places.index(first), loss, not fits(start, last), *section
 
 
 def test_windows_match_a_plain_layout(spark):
@@ -94,6 +95,15 @@ def test_no_turns_give_no_windows(spark):
     assert format_windows(table(spark, COLUMNS, [])).count() == 0
 
 
+def test_grouping_by_section_adds_no_shuffle(spark, capsys):
+    def shuffles(result):
+        result.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+    windows = format_windows(table(spark, COLUMNS, [(1, 0, "user", "hello")]))
+    assert shuffles(windows.groupBy(SECTION).agg(F.collect_list("text"))) == shuffles(windows)
+
+
 def test_no_python_runs_on_the_executors(spark, sample_dir, capsys):
     read_back(format_windows(spark.read.parquet(f"{sample_dir}/conversations.parquet"))).explain()
     plan = capsys.readouterr().out
