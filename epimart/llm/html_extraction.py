@@ -21,7 +21,9 @@ def host_of(url: Column | str) -> Column:
     return F.regexp_extract(F.lower(F.trim(text_or_empty(url))), authority, 1)
 
 
-def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, cohort_pages: int = 64, spread_hosts: int = 1_000_000
+) -> DataFrame:
     """The article of every page, without template, menus, adverts, forms, scripts and comments.
 
     Reads `page_id`, `url` and `html`, and ignores other columns. Returns, for each input row,
@@ -33,17 +35,24 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     tasks, and a task holds one cohort at a time. A page that is alone on its host, or whose URL
     has none, is judged by its markup and by where its text lies. Repeated pages count once
     towards the template, and get the same text. No rows give no rows.
+
+    Only a host with more than one in `spread_hosts` of all pages is spread. There are fewer than
+    `spread_hosts` of those, which bounds the broadcast of two numbers for each. A smaller host
+    goes to one task, which cuts it into cohorts as its pages pass.
     """
     rows = pages.select(
         "page_id", "url", text_or_empty("html").alias("html"), host_of("url").alias("host")
     )
-    sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("cohorts"))
-    large_hosts = materialize(sizes.where(F.col("cohorts") > 1), "large-hosts")
+    keyed = rows.withColumn("host_hash", F.xxhash64("host"))
+    is_large = F.col("count") > max(cohort_pages, pages.count() // spread_hosts)
+    cohorts = F.ceil(F.col("count") / cohort_pages).alias("cohorts")
+    sizes = keyed.groupBy("host_hash").count().where(is_large).select("host_hash", cohorts)
+    large_hosts = F.broadcast(materialize(sizes, "large-hosts"))
 
     luck = F.xxhash64("page_id", "url", "html")
     share = F.pmod(luck, F.coalesce("cohorts", F.lit(1)))
     dealt = (
-        rows.join(large_hosts, "host", "left")
+        keyed.join(large_hosts, "host_hash", "left")
         .select(*rows.columns, F.when(F.col("host") == "", luck).otherwise(share).alias("cohort"))
         .repartition("host", "cohort")
         .sortWithinPartitions("host", "cohort", "page_id", "url", "html")
@@ -59,16 +68,23 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
 
 def _cohorts(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
-    """The sorted rows, cohort by cohort. One of unusually many or large pages comes in parts."""
-    held, held_key, held_size = [], None, 0
+    """The sorted rows, cohort by cohort. One of many or large pages comes in parts.
+
+    A part is half of what is held, so that the last part is never a few pages without witnesses.
+    """
+    held, sizes, held_key = [], [], None
     for batch in batches:
         keys = zip(batch["host"].to_pylist(), batch["cohort"].to_pylist())
         for row, (key, size) in enumerate(zip(keys, pc.binary_length(batch["html"]).to_pylist())):
-            full = len(held) == max_pages or held_size + size > _COHORT_BYTES
-            if held and (full or key != held_key):
+            if held and key != held_key:
                 yield pa.concat_batches(held)
-                held, held_size = [], 0
+                held, sizes = [], []
+            while held and (len(held) == max_pages or sum(sizes) + size > _COHORT_BYTES):
+                half = (len(held) + 1) // 2
+                yield pa.concat_batches(held[:half])
+                del held[:half], sizes[:half]
             held.append(batch[row : row + 1])
-            held_key, held_size = key, held_size + size
+            sizes.append(size)
+            held_key = key
     if held:
         yield pa.concat_batches(held)

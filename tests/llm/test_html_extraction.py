@@ -72,6 +72,13 @@ def test_each_host_gets_its_own_wrapper_and_odd_pages_their_stated_text(spark):
     assert_same_rows(extract_main_text(pages, cohort_pages=20).collect(), expected)
 
 
+def test_a_host_that_is_not_spread_has_no_part_too_small_to_show_its_template(spark):
+    cases = {seed: page(UNMARKED, seed) for seed in range(1, 42)}
+    pages = table(spark, COLUMNS, [(id_, "//a.example", case[0]) for id_, case in cases.items()])
+    found = extract_main_text(pages, cohort_pages=5, spread_hosts=1).collect()
+    assert {row.page_id: row.text for row in found} == {id_: case[1] for id_, case in cases.items()}
+
+
 def test_no_pages_give_none(spark):
     assert extract_main_text(table(spark, COLUMNS, [])).count() == 0
 
