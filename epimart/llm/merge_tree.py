@@ -3,10 +3,12 @@
 Leaf i of a word's tree holds the rank of the pair that starts at symbol i, with i in its low bits,
 and an inner node holds the minimum below it. The root is therefore the leftmost pair of the lowest
 rank. A merge changes three leaves, and each change repairs one path, so a word of n symbols takes
-O(n log n) steps. Words that need trees of the same size are merged side by side.
+O(n log n) steps. Words that need trees of the same size are merged side by side in NumPy, and the
+last few, for which a step over arrays costs more than it saves, in trees of their own.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -17,6 +19,7 @@ _LOW_BITS = (1 << _ID_BITS) - 1
 _NO_PAIR = np.iinfo(np.int64).max
 _EMPTY = -1
 _CELLS_IN_CACHE = 1 << 14
+_FEW_WORDS = 8
 
 
 class Merges:
@@ -56,7 +59,7 @@ class Merges:
         before, after = np.roll(cells, 1, axis=1).ravel(), np.roll(cells, -1, axis=1).ravel()
         trees = _MinTrees(self._leaves(rows, np.roll(rows, -1, axis=1), cells))
         symbols, words = rows.ravel(), np.arange(len(rows))
-        while len(words := words[trees.roots[words] != _NO_PAIR]):
+        while len(words := words[trees.roots[words] != _NO_PAIR]) > _FEW_WORDS:
             best = trees.roots[words]
             cell = best & _LOW_BITS
             previous, absorbed = before[cell], after[cell]
@@ -66,6 +69,39 @@ class Merges:
             trees.update(absorbed, _NO_PAIR)
             trees.update(cell, self._leaves(merged, symbols[following], cell))
             trees.update(previous, self._leaves(symbols[previous], merged, previous))
+        for word in words:
+            filled = rows[word] != _EMPTY
+            rows[word, filled] = self._merge_alone(rows[word, filled].tolist())
+
+    def _merge_alone(self, word: list[int]) -> list[int]:
+        """`_merge_rows` for one word, with a tree whose updates stop where nothing changes."""
+        symbols, width, rank_of = [*word, _EMPTY], 1 << len(word).bit_length(), self._rank_of
+        before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
+        tree = [_NO_PAIR] * (2 * width)
+
+        def update(cell: int) -> None:
+            rank = rank_of.get(symbols[cell] << _ID_BITS | symbols[after[cell]])
+            node, least = width + cell, _NO_PAIR if rank is None else rank << _ID_BITS | cell
+            while node and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])
+
+        for cell in range(len(word)):
+            update(cell)
+        while (best := tree[1]) != _NO_PAIR:
+            cell = best & _LOW_BITS
+            absorbed, following = after[cell], after[after[cell]]
+            symbols[cell], symbols[absorbed] = int(self._merged[best >> _ID_BITS]), _EMPTY
+            after[cell], before[following] = following, cell
+            update(absorbed)
+            update(cell)
+            if cell:
+                update(before[cell])
+        return symbols[:-1]
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return dict(zip(self._pairs[:-1].tolist(), self._ranks.tolist()))
 
 
 def _by_width(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
