@@ -10,11 +10,11 @@ The tables here describe *points*: `point` (an id), `group` (only points of one
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from statistics import NormalDist
+from statistics import NormalDist, fmean
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +30,25 @@ NODE = ["group", "node"]
 # Centres are summed as integers in this unit, so that they do not depend on the order of rows.
 _CENTRE_UNIT = 2.0**-20
 _VALUES_IN_MEMORY = 1 << 18
+# Evenly spaced shifts of a plane, to average over.
+_SHIFTS = [(step + 0.5) / 16 - 0.5 for step in range(16)]
+
+# A point's number of trees, from the size of its set, the threshold and its spread.
+_TreeCount = Callable[[int, float, float], int]
 
 
 @dataclass(frozen=True)
 class Forest:
     """How the trees are grown.
 
-    Splits aim at `leaf_size` points, and a leaf with over four times as many is crowded and split
-    again, up to `resplits` times. `spill` is the reach of the overlap on each side of a plane, as a
-    share of the distance at which vectors link. There are at least `min_trees` trees, and enough
-    that a pair just at the threshold is expected to share a leaf with probability `recall`.
+    Splits aim at `leaf_size` points, and a leaf with over four times as many is crowded and may be
+    split again, up to `resplits` times. `spill` is the reach of the overlap on each side of a
+    plane, as a share of the distance at which vectors link. A point enters at least `min_trees`
+    trees, and enough that a pair just at the threshold is expected to share a leaf with
+    probability `recall` after all resplits.
+
+    A point's `spread` is its distance from the centre of the set that is split. Planes pass near
+    that centre, so they part the pairs around it most often, and those enter more trees.
     """
 
     leaf_size: int = 128
@@ -49,44 +58,73 @@ class Forest:
     resplits: int = 3
     seed: int = 0
 
-    def trees(self, points: int, threshold: float) -> int:
-        """The number of trees for a group of so many points."""
-        normal, gap = NormalDist(), 2 * self.spill
+    def trees(self, points: int, threshold: float, spread: float = 1.0) -> int:
+        """The number of trees for one of a group's points, with room for what resplits lose."""
+        needed = self._needed(points, threshold, spread, self.recall**self.resplits)
+        return max(self.min_trees, needed)
+
+    def subtrees(self, points: int, threshold: float, spread: float) -> int:
+        """The number of trees for one of a crowded leaf's points."""
+        return self._needed(points, threshold, spread, 1.0)
+
+    def worth_splitting(self, points: int, threshold: float, spread: float) -> bool:
+        """Whether all the subtrees of a leaf together are expected to halve its comparisons."""
+        if not spread:
+            return False
+        below, margin = NormalDist(0, spread).cdf, self.spill * _link_distance(threshold)
+        parted = fmean(2 * below(shift - margin) * below(-shift - margin) for shift in _SHIFTS)
+        together = (1 - parted) ** self._depth(points)
+        return self.subtrees(points, threshold, spread) * together < 0.5
+
+    def _needed(self, points: int, threshold: float, spread: float, kept_later: float) -> int:
+        normal, gap, distance = NormalDist(), 2 * self.spill, _link_distance(threshold)
         beyond_overlap = 2 * (normal.pdf(gap) - gap * normal.cdf(-gap))
-        parted = normal.pdf(0) * _link_distance(threshold) * beyond_overlap
-        missed = 1 - (1 - parted) ** math.ceil(math.log2(max(points / self.leaf_size, 1)))
-        needed = math.log(1 - self.recall) / math.log(missed) if missed else 1
-        return max(self.min_trees, math.ceil(needed))
+        # How densely planes lie at the middle of a pair. Their shift keeps that from exceeding 1.
+        middle = math.sqrt(max(spread**2 - distance**2 / 4, 0))
+        density = 2 * normal.cdf(0.5 / middle) - 1 if middle else 1
+        # Far apart, a pair lies on both sides of at most every second plane.
+        parted = min(density * distance * beyond_overlap, 0.5)
+        found = kept_later * (1 - parted) ** self._depth(points)
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-found)) if found < 1 else 1
+
+    def _depth(self, points: int) -> int:
+        return math.ceil(math.log2(max(points / self.leaf_size, 1)))
 
 
 def grow(points: DataFrame, threshold: float, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """Place every point in the leaves of every tree.
+    """Place every point in the leaves of its trees.
 
     Returns the places (`point`, `group`, `node`), and the points of the leaves that remain crowded,
-    each with its leaf's `node`, `size` and `centre`. A leaf that is crowded only by copies of one
-    vector is not split again, since they would all spill.
+    each with its leaf's `node`, `size` and `centre`. A leaf that is crowded by copies of one vector
+    or by a dense topic stays whole, since planes part its links about as often as its other pairs.
     """
     margin, capacity = forest.spill * _link_distance(threshold), 4 * forest.leaf_size
     size, mean_cosine = F.col("size"), dot("centre", "centre")
 
-    def split(members: DataFrame, nodes: DataFrame, trees: int) -> DataFrame:
+    def split(members: DataFrame, nodes: DataFrame, trees: _TreeCount) -> DataFrame:
         depth = F.greatest(F.ceil(F.log2(size / forest.leaf_size)), F.lit(0)).alias("depth")
-        rows = members.join(nodes, NODE).select("point", *NODE, "vector", "norm", "centre", depth)
-        return rows.mapInArrow(partial(_route, trees, margin), "point long, group long, node long")
+        rows = members.join(nodes, NODE)
+        rows = rows.select("point", *NODE, "vector", "norm", "centre", "size", depth)
+        route = partial(_route, trees, threshold, margin)
+        return rows.mapInArrow(route, "point long, group long, node long")
+
+    @F.udf("boolean", useArrow=False)
+    def worth_splitting(members: int, cosine: float) -> bool:
+        return forest.worth_splitting(members, threshold, math.sqrt(max(1 - cosine, 0)))
 
     roots = points.withColumn("node", F.xxhash64("group", F.lit(forest.seed)))
     groups = _centres(roots).where(size > 1)
-    largest = groups.agg(F.max(size)).first()[0] or 0
-    places = materialize(split(roots, groups, forest.trees(largest, threshold)), "leaves")
+    places = materialize(split(roots, groups, forest.trees), "leaves")
     for resplits in count():
         large = places.groupBy(*NODE).count().where(F.col("count") > capacity).drop("count")
         crowd = places.join(materialize(large, "crowded"), NODE).join(points.drop("group"), "point")
         crowded = _centres(crowd)
         loose = crowded.where((mean_cosine < threshold) & (size * (1 - mean_cosine) > capacity))
+        loose = loose.where(worth_splitting(size, mean_cosine))
         if resplits == forest.resplits or loose.isEmpty():
             return places, crowd.join(crowded, NODE)
         settled = places.join(loose, NODE, "left_anti")
-        places = materialize(split(crowd, loose, 1).unionByName(settled), "leaves")
+        places = materialize(split(crowd, loose, forest.subtrees).unionByName(settled), "leaves")
 
 
 def dot(left: Column | str, right: Column | str) -> Column:
@@ -120,13 +158,18 @@ def _centres(members: DataFrame) -> DataFrame:
 
 
 def _route(
-    trees: int, margin: float, batches: Iterator[pa.RecordBatch]
+    trees: _TreeCount, threshold: float, margin: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in _of_equal_length(batches):
         point, group, node, depth = numbers(rows, "point", "group", "node", "depth")
         offsets = unit_vectors(rows) - _matrix(rows["centre"])
-        for tree in range(trees):
-            for row, leaf in _descend(offsets, scramble(node, tree), depth, margin):
+        sizes, spreads = rows["size"].to_pylist(), np.linalg.norm(offsets, axis=1).tolist()
+        needed = np.array([trees(size, threshold, spread) for size, spread in zip(sizes, spreads)])
+        for tree in range(needed.max()):
+            entering = np.flatnonzero(needed > tree)
+            root = scramble(node[entering], tree)
+            for arrived, leaf in _descend(offsets[entering], root, depth[entering], margin):
+                row = entering[arrived]
                 yield pa.record_batch({"point": point[row], "group": group[row], "node": leaf})
 
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from epimart.llm.embedding_dedup import group_similar_vectors
 from epimart.llm.spill_forest import Forest, grow
@@ -67,6 +68,22 @@ def test_leaves_that_a_topic_crowds_are_split_again(spark):
     assert largest[1] < largest[0]
 
 
+@pytest.mark.parametrize(
+    ("threshold", "mutual_cosine", "min_trees"), [(0.93, 0.9, 8), (0.98, 0.7, 1)]
+)
+def test_a_topic_that_crowds_leaves_keeps_its_links(spark, threshold, mutual_cosine, min_trees):
+    chance = np.random.default_rng(3)
+    loners = unit(chance.normal(size=(800, 64)))
+    topic = at_cosine(np.repeat(loners[:1], 600, axis=0), math.sqrt(mutual_cosine), chance)
+    vectors = np.vstack([loners[1:], topic, at_cosine(topic, threshold + 1e-4, chance)])
+    expected = (vectors @ vectors.T >= threshold).sum(axis=1) - 1
+    forest = Forest(leaf_size=4, min_trees=min_trees)
+    grouped = group_similar_vectors(one_label(spark, vectors), threshold, forest)
+    found = np.array(sorted(rows_of(grouped, "vec_id", "n_links")))[:, 1]
+    assert (found <= expected).all()
+    assert found.sum() >= 0.99 * expected.sum()
+
+
 def test_odd_vectors_have_their_stated_results(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + n, vector, 0) for n, vector in enumerate(alone)]
