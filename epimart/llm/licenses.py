@@ -64,9 +64,10 @@ def scan_licenses(
     `templates` are pairs of an identifier and a wording of three words or more. Words are runs of
     ASCII letters and digits, so case, punctuation, comment signs and line breaks do not matter.
     The `winners` best compressors of a block are compared with it word by word, and need a
-    `similarity` (twice the shared words over the words of both) of `min_similarity`. The longest
-    agreement is reported, on a tie the first template's, and the rest of the block is scanned
-    again. `start` and `end` are code points of `text`, end exclusive.
+    `similarity` (twice the shared words over the words of both) of `min_similarity`. If none is
+    confirmed, all the other templates are tried. The longest agreement is reported, on a tie the
+    first template's, and the rest of the block is scanned again. `start` and `end` are code points
+    of `text`, end exclusive.
 
     A null or empty text has no findings. Every row is read whole and by itself, its other columns
     stay as they are, and nothing is shuffled.
@@ -137,11 +138,8 @@ class Scanner:
             return self._known[words]
         if next(self._phrases.iter(_spelled(words)), None) is None:
             return []
-        winners = sorted(self.ranked(words)[: self._winners])
-        confirmed = (self._confirm(words, number, saved) for number, saved in winners if saved > 0)
-        best = max(filter(None, confirmed), key=_agreement, default=None)
         found = []
-        if best:
+        if best := self._best(words):
             after = _shifted(self._identify(words[best.end :]), best.end)
             denied = _DENIALS.intersection(words[max(0, best.start - 2) : best.start])
             found = [*self._identify(words[: best.start]), *([] if denied else [best]), *after]
@@ -150,6 +148,25 @@ class Scanner:
         self._known[words] = found
         return found
 
+    def _best(self, words: tuple[str, ...]) -> Finding | None:
+        """The longest agreement among the winners, or else among all the other templates."""
+        ranking, present = self.ranked(words), set(words)
+        for ranks in (ranking[: self._winners], ranking[self._winners :]):
+            confirmed = (
+                self._confirm(words, number, saved)
+                for number, saved in sorted(ranks)
+                if self._may_confirm(present, number)
+            )
+            if best := max(filter(None, confirmed), key=_agreement, default=None):
+                return best
+        return None
+
+    def _may_confirm(self, present: set[str], number: int) -> bool:
+        """Whether a template would be similar enough if all its words that occur were in place."""
+        _, wording = self._templates[number]
+        shared = sum(word in present for word in wording)
+        return 2 * shared / (len(wording) + shared) >= self._min_similarity
+
     def _confirm(self, words: tuple[str, ...], number: int, saved: int) -> Finding | None:
         name, wording = self._templates[number]
         runs = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()[:-1]

@@ -54,6 +54,20 @@ def test_lookalikes_are_not_confirmed(text):
     assert licenses_in(text) == []
 
 
+@pytest.mark.parametrize(
+    "mention",
+    [
+        "Photo under a Creative Commons Attribution 2.0 license",
+        "Fonts under the terms of the GNU General Public License",
+    ],
+)
+def test_a_notice_is_found_beside_a_mention_that_no_template_confirms(mention):
+    assert licenses_in(mention) == []
+    for name in ("MIT", "LicenseRef-All-Rights-Reserved"):
+        assert licenses_in(f"{mention}; code {SAMPLE_NOTICES[name]}.") == [name]
+        assert licenses_in(f"Code {SAMPLE_NOTICES[name]}. {mention}.") == [name]
+
+
 def test_a_long_chain_of_notices_is_found_one_by_one():
     templates = default_templates()
     assert licenses_in("\n".join(text for _, text in templates)) == [name for name, _ in templates]
