@@ -5,8 +5,10 @@ and the nodes that find no partner are added to it. A slot whose text is the sam
 pages is template. The others vary, and the article is the region in which they hold the most text.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from epimart.llm.dom import PROSE, Node
 
@@ -21,8 +23,9 @@ _HINTED_WEIGHT = 3
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A like neighbour of the region belongs to it if it has this share of the region's text.
 _NEIGHBOUR_SHARE = 0.2
-# Children are matched with those at most so many places away, so wide nodes take linear time.
+# Children are first tried with those so many places away, so like wide nodes take linear time.
 _BAND = 24
+_REMEMBERED_PAIRS = 1 << 16
 
 
 @dataclass(eq=False)
@@ -38,23 +41,69 @@ class Slot:
 
 # The size of a matching, and its pairs of children: the two places and their own matching.
 Matching = tuple[int, list[tuple[int, int, "Matching"]]]
+_Siblings = Sequence[Slot | Node]
+# The label and the number of children of each node of a tree, in page order.
+_Shape = tuple[tuple[str, int], ...]
 
 
 def match_trees(slot: Slot | Node, node: Node) -> Matching:
     """The largest matching of two trees that keeps labels, parents and the order of siblings."""
     if slot.label != node.label:
         return 0, []
+    if max(len(slot.children), len(node.children)) > _BAND:
+        return _match_wide(slot.children, node.children)
+    return _match_in_band(slot.children, node.children, _BAND, match_trees)
+
+
+def _match_wide(slots: _Siblings, nodes: _Siblings) -> Matching:
+    """Match in ever wider bands, until no matching that leaves the band can be larger."""
+    shapes = [list(map(_shape, side)) for side in (slots, nodes)]
+    # Trees of one shape match alike, so one of them stands for all.
+    model = dict(zip(shapes[0] + shapes[1], [*slots, *nodes]))
+    left, right = ([model[shape] for shape in side] for side in shapes)
+    ceilings, match = _pair_ceilings(*shapes), lru_cache(_REMEMBERED_PAIRS)(match_trees)
+    band = _BAND
+    while True:
+        matching = _match_in_band(left, right, band, match)
+        # A pair outside the band leaves over `band` siblings on one side without a partner.
+        most_pairs = max(len(slots) - band - 1, len(nodes) - band - 1, 0)
+        if matching[0] >= 1 + sum(ceilings[:most_pairs]):
+            return matching
+        band = max(2 * band, abs(len(slots) - len(nodes)) + _BAND)
+
+
+def _shape(tree: Slot | Node) -> _Shape:
+    below = (part for child in tree.children for part in _shape(child))
+    return (tree.label, len(tree.children)), *below
+
+
+def _pair_ceilings(left: list[_Shape], right: list[_Shape]) -> list[int]:
+    """Sizes whose first n add up to no less than any n pairs of these trees can match."""
+    sizes = defaultdict(lambda: ([], []))
+    for side, shapes in enumerate((left, right)):
+        for shape in sorted(shapes, key=len, reverse=True):
+            label, _ = shape[0]
+            sizes[label][side].append(len(shape))
+    return sorted((min(pair) for sides in sizes.values() for pair in zip(*sides)), reverse=True)
+
+
+def _match_in_band(
+    slots: _Siblings, nodes: _Siblings, band: int, match: Callable[..., Matching]
+) -> Matching:
+    """The largest matching of two parents that pairs children at most `band` places apart."""
     # best[j] is the size and the chain of pairs for the slots so far and the first j children.
-    best = [(0, None)] * (len(node.children) + 1)
+    best = [(0, None)] * (len(nodes) + 1)
     end = 0
-    for i, child in enumerate(slot.children[: len(node.children) + _BAND]):
-        start, end = max(0, i - _BAND), min(len(node.children), i + _BAND + 1)
+    for i, child in enumerate(slots[: len(nodes) + band]):
+        start, end = max(0, i - band), min(len(nodes), i + band + 1)
         diagonal = best[start]
         for j in range(start, end):
-            below, skipped = match_trees(child, node.children[j]), best[j + 1]
+            skipped = best[j + 1]
             best[j + 1] = best[j] if best[j][0] > skipped[0] else skipped
-            if diagonal[0] + below[0] > best[j + 1][0]:
-                best[j + 1] = diagonal[0] + below[0], ((i, j, below), diagonal[1])
+            if child.label == nodes[j].label:
+                below = match(child, nodes[j])
+                if diagonal[0] + below[0] > best[j + 1][0]:
+                    best[j + 1] = diagonal[0] + below[0], ((i, j, below), diagonal[1])
             diagonal = skipped
     pairs, (size, chain) = [], best[end]
     while chain:

@@ -130,3 +130,34 @@ def test_tree_matching_is_the_largest_ordered_matching():
 
     for left, right in ((tree(2), tree(2)) for _ in range(60)):
         assert match_trees(left, right)[0] == plain([left], [right])
+
+
+def test_wide_nodes_get_the_largest_ordered_matching():
+    chance = random.Random(1)
+
+    def tree(label, widths):
+        labels = chance.choices("abc", k=chance.randint(0, widths[0])) if widths else []
+        labels.sort(key=chance.sample("abc", 3).index)
+        return Node("", label, children=[tree(child, widths[1:]) for child in labels])
+
+    def plain(left, right):
+        if left.label != right.label:
+            return 0
+        row = [0] * (len(right.children) + 1)
+        for child in left.children:
+            above, row = row, [0]
+            for j, other in enumerate(right.children):
+                row.append(max(row[j], above[j + 1], above[j] + plain(child, other)))
+        return row[-1] + 1
+
+    for widths in [(150,), (120, 3), (3, 90)] * 20:
+        left, right = tree("a", widths), tree("a", widths)
+        assert match_trees(left, right)[0] == plain(left, right)
+
+
+@pytest.mark.parametrize("lengths", [(3, 4, 5, 90), (90, 3, 4, 5)])
+def test_the_template_is_found_after_a_much_longer_article(lengths):
+    articles = [[prose(100 * length + n, 12) for n in range(length)] for length in lengths]
+    bodies = ["".join(f"<p class=text>{line}</p>" for line in lines) for lines in articles]
+    pages = [parse(f"<article>{body}<div>Thanks for reading</div></article>") for body in bodies]
+    assert extract_articles(pages) == [" ".join(lines) for lines in articles]
