@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 PROSE = "#prose"
@@ -115,6 +116,23 @@ def parse(html: str) -> Node:
     return builder.finish()
 
 
+def outline(page: Node) -> str:
+    """A page's top-level structure, whatever its text and however often an element repeats.
+
+    That is the elements that wrap all of it, and the kinds of elements in the two levels below.
+    """
+
+    def parts(node: Node) -> list[Node]:
+        return [child for child in node.children if child.tag != PROSE and child.tag not in _PROSE]
+
+    wrappers = []
+    while len(page.children) == 1 and parts(page):
+        (page,) = page.children
+        wrappers.append(page.label)
+    kinds = {(part.label, *sorted({inner.label for inner in parts(part)})) for part in parts(page)}
+    return " > ".join([*wrappers, "; ".join(map(", ".join, sorted(kinds)))])
+
+
 @dataclass
 class _Open:
     """An open element. `node` takes its text: its own if it `owns` one, else an ancestor's."""
@@ -144,6 +162,10 @@ class _TreeBuilder(HTMLParser):
         self._end_block()
         return self._stack[0].node
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Move on without counting lines and columns, which nothing here asks for."""
+        return j
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._close_nearest({"p"}, {"button", "object", "template", "noscript"})
@@ -174,12 +196,11 @@ class _TreeBuilder(HTMLParser):
 
     def _opened(self, tag: str, attributes: dict[str, str]) -> _Open:
         parent, role = self._stack[-1], attributes.get("role")
-        names = f"{attributes.get('id', '')} {attributes.get('class', '')}".split()
-        telling = " ".join(name for name in names if not _INCIDENTAL_NAME.match(name))
-        words = frozenset(map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", telling))))
+        if parent.hidden:
+            return _Open(tag, parent.node, hidden=True, in_article=parent.in_article)
+        label, words = _named(tag, attributes.get("id", ""), attributes.get("class", ""))
         hidden = (
-            parent.hidden
-            or tag in _FURNITURE
+            tag in _FURNITURE
             or role in _FURNITURE_ROLES
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
@@ -191,11 +212,11 @@ class _TreeBuilder(HTMLParser):
         declared = tag, role, attributes.get("itemprop")
         is_article = not {"article", "main", "articleBody"}.isdisjoint(declared)
         self._depth += 1
-        node = Node(tag, f"{tag} {_SERIAL_NUMBER.sub('', telling)}".strip(), is_article, words)
+        node = Node(tag, label, is_article, words)
         return _Open(tag, node, owns=True, in_article=is_article or parent.in_article)
 
     def _close_nearest(self, tags: set[str], unless_within: set[str]) -> None:
-        if not any(self._open[tag] for tag in tags):
+        if not any(map(self._open.get, tags)):
             return
         for depth in reversed(range(len(self._stack))):
             if self._stack[depth].tag in tags:
@@ -222,10 +243,19 @@ class _TreeBuilder(HTMLParser):
         self._run, self._pieces = Node(PROSE, PROSE), []
         if text:
             run.blocks, run.chars, run.titles = [text], len(text), self._open["h1"]
-            run.heading_chars = len(text) * any(self._open[tag] for tag in _HEADINGS)
+            run.heading_chars = len(text) * any(map(self._open.get, _HEADINGS))
             self._stack[-1].node.adopt(run)
 
 
+@lru_cache(4096)
+def _named(tag: str, id_: str, classes: str) -> tuple[str, frozenset[str]]:
+    """An element's label, and the words of its id and classes."""
+    names = f"{id_} {classes}".split()
+    telling = " ".join(name for name in names if not _INCIDENTAL_NAME.match(name))
+    words = frozenset(map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", telling))))
+    return f"{tag} {_SERIAL_NUMBER.sub('', telling)}".strip(), words
+
+
 def _remains(element: _Open) -> list[Node]:
     """What an element leaves to its parent: nothing, its headings, its children or itself."""
     node, words = element.node, element.node.words

@@ -4,15 +4,19 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.llm.batches import text_or_empty
-from epimart.llm.dom import parse
+from epimart.llm.batches import per_text, text_or_empty
+from epimart.llm.dom import outline, parse
 from epimart.llm.wrappers import extract_articles
 from epimart.sources.scratch import materialize
 
 _COHORT_BYTES = 16 << 20
+# A layout is spread only so far that each of its cohorts can expect this many of its pages.
+_LAYOUT_PAGES = 16
+# How far that is, is estimated from one page in so many, since an outline costs a parse.
+_COUNTING_STEP = 4
 
 
 def host_of(url: Column | str) -> Column:
@@ -30,32 +34,39 @@ def extract_main_text(
     `page_id`, `url`, `text` (the article's blocks in page order, joined by one space) and
     `n_chars`. A null or empty page, or one without an article, has an empty text.
 
-    A host's pages are dealt by hash into cohorts of about `cohort_pages`, and each cohort induces
-    its own wrapper from all its pages. So the HTML is shuffled once, a large host spreads over many
+    A host's pages are dealt by layout into cohorts of about `cohort_pages`, and each cohort induces
+    its own wrapper from all its pages. Pages with a rare top-level structure stay together, so that
+    they show each other their template. The HTML is shuffled once, a large host spreads over many
     tasks, and a task holds one cohort at a time. A page that is alone on its host, or whose URL
     has none, is judged by its markup and by where its text lies. Repeated pages count once
     towards the template, and get the same text. No rows give no rows.
 
-    Only a host with more than one in `spread_hosts` of all pages is spread. There are fewer than
-    `spread_hosts` of those, which bounds the broadcast of two numbers for each. A smaller host
-    goes to one task, which cuts it into cohorts as its pages pass.
+    Only a host or a layout with more than one in `spread_hosts` of all pages is spread. There are
+    about `spread_hosts` of those at most, which bounds the broadcast of a few numbers for each. A
+    smaller one goes to one task, which cuts it into cohorts as its pages pass.
     """
     rows = pages.select(
         "page_id", "url", text_or_empty("html").alias("html"), host_of("url").alias("host")
     )
-    keyed = rows.withColumn("host_hash", F.xxhash64("host"))
-    is_large = F.col("count") > max(cohort_pages, pages.count() // spread_hosts)
+    keyed = rows.withColumns(
+        {"host_hash": F.xxhash64("host"), "luck": F.xxhash64("page_id", "url", "html")}
+    )
+    unspread_pages = pages.count() // spread_hosts
+    is_large = F.col("count") > max(cohort_pages, unspread_pages)
     cohorts = F.ceil(F.col("count") / cohort_pages).alias("cohorts")
     sizes = keyed.groupBy("host_hash").count().where(is_large).select("host_hash", cohorts)
-    large_hosts = F.broadcast(materialize(sizes, "large-hosts"))
+    hosted = keyed.join(F.broadcast(materialize(sizes, "large-hosts")), "host_hash", "left")
+    layouts = F.broadcast(_layout_ranges(hosted, min(_LAYOUT_PAGES, cohort_pages), unspread_pages))
 
-    luck = F.xxhash64("page_id", "url", "html")
-    share = F.pmod(luck, F.coalesce("cohorts", F.lit(1)))
+    in_range = F.col("first") + F.pmod("luck", "width")
+    share = F.pmod(F.coalesce(in_range, "layout"), F.coalesce("cohorts", F.lit(1)))
+    number = F.when(F.col("host") == "", F.col("luck")).otherwise(share)
     dealt = (
-        keyed.join(large_hosts, "host_hash", "left")
-        .select(*rows.columns, F.when(F.col("host") == "", luck).otherwise(share).alias("cohort"))
+        _with_layouts(hosted)
+        .join(layouts, "layout", "left")
+        .select(*rows.columns, "outline", number.alias("cohort"))
         .repartition("host", "cohort")
-        .sortWithinPartitions("host", "cohort", "page_id", "url", "html")
+        .sortWithinPartitions("host", "cohort", "outline", "page_id", "url", "html")
     )
     returns = rows.select("page_id", "url", F.col("html").alias("text")).schema
 
@@ -67,10 +78,31 @@ def extract_main_text(
     return dealt.mapInArrow(extract, returns).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def _with_layouts(pages: DataFrame) -> DataFrame:
+    """Add each page's `outline`, and a `layout` that those of one host and outline share."""
+    outlines = per_text("html", "string", lambda texts: [outline(parse(html)) for html in texts])
+    return pages.withColumn("outline", outlines).withColumn("layout", F.xxhash64("host", "outline"))
+
+
+def _layout_ranges(hosted: DataFrame, layout_pages: int, unspread_pages: int) -> DataFrame:
+    """The `first` cohort of each frequent `layout` of a large host, and their number as `width`.
+
+    A host's ranges follow each other round its cohorts, so that these fill evenly.
+    """
+    counted = hosted.where(F.isnotnull("cohorts") & (F.pmod(F.hash("luck"), _COUNTING_STEP) == 0))
+    counts = _with_layouts(counted).groupBy("host_hash", "cohorts", "layout").count()
+    size = F.col("count") * _COUNTING_STEP
+    frequent = counts.where(size > max(_COUNTING_STEP, unspread_pages))
+    width = F.least(F.greatest(F.floor(size / layout_pages), F.lit(1)), "cohorts")
+    first = F.sum(width).over(Window.partitionBy("host_hash").orderBy("layout")) - width
+    ranges = frequent.select("layout", first.alias("first"), width.alias("width"))
+    return materialize(ranges, "layouts")
+
+
 def _cohorts(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.RecordBatch]:
     """The sorted rows, cohort by cohort. One of many or large pages comes in parts.
 
-    A part is half of what is held, so that the last part is never a few pages without witnesses.
+    A part is about half of what is held, so that the last is never a few pages without witnesses.
     """
     held, sizes, held_key = [], [], None
     for batch in batches:
@@ -80,7 +112,7 @@ def _cohorts(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.R
                 yield pa.concat_batches(held)
                 held, sizes = [], []
             while held and (len(held) == max_pages or sum(sizes) + size > _COHORT_BYTES):
-                half = (len(held) + 1) // 2
+                half = _cut([page["outline"][0].as_py() for page in held])
                 yield pa.concat_batches(held[:half])
                 del held[:half], sizes[:half]
             held.append(batch[row : row + 1])
@@ -88,3 +120,11 @@ def _cohorts(batches: Iterator[pa.RecordBatch], max_pages: int) -> Iterator[pa.R
             held_key = key
     if held:
         yield pa.concat_batches(held)
+
+
+def _cut(outlines: list[str]) -> int:
+    """A place near the middle that lies between two layouts, or else deep inside a large one."""
+    middle, reach = (len(outlines) + 1) // 2, len(outlines) // 4
+    near = range(middle - reach, middle + reach)
+    borders = (place for place in near if outlines[place - 1] != outlines[place])
+    return min(borders, key=lambda place: abs(place - middle), default=middle)

@@ -2,7 +2,8 @@
 
 The wrapper is a tree of *slots*. Each page is aligned with it by simple tree matching (Yang, 1991),
 and the nodes that find no partner are added to it. A slot whose text is the same on nearly all
-pages is template. The others vary, and the article is the region in which they hold the most text.
+pages, or on nearly all of one layout, is template. The others vary, and the article is the region
+in which they hold the most text.
 """
 
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 
-from epimart.llm.dom import PROSE, Node
+from epimart.llm.dom import PROSE, Node, outline
 
 # A text is template once this share of the pages that fill its slot agree on it.
 _AGREEMENT = 0.8
@@ -130,6 +131,13 @@ class _Wrapper:
         for page in pages:
             self._absorb(root, page, match_trees(root, page))
         self._template = {leaf for page in pages for leaf in self._constant_leaves(page)}
+        layouts = defaultdict(list)
+        for page in pages:
+            layouts[outline(page)].append(page)
+        for alike in layouts.values():
+            if missed := set(self._constant_in_layout(alike)) - self._template:
+                self._template |= missed
+                self._set_apart(alike)
         self._varying_chars = {node: self._own_varying_chars(node) for node in self._slot_of}
         for node, slot in self._slot_of.items():
             slot.varying_chars += self._varying_chars[node]
@@ -173,6 +181,37 @@ class _Wrapper:
             return [leaf for leaf in constant if leaf not in self._declared]
         return constant
 
+    def _constant_in_layout(self, pages: list[Node]) -> list[Node]:
+        """The template of one layout, which the pages of another may outnumber in its slots.
+
+        Pages with the same headings count once, lest copies of an article make it template, and
+        declared articles are left to all pages to judge.
+        """
+        filling, agreeing, leaves = defaultdict(set), defaultdict(set), []
+        for page in pages:
+            prose = [node for node in page.walk() if node.tag == PROSE]
+            headings = "\n".join(leaf.blocks[0] for leaf in prose if leaf.heading_chars)
+            for leaf in prose:
+                if leaf not in self._declared:
+                    slot, text = self._slot_of[leaf], tuple(leaf.blocks)
+                    filling[slot].add(headings)
+                    agreeing[slot, text].add(headings)
+                    leaves.append((leaf, slot, text))
+        return [
+            leaf
+            for leaf, slot, text in leaves
+            if len(agreeing[slot, text]) >= max(_WITNESSES, _AGREEMENT * len(filling[slot]))
+        ]
+
+    def _set_apart(self, pages: list[Node]) -> None:
+        """Give pages slots of their own, so that other layouts do not choose their region."""
+        own = {}
+        for node in (node for page in pages for node in page.walk()):
+            shared = self._slot_of[node]
+            shared.pages -= 1
+            self._slot_of[node] = own.setdefault(shared, Slot(shared.label))
+            self._slot_of[node].pages += 1
+
     def _is_constant(self, leaf: Node) -> bool:
         slot = self._slot_of[leaf]
         witnesses = _WITNESSES_IN_ARTICLE if leaf in self._declared else _WITNESSES

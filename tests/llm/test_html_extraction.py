@@ -79,6 +79,15 @@ def test_a_host_that_is_not_spread_has_no_part_too_small_to_show_its_template(sp
     assert {row.page_id: row.text for row in found} == {id_: case[1] for id_, case in cases.items()}
 
 
+@pytest.mark.parametrize("spread_hosts", [1, 1_000_000])
+def test_a_rare_layout_of_a_large_host_loses_its_template(spark, spread_hosts):
+    cases = {seed: page(MARKED[3] if seed % 200 else UNMARKED, seed) for seed in range(1, 1601)}
+    pages = table(spark, COLUMNS, [(id_, "//a.example", case[0]) for id_, case in cases.items()])
+    found = extract_main_text(pages, spread_hosts=spread_hosts).collect()
+    assert sorted(row.page_id for row in found) == list(cases)
+    assert [row.page_id for row in found if row.text != cases[row.page_id][1]] == []
+
+
 def test_no_pages_give_none(spark):
     assert extract_main_text(table(spark, COLUMNS, [])).count() == 0
 
@@ -97,6 +106,13 @@ def test_copies_of_an_article_do_not_make_it_template():
         assert extract_articles(list(map(parse, pages))) == expected
 
 
+def test_near_copies_with_a_layout_of_their_own_keep_their_article():
+    cases = [page(MARKED[3], seed) for seed in range(1, 9)]
+    markup, article = page(MARKED[3], 9)
+    cases += [(f"{markup}<div class=visits>{n}</div>", article) for n in range(3)]
+    assert extract_articles([parse(markup) for markup, _ in cases]) == [text for _, text in cases]
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
